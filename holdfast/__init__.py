@@ -1 +1,31 @@
-"""Churn and retention analytics for membership businesses, on Spark."""
+"""Churn and retention analytics for membership businesses, on Spark.
+
+The main jobs are exported here. ``holdfast.plans`` holds all of them, and ``holdfast.operators`` the
+DataFrame-to-DataFrame steps that they are made of.
+"""
+
+from holdfast.plans.contacts import outreach_list
+from holdfast.plans.modelling import train_and_evaluate
+from holdfast.plans.report import dashboard_report, read_report
+from holdfast.plans.snapshots import cohort_retention, feature_snapshot, training_set
+from holdfast.plans.weekly import weekly_retention_run
+from holdfast.runtime import build_session
+from holdfast.settings import ActivityRules, Boosting, OutreachPolicy, Settings
+from holdfast.sources.store import Store
+
+__all__ = [
+    "ActivityRules",
+    "Boosting",
+    "OutreachPolicy",
+    "Settings",
+    "Store",
+    "build_session",
+    "cohort_retention",
+    "dashboard_report",
+    "feature_snapshot",
+    "outreach_list",
+    "read_report",
+    "train_and_evaluate",
+    "training_set",
+    "weekly_retention_run",
+]

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ml.encoding import VECTOR, Encoder
@@ -23,6 +23,9 @@ HISTOGRAM_BINS = 255
 # From this size on, a tenth of the members is enough to tell a gain in loss from noise.
 ROWS_FOR_VALIDATION = 50_000
 
+# A leaf whose split was chosen by search fits about as much noise as this many free parameters.
+PARAMETERS_PER_LEAF = 2
+
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
 
@@ -48,11 +51,7 @@ def laid_out_for_fitting(rows: DataFrame, count: int) -> DataFrame:
 
 
 def fit(train: DataFrame, label: str, encoder: Encoder, boosting: Boosting, seed: int) -> PipelineModel:
-    """Fit the encoding and the trees on ``train`` alone.
-
-    Boosting ends early once a further tree hardly lowers the loss. A large table sets a tenth of its members
-    aside to measure that. A small one cannot spare them, so there the training loss is watched.
-    """
+    """Fit the encoding and the trees on ``train`` alone, ending early once a further tree hardly lowers the loss."""
     count = train.count()
     train = laid_out_for_fitting(train.select("member_id", label, *encoder.inputs), count)
     encoding = encoder.fit(train)
@@ -67,14 +66,24 @@ def fit(train: DataFrame, label: str, encoder: Encoder, boosting: Boosting, seed
         maxBins=HISTOGRAM_BINS,
         seed=seed,
     )
-    if boosting.min_gain is None:
-        watched = F.lit(False)
-    else:
-        trees.setParams(validationIndicatorCol="watched", validationTol=boosting.min_gain * boosting.learning_rate)
-        set_aside = F.pmod(lot(seed, "validation"), 10) == 0
-        watched = set_aside if count >= ROWS_FOR_VALIDATION else F.explode(F.lit([False, True]))
-    examples = materialize(encoding.transform(train).select(label, VECTOR, watched.alias("watched")))
-    return PipelineModel([encoding, trees.fit(examples)])
+    examples = encoding.transform(train).select("member_id", label, VECTOR)
+    if boosting.min_gain is not None:
+        watched, tolerance = _stopping_rule(count, boosting, seed)
+        trees.setParams(validationIndicatorCol="watched", validationTol=tolerance)
+        examples = examples.withColumn("watched", watched)
+    return PipelineModel([encoding, trees.fit(materialize(examples.drop("member_id")))])
+
+
+def _stopping_rule(rows: int, boosting: Boosting, seed: int) -> tuple[Column, float]:
+    """Which rows' loss is watched, and the share of it that a tree must save.
+
+    A large table sets a tenth of its members aside. A small one cannot spare them, so a copy of the training
+    rows is watched, and a tree must also save what it would by fitting noise alone.
+    """
+    if rows >= ROWS_FOR_VALIDATION:
+        return F.pmod(lot(seed, "validation"), 10) == 0, boosting.learning_rate * boosting.min_gain
+    noise = PARAMETERS_PER_LEAF * min(boosting.max_leaves / rows, 1 / boosting.min_leaf_rows)
+    return F.explode(F.lit([False, True])), boosting.learning_rate * (boosting.min_gain + noise)
 
 
 def with_score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import ratio_or_zero, stable_sum
@@ -50,16 +50,21 @@ def resampled_average_precision(
         weighted = positives * (hits / np.maximum(flagged, 1))
         return per_resample(block, positives=positives.sum(axis=1), weighted=weighted.sum(axis=1))
 
+    def by_block(rows: DataFrame) -> GroupedData:
+        # A block is few bytes but much work, so the number of tasks is fixed and not fitted to the bytes.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, by, "block").groupBy(by, "block")
+
     keys = f"{by} {steps.schema[by].dataType.simpleString()}, block bigint, resample bigint"
     earlier = Window.partitionBy(by, "resample").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        steps.groupBy(by, "block")
+        by_block(steps)
         .applyInPandas(totals, f"{keys}, hits bigint, flagged bigint")
         .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("hits", "flagged")})
     )
     return (
-        steps.groupBy(by, "block")
-        .cogroup(carried.groupBy(by, "block"))
+        by_block(steps)
+        .cogroup(by_block(carried))
         .applyInPandas(precision_sums, f"{keys}, positives bigint, weighted double")
         .groupBy(by, "resample")
         .agg(ratio_or_zero(stable_sum(F.col("weighted")), F.sum("positives")).alias("pr_auc"))

@@ -32,7 +32,7 @@ def label_correlations(training: DataFrame) -> DataFrame:
         value = F.try_divide(F.sum(F.col(name) * churned), F.sqrt(F.sum(F.col(name) ** 2 * members) * label_spread))
         return F.when(F.count("*") > 1, F.when(F.abs(value) > 1, F.signum(value)).otherwise(value))
 
-    return (
+    measured = (
         training.unpivot("churned", NUMERIC_INPUTS, "feature", "value")
         .groupBy("feature", "value")
         .agg(F.count("*").alias("members"), F.sum("churned").alias("churned"))
@@ -50,6 +50,7 @@ def label_correlations(training: DataFrame) -> DataFrame:
             correlation("centred_rank").alias("spearman"),
         )
     )
+    return small_frame(training.sparkSession, zip(NUMERIC_INPUTS), "feature string").join(measured, "feature", "left")
 
 
 def distribution_drift(snapshots: DataFrame, baseline: date, later: Sequence[date]) -> DataFrame:

@@ -11,7 +11,7 @@ from holdfast.functions.text import title_case
 from holdfast.functions.times import day_number, days, midnight, week_number, week_start, whole_days
 from holdfast.operators.features import as_visits, member_activity
 from holdfast.operators.periods import active_periods
-from holdfast.operators.skew import join_by_member
+from holdfast.operators.skew import join_evenly
 from holdfast.runtime import materialize
 from holdfast.settings import ActivityRules
 
@@ -50,7 +50,8 @@ def checkins_with(checkins: DataFrame, day: date, facts: DataFrame, activity: Da
     ``activity`` is the materialized snapshot of ``day``; its counts show which accounts must be spread out.
     """
     row_counts = activity.select("member_id", F.col("lifetime_attend").alias("rows"))
-    return join_by_member(counted_by(checkins, day).select("member_id", "class_ts"), facts, row_counts=row_counts)
+    counted = counted_by(checkins, day).select("member_id", "class_ts")
+    return join_evenly(counted, facts, "member_id", row_counts=row_counts)
 
 
 def trailing_activity(checkins: DataFrame, day: date, rules: ActivityRules) -> DataFrame:

@@ -9,17 +9,20 @@ from holdfast.functions.times import month_label, month_number
 from holdfast.operators.ordering import neighbour_pairs
 from holdfast.operators.periods import Measure, active_periods
 from holdfast.operators.roster import first_checkins, membership_rank
-from holdfast.operators.skew import join_by_member
+from holdfast.operators.skew import join_evenly
 from holdfast.runtime import materialize
 
 UNCOVERED = "Uncovered"
 NOT_ON_ROSTER = "Not on roster"
 
+_LONGEST_MONTH = 31
+
 
 def _ranked_history(memberships: DataFrame, attendance: DataFrame, how: str) -> DataFrame:
     """Every membership row with its member's ``attendance`` facts, its join date filled, and its ``rank``."""
-    rows = join_by_member(memberships, materialize(attendance), how)
-    return rows.withColumn("member_since", F.coalesce("member_since", "first_seen")).withColumn("rank", membership_rank())
+    rows = join_evenly(memberships, materialize(attendance), "member_id", how)
+    filled = rows.withColumn("member_since", F.coalesce("member_since", "first_seen"))
+    return filled.withColumn("rank", membership_rank())
 
 
 def plan_changes(memberships: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -41,40 +44,55 @@ def plan_changes(memberships: DataFrame, checkins: DataFrame) -> DataFrame:
 def checkins_by_cover(memberships: DataFrame, checkins: DataFrame) -> DataFrame:
     """Check-ins and members per month and the plan class in force; of overlapping memberships the oldest applies.
 
-    Both sides are reduced to the calendar before they meet: check-ins to a count per day, and memberships to
-    their distinct first and last day within each month, of which there are fewer than 500.
+    Both sides are reduced to one row per member and month before they meet, so the join is one to one however
+    many check-ins or memberships an account has.
     """
-    visit_days = materialize(
-        checkins.groupBy("member_id", F.col("class_ts").cast("date").alias("day"))
-        .agg(F.count("*").alias("checkins"), F.min("class_ts").alias("first_seen"))
-        .withColumn("month", month_number(F.col("day")))
+    month, day = F.col("month"), F.col("day")
+    per_day = F.array(*(F.count_if(day == number) for number in range(1, _LONGEST_MONTH + 1)))
+    visits = materialize(
+        checkins.withColumns({"month": month_number(F.col("class_ts")), "day": F.day("class_ts")})
+        .groupBy("member_id", "month")
+        .agg(per_day.alias("per_day"), F.min("class_ts").alias("first_seen"))
+    )
+    attendance = active_periods(visits, month, [Measure("first_seen", F.min, F.col("first_seen"))])
+    spans = _monthly_spans(_ranked_history(memberships, attendance, "inner"))
+
+    covering = F.filter("spans", lambda span: day.between(span["first"], span["last"]))
+    otherwise = F.when(F.col("spans").isNull(), NOT_ON_ROSTER).otherwise(UNCOVERED)
+    return (
+        visits.join(spans, ["member_id", "month"], "left")
+        .select("member_id", "month", "spans", F.posexplode("per_day").alias("days_before", "checkins"))
+        .where("checkins > 0")
+        .withColumn("day", F.col("days_before") + 1)
+        .withColumn("plan_in_force", F.coalesce(F.get(covering, 0)["plan_norm"], otherwise))
+        .groupBy("month", "plan_in_force")
+        .agg(F.sum("checkins").alias("checkins"), F.count_distinct("member_id").alias("members"))
+        .withColumn("month", month_label(month))
     )
+
+
+def _monthly_spans(history: DataFrame) -> DataFrame:
+    """Per member and attended month, the ``spans`` of days that memberships cover, oldest membership first.
+
+    Only the oldest membership with the same first and last day can apply, which leaves about 500 spans at most.
+    """
     month = F.col("month")
-    attendance = active_periods(visit_days, month, [Measure("first_seen", F.min, F.col("first_seen"))])
 
-    def day_of_month(time: Column, if_earlier: int | None, if_later: int | None) -> Column:
-        its_month = month_number(time)
+    def day_of_month(time: str, if_earlier: int | None, if_later: int | None) -> Column:
+        its_month = month_number(F.col(time))
         return F.when(its_month < month, if_earlier).when(its_month == month, F.day(time)).otherwise(if_later)
 
-    spans = (
-        _ranked_history(memberships, attendance, "inner")
+    start = F.col("member_since").cast("date").alias("start")
+    stop = F.coalesce("plan_end_date", "plan_cancel_date").cast("date").alias("stop")
+    first = day_of_month("start", if_earlier=1, if_later=None).alias("first")
+    last = day_of_month("stop", if_earlier=None, if_later=_LONGEST_MONTH).alias("last")
+    oldest_first = F.sort_array(F.collect_list(F.struct("rank", "first", "last", "rank.plan_norm")))
+    return (
+        history.groupBy("member_id", start, stop)
+        .agg(F.min("rank").alias("rank"), F.first("periods").alias("periods"))
         .withColumn("month", F.explode("periods"))
-        .groupBy(
-            "member_id",
-            "month",
-            day_of_month(F.col("member_since"), if_earlier=1, if_later=None).alias("first"),
-            day_of_month(F.coalesce("plan_end_date", "plan_cancel_date"), if_earlier=None, if_later=31).alias("last"),
-        )
+        .groupBy("member_id", "month", first, last)
         .agg(F.min("rank").alias("rank"))
         .groupBy("member_id", "month")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "first", "last"))).alias("spans"))
-    )
-    covering = F.filter("spans", lambda span: F.day("day").between(span["first"], span["last"]))
-    otherwise = F.when(F.col("spans").isNull(), NOT_ON_ROSTER).otherwise(UNCOVERED)
-    return (
-        visit_days.join(spans, ["member_id", "month"], "left")
-        .withColumn("plan_in_force", F.coalesce(F.get(covering, 0)["rank"]["plan_norm"], otherwise))
-        .groupBy("month", "plan_in_force")
-        .agg(F.sum("checkins").alias("checkins"), F.count_distinct("member_id").alias("members"))
-        .withColumn("month", month_label(month))
+        .agg(F.transform(oldest_first, lambda span: span.dropFields("rank")).alias("spans"))
     )

@@ -1,4 +1,4 @@
-"""Joining raw rows to per-member facts when one account may hold a large share of the rows."""
+"""Joining raw rows to facts about their key when one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -9,34 +9,32 @@ from holdfast.runtime import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_LANE = 1_000_000
-MAX_BUSY_MEMBERS = 100_000
+MAX_BUSY_KEYS = 100_000
 
 
-def join_by_member(
-    rows: DataFrame, members: DataFrame, how: str = "inner", row_counts: DataFrame | None = None
+def join_evenly(
+    rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", row_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Join (``inner`` or ``left``) ``rows`` to a table with one row per member.
+    """Join (``inner`` or ``left``) ``rows`` to a table with one row per ``key``.
 
-    ``members`` is measured first, so pass a materialized table. If it is small it is broadcast. Otherwise
-    each busy member's rows are spread over as many lanes as they need, and only that member's facts are
-    copied to those lanes. ``row_counts`` (``member_id``, ``rows``) saves a pass where they are known.
+    ``facts`` is measured first, so pass a materialized table. If it is small it is broadcast. Otherwise each
+    busy key's rows are spread over as many lanes as they need, and only that key's facts are copied to those
+    lanes. ``row_counts`` (``key``, ``rows``) saves a pass where the counts are already known.
     """
-    size = members.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(members), "member_id", how)
+        return rows.join(F.broadcast(facts), key, how)
 
     if row_counts is None:
-        row_counts = materialize(rows.groupBy("member_id").agg(F.count("*").alias("rows")))
-    # Lanes widen with the table, so at most MAX_BUSY_MEMBERS can overflow one; that bounds the broadcast.
-    lane_rows = max(ROWS_PER_LANE, (row_counts.agg(F.sum("rows")).first()[0] or 0) / MAX_BUSY_MEMBERS)
-    busy = F.broadcast(
-        row_counts.where(F.col("rows") > lane_rows).select(
-            "member_id", F.ceil(F.col("rows") / lane_rows).alias("_lanes")
-        )
-    )
+        row_counts = materialize(rows.groupBy(key).agg(F.count("*").alias("rows")))
+    # Lanes widen with the table, so at most MAX_BUSY_KEYS can overflow one; that bounds this broadcast.
+    lane_rows = max(ROWS_PER_LANE, (row_counts.agg(F.sum("rows")).first()[0] or 0) / MAX_BUSY_KEYS)
+    needed = F.ceil(F.col("rows") / lane_rows).alias("_lanes")
+    busy = F.broadcast(row_counts.select(key, needed).where("_lanes > 1"))
+
     lanes = F.coalesce("_lanes", F.lit(1))
     # The source partition enters the hash so that exact copies of a row spread out as well.
     lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lanes)
-    spread = rows.join(busy, "member_id", "left").withColumn("_lane", lane)
-    copied = members.join(busy, "member_id", "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.drop("_lanes").join(copied.drop("_lanes"), ["member_id", "_lane"], how).drop("_lane")
+    spread = rows.join(busy, key, "left").withColumn("_lane", lane)
+    copied = facts.join(busy, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")

@@ -1,7 +1,7 @@
 """CSV exports of many studios, given as a table with one row per file: ``folder_id``, ``file_name``, ``content``.
 
 Spark's CSV reader applies one header to all its files, and here every file has its own. So records are cut out
-with regular expressions, and each file's header is resolved in its own row, with no shuffle and no join.
+with regular expressions, and each file's header is resolved in its own row and travels with its records.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import date_literal, midnight
 from holdfast.operators import labels
 from holdfast.operators.features import as_visits, member_activity, with_membership
+from holdfast.operators.skew import join_evenly
 from holdfast.settings import ActivityRules
 from holdfast.sources.headers import ATTENDANCE, MEMBERS, ExportLayout
 
 FOLDER_MEMBER = ("folder_id", "member_id")
 OK = "ok"
 
-# A field is an optional quoted part and then plain text. Possessive quantifiers keep matching linear in time
-# and flat in stack depth, however long a field is.
+RECORDS_PER_CHUNK = 10_000
+
+# A field is an optional quoted part and then plain text; a quote that is never closed is plain text too.
+# Possessive quantifiers keep matching linear in time and flat in stack depth, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
@@ -73,7 +76,8 @@ def unusable_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
 def records(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """The data records of the usable files of one kind, as text under the standard names, with ``file_position``.
 
-    Empty lines are skipped, missing trailing fields are null and surplus fields are ignored.
+    Empty lines are skipped, missing trailing fields are null and surplus fields are ignored. Records are dealt
+    out in chunks before their fields are read, so one huge file is shared between tasks.
     """
     lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("file_position", "record")
     values = (_unquote(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(layout.fields))
@@ -82,13 +86,14 @@ def records(files: DataFrame, layout: ExportLayout) -> DataFrame:
         .where("missing = ''")
         .select("folder_id", "places", lines)
         .where("file_position > 0")
+        .repartition("folder_id", F.floor(F.col("file_position") / RECORDS_PER_CHUNK))
         .withColumn("fields", F.stack(F.lit(1), _fields(F.col("record"))))
         .select("folder_id", "file_position", *values)
     )
 
 
 def check_folders(files: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Per folder, the ``verdict`` on whether it can be processed, the headers found and its latest check-in."""
+    """Per folder, the ``verdict`` on whether it can be processed, the headers found and the extent of its log."""
 
     def findings(layout: ExportLayout, prefix: str) -> DataFrame:
         described = (F.col(name).alias(f"{prefix}_{name}") for name in ("headers", "missing"))
@@ -102,13 +107,14 @@ def check_folders(files: DataFrame, checkins: DataFrame) -> DataFrame:
         .when(F.col("latest_checkin").isNull(), "no_valid_checkins")
         .otherwise(OK)
     )
+    logs = checkins.groupBy("folder_id").agg(F.max("class_ts").alias("latest_checkin"), F.count("*").alias("checkins"))
     missing_columns = F.when(log_lacks != "", log_lacks).when(log_lacks == "", roster_lacks)
     return (
         files.select("folder_id")
         .distinct()
         .join(findings(ATTENDANCE, "attendance"), "folder_id", "left")
         .join(findings(MEMBERS, "roster"), "folder_id", "left")
-        .join(checkins.groupBy("folder_id").agg(F.max("class_ts").alias("latest_checkin")), "folder_id", "left")
+        .join(logs, "folder_id", "left")
         .select(
             "folder_id",
             verdict.alias("verdict"),
@@ -117,6 +123,7 @@ def check_folders(files: DataFrame, checkins: DataFrame) -> DataFrame:
             "attendance_headers",
             "roster_headers",
             "latest_checkin",
+            "checkins",
         )
     )
 
@@ -130,7 +137,8 @@ def training_rows(
         "has_roster",
         midnight(F.least(F.col("latest_checkin").cast("date"), date_literal(cap))).alias("snapshot_as_of"),
     )
-    visits = as_visits(checkins.join(accepted, "folder_id"), rules)
+    row_counts = folders.select("folder_id", F.col("checkins").alias("rows"))
+    visits = as_visits(join_evenly(checkins, accepted, "folder_id", row_counts=row_counts), rules)
     activity = member_activity(visits, F.col("snapshot_as_of"), rules, keys=[*FOLDER_MEMBER, "has_roster"])
     label_mode = F.when(F.col("has_roster"), labels.ROSTER_MODE).otherwise(labels.NO_ROSTER_MODE)
     labelled = labels.training_rows(with_membership(activity, memberships, FOLDER_MEMBER))

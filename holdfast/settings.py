@@ -36,7 +36,7 @@ class Boosting:
     max_rounds: int = 100
     max_leaves: int = 31
     min_leaf_rows: int = 20
-    min_gain: float | None = 0.05
+    min_gain: float | None = 0.02
 
 
 @dataclass(frozen=True)

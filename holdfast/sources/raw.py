@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.runtime import small_frame
 from holdfast.sources import files
 from holdfast.sources.headers import ATTENDANCE, MEMBERS, ExportLayout
 
@@ -84,9 +85,13 @@ def read_export(spark: SparkSession, path: str, layout: ExportLayout, null_token
 
 def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
-    steps = F.split("path", "/")
-    return found.select(
-        F.element_at(steps, -2).alias("folder"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.col("content").cast("string"),
-    )
+    filled = found.select("_metadata.file_path", F.col("content").cast("string"))
+    # Spark lists empty files but gives them no row, and an empty upload is a fault that must be reported.
+    listed = small_frame(spark, zip(found.inputFiles()), "file_path string").withColumn("content", F.lit(""))
+
+    def named(rows: DataFrame) -> DataFrame:
+        steps = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
+        folder, file_name = F.element_at(steps, -2), F.element_at(steps, -1)
+        return rows.select(folder.alias("folder"), file_name.alias("file_name"), "content")
+
+    return named(filled).unionByName(named(listed).join(named(filled), ["folder", "file_name"], "left_anti"))
