@@ -17,7 +17,13 @@ from holdfast.runtime import build_session
 from holdfast.settings import Settings
 
 # The job keywords that become options, by their annotation.
-_OPTION_TYPES = {"Day": date.fromisoformat, "int": int, "float": float, "str | None": str}
+_OPTIONS = {
+    "Day": {"type": date.fromisoformat},
+    "int": {"type": int},
+    "float": {"type": float},
+    "str | None": {"type": str},
+    "bool": {"action": argparse.BooleanOptionalAction},
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--snapshot-cap", type=date.fromisoformat, help="latest snapshot date; default: today")
         command.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
         for keyword in inspect.signature(job).parameters.values():
-            if keyword.kind is keyword.KEYWORD_ONLY and keyword.annotation in _OPTION_TYPES:
+            if keyword.kind is keyword.KEYWORD_ONLY and keyword.annotation in _OPTIONS:
                 option = f"--{keyword.name.replace('_', '-')}"
-                command.add_argument(option, type=_OPTION_TYPES[keyword.annotation], default=keyword.default)
+                command.add_argument(option, default=keyword.default, **_OPTIONS[keyword.annotation])
     return parser
 
 

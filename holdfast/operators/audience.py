@@ -85,6 +85,30 @@ def monthly_flows(checkins: DataFrame, day: date) -> DataFrame:
     )
 
 
+def return_rates(checkins: DataFrame, day: date, weeks: int, lookahead_days: int) -> DataFrame:
+    """Of the absences that lasted each number of ``weeks_away``, the share that ended within the lookahead.
+
+    An absence counts only where that whole lookahead lies before ``day``, so recent ones do not lower the rate.
+    """
+    weeks_away, gap = F.col("weeks_away"), F.col("gap")
+    observable = day_number(midnight(day)) - F.col("period") - lookahead_days
+    return (
+        active_periods(counted_by(checkins, day), day_number(F.col("class_ts")))
+        .select(F.inline(with_neighbours(F.col("periods"))))
+        .withColumn("gap", F.col("next") - F.col("period"))
+        .groupBy("gap", F.least(F.floor((F.least(gap, observable) - 1) / 7), F.lit(weeks)).alias("longest"))
+        .count()
+        .where("longest >= 1")
+        .withColumn("weeks_away", F.explode(F.sequence(F.lit(1), "longest")))
+        .groupBy("weeks_away")
+        .agg(
+            F.sum("count").alias("absences"),
+            F.sum(F.when(gap <= 7 * weeks_away + lookahead_days, F.col("count")).otherwise(0)).alias("returned"),
+        )
+        .withColumn("return_rate", F.col("returned") / F.col("absences"))
+    )
+
+
 def usage_moves(checkins: DataFrame, first: date, last: date) -> DataFrame:
     """How many member-months went from each usage ``state`` to each ``next_state``; null after the last month.
 

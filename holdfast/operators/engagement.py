@@ -159,12 +159,16 @@ def class_mix(checkins: DataFrame, day: date) -> DataFrame:
     return counts.withColumn("share", F.col("checkins") / F.sum("checkins").over(Window.partitionBy("member_id")))
 
 
-def class_count_columns(mix: DataFrame) -> DataFrame:
-    """``class_mix`` as a row per member with a zero-filled ``class_count_<name>`` column per class.
+def class_count_columns(mix: DataFrame) -> DataFrame | None:
+    """A materialized ``class_mix`` as a row per member with a zero-filled ``class_count_<name>`` column per class.
 
-    Spark's ``spark.sql.pivotMaxValues`` bounds the number of columns.
+    ``None`` if there are more classes than ``spark.sql.pivotMaxValues``; no table can be that wide.
     """
-    column = F.concat(F.lit("class_count_"), "class_name")
-    wide = mix.withColumn("column", column).groupBy("member_id").pivot("column").sum("checkins")
-    # Class names are free text, so the columns are filled under plain names.
-    return wide.toDF(*(f"column_{place}" for place in range(len(wide.columns)))).na.fill(0).toDF(*wide.columns)
+    widest = int(mix.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    names = sorted(row.class_name for row in mix.select("class_name").distinct().take(widest + 1))
+    if len(names) > widest:
+        return None
+    # Class names are free text, so the columns carry numbers until they are filled.
+    numbered = mix.withColumn("number", F.array_position(F.lit(names).cast("array<string>"), F.col("class_name")))
+    wide = numbered.groupBy("member_id").pivot("number", list(range(1, len(names) + 1))).sum("checkins")
+    return wide.na.fill(0).toDF("member_id", *(f"class_count_{name}" for name in names))

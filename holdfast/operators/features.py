@@ -54,15 +54,17 @@ MODEL_INPUTS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
 def resolve_snapshot_date(checkins: DataFrame, *limits: date | None) -> date:
     """The earliest of the ``limits`` and the date of the latest check-in.
 
-    A live log reaches past the limits, and one row proves that. Only a stale log is read in full.
+    A live log reaches past the limits, and one row proves that. It is sought among the rows received since,
+    which Parquet statistics locate without a scan. Only a stale log is read in full.
     """
     limit = min(day for day in limits if day)
-    if not checkins.where(F.col("class_ts") >= midnight(limit)).isEmpty():
+    newest = checkins.where(F.col("received_at") >= midnight(limit)) if "received_at" in checkins.columns else checkins
+    if not newest.where(F.col("class_ts") >= midnight(limit)).isEmpty():
         return limit
     latest = checkins.agg(F.max("class_ts").cast("date")).first()[0]
     if latest is None:
         raise ValueError("The log has no clean check-in, so there is no date to take a snapshot of.")
-    return latest
+    return min(latest, limit)
 
 
 def as_visits(checkins: DataFrame, rules: ActivityRules) -> DataFrame:
@@ -88,8 +90,8 @@ def merge_visits(visits: DataFrame, groups: Sequence[Column | str], also: Sequen
     )
 
 
-def _activity_measures(rules: ActivityRules) -> list[Measure]:
-    time, as_of = F.col("last_checkin"), F.col("snapshot_as_of")
+def _activity_measures(as_of: Column, rules: ActivityRules) -> list[Measure]:
+    time = F.col("last_checkin")
     counted = time <= as_of
     recent = time.between(as_of - days(rules.recent_days), as_of)
     prior = time.between(as_of - days(rules.lookback_days), as_of - days(rules.prior_end_days))
@@ -107,10 +109,10 @@ def _activity_measures(rules: ActivityRules) -> list[Measure]:
     ]
 
 
-def _describe_activity(totals: DataFrame) -> DataFrame:
-    as_of = F.col("snapshot_as_of")
+def _describe_activity(totals: DataFrame, as_of: Column) -> DataFrame:
     described = totals.withColumns(
         {
+            "snapshot_as_of": as_of,
             "tenure_days": whole_days(F.col("first_seen"), as_of),
             "days_since_last_checkin": whole_days(F.col("last_checkin"), as_of),
             "class_type_share_endurance": ratio_or_zero("tracked_checkins", "lifetime_attend"),
@@ -124,11 +126,10 @@ def member_activity(
 ) -> DataFrame:
     """The activity features of each member with a visit at or before ``as_of``, in one aggregation.
 
-    ``as_of`` may differ between rows; the result has a row per member and ``snapshot_as_of``.
+    ``as_of`` is a constant, or one of the ``keys`` where rows belong to different snapshots.
     """
-    counted = visits.withColumn("snapshot_as_of", as_of).where("last_checkin <= snapshot_as_of")
-    totals = [measure.total() for measure in _activity_measures(rules)]
-    return _describe_activity(counted.groupBy(*keys, "snapshot_as_of").agg(*totals, *also))
+    totals = [measure.total() for measure in _activity_measures(as_of, rules)]
+    return _describe_activity(visits.where(F.col("last_checkin") <= as_of).groupBy(*keys).agg(*totals, *also), as_of)
 
 
 def with_membership(
@@ -154,10 +155,10 @@ def member_profiles(checkins: DataFrame, memberships: DataFrame, day: date, rule
 
     The snapshot and the cohort matrix both follow from this table, so together they read the log once.
     """
-    visits = as_visits(checkins, rules).withColumn("snapshot_as_of", midnight(day))
-    month = F.when(F.col("class_ts") <= midnight(day), month_number(F.col("class_ts")))
-    totals = active_periods(visits, month, _activity_measures(rules)).withColumn("snapshot_as_of", midnight(day))
-    members = with_membership(_describe_activity(totals), memberships, how="full")
+    as_of = midnight(day)
+    month = F.when(F.col("class_ts") <= as_of, month_number(F.col("class_ts")))
+    totals = active_periods(as_visits(checkins, rules), month, _activity_measures(as_of, rules))
+    members = with_membership(_describe_activity(totals, as_of), memberships, how="full")
     return members.select(*BASE_COLUMNS, *MEMBERSHIP_COLUMNS, F.col("periods").alias("active_months"))
 
 

@@ -35,7 +35,7 @@ def with_member_name(members: DataFrame, directory: DataFrame | None = None) ->
     has_names = {"first_name", "last_name"} <= set(members.columns)
     named = members.withColumn("member_name", name if has_names else F.lit(""))
     if directory is not None:
-        named = named.join(directory.select("member_id", name.alias("_listed")), "member_id", "left")
+        named = named.join(directory.groupBy("member_id").agg(F.max(name).alias("_listed")), "member_id", "left")
         named = named.withColumn("member_name", or_else(F.col("member_name"), F.col("_listed"))).drop("_listed")
     return named.withColumn("member_name", or_else(F.col("member_name"), F.col("member_id")))
 

@@ -69,7 +69,7 @@ def for_each_date(visits: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 def panel(visits: DataFrame, memberships: DataFrame, rules: ActivityRules) -> DataFrame:
     """The feature snapshot of each date in ``for_each_date`` rows, told apart by ``snapshot_date``."""
-    activity = member_activity(visits, F.col("snapshot_as_of"), rules)
+    activity = member_activity(visits, F.col("snapshot_as_of"), rules, keys=["member_id", "snapshot_as_of"])
     return with_membership(activity, memberships).withColumn("snapshot_date", F.col("snapshot_as_of").cast("date"))
 
 

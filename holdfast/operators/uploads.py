@@ -139,7 +139,7 @@ def training_rows(
     )
     row_counts = folders.select("folder_id", F.col("checkins").alias("rows"))
     visits = as_visits(join_evenly(checkins, accepted, "folder_id", row_counts=row_counts), rules)
-    activity = member_activity(visits, F.col("snapshot_as_of"), rules, keys=[*FOLDER_MEMBER, "has_roster"])
+    activity = member_activity(visits, F.col("snapshot_as_of"), rules, [*FOLDER_MEMBER, "snapshot_as_of", "has_roster"])
     label_mode = F.when(F.col("has_roster"), labels.ROSTER_MODE).otherwise(labels.NO_ROSTER_MODE)
     labelled = labels.training_rows(with_membership(activity, memberships, FOLDER_MEMBER))
     return labelled.withColumn("label_mode", label_mode)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import engagement, labels, retail
 from holdfast.operators.features import MODEL_INPUTS
 from holdfast.plans.inputs import Day, Inputs, as_date
-from holdfast.runtime import materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def attendance_window_features(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, settings: Settings = DEFAULTS
@@ -61,11 +64,14 @@ def engagement_gaps(
 def class_type_counts(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Break each member's check-ins down by class type, and store the counts with one column per class."""
-    inputs = Inputs(spark, data_dir, settings)
+    """Store each member's check-ins by class type, both as a row per class and with a column per class."""
+    inputs, results = Inputs(spark, data_dir, settings), Store(spark, store)
     day = inputs.snapshot_date(as_of)
-    mix = materialize(engagement.class_mix(inputs.checkins, day))
-    Store(spark, store).put_as("class_counts", engagement.class_count_columns(mix), day)
+    mix = results.put_as("class_mix", engagement.class_mix(inputs.checkins, day), day)
+    if (wide := engagement.class_count_columns(mix)) is None:
+        log.warning("There are too many class types for a column each; class_mix holds all the counts.")
+    else:
+        results.put_as("class_counts", wide, day)
     return mix
 
 

@@ -50,7 +50,7 @@ def test_replanning_later_dates_respects_and_keeps_the_earlier_log(spark, small_
 def test_a_name_comes_from_the_row_then_the_roster_then_the_id(spark):
     columns = "member_id string, first_name string, last_name string"
     members = small_frame(spark, [("1", "\tAnn\xa0", " Ames"), ("2", " ", None), ("3", "", "")], columns)
-    roster = small_frame(spark, [("1", "Other", "Name"), ("2", "", "Bell")], columns)
+    roster = small_frame(spark, [("1", "Other", "Name"), ("2", "", "Bell"), ("2", "", "")], columns)
     assert by_member(outreach.with_member_name(members, roster), "member_name") == {"1": "Ann Ames", "2": "Bell", "3": "3"}
 
 
