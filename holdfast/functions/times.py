@@ -21,11 +21,23 @@ def parse_time(text: Column, extra_formats: Sequence[str] = ()) -> Column:
 
     ``extra_formats`` are Spark datetime patterns, tried in order on values that fit neither.
     """
-    text = F.trim(text)
-    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
-        text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")
+    trimmed = F.trim(text)
+    year_first = (
+        F.when(_has_usual_shape(text), text)
+        .when(trimmed.rlike(_YEAR_FIRST), trimmed)
+        .when(trimmed.rlike(_MONTH_FIRST), F.regexp_replace(trimmed, _MONTH_FIRST, "$3-$1-$2$4"))
     )
-    return F.coalesce(year_first.try_cast(WALL_CLOCK), *(_parse_pattern(text, each) for each in extra_formats))
+    return F.coalesce(year_first.try_cast(WALL_CLOCK), *(_parse_pattern(trimmed, each) for each in extra_formats))
+
+
+def _has_usual_shape(text: Column) -> Column:
+    # Most times are a plain yyyy-MM-dd HH:mm:ss. With these bytes in place the cast accepts nothing else, and
+    # testing them takes half as long as a pattern, on the path that nearly every job runs for every row.
+    def byte(place: int) -> Column:
+        return F.substring(text.cast("binary"), place, 1)
+
+    separated = (byte(5) == b"-") & byte(11).isin(b" ", b"T") & (byte(14) == b":") & (byte(17) == b":")
+    return (F.octet_length(text) == 19) & separated & byte(19).between(b"0", b"9") & text.between("1678", "2262")
 
 
 def _parse_pattern(text: Column, pattern: str) -> Column:
@@ -39,16 +51,16 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def date_array(dates: Sequence[date]) -> Column:
+    """``dates`` as a constant array, which keeps its type when empty."""
+    return F.array(*map(date_literal, dates)).cast("array<date>")
+
+
 def midnight(day: date | Column) -> Column:
     """00:00 on ``day``."""
     return day.cast(WALL_CLOCK) if isinstance(day, Column) else F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
-def midnights(dates: Sequence[date]) -> Column:
-    """An array of 00:00 on each of ``dates``."""
-    return F.array(*map(midnight, dates)).cast(f"array<{WALL_CLOCK}>")
-
-
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
     return F.expr(f"INTERVAL '{count:d}' DAY")

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import risk_tier
@@ -36,17 +36,22 @@ def shuffle_losses(model: PipelineModel, holdout: DataFrame, baseline: float, re
     their place. That is a true permutation of the whole holdout, made by a join on the place.
     """
     repeat = F.col("repeat")
-    orders = holdout.select("member_id", "churned", *MODEL_INPUTS, F.explode(F.lit(list(range(repeats + 1)))).alias("repeat"))
-    placed = materialize(ranked(orders.withColumn("lot", lot(seed, "shuffle", repeat)), ["repeat"], ["lot", "member_id"]))
+    orders = (
+        holdout.select("member_id", "churned", *MODEL_INPUTS)
+        .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
+        .withColumn("lot", lot(seed, "shuffle", repeat))
+    )
+    placed = materialize(ranked(orders, ["repeat"], ["lot", "member_id"]))
+    shuffled = {
+        name: F.when(F.col("feature") == name, F.col("lent")[name]).otherwise(F.col(name)) for name in MODEL_INPUTS
+    }
     lenders = placed.where(repeat > 0).select("place", "repeat", F.struct(*MODEL_INPUTS).alias("lent"))
     variants = (
         placed.where(repeat == 0)
         .select("place", "churned", *MODEL_INPUTS)
         .join(lenders, "place")
         .withColumn("feature", F.explode(F.lit(list(MODEL_INPUTS))))
-        .withColumns(
-            {name: F.when(F.col("feature") == name, F.col("lent")[name]).otherwise(F.col(name)) for name in MODEL_INPUTS}
-        )
+        .withColumns(shuffled)
     )
     loss = F.lit(baseline) - F.col("pr_auc")
     return (
@@ -90,16 +95,18 @@ def input_effects(model: PipelineModel, members: DataFrame, typical: Mapping[str
     numbers = {own: number for number, own in enumerate(blends)}
     blend, score = F.col("blend"), F.col("score")
 
-    def blended(name: str):
+    def blended(name: str) -> Column:
         keeps_own = blend.isin([number for own, number in numbers.items() if name in own])
         return F.when(keeps_own, F.col(name)).otherwise(F.lit(typical[name]))
 
-    def effect(name: str):
+    def effect(name: str) -> Column:
         return F.sum(score * F.lit([weights[name] for weights in blends.values()])[blend]).alias(f"effect_{name}")
 
-    variants = members.select(
-        "member_id", F.struct(*MODEL_INPUTS).alias("own"), *MODEL_INPUTS, F.explode(F.lit([*numbers.values()])).alias("blend")
-    ).withColumns({name: blended(name) for name in MODEL_INPUTS})
+    variants = (
+        members.select("member_id", F.struct(*MODEL_INPUTS).alias("own"), *MODEL_INPUTS)
+        .withColumn("blend", F.explode(F.lit(list(numbers.values()))))
+        .withColumns({name: blended(name) for name in MODEL_INPUTS})
+    )
     return (
         with_score(variants, model)
         .groupBy("member_id", *(F.col("own")[name].alias(name) for name in MODEL_INPUTS))
@@ -117,7 +124,7 @@ def top_reasons(effects: DataFrame, typical: Mapping[str, int | str], count: int
     A member whose score no input raises keeps one row, with no reason in it.
     """
 
-    def reason(name: str):
+    def reason(name: str) -> Column:
         own, usual = F.col(name).cast("string"), str(typical[name])
         return F.struct(
             F.col(f"effect_{name}").alias("contribution"),

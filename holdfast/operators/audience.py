@@ -16,6 +16,7 @@ from holdfast.runtime import materialize, small_frame
 
 ACTIVE_WINDOWS = (1, 7, 28, 84)
 CHECKIN_WINDOW = 28
+FLOWS = ("new", "continuing", "returning", "lapsed")
 
 
 def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -79,7 +80,7 @@ def monthly_flows(checkins: DataFrame, day: date) -> DataFrame:
         .groupBy("month")
         .agg(
             F.count_if(flow != "lapsed").alias("active_members"),
-            *(F.count_if(flow == name).alias(f"{name}_members") for name in ("new", "continuing", "returning", "lapsed")),
+            *(F.count_if(flow == name).alias(f"{name}_members") for name in FLOWS),
         )
         .withColumn("month", month_label(F.col("month")))
     )

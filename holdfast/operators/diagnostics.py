@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import date_literal, midnights
+from holdfast.functions.times import date_array, date_literal
 from holdfast.operators.features import NUMERIC_INPUTS
 from holdfast.runtime import small_frame
 
@@ -25,6 +25,8 @@ def label_correlations(training: DataFrame) -> DataFrame:
     """Per input: its mean among churned and retained members, and its Pearson and Spearman correlation with churn."""
     members, churned = F.col("members"), F.col("churned")
     feature = Window.partitionBy("feature")
+    everyone, up_to_here = F.sum(members).over(feature), F.sum(members).over(feature.orderBy("value"))
+    mean = F.sum(F.col("value") * members).over(feature) / everyone
 
     def correlation(name: str) -> Column:
         # With a centred input and a 0/1 label, the covariance is just the input's sum over the positives.
@@ -36,12 +38,7 @@ def label_correlations(training: DataFrame) -> DataFrame:
         training.unpivot("churned", NUMERIC_INPUTS, "feature", "value")
         .groupBy("feature", "value")
         .agg(F.count("*").alias("members"), F.sum("churned").alias("churned"))
-        .withColumns(
-            {
-                "centred": F.col("value") - F.sum(F.col("value") * members).over(feature) / F.sum(members).over(feature),
-                "centred_rank": F.sum(members).over(feature.orderBy("value")) - (members + F.sum(members).over(feature)) / 2,
-            }
-        )
+        .withColumns({"centred": F.col("value") - mean, "centred_rank": up_to_here - (members + everyone) / 2})
         .groupBy("feature")
         .agg(
             _mean("value", churned).alias("mean_churned"),
@@ -58,7 +55,7 @@ def distribution_drift(snapshots: DataFrame, baseline: date, later: Sequence[dat
     key = ["snapshot_date", "feature"]
     then, now = F.col("then"), F.col("now")
     in_baseline = F.col("snapshot_date") == date_literal(baseline)
-    compared_on = F.when(in_baseline, midnights(later).cast("array<date>")).otherwise(F.array("snapshot_date"))
+    compared_on = F.when(in_baseline, date_array(later)).otherwise(F.array("snapshot_date"))
     pair = Window.partitionBy(*key)
 
     def share_so_far(members: Column) -> Column:

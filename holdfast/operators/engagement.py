@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import title_case
 from holdfast.functions.times import day_number, days, midnight, week_number, week_start, whole_days
-from holdfast.operators.features import as_visits, member_activity
+from holdfast.operators.features import activity_on
 from holdfast.operators.periods import active_periods
 from holdfast.operators.skew import join_evenly
 from holdfast.runtime import materialize
@@ -64,7 +64,7 @@ def trailing_activity(checkins: DataFrame, day: date, rules: ActivityRules) -> D
         (F.bit_count(F.bit_or(week_bit.otherwise(0))) / CONSISTENCY_WEEKS).alias("attendance_consistency_6w"),
     ]
     tenure = F.col("tenure_days")
-    return member_activity(as_visits(checkins, rules), as_of, rules, also=also).withColumns(
+    return activity_on(checkins, day, rules, also).withColumns(
         {
             "weekly_attendance_recent": F.col("attend_recent_28") / rules.recent_weeks,
             "avg_weekly_attendance_lifetime": F.col("lifetime_attend") / F.greatest(tenure / 7, F.lit(1.0)),
@@ -109,12 +109,12 @@ def weekly_streaks(checkins: DataFrame, day: date) -> DataFrame:
     weeks = F.col("periods")
     firsts = F.filter(weeks, lambda week, place: ~F.get(weeks, place - 1).eqNullSafe(week - 1))
     lasts = F.filter(weeks, lambda week, place: ~F.get(weeks, place + 1).eqNullSafe(week + 1))
-    runs = F.zip_with(firsts, lasts, lambda first, last: F.struct((last - first + 1).alias("weeks"), first.alias("first")))
+    runs = F.zip_with(firsts, lasts, lambda first, last: F.struct(last - first + 1, first))
     longest, latest = F.array_max("runs"), F.element_at("runs", -1)
     is_running = F.element_at(weeks, -1) >= week_number(midnight(day)) - 1
     return (
         active_periods(counted_by(checkins, day), week_number(F.col("class_ts")))
-        .withColumn("runs", runs)
+        .withColumn("runs", runs.cast("array<struct<weeks: int, first: int>>"))
         .select(
             "member_id",
             F.size(weeks).cast("long").alias("active_weeks"),

@@ -17,7 +17,8 @@ from holdfast.functions.bands import TENURE_DAYS, band
 from holdfast.functions.numbers import flag, ratio_or_zero
 from holdfast.functions.plan_names import OTHER
 from holdfast.functions.text import or_else
-from holdfast.functions.times import days, midnight, month_number, whole_days
+from holdfast.functions.times import midnight, month_number, whole_days
+from holdfast.functions.windows import Windows
 from holdfast.operators.cleaning import require_columns
 from holdfast.operators.periods import Measure, active_periods
 from holdfast.operators.roster import MEMBER, contenders, settle
@@ -90,11 +91,9 @@ def merge_visits(visits: DataFrame, groups: Sequence[Column | str], also: Sequen
     )
 
 
-def _activity_measures(as_of: Column, rules: ActivityRules) -> list[Measure]:
+def _activity_measures(windows: Windows) -> list[Measure]:
     time = F.col("last_checkin")
-    counted = time <= as_of
-    recent = time.between(as_of - days(rules.recent_days), as_of)
-    prior = time.between(as_of - days(rules.lookback_days), as_of - days(rules.prior_end_days))
+    counted = windows.counts(time)
 
     def count(name: str, condition: Column, amount: str = "checkins") -> Measure:
         return Measure(name, F.sum, F.when(condition, F.col(amount)).otherwise(0))
@@ -102,8 +101,8 @@ def _activity_measures(as_of: Column, rules: ActivityRules) -> list[Measure]:
     return [
         Measure("first_seen", F.min, F.col("first_seen")),
         Measure("last_checkin", F.max, F.when(counted, time)),
-        count("attend_recent_28", recent),
-        count("attend_prior_29_84", prior),
+        count("attend_recent_28", windows.is_recent(time)),
+        count("attend_prior_29_84", windows.is_prior(time)),
         count("lifetime_attend", counted),
         count("tracked_checkins", counted, "tracked_checkins"),
     ]
@@ -122,14 +121,20 @@ def _describe_activity(totals: DataFrame, as_of: Column) -> DataFrame:
 
 
 def member_activity(
-    visits: DataFrame, as_of: Column, rules: ActivityRules, keys: Sequence[str] = MEMBER, also: Sequence[Column] = ()
+    visits: DataFrame, windows: Windows, keys: Sequence[str] = MEMBER, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """The activity features of each member with a visit at or before ``as_of``, in one aggregation.
+    """The activity features of each member with a visit that the snapshot counts, and any aggregates in ``also``.
 
-    ``as_of`` is a constant, or one of the ``keys`` where rows belong to different snapshots.
+    Where rows carry their own windows, ``snapshot_as_of`` must be one of the ``keys``.
     """
-    totals = [measure.total() for measure in _activity_measures(as_of, rules)]
-    return _describe_activity(visits.where(F.col("last_checkin") <= as_of).groupBy(*keys).agg(*totals, *also), as_of)
+    counted = visits.where(windows.counts(F.col("last_checkin")))
+    totals = counted.groupBy(*keys).agg(*(measure.total() for measure in _activity_measures(windows)), *also)
+    return _describe_activity(totals, windows.snapshot_as_of)
+
+
+def activity_on(checkins: DataFrame, day: date, rules: ActivityRules, also: Sequence[Column] = ()) -> DataFrame:
+    """``member_activity`` at 00:00 on ``day``, straight from check-ins."""
+    return member_activity(as_visits(checkins, rules), Windows.on(day, rules), also=also)
 
 
 def with_membership(
@@ -146,8 +151,8 @@ def with_membership(
 
 def snapshot(checkins: DataFrame, memberships: DataFrame, day: date, rules: ActivityRules) -> DataFrame:
     """The features at 00:00 on ``day`` of everyone who had checked in by then, and whether they are ``on_roster``."""
-    activity = member_activity(as_visits(checkins, rules), midnight(day), rules)
-    return with_membership(activity, memberships).select(*BASE_COLUMNS, *MEMBERSHIP_COLUMNS, "on_roster")
+    members = with_membership(activity_on(checkins, day, rules), memberships)
+    return members.select(*BASE_COLUMNS, *MEMBERSHIP_COLUMNS, "on_roster")
 
 
 def member_profiles(checkins: DataFrame, memberships: DataFrame, day: date, rules: ActivityRules) -> DataFrame:
@@ -155,10 +160,10 @@ def member_profiles(checkins: DataFrame, memberships: DataFrame, day: date, rule
 
     The snapshot and the cohort matrix both follow from this table, so together they read the log once.
     """
-    as_of = midnight(day)
-    month = F.when(F.col("class_ts") <= as_of, month_number(F.col("class_ts")))
-    totals = active_periods(as_visits(checkins, rules), month, _activity_measures(as_of, rules))
-    members = with_membership(_describe_activity(totals, as_of), memberships, how="full")
+    windows, time = Windows.on(day, rules), F.col("class_ts")
+    month = F.when(windows.counts(time), month_number(time))
+    totals = active_periods(as_visits(checkins, rules), month, _activity_measures(windows))
+    members = with_membership(_describe_activity(totals, windows.snapshot_as_of), memberships, how="full")
     return members.select(*BASE_COLUMNS, *MEMBERSHIP_COLUMNS, F.col("periods").alias("active_months"))
 
 

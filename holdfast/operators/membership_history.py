@@ -38,7 +38,8 @@ def plan_changes(memberships: DataFrame, checkins: DataFrame) -> DataFrame:
         .groupBy(F.col("earlier").alias("from_plan"), F.col("later").alias("to_plan"))
         .agg(F.count("*").alias("transitions"), F.count_distinct("member_id").alias("members"))
     )
-    return changes.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_plan")))
+    started_there = F.sum("transitions").over(Window.partitionBy("from_plan"))
+    return changes.withColumn("share", F.col("transitions") / started_there)
 
 
 def checkins_by_cover(memberships: DataFrame, checkins: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ def _is_one_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A\s*\{") & (list_length("]") == 1) & (list_length(",0]") == 2), F.lit(False))
 
 
+def _if_text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def metric_history(files: DataFrame) -> DataFrame:
     """A row per ``model_metadata_*.json`` file with its metrics. The greatest name is the latest, even if broken.
 
@@ -46,7 +50,7 @@ def metric_history(files: DataFrame) -> DataFrame:
             name,
             (name == runs.agg(F.max(name)).scalar()).alias("is_latest"),
             "parsed",
-            *(F.when(F.schema_of_variant(values[key]) == "STRING", values[key].cast("string")).alias(key) for key in texts),
+            *(_if_text(values[key]).alias(key) for key in texts),
             *(F.when(values[key].rlike(_DECIMAL_NUMBER), values[key].try_cast("double")).alias(key) for key in METRICS),
             F.array_size(read("features array<string>")["features"]).cast("long").alias("feature_count"),
         )

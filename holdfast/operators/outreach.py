@@ -86,7 +86,8 @@ def rotate(candidates: DataFrame, earlier_contacts: DataFrame, policy: OutreachP
         F.flatten(F.collect_list(F.when(is_logged, F.col("entries")))).alias("logged"),
         F.sort_array(F.collect_list(F.when(~is_logged, F.struct("scored_on", "entries")))).alias("days"),
     )
-    chosen = calendar.select(F.inline(F.aggregate("days", "logged", choose)), F.get("days", 0)["scored_on"].alias("start"))
+    start = F.get("days", 0)["scored_on"].alias("start")
+    chosen = calendar.select(start, F.inline(F.aggregate("days", "logged", choose)))
     planned = top_rows(chosen.where("scored_on >= start"), ["scored_on"], ["eligible_rank"], policy.size)
     return planned.select("scored_on", "position", "member_id", "score", "eligible_rank")
 

@@ -13,7 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import day_number, days, midnights, next_midnight_date, whole_days
+from holdfast.functions.times import WALL_CLOCK, day_number, midnight, whole_days
+from holdfast.functions.windows import Windows
 from holdfast.operators.features import as_visits, member_activity, merge_visits, with_membership
 from holdfast.settings import ActivityRules
 
@@ -22,7 +23,7 @@ _EPOCH = date(1970, 1, 1)
 
 def tick(time: Column) -> Column:
     """Number the stretches of time that no window can divide: each midnight, and the rest of each day."""
-    return day_number(time) + F.unix_date(next_midnight_date(time))
+    return 2 * day_number(time) + (time > midnight(time.cast("date"))).cast("int")
 
 
 def midnight_tick(day: date) -> int:
@@ -59,41 +60,43 @@ def sliced_visits(
     return merge_visits(visits, ["class_ts_slice", "received_at_slice"], [F.max("received_at").alias("received_at")])
 
 
-def for_each_date(visits: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Repeat sliced visits for each ``snapshot_as_of``.
+def for_each_date(visits: DataFrame, dates: Sequence[date], rules: ActivityRules) -> DataFrame:
+    """Repeat sliced visits for each date, with that snapshot's ``Windows`` as columns.
 
     They are grouped by member first, so the repeated rows are aggregated and joined where they are made.
     """
-    return visits.repartition("member_id").withColumn("snapshot_as_of", F.explode(midnights(dates)))
+    calendar = F.array(*(F.struct(*Windows.on(day, rules)) for day in dates))
+    fields = ", ".join(f"{name} {WALL_CLOCK}" for name in Windows._fields)
+    return visits.repartition("member_id").select("*", F.inline(calendar.cast(f"array<struct<{fields}>>")))
 
 
-def panel(visits: DataFrame, memberships: DataFrame, rules: ActivityRules) -> DataFrame:
+def panel(visits: DataFrame, memberships: DataFrame) -> DataFrame:
     """The feature snapshot of each date in ``for_each_date`` rows, told apart by ``snapshot_date``."""
-    activity = member_activity(visits, F.col("snapshot_as_of"), rules, keys=["member_id", "snapshot_as_of"])
+    activity = member_activity(visits, Windows.per_row(), keys=["member_id", "snapshot_as_of"])
     return with_membership(activity, memberships).withColumn("snapshot_date", F.col("snapshot_as_of").cast("date"))
 
 
 def snapshots(checkins: DataFrame, memberships: DataFrame, dates: Sequence[date], rules: ActivityRules) -> DataFrame:
     """The snapshots of ``dates`` as a run today computes them, with late check-ins counted."""
-    return panel(for_each_date(sliced_visits(checkins, dates, rules), dates), memberships, rules)
+    return panel(for_each_date(sliced_visits(checkins, dates, rules), dates, rules), memberships)
 
 
 def snapshots_as_known(
     checkins: DataFrame, memberships: DataFrame, dates: Sequence[date], rules: ActivityRules
 ) -> DataFrame:
     """The snapshots of ``dates``, each from only the check-ins that had been received by then."""
-    visits = for_each_date(sliced_visits(checkins, dates, rules, by_arrival=True), dates)
-    return panel(visits.where("received_at <= snapshot_as_of"), memberships, rules)
+    visits = for_each_date(sliced_visits(checkins, dates, rules, by_arrival=True), dates, rules)
+    return panel(visits.where("received_at <= snapshot_as_of"), memberships)
 
 
 def restatements(checkins: DataFrame, dates: Sequence[date], rules: ActivityRules) -> DataFrame:
     """Per date and member with check-ins that landed after it, the first run's figures beside a rerun's."""
-    as_of, time, count = F.col("snapshot_as_of"), F.col("last_checkin"), F.col("checkins")
-    known = F.col("received_at") <= as_of
-    recent = F.when(time >= as_of - days(rules.recent_days), count).otherwise(0)
+    windows, time, count = Windows.per_row(), F.col("last_checkin"), F.col("checkins")
+    as_of, known = windows.snapshot_as_of, windows.counts(F.col("received_at"))
+    recent = F.when(windows.is_recent(time), count).otherwise(0)
     return (
-        for_each_date(sliced_visits(checkins, dates, rules, by_arrival=True), dates)
-        .where(time <= as_of)
+        for_each_date(sliced_visits(checkins, dates, rules, by_arrival=True), dates, rules)
+        .where(windows.counts(time))
         .groupBy("snapshot_as_of", "member_id")
         .agg(
             F.sum(F.when(~known, count)).alias("late_checkins"),

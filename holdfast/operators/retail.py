@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import WALL_CLOCK, days, midnight, whole_days
+from holdfast.functions.times import WALL_CLOCK, days, whole_days
+from holdfast.functions.windows import Windows
 from holdfast.operators.cleaning import has_member_id
 from holdfast.settings import ActivityRules
 
@@ -25,20 +26,21 @@ SPEND_FEATURES = (
 
 def with_spending(members: DataFrame, purchases: DataFrame, day: date, rules: ActivityRules) -> DataFrame:
     """Add exact spending per window, its weekly trend and purchase recency. A receipt counts once; refunds subtract."""
-    as_of, time, amount = midnight(day), F.col("purchased_at"), F.col("amount")
-    windows = {
-        "retail_spend_recent": time >= as_of - days(rules.recent_days),
-        "retail_spend_prior": time.between(as_of - days(rules.lookback_days), as_of - days(rules.prior_end_days)),
+    windows, time, amount = Windows.on(day, rules), F.col("purchased_at"), F.col("amount")
+    as_of = windows.snapshot_as_of
+    sums = {
+        "retail_spend_recent": windows.is_recent(time),
+        "retail_spend_prior": windows.is_prior(time),
         "retail_spend_last_90d": time >= as_of - days(90),
         "lifetime_retail_spend": F.lit(True),
     }
     spending = (
         purchases.select("purchase_id", "member_id", time.cast(WALL_CLOCK), amount)
-        .where(has_member_id() & amount.isNotNull() & (time <= as_of))
+        .where(has_member_id() & amount.isNotNull() & windows.counts(time))
         .distinct()
         .groupBy("member_id")
         .agg(
-            *(F.sum(F.when(inside, amount)).alias(name) for name, inside in windows.items()),
+            *(F.sum(F.when(inside, amount)).alias(name) for name, inside in sums.items()),
             whole_days(F.max(F.when(amount > 0, time)), as_of).alias("days_since_last_purchase"),
         )
     )
@@ -48,7 +50,7 @@ def with_spending(members: DataFrame, purchases: DataFrame, day: date, rules: Ac
     recent_rate, prior_rate = recent / rules.recent_weeks, prior / rules.prior_weeks
     return (
         members.join(spending, "member_id", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)).cast("decimal(20,2)") for name in windows})
+        .withColumns({name: F.coalesce(name, F.lit(0)).cast("decimal(20,2)") for name in sums})
         .withColumns(
             {
                 "retail_spend_delta": recent_rate - prior_rate,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
 from holdfast.functions.risk import risk_text, risk_tier
-from holdfast.functions.times import midnight, midnights
+from holdfast.functions.times import date_array, midnight
 from holdfast.operators.evaluation import evaluate
 from holdfast.operators.labels import has_left_by, without_staff
 
@@ -58,7 +58,7 @@ def tiered_scores(delivered: DataFrame, top_share: float) -> DataFrame:
 
 def tier_moves(delivered: DataFrame, dates: Sequence[date]) -> DataFrame:
     """How many members went from each tier to each other between consecutive scoring ``dates``."""
-    calendar = midnights(dates).cast("array<date>")
+    calendar = date_array(dates)
     following = F.get(calendar, F.array_position(calendar, F.col("scored_on")).cast("int"))
     is_earlier = F.col("is_earlier") == 1
 

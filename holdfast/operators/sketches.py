@@ -26,7 +26,7 @@ RANK_ACCURACY = 10_000
 
 
 def cohort_sketches(profiles: DataFrame) -> DataFrame:
-    """A mergeable ``sketch`` of the members of each ``cohort`` who attended in each ``month``, and the cohort's size."""
+    """Per ``cohort`` and ``month``, a mergeable ``sketch`` of the members who attended, and the cohort's size."""
     cells = by_active_month(profiles).groupBy("cohort", "month")
     sketched = cells.agg(F.count("*").alias("members"), F.hll_sketch_agg("member_id", SKETCH_BITS).alias("sketch"))
     return with_cohort_size(sketched).drop("members")

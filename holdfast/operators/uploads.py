@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import date_literal, midnight
+from holdfast.functions.times import date_literal
+from holdfast.functions.windows import Windows
 from holdfast.operators import labels
 from holdfast.operators.features import as_visits, member_activity, with_membership
 from holdfast.operators.skew import join_evenly
@@ -131,15 +132,12 @@ def check_folders(files: DataFrame, checkins: DataFrame) -> DataFrame:
 def training_rows(
     folders: DataFrame, checkins: DataFrame, memberships: DataFrame, cap: date, rules: ActivityRules
 ) -> DataFrame:
-    """The labelled snapshot of every folder that passed ``check_folders``, each at its own latest date up to ``cap``."""
-    accepted = folders.where(F.col("verdict") == OK).select(
-        "folder_id",
-        "has_roster",
-        midnight(F.least(F.col("latest_checkin").cast("date"), date_literal(cap))).alias("snapshot_as_of"),
-    )
+    """The labelled snapshot of every folder that passed ``check_folders``, at its own latest date up to ``cap``."""
+    windows = Windows.on(F.least(F.col("latest_checkin").cast("date"), date_literal(cap)), rules)
+    accepted = folders.where(F.col("verdict") == OK).select("folder_id", "has_roster", *windows.columns())
     row_counts = folders.select("folder_id", F.col("checkins").alias("rows"))
     visits = as_visits(join_evenly(checkins, accepted, "folder_id", row_counts=row_counts), rules)
-    activity = member_activity(visits, F.col("snapshot_as_of"), rules, [*FOLDER_MEMBER, "snapshot_as_of", "has_roster"])
+    activity = member_activity(visits, Windows.per_row(), keys=[*FOLDER_MEMBER, "snapshot_as_of", "has_roster"])
     label_mode = F.when(F.col("has_roster"), labels.ROSTER_MODE).otherwise(labels.NO_ROSTER_MODE)
     labelled = labels.training_rows(with_membership(activity, memberships, FOLDER_MEMBER))
     return labelled.withColumn("label_mode", label_mode)

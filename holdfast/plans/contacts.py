@@ -63,9 +63,8 @@ def outreach_backtest(spark: SparkSession, data_dir: str, *, settings: Settings
     delivered = inputs.table("external_scores")
     dates = [day for day in distinct_dates(delivered, "scored_on") if day <= settings.today - timedelta(lookahead)]
     sliced = materialize(panels.sliced_visits(inputs.checkins, dates, settings.activity, lookahead_days=lookahead))
-    visits = panels.for_each_date(sliced, dates)
-    snapshots = panels.panel(visits, inputs.memberships, settings.activity)
-    candidates = materialize(_scored_candidates(snapshots, delivered, settings))
+    visits = panels.for_each_date(sliced, dates, settings.activity)
+    candidates = materialize(_scored_candidates(panels.panel(visits, inputs.memberships), delivered, settings))
     return outreach.backtest(candidates, visits, settings.outreach.size, lookahead)
 
 
@@ -79,7 +78,8 @@ def store_outreach(
 
 def _scored_candidates(snapshots: DataFrame, delivered: DataFrame, settings: Settings) -> DataFrame:
     members = outreach.eligible(labels.training_rows(snapshots), settings.outreach)
-    return members.withColumnRenamed("snapshot_date", "scored_on").join(usable_scores(delivered), ["member_id", "scored_on"])
+    dated = members.withColumnRenamed("snapshot_date", "scored_on")
+    return dated.join(usable_scores(delivered), ["member_id", "scored_on"])
 
 
 def _contacts_before(store: Store, dates: Sequence[date], rest_days: int) -> DataFrame:

@@ -65,7 +65,8 @@ def cross_validated_tuning(
 
     tried = [(each.learning_rate, each.max_rounds, each.max_leaves, each.min_leaf_rows) for each in candidates]
     save_model(results, TUNED_MODEL, winner.model, day)
-    results.put_record(catalog.TUNED_METADATA, (day, boosting.MODEL_TYPE, tried[best], means[best], *winner.metrics), day)
+    metadata = (day, boosting.MODEL_TYPE, tried[best], means[best], *winner.metrics)
+    results.put_record(catalog.TUNED_METADATA, metadata, day)
     report = [
         (index + 1, *tried[index], scores, means[index], index == best, winner.pr_auc if index == best else None)
         for index, scores in enumerate(fold_scores)
@@ -76,7 +77,7 @@ def cross_validated_tuning(
 def wide_feature_model(
     spark: SparkSession, data_dir: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Test whether trend, spending and origin features forecast churn better than the basic inputs; store that model."""
+    """Test whether trend, spending and origin features improve the churn forecast, and store the model with them."""
     columns = f"feature_set string, n_features bigint, n_samples bigint, positive_rate double, {catalog.METRIC_COLUMNS}"
     results, day = Store(spark, store), settings.settled_date
     candidates = wide_candidates(Inputs(spark, data_dir, settings))
@@ -91,7 +92,8 @@ def wide_feature_model(
 
     wide = outcomes["wide"]
     save_model(results, WIDE_MODEL, wide.model, day)
-    results.put_record(catalog.WIDE_METADATA, (day, boosting.MODEL_TYPE, WIDE_NUMERIC, WIDE_CATEGORICAL, *wide.metrics), day)
+    metadata = (day, boosting.MODEL_TYPE, WIDE_NUMERIC, WIDE_CATEGORICAL, *wide.metrics)
+    results.put_record(catalog.WIDE_METADATA, metadata, day)
     report = [
         (name, len(encoder.inputs), counts.rows, counts.positive_rate, *outcomes[name].metrics)
         for name, encoder in encoders.items()
@@ -160,7 +162,8 @@ def wide_candidates(inputs: Inputs) -> DataFrame:
     """The forward-labelled members of the settled date with every model input, basic and wide."""
     settings = inputs.settings
     day, rules, since = settings.settled_date, settings.activity, F.col("member_since")
-    activity = engagement.with_first_month(engagement.trailing_activity(inputs.checkins, day, rules), inputs.checkins, day)
+    trailing = engagement.trailing_activity(inputs.checkins, day, rules)
+    activity = engagement.with_first_month(trailing, inputs.checkins, day)
     training = labels.training_rows(with_membership(engagement.with_trends(activity, rules), inputs.memberships))
     candidates = labels.with_forward_label(training, settings.lookahead_days, settings.min_recent_checkins)
     return (

@@ -60,7 +60,7 @@ def standardize_numeric(
 def one_hot_encode(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, fit_on: Day = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Encode everyone's tenure bucket and plan class as the 0/1 slots of an earlier training set, that of ``fit_on``."""
+    """Encode everyone's tenure bucket and plan class as 0/1 slots learned from the training set of ``fit_on``."""
     inputs = Inputs(spark, data_dir, settings)
     encoding = Encoder(categorical=CATEGORICAL_INPUTS).fit(inputs.training(as_date(fit_on) or settings.settled_date))
     slots = encoding.slots()
@@ -89,7 +89,8 @@ def score_members(
     """Train and save the churn model, then store the probability that the saved model gives every non-staff member."""
     results = Store(spark, store)
     run = train_from_raw(Inputs(spark, data_dir, settings), as_of, results)
-    return results.put(catalog.MEMBER_SCORES, boosting.with_score(run.rows, load_churn_model(results, run.day)), run.day)
+    scored = boosting.with_score(run.rows, load_churn_model(results, run.day))
+    return results.put(catalog.MEMBER_SCORES, scored, run.day)
 
 
 def model_feature_importance(

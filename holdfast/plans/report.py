@@ -33,7 +33,7 @@ class Report(NamedTuple):
 def dashboard_report(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the snapshot and training set, then report headline figures, tenure and plan mix of the latest stored date."""
+    """Store the snapshot and training set, then report the latest stored headline figures, tenure and plan mix."""
     inputs, results = Inputs(spark, data_dir, settings), Store(spark, store)
     day = inputs.snapshot_date(as_of)
     snapshot = materialize(inputs.features(day))
@@ -58,7 +58,8 @@ def read_report(store: Store, run_metadata: DataFrame | None = None) -> Report:
         return served.rows if served else store.empty(table)
 
     run = stored(catalog.MODEL_METADATA) if run_metadata is None else metric_history(run_metadata).where("is_latest")
-    figures = reporting.headline_figures(stored(catalog.TRAINING), run).unionByName(reporting.member_counts(features.rows))
+    headlines = reporting.headline_figures(stored(catalog.TRAINING), run)
+    figures = headlines.unionByName(reporting.member_counts(features.rows))
     return Report(
         snapshot_date=day,
         figures=figures.withColumn("snapshot_date", date_literal(day)),

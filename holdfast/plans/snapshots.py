@@ -119,8 +119,9 @@ def point_in_time_training_panel(
 ) -> DataFrame:
     """Store a year of forward-labelled snapshots, each from only the check-ins that had landed by its date."""
     inputs, dates = Inputs(spark, data_dir, settings), settings.panel_dates()
-    known = labels.training_rows(panels.snapshots_as_known(inputs.checkins, inputs.memberships, dates, settings.activity))
-    candidates = labels.with_forward_label(known, settings.lookahead_days, settings.min_recent_checkins)
+    known = panels.snapshots_as_known(inputs.checkins, inputs.memberships, dates, settings.activity)
+    training = labels.training_rows(known)
+    candidates = labels.with_forward_label(training, settings.lookahead_days, settings.min_recent_checkins)
     return Store(spark, store).put_dates(catalog.TRAINING_PANEL, candidates, expected=dates)
 
 
@@ -136,10 +137,10 @@ def store_features(store: Store, snapshot: DataFrame, day: date) -> DataFrame:
     return concurrently(store.spark, *writes)[0]
 
 
-def store_training_set(store: Store, training: DataFrame, day: date, label_mode: str) -> DataFrame:
+def store_training_set(store: Store, training: DataFrame, day: date, mode: str) -> DataFrame:
     """Check and store a training set, and log how it was labelled."""
     counts = labels.check_labels(training)
-    log.info("Training set of %s: %d members, mode %s, positive rate %.3f", day, counts.rows, label_mode, counts.positive_rate)
+    log.info("Labelled %d members for %s: mode %s, positive rate %.3f", counts.rows, day, mode, counts.positive_rate)
     return store.put(catalog.TRAINING, training, day)
 
 

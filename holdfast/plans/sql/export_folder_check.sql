@@ -3,7 +3,8 @@ WITH lacking AS (
     SELECT folder_id, file_name, string_agg(field, ',' ORDER BY field) AS missing
     FROM export_header_map WHERE column_index IS NULL AND field IN ('member_id', 'class_ts') GROUP BY ALL
 ), folders AS (
-    SELECT folder_id, bool_or(file_name = 'Attendance.csv') AS has_log, bool_or(file_name = 'Members.csv') AS has_roster,
+    SELECT folder_id, bool_or(file_name = 'Attendance.csv') AS has_log,
+        bool_or(file_name = 'Members.csv') AS has_roster,
         max(missing) FILTER (file_name = 'Attendance.csv') AS log_lacks,
         max(missing) FILTER (file_name = 'Members.csv') AS roster_lacks
     FROM export_files LEFT JOIN lacking USING (folder_id, file_name) GROUP BY ALL

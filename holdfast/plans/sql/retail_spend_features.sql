@@ -14,6 +14,7 @@ WITH spending AS (
 )
 SELECT member_id, recent::DECIMAL(20, 2) AS retail_spend_recent, earlier::DECIMAL(20, 2) AS retail_spend_prior,
     last_90d::DECIMAL(20, 2) AS retail_spend_last_90d, lifetime::DECIMAL(20, 2) AS lifetime_retail_spend,
-    recent / 4 - earlier / 8 AS retail_spend_delta, if(earlier > 0, (recent / 4) / (earlier / 8), NULL) AS retail_spend_ratio,
+    recent / 4 - earlier / 8 AS retail_spend_delta,
+    if(earlier > 0, (recent / 4) / (earlier / 8), NULL) AS retail_spend_ratio,
     if(lifetime > 0, recent / lifetime, NULL) AS recent_spend_share, days_since_last_purchase
 FROM spending

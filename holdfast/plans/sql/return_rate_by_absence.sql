@@ -1,6 +1,7 @@
 -- with: counted
 WITH absences AS (
-    SELECT t::DATE - visit_day AS observed, lead(visit_day) OVER (PARTITION BY member_id ORDER BY visit_day) - visit_day AS gap
+    SELECT t::DATE - visit_day AS observed,
+        lead(visit_day) OVER (PARTITION BY member_id ORDER BY visit_day) - visit_day AS gap
     FROM (SELECT DISTINCT member_id, t, class_ts::DATE AS visit_day FROM counted)
 )
 SELECT weeks_away, count(*) AS absences, count(*) FILTER (gap <= 7 * weeks_away + 30) AS returned,

@@ -7,7 +7,8 @@ WITH calendar AS (
         FROM checkins GROUP BY member_id, visited
     )
 )
-SELECT day, count(DISTINCT member_id) FILTER (age < 1) AS active_1d, count(DISTINCT member_id) FILTER (age < 7) AS active_7d,
+SELECT day,
+    count(DISTINCT member_id) FILTER (age < 1) AS active_1d, count(DISTINCT member_id) FILTER (age < 7) AS active_7d,
     count(DISTINCT member_id) FILTER (age < 28) AS active_28d, count(DISTINCT member_id) AS active_84d,
     coalesce(sum(checkins) FILTER (age < 28), 0)::BIGINT AS checkins_28d
 FROM calendar LEFT JOIN reach USING (day) GROUP BY day

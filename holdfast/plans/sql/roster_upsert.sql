@@ -8,5 +8,6 @@ SELECT r.*, CASE
         ELSE 'updated'
     END AS change
 FROM roster_ingest r LEFT JOIN (
-    SELECT * FROM history WHERE arrival < TIMESTAMP '2024-07-01' QUALIFY place = min(place) OVER (PARTITION BY member_id)
+    SELECT * FROM history WHERE arrival < TIMESTAMP '2024-07-01'
+    QUALIFY place = min(place) OVER (PARTITION BY member_id)
 ) f ON f.member_id = r.member_id

@@ -53,7 +53,7 @@ def weekly_retention_run(
     store: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run the whole weekly chain, skipping finished stages, and report each stage's rows and the attempt that wrote them.
+    """Run the weekly chain, skipping finished stages, and report each stage's rows and the attempt that wrote them.
 
     A first attempt ends after the stage ``stop_after``, by default once the data is prepared. Unless ``resume``
     is off, a second attempt then starts afresh from the store and does the rest.
@@ -81,10 +81,9 @@ class WeeklyAttempt:
 
         A stage needs work if its result is incomplete or older than the result before it.
         """
-        entries = [name.rpartition(".") for name in files.children(self.store.spark, self.store.path(RUN_LOG, self.day))]
-        done, previous = {}, 1
+        entries, done, previous = self._run_log(), {}, 1
         for stage, table in STAGES.items():
-            attempt = max((int(number) for name, _, number in entries if name == stage), default=0)
+            attempt = max((number for name, number in entries if name == stage), default=0)
             if attempt < previous or not self.store.has(table, self.day):
                 break
             done[stage] = previous = attempt
@@ -93,8 +92,7 @@ class WeeklyAttempt:
     def run(self, stop_after: str | None = None) -> None:
         """Do the unfinished stages in order, up to and including ``stop_after``."""
         names, folder, done = list(STAGES), self.store.path(RUN_LOG, self.day), self.finished()
-        logged = [int(name.rpartition(".")[2]) for name in files.children(self.store.spark, folder)]
-        attempt = max(logged, default=0) + 1
+        attempt = max((number for _, number in self._run_log()), default=0) + 1
         for stage in names[len(done) : names.index(stop_after or names[-1]) + 1]:
             log.info("Attempt %d for %s: %s", attempt, self.day, stage)
             getattr(self, stage)()
@@ -139,6 +137,10 @@ class WeeklyAttempt:
     def outreach_list(self) -> None:
         contacts.store_outreach(self.store, self._model, self._stored(catalog.TRAINING), self.day, self.settings)
 
+    def _run_log(self) -> list[tuple[str, int]]:
+        names = files.children(self.store.spark, self.store.path(RUN_LOG, self.day))
+        return [(stage, int(attempt)) for stage, _, attempt in (name.partition(".") for name in names)]
+
     def _stored(self, table: Table) -> DataFrame:
         return self.store.get(table, self.day)
 

@@ -45,7 +45,8 @@ TRAINING_PANEL = Table("training_panel", f"member_id string, {INPUT_COLUMNS}, wi
 # Models and what comes from them
 MODEL_METADATA = Table(
     "model_metadata",
-    f"trained_on date, model_type string, n_samples bigint, positive_rate double, holdout_size bigint, {METRIC_COLUMNS}",
+    f"""trained_on date, model_type string, n_samples bigint, positive_rate double, holdout_size bigint,
+    {METRIC_COLUMNS}""",
     "json",
 )
 TUNED_METADATA = Table(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.runtime import small_frame
@@ -69,7 +69,7 @@ def read_export(spark: SparkSession, path: str, layout: ExportLayout, null_token
     if missing := [field for field in layout.required if field not in places]:
         raise ValueError(f"{path} has no column for {', '.join(missing)}; its headers are {headers}.")
 
-    def value(place: int):
+    def value(place: int) -> Column:
         text = F.col(f"column_{place}")
         return F.when(~text.isin(*null_tokens), text) if null_tokens else text
 

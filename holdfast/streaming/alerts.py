@@ -79,9 +79,8 @@ class InactivityAlerts:
             .withColumn("spell", F.sum("after_absence").over(in_time))
             .groupBy("member_id", "spell")
             .agg(*span)
-            .withColumns(
-                {"alert_at": F.col("last_checkin") + days(absence), "returned_at": F.lead("first_checkin").over(in_time)}
-            )
+            .withColumn("alert_at", F.col("last_checkin") + days(absence))
+            .withColumn("returned_at", F.lead("first_checkin").over(in_time))
         )
         self.spells.write(spells, batch)
 

@@ -71,7 +71,8 @@ class DailyAttendance:
 
     def _count(self, checkins: DataFrame, batch: int) -> None:
         key = ["class_date", "class_type"]
-        cells = checkins.withColumns({"class_date": F.col("class_ts").cast("date"), "class_type": F.lower("class_type")})
+        day = F.col("class_ts").cast("date")
+        cells = checkins.withColumns({"class_date": day, "class_type": F.lower("class_type")})
         per_member = materialize(
             cells.groupBy(*key, "member_id").agg(
                 F.count_if(~F.col("is_late")).alias("checkins"), F.count_if("is_late").alias("late_checkins")

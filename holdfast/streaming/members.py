@@ -16,10 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.plan_names import OTHER
 from holdfast.functions.risk import risk_tier, tier_level
-from holdfast.functions.times import midnight
 from holdfast.ml.boosting import with_score
 from holdfast.operators.cleaning import clean_checkins
-from holdfast.operators.features import as_visits, member_activity
+from holdfast.operators.features import activity_on
 from holdfast.operators.labels import without_staff
 from holdfast.operators.scores import finite_scores
 from holdfast.settings import Settings
@@ -35,11 +34,6 @@ LATEST_RISK = Table(
 )
 
 
-def _changed_activity(attendance: DataFrame, day: date, settings: Settings) -> DataFrame:
-    visits = as_visits(clean_checkins(attendance, settings), settings.activity)
-    return member_activity(visits, midnight(day), settings.activity)
-
-
 class MemberFeatures:
     """Keeps each member's activity features as of ``day``. Another day is another table, with its own state."""
 
@@ -51,7 +45,7 @@ class MemberFeatures:
         self.features = BatchTable(store, table, newest_by("member_id"))
 
     def writers(self, attendance: DataFrame) -> list[DataStreamWriter]:
-        changed = _changed_activity(attendance, self.day, self.settings)
+        changed = activity_on(clean_checkins(attendance, self.settings), self.day, self.settings.activity)
         return [each_batch(changed, self.store, self.features.table.name, self.features.write)]
 
     def read(self) -> DataFrame:
@@ -71,7 +65,7 @@ class ChurnScoring:
         self.scores = BatchTable(store, Table(f"streamed_scores_{day}", columns), newest_by("member_id"))
 
     def writers(self, attendance: DataFrame) -> list[DataStreamWriter]:
-        changed = _changed_activity(attendance, self.day, self.settings)
+        changed = activity_on(clean_checkins(attendance, self.settings), self.day, self.settings.activity)
         return [each_batch(changed, self.store, self.scores.table.name, self._rescore)]
 
     def _rescore(self, changed: DataFrame, batch: int) -> None:

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import midnight
+from holdfast.functions.windows import Windows
 from holdfast.operators.cleaning import clean_checkins, clean_memberships
 from holdfast.operators.features import as_visits, member_activity, merge_visits
 from holdfast.operators.panels import midnight_tick, tick
@@ -65,7 +65,7 @@ class FeatureRefresh:
             .when(F.max("last_batch") > since_batch, "updated")
             .otherwise("carried")
         )
-        features = member_activity(visits, midnight(day), self.settings.activity, also=[change.alias("change")])
+        features = member_activity(visits, Windows.on(day, self.settings.activity), also=[change.alias("change")])
         return self.store.put(REFRESHED_FEATURES, features, day)
 
     def _first_tick(self, day: date) -> int:

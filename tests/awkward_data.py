@@ -14,16 +14,20 @@ MEMBERS = [*(f"m{number:02d}" for number in range(110)), "007", "7", " m01", "M0
 
 UNREADABLE_TIMES = [
     *(None, "", " ", "soon", "45321.25", "2024-02-30", "2023-02-29 06:00:00", "13/1/2024", "2024-3-5", "3/5/24"),
-    *("2024-03-05 24:00:00", "2024-03-05 06:21", "2024-03-05 06:21:09Z", "2024-03-05 06:21:09.5", "2024-03-05 06:21:9Z"),
-    *("\t2024-03-05", "2024-03-05\n", "3/5/2024 6:21:09", "3/5/2024 6:1", "1677-12-31", "2262-01-01 00:00:00"),
-    *("9999-12-31", "0000-00-00 00:00:00", "２０２４-03-05", "2024-3-5 6:1:9+1:00", "20245-3-05 06:21:09"),
-    *("+2024-3-05 06:21:09", "02024-3-05 06:21:09", "2024-03-05 06:60:00", "2024-03-05_06:21:09", "1677-12-31 23:59:59"),
+    *("2024-03-05 24:00:00", "2024-03-05 06:60:00", "2024-03-05 06:21", "2024-03-05 06:21:09.5"),
+    *("2024-03-05 06:21:09Z", "2024-03-05 06:21:9Z", "2024-3-5 6:1:9+1:00", "2024-03-05_06:21:09"),
+    *("\t2024-03-05", "2024-03-05\n", "3/5/2024 6:21:09", "3/5/2024 6:1", "２０２４-03-05"),
+    *("1677-12-31", "1677-12-31 23:59:59", "2262-01-01 00:00:00", "9999-12-31", "0000-00-00 00:00:00"),
+    *("+2024-3-05 06:21:09", "02024-3-05 06:21:09", "20245-3-05 06:21:09"),
 ]
 STRANGE_TIMES = [
     *("1678-01-01", "1969-12-31 23:59:59", "1/1/1970 0:00", "2261-12-31T23:59:59", "2031-06-10 07:30:00"),
     *("2024-03-10 02:30:00", "2023-11-05 01:30:00", "2/29/2024", "2023-12-31", "2024-01-01", "2024-10-02"),
 ]
-CLASS_TYPES = [None, "", " ", "CrossFit", "Endurance", "ENDURANCE", "Endurance ", "open-gym", "HIIT 45", "élan.`x`", "a,b"]
+CLASS_TYPES = [
+    *(None, "", " ", "CrossFit", "Endurance", "ENDURANCE", "Endurance "),
+    *("open-gym", "HIIT 45", "élan.`x`", "a,b"),
+]
 PLANS = [
     *("Unlimited", "VIP", "8x/month", "3\u00A0x week", "12X") * 3,
     *(None, "", "none", "Coach", " STAFF\t", "VIP Coach", "Box2x", "15xtra", "10 visits", "٣x", "é3x", "Day Pass"),
@@ -48,8 +52,12 @@ ROSTER_HEADERS = [
 ]
 
 RUN_METADATA = {
-    "model_metadata_2024-01-06.json": '{"model_type": "trees", "trained_on": "2024-01-06", "pr_auc": 0.5, "features": []}',
-    "model_metadata_2024-01-13.json": '\n {\n  "pr_auc": "0.25",\n  "recall_at_top_share": 1,\n  "features": ["a", null, 3]\n}\n',
+    "model_metadata_2024-01-06.json": (
+        '{"model_type": "trees", "trained_on": "2024-01-06", "pr_auc": 0.5, "features": []}'
+    ),
+    "model_metadata_2024-01-13.json": (
+        '\n {\n  "pr_auc": "0.25",\n  "recall_at_top_share": 1,\n  "features": ["a", null, 3]\n}\n'
+    ),
     "model_metadata_2024-01-20.json": '{"model_type": 7, "trained_on": ["x"], "pr_auc": true, "features": "[1]"}',
     "model_metadata_2024-01-27.json": '{"best": {"pr_auc": 0.9}, "precision_at_top_share": 1e-2, "features": {"a": 1}}',
     "model_metadata_2024-02-03.json": '{"pr_auc": "n/a", "PR_AUC": 0.4, "model_type": null, "trained_on": ""}',
@@ -67,7 +75,12 @@ RUN_METADATA = {
 MODEL_ARCHIVE = [
     (date(2024, 7, 6), ["plan", "plan_x"], [("plan", ["x", None])], [0.25, 0.5, 0.125, 0.125, 9.0]),
     (date(2024, 7, 13), None, [None, (None, ["a"]), ("b", None), ("c", []), ("d", ["1", "1"])], [0.5, None]),
-    (date(2024, 7, 20), [None, "", " a", 'b,"c"', "d\ne", "f", "f"], None, [0.5, 0.25, float("nan"), float("inf"), 0, 1, -1]),
+    (
+        date(2024, 7, 20),
+        [None, "", " a", 'b,"c"', "d\ne", "f", "f"],
+        None,
+        [0.5, 0.25, float("nan"), float("inf"), 0, 1, -1],
+    ),
     (date(2024, 7, 27), ["a"], [], []),
     (date(2024, 8, 3), [], [], [1.0]),
     (date(2024, 9, 21), ["a"], [], None),

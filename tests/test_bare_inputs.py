@@ -28,4 +28,5 @@ def test_every_job_finishes(spark, tmp_path, time):
     assert not any(results[name] for name in EMPTY_RESULTS)
     assert [row.pr_auc for row in results["train_and_evaluate"] + results["forward_churn_backtest"]] == [None] * 4
     assert all(row.score is None for row in results["score_members"] + results["stream_churn_scoring"])
-    assert [len(results[name]) for name in ("feature_churn_correlations", "feature_drift", "engagement_forecast")] == [5, 60, 52]
+    fixed_sizes = {"feature_churn_correlations": 5, "feature_drift": 60, "engagement_forecast": 52}
+    assert {name: len(results[name]) for name in fixed_sizes} == fixed_sizes

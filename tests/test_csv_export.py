@@ -142,7 +142,10 @@ def test_a_lone_end_date_column_serves_as_the_cancel_date(spark, export):
 
 
 def test_quoting_and_ties_in_a_roster_file(spark, export):
-    members = '\N{BOM}"memberId",Plan,First\r\n007,first row,\r\n\r\n7,VIP,"Cy ""Ace"",\nJr."\r\n007,a later row\r\nNA,,,surplus'
+    members = (
+        '\N{BOM}"memberId",Plan,First\r\n007,first row,\r\n\r\n'
+        '7,VIP,"Cy ""Ace"",\nJr."\r\n007,a later row\r\nNA,,,surplus'
+    )
     roster = roster_ingest(spark, export(members=members))
     assert by_member(roster, "plan", "first_name") == {
         "007": ("a later row", ""),
@@ -192,8 +195,10 @@ def test_missing_inputs_are_named(spark, tmp_path):
 
 def test_absent_roster_columns_of_a_table_count_as_null(spark, tmp_path):
     write_tables(tmp_path, attendance=[("7", "2024-01-05", None, at("2024-01-05"))])
-    spark.sql("SELECT 7 AS member_id, DATE '2024-03-01' AS plan_end_date").write.parquet(f"{tmp_path}/memberships.parquet")
-    assert rows_of(roster_ingest(spark, tmp_path)) == [("7", "", "", "", "", "Other", None, at("2024-03-01"), at("2024-01-05"))]
+    memberships = spark.sql("SELECT 7 AS member_id, DATE '2024-03-01' AS plan_end_date")
+    memberships.write.parquet(f"{tmp_path}/memberships.parquet")
+    expected = ("7", "", "", "", "", "Other", None, at("2024-03-01"), at("2024-01-05"))
+    assert rows_of(roster_ingest(spark, tmp_path)) == [expected]
 
 
 def test_checks_reject_a_broken_snapshot_or_training_set(spark, export):

@@ -21,7 +21,8 @@ def is_near(estimate, exact):
 
 
 def test_cohort_retention_per_month_and_quarter(spark, folder):
-    cohort_of = {row["member_id"]: f"{since:%Y-%m}" for row in stated(folder, "roster").to_pylist() if (since := row["member_since"])}
+    roster = rows_of(stated(folder, "roster").select(["member_id", "member_since"]))
+    cohort_of = {member: f"{since:%Y-%m}" for member, since in roster if since}
     attended = defaultdict(set)
     for member, time in rows_of(stated(folder, "counted").select(["member_id", "class_ts"])):
         for period in (f"{time:%Y-%m}", f"{time.year}-Q{(time.month + 2) // 3}") if member in cohort_of else ():
@@ -82,7 +83,8 @@ def test_heavy_accounts_among_far_more_members_than_counters(spark):
     number = F.col("id") % 1000
     member = F.when(number < 333, "third").when(number < 343, "one percent").when(number < 350, "too few")
     checkins = spark.range(400_000, numPartitions=5).select(
-        member.otherwise(F.col("id").cast("string")).alias("member_id"), F.expr("TIMESTAMP_NTZ '2024-02-01' AS class_ts")
+        member.otherwise(F.col("id").cast("string")).alias("member_id"),
+        F.expr("TIMESTAMP_NTZ '2024-02-01' AS class_ts"),
     )
     reported = {row.member_id: row.share_estimate for row in sketches.estimate_heavy_accounts(checkins, 0.01).collect()}
     assert sorted(reported) == ["one percent", "third"]

@@ -1,5 +1,6 @@
 """Column expressions against values worked out by hand."""
 
+import random
 from datetime import date
 
 import pytest
@@ -34,6 +35,28 @@ def test_every_spelling_of_a_time_is_read_as_wall_clock(check):
     check(times.parse_time, "string", readable | dict.fromkeys(UNREADABLE_TIMES))
 
 
+def test_damaged_times_are_read_exactly_when_python_can_write_them_back(check):
+    def strictly(text):
+        try:
+            time = at(text.strip(" "))
+        except ValueError:
+            return None
+        spellings = (f"{time:%Y-%m-%d %H:%M:%S}", f"{time:%Y-%m-%dT%H:%M:%S}")
+        return time if text.strip(" ") in spellings and 1678 <= time.year <= 2261 else None
+
+    # Made-up damage: up to three characters of a valid time are dropped, and as many others put in.
+    rng, texts = random.Random(2), set()
+    for _ in range(60_000):
+        characters = list("2024-03-05 06:01:09")
+        for _ in range(rng.randint(1, 3)):
+            del characters[rng.randrange(19)]
+            characters.insert(rng.randrange(19), rng.choice("00112369 -:.+TZ\t"))
+        texts.add("".join(characters))
+    expected = {text: strictly(text) for text in texts}
+    assert sum(map(bool, expected.values())) > 100
+    check(times.parse_time, "string", expected)
+
+
 def test_extra_time_formats_are_tried_after_the_standard_ones(check):
     expected = {"3/10/2024 2:30 AM": at("2024-03-10 02:30"), "5.3.2024": at("2024-03-05"), "5/3/2024": at("2024-05-03")}
     check(lambda value: times.parse_time(value, ["M/d/yyyy h:mm a", "d.M.yyyy"]), "string", expected | {"soon": None})
@@ -104,4 +127,5 @@ def test_risk_tiers_include_their_upper_bound(check):
 
 def test_risk_text_rounds_the_binary_value_like_python(check):
     expected = {step / 1000: f"{step / 1000:.2f}" for step in range(1, 1001)}
-    check(risk.risk_text, "double", expected | {-0.0: "0.00", -0.3: "0.00", 1.2: "1.00", None: None, float("nan"): None})
+    expected |= {-0.0: "0.00", -0.3: "0.00", 1.2: "1.00", None: None, float("nan"): None}
+    check(risk.risk_text, "double", expected)

@@ -40,7 +40,8 @@ def scored(run):
 
 
 def stored_json(store, table, day):
-    (record,) = [line for file in Path(store.path(table.name, day)).glob("*.json") for line in file.read_text().splitlines()]
+    files = Path(store.path(table.name, day)).glob("*.json")
+    (record,) = [line for file in files for line in file.read_text().splitlines()]
     return json.loads(record)
 
 
@@ -131,14 +132,16 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, small_dir,
 
 def test_effects_add_up_to_the_score(run, scored):
     typical = explanations.typical_member(run.rows.where("churned = 0"))
-    effects = explanations.input_effects(run.model, run.rows, typical).toPandas().set_index("member_id").loc[scored.index]
+    effects = explanations.input_effects(run.model, run.rows, typical).toPandas()
+    effects = effects.set_index("member_id").loc[scored.index]
     assert np.array_equal(effects.score, scored.score)
     assert np.allclose(effects.filter(like="effect_").sum(axis=1), effects.score - effects.typical_score)
 
 
 def test_tuning_picks_the_best_mean_and_stores_its_refit(spark, tiny_dir, store):
     candidates = (Boosting(max_rounds=1, min_leaf_rows=1000), Boosting(max_rounds=3, min_leaf_rows=5))
-    stump, trees = experiments.cross_validated_tuning(spark, tiny_dir, candidates=candidates, store=store.root).collect()
+    tuned = experiments.cross_validated_tuning(spark, tiny_dir, candidates=candidates, store=store.root)
+    stump, trees = tuned.collect()
     assert (stump.is_best, stump.holdout_pr_auc, trees.is_best, len(trees.fold_scores)) == (False, None, True, 3)
     assert trees.cv_average_precision == pytest.approx(np.mean(trees.fold_scores))
     assert trees.holdout_pr_auc > stump.cv_average_precision
@@ -160,7 +163,8 @@ def test_both_feature_sets_forecast_better_than_chance(spark, small_dir, store):
 def test_the_backtest_trains_only_on_settled_snapshots(spark, small_dir):
     sizes = list(stated(small_dir, "point_in_time_training_panel").to_pandas().groupby("snapshot_date").size())
     results = experiments.forward_churn_backtest(spark, small_dir).collect()
-    assert [(row.train_rows, row.test_rows) for row in results] == [(sum(sizes[: n - 1]), sizes[n]) for n in (10, 11, 12)]
+    expected = [(sum(sizes[: number - 1]), sizes[number]) for number in (10, 11, 12)]
+    assert [(row.train_rows, row.test_rows) for row in results] == expected
     assert all(row.pr_auc > 1.5 * row.positive_rate for row in results)
 
 
@@ -197,7 +201,8 @@ def test_segments_are_tight_and_numbered_by_size(spark, small_dir, store):
 
 def test_few_distinct_points_each_make_a_segment(spark):
     rows = [("b", 1), ("a", 9), ("c", 4), ("d", 4)]
-    members = small_frame(spark, rows, "member_id string, value int").withColumns(dict.fromkeys(NUMERIC_INPUTS, F.col("value")))
+    inputs = dict.fromkeys(NUMERIC_INPUTS, F.col("value"))
+    members = small_frame(spark, rows, "member_id string, value int").withColumns(inputs)
     placed = segments.with_segment(members, 5, 42)
     assert by_member(placed, "segment", "distance") == {"c": (0, 0), "d": (0, 0), "a": (1, 0), "b": (2, 0)}
 

@@ -15,7 +15,8 @@ from tests.support import by_member, rows_of
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 RNG = random.Random(1)
-GROUPS = {name: sorted(RNG.sample(range(-5000, 5000), size)) for name, size in {"a": 1, "hot": 900, "m": 40, "z": 2}.items()}
+SIZES = {"a": 1, "hot": 900, "m": 40, "z": 2}
+GROUPS = {name: sorted(RNG.sample(range(-5000, 5000), size)) for name, size in SIZES.items()}
 
 
 @pytest.fixture
@@ -60,7 +61,8 @@ def test_a_busy_key_is_joined_in_many_tasks(spark, rows, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 30)
     facts = {"hot": 1, "a": 2, "absent": 3}
-    joined = skew.join_evenly(rows, small_frame(spark, facts.items(), "member_id string, fact int"), "member_id", "left")
+    known = small_frame(spark, facts.items(), "member_id string, fact int")
+    joined = skew.join_evenly(rows, known, "member_id", "left")
     result = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert sorted(row[:3] for row in result) == [
         (name, value, facts.get(name)) for name, group in GROUPS.items() for value in group

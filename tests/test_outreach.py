@@ -51,11 +51,13 @@ def test_a_name_comes_from_the_row_then_the_roster_then_the_id(spark):
     columns = "member_id string, first_name string, last_name string"
     members = small_frame(spark, [("1", "\tAnn\xa0", " Ames"), ("2", " ", None), ("3", "", "")], columns)
     roster = small_frame(spark, [("1", "Other", "Name"), ("2", "", "Bell"), ("2", "", "")], columns)
-    assert by_member(outreach.with_member_name(members, roster), "member_name") == {"1": "Ann Ames", "2": "Bell", "3": "3"}
+    named = outreach.with_member_name(members, roster)
+    assert by_member(named, "member_name") == {"1": "Ann Ames", "2": "Bell", "3": "3"}
 
 
 def test_policy_sets_the_plans_the_recency_and_whether_leavers_count(spark):
-    rows = [("early", "Limited", 20, 0), ("first", "Limited", 21, 0), ("last", "Unlimited", 45, 1), ("late", "Unlimited", 46, 0)]
+    rows = [("early", "Limited", 20, 0), ("first", "Limited", 21, 0)]
+    rows += [("last", "Unlimited", 45, 1), ("late", "Unlimited", 46, 0)]
     members = small_frame(spark, rows, "member_id string, plan_norm string, days_since_last_checkin int, churned int")
 
     def eligible(**policy):

@@ -40,7 +40,8 @@ def test_derived_dates_follow_the_run_date():
 
 def test_the_command_line_runs_a_job(spark, tiny_dir, tmp_path):
     dates = ["--today", "2024-10-01", "--as-of", "2024-09-28"]
-    cli.main(["training_set", "--data", tiny_dir, *dates, "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/out"])
+    folders = ["--data", tiny_dir, "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/out"]
+    cli.main(["training_set", *dates, *folders])
     assert_as_stated(spark.read.parquet(f"{tmp_path}/out"), tiny_dir, "training_set")
     assert (tmp_path / "store" / "features" / "snapshot_date=2024-09-28").is_dir()
     with pytest.raises(SystemExit, match="does not exist"):

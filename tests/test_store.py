@@ -35,7 +35,8 @@ def interrupt(folder):
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_values_come_back_unchanged(spark, store, file_format):
     table = Table("values", "text string, number double, time timestamp_ntz", file_format)
-    texts = [None, "", " ", "\tpadded ", 'a,"b"', '"', "two\nlines", "two\r\nlines", "end\r", "back\\", "#1", "NA", "null", "岚"]
+    texts = [None, "", " ", "\tpadded ", 'a,"b"', '"', "back\\", "#1", "NA", "null", "岚"]
+    texts += ["two\nlines", "two\r\nlines", "end\r"]
     rows = [(text, 0.1 + 0.2, at("2024-03-10 02:30:00")) for text in texts] + [("x", None, None)]
     assert_same_rows(rows_of(store.put(table, small_frame(spark, rows, table.columns))), rows)
 

@@ -25,10 +25,19 @@ STREAMS = {
     "stream_member_features": (lambda store, _: members.MemberFeatures(store, DAY, DEFAULTS), ["attendance"]),
     "stream_latest_risk": (lambda store, _: members.LatestRisk(store), ["external_scores"]),
     "stream_daily_attendance": (lambda store, _: counts.DailyAttendance(store, DEFAULTS), ["attendance"]),
-    "stream_cohort_retention": (lambda store, inputs: counts.CohortRetention(store, materialize(inputs.roster), DEFAULTS), ["attendance"]),
+    "stream_cohort_retention": (
+        lambda store, inputs: counts.CohortRetention(store, materialize(inputs.roster), DEFAULTS),
+        ["attendance"],
+    ),
     "stream_inactivity_alerts": (lambda store, _: alerts.InactivityAlerts(store, DAY, DEFAULTS), ["attendance"]),
-    "stream_at_risk_returns": (lambda store, _: alerts.AtRiskReturns(store, DEFAULTS), ["external_scores", "attendance"]),
-    "stream_roster_upsert": (lambda store, inputs: ingest.RosterStream(store, first_checkins(inputs.checkins), DEFAULTS), ["memberships"]),
+    "stream_at_risk_returns": (
+        lambda store, _: alerts.AtRiskReturns(store, DEFAULTS),
+        ["external_scores", "attendance"],
+    ),
+    "stream_roster_upsert": (
+        lambda store, inputs: ingest.RosterStream(store, first_checkins(inputs.checkins), DEFAULTS),
+        ["memberships"],
+    ),
 }
 
 

@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, at, rows_of, write_tables
 
 
 def read_with_python(folder_id, content, layout):
-    headers, *lines = [line for line in csv.reader(io.StringIO(content.removeprefix("\N{BOM}"), newline="")) if line] or [[]]
+    reader = csv.reader(io.StringIO(content.removeprefix("\N{BOM}"), newline=""))
+    headers, *lines = [line for line in reader if line] or [[]]
     places = layout.places_in(headers)
     if not set(layout.required) <= set(places):
         return []
@@ -76,8 +77,10 @@ def test_rejected_files_and_folders_are_reported_from_a_tree_of_real_files(spark
         job(spark, tmp_path, store=store.root)
     training = studios.export_training_sets(spark, tmp_path, store=store.root)
 
-    assert rows_of(training.select("folder_id", "snapshot_as_of", "label_mode")) == [(1, at("2024-01-01"), "no-membership-data")]
-    assert rows_of(store.get(catalog.REJECTED_ATTENDANCE_FILES)) == [(2, "Attendance.csv", "class_ts,member_id", ["Who", "When"])]
+    trained = training.select("folder_id", "snapshot_as_of", "label_mode")
+    assert rows_of(trained) == [(1, at("2024-01-01"), "no-membership-data")]
+    rejected_logs = store.get(catalog.REJECTED_ATTENDANCE_FILES)
+    assert rows_of(rejected_logs) == [(2, "Attendance.csv", "class_ts,member_id", ["Who", "When"])]
     assert rows_of(store.get(catalog.REJECTED_ROSTER_FILES)) == [(3, "Members.csv", "member_id", ["plan"])]
     assert sorted(rows_of(store.get(catalog.REJECTED_FOLDERS))) == [
         (2, "attendance_columns_missing", "class_ts,member_id", ["Who", "When"], None),
