@@ -55,17 +55,16 @@ MODEL_INPUTS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
 def resolve_snapshot_date(checkins: DataFrame, *limits: date | None) -> date:
     """The earliest of the ``limits`` and the date of the latest check-in.
 
-    A live log reaches past the limits, and one row proves that. It is sought among the rows received since,
-    which Parquet statistics locate without a scan. Only a stale log is read in full.
+    A live log reaches past the limits, and the scan stops at the first row that proves it. Only a stale log is
+    read in full.
     """
     limit = min(day for day in limits if day)
-    newest = checkins.where(F.col("received_at") >= midnight(limit)) if "received_at" in checkins.columns else checkins
-    if not newest.where(F.col("class_ts") >= midnight(limit)).isEmpty():
+    if not checkins.where(F.col("class_ts") >= midnight(limit)).isEmpty():
         return limit
     latest = checkins.agg(F.max("class_ts").cast("date")).first()[0]
     if latest is None:
         raise ValueError("The log has no clean check-in, so there is no date to take a snapshot of.")
-    return min(latest, limit)
+    return latest
 
 
 def as_visits(checkins: DataFrame, rules: ActivityRules) -> DataFrame:

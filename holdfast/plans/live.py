@@ -1,6 +1,7 @@
 """Jobs that bring an incrementally kept result up to date with the history in a data folder.
 
-Afterwards the same store can be kept current from live data with the classes in ``holdfast.streaming``.
+Run again on the same store, a job resumes where it stopped and takes only the rows that have arrived since. The
+store can also be kept current from live data, with the classes in ``holdfast.streaming``.
 """
 
 from __future__ import annotations
@@ -8,19 +9,18 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.functions.times import midnight
 from holdfast.operators.roster import first_checkins
 from holdfast.plans.inputs import Day, Inputs, as_date
 from holdfast.plans.modelling import train_from_raw
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import catalog
+from holdfast.sources.deliveries import Feed, cut_loads
 from holdfast.sources.models import load_churn_model
 from holdfast.sources.store import Store
 from holdfast.streaming import alerts, counts, ingest, members, merges
-from holdfast.streaming.runner import Feed, replay, split_by_arrival
+from holdfast.streaming.runner import replay
 
 
 def incremental_feature_refresh(
@@ -34,18 +34,19 @@ def incremental_feature_refresh(
 ) -> DataFrame:
     """Load the check-ins received before ``first_load``, merge the rest in batches, and show whose features changed.
 
-    The first load is two weeks before the snapshot cap by default. A repeated run resumes after the last batch.
+    A new store's first load is two weeks before the snapshot cap by default.
     """
-    attendance, results = Inputs(spark, data_dir, settings).table("attendance"), Store(spark, store)
-    loaded_on = as_date(first_load) or settings.snapshot_cap - timedelta(weeks=2)
-    history, *arrivals = _first_load_and_batches(attendance, loaded_on, batches)
-    refresh = merges.FeatureRefresh(results, loaded_on, settings)
-    refresh.merge(history, 0)
-    if not results.has(merges.REFRESHED_FEATURES, loaded_on):
-        refresh.publish(loaded_on)
-    for number, rows in enumerate(arrivals, 1):
+    inputs, results, cap = Inputs(spark, data_dir, settings), Store(spark, store), settings.snapshot_cap
+    loads = cut_loads(results, _attendance(inputs), as_date(first_load) or cap - timedelta(weeks=2), batches)
+    if not results.has(merges.REFRESHED_FEATURES, loads.first_date):
+        first = merges.FeatureRefresh(results, loads.first_date, settings)
+        first.merge(loads.first, 0)
+        first.publish(loads.first_date)
+
+    refresh = merges.FeatureRefresh(results, cap, settings)
+    for number, rows in enumerate(loads.later, 1):
         refresh.merge(rows, number)
-    return refresh.publish(settings.snapshot_cap, since_batch=0)
+    return refresh.publish(cap, since_batch=0)
 
 
 def roster_upsert(
@@ -59,12 +60,13 @@ def roster_upsert(
 ) -> DataFrame:
     """Store the roster as received before ``first_load``, merge the rest in batches, and show who was added or changed.
 
-    The first load is the start of the snapshot cap's quarter by default. A repeated run resumes after the last batch.
+    A new store's first load is the start of the snapshot cap's quarter by default.
     """
-    inputs, cap = Inputs(spark, data_dir, settings), settings.snapshot_cap
-    loaded_on = as_date(first_load) or date(cap.year, cap.month - (cap.month - 1) % 3, 1)
-    roster = merges.RosterMerge(Store(spark, store), materialize(first_checkins(inputs.checkins)), settings)
-    for number, rows in enumerate(_first_load_and_batches(inputs.raw_memberships, loaded_on, batches)):
+    inputs, results, cap = Inputs(spark, data_dir, settings), Store(spark, store), settings.snapshot_cap
+    quarter_start = date(cap.year, cap.month - (cap.month - 1) % 3, 1)
+    loads = cut_loads(results, _memberships(inputs), as_date(first_load) or quarter_start, batches)
+    roster = merges.RosterMerge(results, materialize(first_checkins(inputs.checkins)), settings)
+    for number, rows in enumerate([loads.first, *loads.later]):
         roster.merge(rows, number)
     return roster.changes_since(0)
 
@@ -82,7 +84,7 @@ def stream_roster_upsert(
     """Keep the one-row-per-member roster current from the stream of membership rows."""
     inputs = Inputs(spark, data_dir, settings)
     job = ingest.RosterStream(Store(spark, store), materialize(first_checkins(inputs.checkins)), settings)
-    return replay(job, Feed("memberships", inputs.raw_memberships))
+    return replay(job, _memberships(inputs))
 
 
 def stream_member_features(
@@ -151,10 +153,9 @@ def _attendance(inputs: Inputs) -> Feed:
     return Feed("attendance", inputs.table("attendance"))
 
 
-def _scores(inputs: Inputs) -> Feed:
-    return Feed("external_scores", inputs.table("external_scores"), arrival="scored_on")
+def _memberships(inputs: Inputs) -> Feed:
+    return Feed("memberships", inputs.raw_memberships)
 
 
-def _first_load_and_batches(rows: DataFrame, loaded_on: date, batches: int) -> list[DataFrame]:
-    in_first_load = F.col("received_at") < midnight(loaded_on)
-    return [rows.where(in_first_load), *split_by_arrival(rows.where(~in_first_load), "received_at", batches)]
+def _scores(inputs: Inputs) -> Feed:
+    return Feed("external_scores", inputs.table("external_scores"), arrival="scored_on")

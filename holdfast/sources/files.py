@@ -32,6 +32,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Make a folder appear at a path that is not taken yet."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def finished_parts(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of the completely written subfolders of ``folder``."""
     return [

@@ -62,7 +62,8 @@ def read_export(spark: SparkSession, path: str, layout: ExportLayout, null_token
     No type is guessed, so ``007`` stays ``007``. A large file is split between tasks unless a scan finds
     a quoted line break in it. ``file_position`` orders the records as the export does.
     """
-    spans_lines = not spark.read.text(path).where(F.col("value").rlike(_LINE_ENDS_IN_QUOTES)).isEmpty()
+    line = F.col("value")
+    spans_lines = not spark.read.text(path).where(line.contains('"') & line.rlike(_LINE_ENDS_IN_QUOTES)).isEmpty()
     options = {"escape": '"', "multiLine": spans_lines}
     headers = [header or "" for header in spark.read.options(**options).csv(path).head() or ()]
     places = layout.places_in(headers)

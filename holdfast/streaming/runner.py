@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Protocol
+from itertools import zip_longest
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.functions.times import WALL_CLOCK
 from holdfast.sources import files
+from holdfast.sources.deliveries import Feed, cut_deliveries
 from holdfast.sources.raw import STREAM_SCHEMAS
-from holdfast.sources.store import Store, Table
+from holdfast.sources.store import Store
 
 
 class StreamJob(Protocol):
@@ -27,14 +27,6 @@ class StreamJob(Protocol):
         """The result so far."""
 
 
-class Feed(NamedTuple):
-    """A raw table to replay: its name, its rows, and the column that says when each row arrived."""
-
-    name: str
-    rows: DataFrame
-    arrival: str = "received_at"
-
-
 def progress_folder(store: Store, name: str) -> str:
     """Where a query keeps its offsets and state; starting it again resumes from there."""
     return f"{store.root}/stream_progress/{name}"
@@ -66,33 +58,19 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut ``rows`` into ``count`` equally long, consecutive spans of their arrival time."""
-    time = F.col(arrival).cast(WALL_CLOCK)
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return [rows, *[rows.where(F.lit(False))] * (count - 1)]
-    spans, rest = [], rows
-    for number in range(count - 1, 0, -1):
-        start = F.lit((first + (last - first) * number / count).isoformat()).cast(WALL_CLOCK)
-        spans.append(rest.where(time > start))
-        rest = rows.where(time.isNull() | (time <= start))
-    return [rest, *reversed(spans)]
-
-
 def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
-    """Bring a job up to date with historic tables, and return its result.
+    """Bring a job up to date with raw tables, and return its result.
 
-    Each table lands in the store in several deliveries, in arrival order. The job is started for each delivery
-    and stops after it, as it does when a scheduler runs it. A delivery lands only once, so a replay that was
-    interrupted can simply be repeated.
+    The rows that the store has not seen yet land in several deliveries, in arrival order. The job is started for
+    each delivery and stops after it, as it does under a scheduler. An interrupted replay can simply be repeated.
     """
-    spark, landing = job.store.spark, f"{job.store.root}/landing"
-    spans = {feed.name: split_by_arrival(feed.rows, feed.arrival, deliveries) for feed in feeds}
-    for number in range(deliveries):
-        for name, rows in spans.items():
-            folder, table = f"{landing}/{name}/delivery-{number}", Table(name, STREAM_SCHEMAS[name])
-            if not files.exists(spark, f"{folder}/{files.FINISHED}"):
-                table.writer(rows[number].to(table.schema)).save(folder)
-        catch_up(job.writers(*(landed_stream(spark, f"{landing}/{name}", name) for name in spans)))
+    spark, staging, landing = job.store.spark, f"{job.store.root}/staging", f"{job.store.root}/landing"
+    waiting = [cut_deliveries(feed, f"{staging}/{feed.name}", deliveries) for feed in feeds]
+    for feed in feeds:
+        files.touch(spark, f"{landing}/{feed.name}/_OPEN")  # a stream cannot start on a folder that is missing
+
+    for arriving in list(zip_longest(*waiting)) or [()]:
+        for path in filter(None, arriving):
+            files.move(spark, path, landing + path.removeprefix(staging))
+        catch_up(job.writers(*(landed_stream(spark, f"{landing}/{feed.name}", feed.name) for feed in feeds)))
     return job.read()

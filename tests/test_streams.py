@@ -1,6 +1,7 @@
 """Streams and merges give the batch result whatever the arrival order, and wherever they are interrupted."""
 
 import random
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -126,6 +127,18 @@ def test_merges_resume_without_redoing_finished_batches(spark, awkward_dir, tmp_
     assert finished.items() < file_versions(tmp_path).items()
 
 
+@pytest.mark.parametrize(
+    "job", [live.incremental_feature_refresh, live.stream_daily_attendance], ids=lambda job: job.__name__
+)
+def test_a_later_run_takes_exactly_the_rows_that_arrived_since(spark, awkward_dir, landing, job):
+    so_far = rows_of(query(awkward_dir, "SELECT * FROM attendance WHERE received_at <= DATE '2024-07-06'"))
+    july = write_tables(landing.folder / "july", attendance=so_far)
+    job(spark, july, store=landing.store.root, settings=replace(DEFAULTS, snapshot_cap=date(2024, 7, 6)))
+
+    caught_up = job(spark, awkward_dir, store=landing.store.root).drop("change")
+    assert_same_rows(rows_of(caught_up), rows_of(stated(awkward_dir, job.__name__).select(caught_up.columns)))
+
+
 def test_feature_state_moves_on_through_compactions_but_not_back(spark, awkward_dir, landing):
     rows = rows_of(query(awkward_dir, "SELECT * FROM attendance"))
     random.Random(3).shuffle(rows)
