@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -56,6 +56,12 @@ def date_array(dates: Sequence[date]) -> Column:
     return F.array(*map(date_literal, dates)).cast("array<date>")
 
 
+def is_one_of(column: str, dates: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``dates``. Unlike ``isin``, this builds hundreds of them in one call."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def midnight(day: date | Column) -> Column:
     """00:00 on ``day``."""
     return day.cast(WALL_CLOCK) if isinstance(day, Column) else F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")

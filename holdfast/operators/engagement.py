@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import title_case
 from holdfast.functions.times import day_number, days, midnight, week_number, week_start, whole_days
 from holdfast.operators.features import activity_on
+from holdfast.operators.joins import join_evenly
 from holdfast.operators.periods import active_periods
-from holdfast.operators.skew import join_evenly
 from holdfast.runtime import materialize
 from holdfast.settings import ActivityRules
 

@@ -1,7 +1,9 @@
-"""Joining raw rows to facts about their key when one key may hold a large share of the rows."""
+"""Joins that choose their route by measuring the smaller side, and that stay even when one key holds many rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,20 @@ ROWS_PER_LANE = 1_000_000
 MAX_BUSY_KEYS = 100_000
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for large tables that are about to be joined to a batch with the materialized ``keys``.
+
+    Few keys are broadcast, so that other rows are dropped before any shuffle. With many, all rows pass.
+    """
+    if _is_small(keys):
+        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lambda rows: rows
+
+
 def join_evenly(
     rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", row_counts: DataFrame | None = None
 ) -> DataFrame:
@@ -21,8 +37,7 @@ def join_evenly(
     busy key's rows are spread over as many lanes as they need, and only that key's facts are copied to those
     lanes. ``row_counts`` (``key``, ``rows``) saves a pass where the counts are already known.
     """
-    size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if _is_small(facts):
         return rows.join(F.broadcast(facts), key, how)
 
     if row_counts is None:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import month_label, month_number
+from holdfast.operators.joins import join_evenly
 from holdfast.operators.ordering import neighbour_pairs
 from holdfast.operators.periods import Measure, active_periods
 from holdfast.operators.roster import first_checkins, membership_rank
-from holdfast.operators.skew import join_evenly
 from holdfast.runtime import materialize
 
 UNCOVERED = "Uncovered"

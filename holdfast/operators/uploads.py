@@ -15,7 +15,7 @@ from holdfast.functions.times import date_literal
 from holdfast.functions.windows import Windows
 from holdfast.operators import labels
 from holdfast.operators.features import as_visits, member_activity, with_membership
-from holdfast.operators.skew import join_evenly
+from holdfast.operators.joins import join_evenly
 from holdfast.settings import ActivityRules
 from holdfast.sources.headers import ATTENDANCE, MEMBERS, ExportLayout
 

@@ -158,4 +158,4 @@ def _memberships(inputs: Inputs) -> Feed:
 
 
 def _scores(inputs: Inputs) -> Feed:
-    return Feed("external_scores", inputs.table("external_scores"), arrival="scored_on")
+    return Feed("external_scores", inputs.table("external_scores"), arrival="scored_on", resend=True)

@@ -10,11 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.times import date_literal
 from holdfast.ml import boosting, explanations, splits, trials
 from holdfast.ml.encoding import Encoder
-from holdfast.operators.features import CATEGORICAL_INPUTS, NUMERIC_INPUTS
-from holdfast.operators.labels import count_labels
+from holdfast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
+from holdfast.operators.labels import count_labels, without_staff
 from holdfast.operators.model_records import feature_importances
+from holdfast.operators.outreach import with_member_name
 from holdfast.plans.inputs import Day, Inputs, as_date
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS, Settings
@@ -51,21 +53,19 @@ def standardize_numeric(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, fit_on: Day = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Scale the numeric inputs with the means and deviations of an earlier training set, that of ``fit_on``."""
-    inputs = Inputs(spark, data_dir, settings)
-    encoding = Encoder(numeric=NUMERIC_INPUTS).fit(inputs.training(as_date(fit_on) or settings.settled_date))
-    z_scores = (score.alias(f"z_{name}") for name, score in encoding.z_scores().items())
-    return inputs.training(inputs.snapshot_date(as_of)).select("member_id", *z_scores)
+    earlier, current = _earlier_and_current(Inputs(spark, data_dir, settings), fit_on, as_of)
+    z_scores = Encoder(numeric=NUMERIC_INPUTS).fit(without_staff(earlier)).z_scores()
+    return without_staff(current).select("member_id", *(score.alias(f"z_{name}") for name, score in z_scores.items()))
 
 
 def one_hot_encode(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, fit_on: Day = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Encode everyone's tenure bucket and plan class as 0/1 slots learned from the training set of ``fit_on``."""
-    inputs = Inputs(spark, data_dir, settings)
-    encoding = Encoder(categorical=CATEGORICAL_INPUTS).fit(inputs.training(as_date(fit_on) or settings.settled_date))
-    slots = encoding.slots()
+    earlier, current = _earlier_and_current(Inputs(spark, data_dir, settings), fit_on, as_of)
+    slots = Encoder(categorical=CATEGORICAL_INPUTS).fit(without_staff(earlier)).slots()
     active = F.array(*(F.when(is_set, name) for name, is_set in slots.items())).cast("array<string>")
-    return inputs.features(inputs.snapshot_date(as_of)).select(
+    return current.select(
         "member_id",
         F.array(*slots.values()).cast("array<int>").alias("encoded"),
         F.array_compact(active).alias("active_slots"),
@@ -135,7 +135,9 @@ def member_risk_reasons(
     run = train_from_raw(Inputs(spark, data_dir, settings), as_of, results)
     typical = explanations.typical_member(splits.part(run.rows, splits.TRAIN).where("churned = 0"))
     effects = explanations.input_effects(run.model, run.rows.where(F.lit(run.model is not None)), typical)
-    return results.put_as("risk_reasons", explanations.top_reasons(effects, typical, count), run.day)
+    names = with_member_name(run.rows).select("member_id", "member_name")
+    reasons = names.join(explanations.top_reasons(effects, typical, count), "member_id")
+    return results.put_as("risk_reasons", reasons, run.day)
 
 
 def train_from_raw(inputs: Inputs, as_of: Day, store: Store) -> TrainingRun:
@@ -171,3 +173,10 @@ def train(store: Store, training: DataFrame, day: date, settings: Settings) -> T
 def store_importance(store: Store, model: PipelineModel | None, day: date) -> DataFrame:
     """Store a model's importance per input; it is empty if there is no model."""
     return store.put(catalog.IMPORTANCE, feature_importances(boosting.archive_entry(store.spark, model, day)), day)
+
+
+def _earlier_and_current(inputs: Inputs, fit_on: Day, as_of: Day) -> list[DataFrame]:
+    """Everyone's model inputs on the fitting date and on the snapshot date, from one pass over the log."""
+    dates = (as_date(fit_on) or inputs.settings.settled_date, inputs.snapshot_date(as_of))
+    both = materialize(inputs.snapshots(sorted(set(dates))).select("snapshot_date", "member_id", *MODEL_INPUTS))
+    return [both.where(F.col("snapshot_date") == date_literal(day)) for day in dates]

@@ -99,16 +99,17 @@ def weekly_snapshot_backfill(
     *,
     first: Day = None,
     last: Day = None,
+    rebuild: bool = False,
     store: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the labelled weekly snapshots from ``first`` to ``last``, by default a quarter, in one pass over the log.
 
-    Dates that are already complete are left as they are, so a restart only builds what is missing.
+    Unless ``rebuild`` is set, complete dates are left as they are, so a restart only builds what is missing.
     """
     inputs, results, usual = Inputs(spark, data_dir, settings), Store(spark, store), settings.weekly_dates()
     dates = dates_between(as_date(first) or usual[0], as_date(last) or usual[-1], 7)
-    if missing := sorted(set(dates) - set(results.dates(catalog.WEEKLY_SNAPSHOTS))):
+    if missing := [day for day in dates if rebuild or not results.has(catalog.WEEKLY_SNAPSHOTS, day)]:
         labelled = labels.with_churn_label(inputs.snapshots(missing))
         results.put_dates(catalog.WEEKLY_SNAPSHOTS, labelled, expected=missing)
     return results.get_dates(catalog.WEEKLY_SNAPSHOTS, dates)

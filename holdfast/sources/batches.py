@@ -20,10 +20,10 @@ BATCH = "batch"
 _CHANGES = "batch-"
 _COMPACTED = "through-"
 
-Fold = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def newest_by(*key: str) -> Fold:
+def newest_by(*key: str) -> Step:
     """Insert or update: a batch's rows for a key replace all earlier rows of that key."""
 
     def fold(rows: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ class BatchTable:
     that many folders. Rows carry the number of their batch in a ``batch`` column.
     """
 
-    def __init__(self, store: Store, table: Table, fold: Fold | None = None, compact_after: int = 16):
+    def __init__(self, store: Store, table: Table, fold: Step | None = None, compact_after: int = 16):
         self.store = store
         self.folder = f"{store.root}/{table.name}"
         self.table = replace(table, columns=f"{table.columns}, {BATCH} bigint")
@@ -60,12 +60,13 @@ class BatchTable:
             self._save(self.read(through=batch), self._path(_COMPACTED, batch))
         return written
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The content now, or as it was after batch ``through``."""
+    def read(self, through: int | None = None, narrow: Step | None = None) -> DataFrame:
+        """The content now, or as it was after batch ``through``. ``narrow`` may drop whole keys before the fold."""
         parts = self._parts(through)
         if not parts:
             return self.store.empty(self.table)
         rows = self.table.reader(self.store.spark).load(parts)
+        rows = narrow(rows) if narrow else rows
         return self.fold(rows) if self.fold and len(parts) > 1 else rows
 
     def _save(self, rows: DataFrame, path: str) -> DataFrame:

@@ -16,7 +16,8 @@ from holdfast.sources import files
 from holdfast.sources.raw import STREAM_SCHEMAS
 from holdfast.sources.store import Store, Table
 
-_CUT = "until-"
+_CUT = "cut-"
+_UNTIL = "-until-"
 _DELIVERY = "delivery-"
 _FIRST_LOAD = "first-load-"
 
@@ -25,11 +26,16 @@ _ROWS_PER_GROUP = 250_000
 
 
 class Feed(NamedTuple):
-    """A raw table's name, its rows, and the column that says when each row arrived."""
+    """A raw table's name, its rows, and the column that says when each row arrived.
+
+    Set ``resend`` where that column is only a stand-in, so that new rows can hold old values. Every cut then
+    delivers all rows again, which suits only jobs that ignore repeats.
+    """
 
     name: str
     rows: DataFrame
     arrival: str = "received_at"
+    resend: bool = False
 
     @property
     def table(self) -> Table:
@@ -55,11 +61,12 @@ def cut_deliveries(feed: Feed, folder: str, count: int) -> list[str]:
     def arrived_after(moment: datetime) -> Column:
         return time > F.lit(moment.isoformat()).cast(WALL_CLOCK)
 
-    cuts = files.finished_parts(spark, folder, _CUT)
-    fresh = feed.rows.where(arrived_after(datetime.fromisoformat(cuts[-1]))) if cuts else feed.rows
+    cuts, fresh = files.finished_parts(spark, folder, _CUT), feed.rows
+    if cuts and not feed.resend:
+        fresh = fresh.where(arrived_after(datetime.fromisoformat(cuts[-1].partition(_UNTIL)[2])))
     first, last = fresh.agg(F.min(time), F.max(time)).first()
     if last is not None:
-        cuts.append(f"{last:%Y%m%dT%H%M%S.%f}")
+        cuts.append(f"{len(cuts):08d}{_UNTIL}{last:%Y%m%dT%H%M%S.%f}")
         passed = (flag(arrived_after(first + (last - first) * part / count)) for part in range(1, count))
         _write_cut(feed._replace(rows=fresh), sum(passed, F.lit(0)), count, f"{folder}/{_CUT}{cuts[-1]}")
 

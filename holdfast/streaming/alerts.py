@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.numbers import flag
 from holdfast.functions.risk import TOP_TIER, risk_tier
-from holdfast.functions.times import day_number, days, midnight, next_midnight_date
+from holdfast.functions.times import day_number, days, is_one_of, midnight, next_midnight_date
 from holdfast.operators.cleaning import clean_checkins
+from holdfast.operators.joins import narrowing_to
 from holdfast.operators.scores import finite_scores
-from holdfast.runtime import distinct_dates
+from holdfast.runtime import distinct_dates, materialize
 from holdfast.settings import Settings
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
 from holdfast.sources.store import Store, Table
@@ -62,7 +63,7 @@ class InactivityAlerts:
         absence = self.settings.inactivity_days
         span = [F.min("first_checkin").alias("first_checkin"), F.max("last_checkin").alias("last_checkin")]
         # No long absence fits inside a stretch of that many calendar days, so only its ends matter.
-        arrived = (
+        arrived = materialize(
             checkins.withColumns({"first_checkin": F.col("class_ts"), "last_checkin": F.col("class_ts")})
             .groupBy("member_id", F.floor(day_number(F.col("class_ts")) / absence).alias("stretch"))
             .agg(*span)
@@ -71,7 +72,7 @@ class InactivityAlerts:
         in_time = member.orderBy("first_checkin", "last_checkin")
         reached = F.max("last_checkin").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         spells = (
-            self.spells.read(through=batch - 1)
+            self.spells.read(through=batch - 1, narrow=narrowing_to(arrived.select("member_id")))
             .unionByName(arrived, allowMissingColumns=True)
             .withColumn("touched", F.bool_or(F.col(BATCH).isNull()).over(member))
             .where("touched")
@@ -122,8 +123,8 @@ class AtRiskReturns:
         )
         touched = distinct_dates(self.signals.write(per_day, batch), "day")
         signals = self.signals.read(through=batch)
-        flags_before = signals.where(F.col("score").isNotNull() & F.col("day").isin(_within(touched, -RETURN_DAYS, 0)))
-        relevant = signals.where(F.col("day").isin(_within(distinct_dates(flags_before, "day"), 0, RETURN_DAYS)))
+        flags_before = signals.where(F.col("score").isNotNull() & is_one_of("day", _within(touched, -RETURN_DAYS, 0)))
+        relevant = signals.where(is_one_of("day", _within(distinct_dates(flags_before, "day"), 0, RETURN_DAYS)))
 
         member_days = Window.partitionBy("member_id").orderBy(F.unix_date("day"))
         following = member_days.rangeBetween(1, RETURN_DAYS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.functions.times import days, month_number
+from holdfast.functions.times import days, is_one_of, month_number
 from holdfast.operators.cleaning import clean_checkins
 from holdfast.operators.cohorts import cohort_members, describe_cells
 from holdfast.runtime import distinct_dates, materialize
@@ -35,7 +35,7 @@ MONTHLY_VISITORS = Table("monthly_visitors", "month_start date, member_id string
 def _record_newcomers(seen: BatchTable, visitors: DataFrame, batch: int) -> DataFrame:
     """Add to ``seen`` the materialized, distinct ``visitors`` that no earlier batch brought, and return them."""
     (period,) = seen.table.order
-    earlier = seen.read(through=batch - 1).where(F.col(period).isin(distinct_dates(visitors, period))).drop(BATCH)
+    earlier = seen.read(through=batch - 1).where(is_one_of(period, distinct_dates(visitors, period))).drop(BATCH)
     return seen.write(visitors.join(earlier, earlier.columns, "left_anti"), batch)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.cleaning import clean_checkins, clean_memberships, rejected_checkins
+from holdfast.operators.joins import narrowing_to
 from holdfast.operators.roster import contenders, settle
+from holdfast.runtime import materialize
 from holdfast.settings import Settings
 from holdfast.sources import catalog
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
@@ -73,7 +75,9 @@ class RosterStream:
         return [each_batch(changed, self.store, ROSTER.name, self._update)]
 
     def _update(self, changed: DataFrame, batch: int) -> None:
-        self.roster.write(settle(changed.join(self.first_checkins, "member_id", "left")), batch)
+        changed = materialize(changed)
+        first_seen = self.first_checkins.transform(narrowing_to(changed.select("member_id")))
+        self.roster.write(settle(changed.join(first_seen, "member_id", "left")), batch)
 
     def read(self) -> DataFrame:
         return self.roster.read().drop(BATCH)

@@ -19,8 +19,10 @@ from holdfast.functions.risk import risk_tier, tier_level
 from holdfast.ml.boosting import with_score
 from holdfast.operators.cleaning import clean_checkins
 from holdfast.operators.features import activity_on
+from holdfast.operators.joins import narrowing_to
 from holdfast.operators.labels import without_staff
 from holdfast.operators.scores import finite_scores
+from holdfast.runtime import materialize
 from holdfast.settings import Settings
 from holdfast.sources import catalog
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
@@ -69,7 +71,9 @@ class ChurnScoring:
         return [each_batch(changed, self.store, self.scores.table.name, self._rescore)]
 
     def _rescore(self, changed: DataFrame, batch: int) -> None:
-        members = without_staff(changed.join(self.plans, "member_id", "left").na.fill({"plan_norm": OTHER}))
+        changed = materialize(changed)
+        plans = self.plans.transform(narrowing_to(changed.select("member_id")))
+        members = without_staff(changed.join(plans, "member_id", "left").na.fill({"plan_norm": OTHER}))
         self.scores.write(with_score(members, self.model).withColumn("risk_tier", risk_tier(F.col("score"))), batch)
 
     def read(self) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.windows import Windows
 from holdfast.operators.cleaning import clean_checkins, clean_memberships
 from holdfast.operators.features import as_visits, member_activity, merge_visits
+from holdfast.operators.joins import narrowing_to
 from holdfast.operators.panels import midnight_tick, tick
 from holdfast.operators.roster import ROSTER_FIELDS, contenders, membership_rank, settle
+from holdfast.runtime import materialize
 from holdfast.settings import Settings
 from holdfast.sources import catalog
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
@@ -90,11 +92,17 @@ class RosterMerge:
 
     def merge(self, memberships: DataFrame, batch: int) -> None:
         """Insert new members, and update those whose best new row outranks the stored one."""
-        if batch > self.roster.last_batch():
-            arrived = contenders(clean_memberships(memberships, self.settings))
-            stored = self.roster.read().select("member_id", membership_rank().alias("stored"))
-            rivals = settle(arrived.join(self.first_checkins, "member_id", "left")).join(stored, "member_id", "left")
-            self.roster.write(rivals.where(F.col("stored").isNull() | (membership_rank() > F.col("stored"))), batch)
+        if batch <= self.roster.last_batch():
+            return
+        arrived = materialize(contenders(clean_memberships(memberships, self.settings)))
+        narrow = narrowing_to(arrived.select("member_id"))
+        stored = self.roster.read(narrow=narrow).select("member_id", membership_rank().alias("stored"))
+        winners = (
+            settle(arrived.join(narrow(self.first_checkins), "member_id", "left"))
+            .join(stored, "member_id", "left")
+            .where(F.col("stored").isNull() | (membership_rank() > F.col("stored")))
+        )
+        self.roster.write(winners, batch)
 
     def changes_since(self, batch: int) -> DataFrame:
         """The roster, with whether each member was ``inserted``, ``updated`` or ``unchanged`` after ``batch``."""

@@ -5,6 +5,7 @@ import pytest
 
 from holdfast import build_session
 from tests import awkward_data
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs: keep their generated code, and give each task only a small buffer.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -40,10 +45,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep shuffles in several partitions and joins unbroadcast, as they are on large data."""
-    overrides = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    yield
-    for key in overrides:
-        spark.conf.unset(key)
+    with as_if_large(spark):
+        yield

@@ -1,6 +1,7 @@
 """Helpers for building inputs and for comparing results with plain versions of them."""
 
 import math
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from holdfast.operators import joins, uploads
 from holdfast.plans import sql
 
 _TIME = pa.timestamp("us")
@@ -47,6 +50,20 @@ SCHEMAS = {
 at = datetime.fromisoformat
 
 
+@contextmanager
+def as_if_large(spark):
+    """Treat small tables like large ones: shuffles keep their partitions, and busy keys are spread, not broadcast."""
+    overrides = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, ExitStack() as undo:
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_LANE", 20)
+        patch.setattr(uploads, "RECORDS_PER_CHUNK", 5)
+        for key, value in overrides.items():
+            spark.conf.set(key, value)
+            undo.callback(spark.conf.unset, key)
+        yield
+
+
 def write_tables(folder, **tables):
     """Write lists of tuples as raw tables, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -100,11 +117,11 @@ def assert_same_rows(actual, expected):
         assert len(left) == len(right) and all(map(_is_same, left, right)), f"{left} != {right}"
 
 
-def assert_as_stated(frame, folder, name):
-    """The frame has the columns and rows of the job's SQL statement."""
+def assert_as_stated(result, folder, name):
+    """A Spark or Arrow table has the columns and rows of the job's SQL statement."""
     expected = stated(folder, name)
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), rows_of(expected))
+    assert result.schema.names == expected.schema.names
+    assert_same_rows(rows_of(result), rows_of(expected))
 
 
 def average_precision(labels, scores):

@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import ordering, skew
+from holdfast.operators import joins, ordering
 from holdfast.operators.periods import active_periods
 from holdfast.runtime import small_frame
 from tests.support import by_member, rows_of
@@ -57,12 +57,10 @@ def test_periods_survive_packing_into_bits(rows):
     assert by_member(periods, "periods") == GROUPS | {"z": []}
 
 
-def test_a_busy_key_is_joined_in_many_tasks(spark, rows, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", 30)
+def test_a_busy_key_is_joined_in_many_tasks(spark, rows):
     facts = {"hot": 1, "a": 2, "absent": 3}
     known = small_frame(spark, facts.items(), "member_id string, fact int")
-    joined = skew.join_evenly(rows, known, "member_id", "left")
+    joined = joins.join_evenly(rows, known, "member_id", "left")
     result = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert sorted(row[:3] for row in result) == [
         (name, value, facts.get(name)) for name, group in GROUPS.items() for value in group

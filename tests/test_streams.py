@@ -139,6 +139,13 @@ def test_a_later_run_takes_exactly_the_rows_that_arrived_since(spark, awkward_di
     assert_same_rows(rows_of(caught_up), rows_of(stated(awkward_dir, job.__name__).select(caught_up.columns)))
 
 
+def test_a_later_run_also_finds_new_scores_for_old_dates(spark, awkward_dir, landing):
+    some = rows_of(query(awkward_dir, "SELECT * FROM external_scores"))[::2]
+    for folder in (write_tables(landing.folder / "first", external_scores=some), awkward_dir):
+        risk = live.stream_latest_risk(spark, folder, store=landing.store.root)
+    assert_as_stated(risk, awkward_dir, "stream_latest_risk")
+
+
 def test_feature_state_moves_on_through_compactions_but_not_back(spark, awkward_dir, landing):
     rows = rows_of(query(awkward_dir, "SELECT * FROM attendance"))
     random.Random(3).shuffle(rows)
