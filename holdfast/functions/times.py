@@ -16,28 +16,28 @@ _YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 _MONTH_FIRST = rf"\A(\d\d?)/(\d\d?)/({_YEAR})((?: \d\d?:\d\d)?)\z"
 
 
-def parse_time(text: Column, extra_formats: Sequence[str] = ()) -> Column:
+def parse_time(column: str, extra_formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd[ HH:mm:ss]`` (or with ``T``) and ``M/d/yyyy[ H:mm]``; anything else is null.
 
     ``extra_formats`` are Spark datetime patterns, tried in order on values that fit neither.
     """
-    trimmed = F.trim(text)
-    year_first = (
-        F.when(_has_usual_shape(text), text)
-        .when(trimmed.rlike(_YEAR_FIRST), trimmed)
-        .when(trimmed.rlike(_MONTH_FIRST), F.regexp_replace(trimmed, _MONTH_FIRST, "$3-$1-$2$4"))
+    text, trimmed = f"`{column}`", f"trim(`{column}`)"
+    # The first case is a shortcut for a plain yyyy-MM-dd HH:mm:ss. With these bytes in place the cast accepts
+    # nothing else, and testing them takes half as long as a pattern, on a path that runs for every check-in.
+    standard = F.expr(
+        f"""try_cast(CASE
+            WHEN octet_length({text}) = 19 AND {text} >= '1678' AND {text} < '2262'
+                AND substring(binary({text}), 5, 1) = binary('-')
+                AND substring(binary({text}), 11, 1) IN (binary(' '), binary('T'))
+                AND substring(binary({text}), 14, 1) = binary(':')
+                AND substring(binary({text}), 17, 1) = binary(':')
+                AND substring(binary({text}), 19) >= binary('0') AND substring(binary({text}), 19) <= binary('9')
+                THEN {text}
+            WHEN {trimmed} RLIKE r'{_YEAR_FIRST}' THEN {trimmed}
+            WHEN {trimmed} RLIKE r'{_MONTH_FIRST}' THEN regexp_replace({trimmed}, r'{_MONTH_FIRST}', '$3-$1-$2$4')
+        END AS {WALL_CLOCK})"""
     )
-    return F.coalesce(year_first.try_cast(WALL_CLOCK), *(_parse_pattern(trimmed, each) for each in extra_formats))
-
-
-def _has_usual_shape(text: Column) -> Column:
-    # Most times are a plain yyyy-MM-dd HH:mm:ss. With these bytes in place the cast accepts nothing else, and
-    # testing them takes half as long as a pattern, on the path that nearly every job runs for every row.
-    def byte(place: int) -> Column:
-        return F.substring(text.cast("binary"), place, 1)
-
-    separated = (byte(5) == b"-") & byte(11).isin(b" ", b"T") & (byte(14) == b":") & (byte(17) == b":")
-    return (F.octet_length(text) == 19) & separated & byte(19).between(b"0", b"9") & text.between("1678", "2262")
+    return F.coalesce(standard, *(_parse_pattern(F.trim(column), pattern) for pattern in extra_formats))
 
 
 def _parse_pattern(text: Column, pattern: str) -> Column:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import days, midnight
+from holdfast.functions.times import midnight
 from holdfast.settings import ActivityRules
 
 
@@ -26,8 +26,10 @@ class Windows(NamedTuple):
     @classmethod
     def on(cls, day: date | Column, rules: ActivityRules) -> Windows:
         """The windows of the snapshot at 00:00 on ``day``."""
-        as_of, days_back = midnight(day), (rules.recent_days, rules.lookback_days, rules.prior_end_days)
-        return cls(as_of, *(as_of - days(back) for back in days_back))
+        days_back = (0, rules.recent_days, rules.lookback_days, rules.prior_end_days)
+        if isinstance(day, Column):
+            return cls(*(midnight(F.date_sub(day, back)) for back in days_back))
+        return cls(*(midnight(day - timedelta(back)) for back in days_back))
 
     @classmethod
     def per_row(cls) -> Windows:

@@ -107,5 +107,5 @@ def _time_of(rows: DataFrame, name: str, settings: Settings) -> Column:
     if name not in rows.columns:
         return F.lit(None).cast(WALL_CLOCK)
     if isinstance(rows.schema[name].dataType, StringType):
-        return parse_time(F.col(name), settings.extra_time_formats)
+        return parse_time(name, settings.extra_time_formats)
     return F.col(name).cast(WALL_CLOCK)

@@ -54,9 +54,9 @@ def running_totals(
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``place`` in its group, from 0, and the ``group_size``."""
-    counted = running_totals(rows.withColumn("rows", F.lit(1)), by, order, ["rows"])
-    placed = counted.withColumns({"place": F.col("running_rows") - 1, "group_size": F.col("total_rows")})
-    return placed.drop("rows", "running_rows", "total_rows")
+    counted = running_totals(rows.withColumn("place", F.lit(1)), by, order, ["place"])
+    placed = counted.withColumn("place", F.col("running_place") - 1).drop("running_place")
+    return placed.withColumnRenamed("total_place", "group_size")
 
 
 def neighbour_pairs(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -36,15 +36,6 @@ def membership_rank() -> Column:
     )
 
 
-def roster_columns(rank: Column) -> dict[str, Column]:
-    """The roster's columns, read back from a ``membership_rank``."""
-    still_open = midnight(_OPEN)
-    return {
-        name: F.when(rank[name] < still_open, rank[name]) if name in MEMBERSHIP_DATES else rank[name]
-        for name in ROSTER_FIELDS
-    }
-
-
 def contenders(memberships: DataFrame, keys: Sequence[str] = MEMBER, also: Sequence[Column] = ()) -> DataFrame:
     """Per member, the best row with a join date, the best without, ``rows_seen`` and any aggregates in ``also``.
 
@@ -71,11 +62,10 @@ def settle(members: DataFrame) -> DataFrame:
     Adds ``on_roster``, ``has_own_since`` and ``arrival`` too. A member without contenders gets nulls.
     """
     filled = F.col("_undated").withField("member_since", _open_if_missing("first_seen"))
-    winner = F.col("_winner")
-    extras = {"on_roster": winner.isNotNull(), "has_own_since": winner["has_own_since"], "arrival": winner["arrival"]}
     return (
         members.withColumn("_winner", F.greatest("_dated", filled))
-        .withColumns({**roster_columns(winner), **extras})
+        .selectExpr("*", "_winner.*", "_winner IS NOT NULL AS on_roster")
+        .withColumns({name: F.when(F.col(name) < midnight(_OPEN), F.col(name)) for name in MEMBERSHIP_DATES})
         .drop("_dated", "_undated", "_winner")
     )
 

@@ -139,10 +139,15 @@ def store_features(store: Store, snapshot: DataFrame, day: date) -> DataFrame:
 
 
 def store_training_set(store: Store, training: DataFrame, day: date, mode: str) -> DataFrame:
-    """Check and store a training set, and log how it was labelled."""
+    """Check and store a training set, and report how it was labelled both in the log and beside it."""
     counts = labels.check_labels(training)
     log.info("Labelled %d members for %s: mode %s, positive rate %.3f", counts.rows, day, mode, counts.positive_rate)
-    return store.put(catalog.TRAINING, training, day)
+    stored, _ = concurrently(
+        store.spark,
+        lambda: store.put(catalog.TRAINING, training, day),
+        lambda: store.put_record(catalog.LABEL_REPORT, (mode, counts.rows, counts.positive_rate), day),
+    )
+    return stored
 
 
 def serve_features(store: Store, wanted: date | None = None) -> Served:

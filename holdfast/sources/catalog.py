@@ -39,6 +39,7 @@ FEATURES = Table("features", FEATURE_COLUMNS)
 FEATURES_CSV = Table("features_csv", FEATURE_COLUMNS, "csv")
 COHORTS = Table("cohort_retention", COHORT_COLUMNS, "csv", order=("cohort_month", "attendance_month"))
 TRAINING = Table("training_set", f"{FEATURE_COLUMNS}, {LABEL_COLUMNS}")
+LABEL_REPORT = Table("label_report", "label_mode string, members bigint, positive_rate double", "json")
 WEEKLY_SNAPSHOTS = Table("weekly_snapshots", f"member_id string, {ACTIVITY_COLUMNS}, plan_norm string, churned bigint")
 TRAINING_PANEL = Table("training_panel", f"member_id string, {INPUT_COLUMNS}, will_churn bigint")
 

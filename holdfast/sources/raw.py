@@ -57,7 +57,7 @@ def read_table(spark: SparkSession, folder: str, name: str, null_tokens: Sequenc
 
 
 def read_export(spark: SparkSession, path: str, layout: ExportLayout, null_tokens: Sequence[str] = ()) -> DataFrame:
-    """Read one exported CSV file, or a folder of its parts, as text under the standard field names.
+    """Read one exported CSV file, or a folder of parts with the same header, as text under the standard names.
 
     No type is guessed, so ``007`` stays ``007``. A large file is split between tasks unless a scan finds
     a quoted line break in it. ``file_position`` orders the records as the export does.

@@ -110,6 +110,7 @@ def test_without_a_roster_nobody_churns_and_there_are_no_cohorts(spark, export,
     assert by_member(training, "churned", "plan_norm") == dict.fromkeys("ABCDEH", (0, "Other"))
     assert training.columns == catalog.TRAINING.schema.names
     assert "mode no-membership-data" in caplog.text
+    assert rows_of(store.get(catalog.LABEL_REPORT, DAY)) == [("no-membership-data", 6, 0.0)]
     assert store.get(catalog.COHORTS, DAY).count() == 0
 
 

@@ -32,7 +32,7 @@ def test_every_spelling_of_a_time_is_read_as_wall_clock(check):
         "1678-01-01": at("1678-01-01"),
         "12/31/2261 23:59": at("2261-12-31 23:59"),
     }
-    check(times.parse_time, "string", readable | dict.fromkeys(UNREADABLE_TIMES))
+    check(lambda _: times.parse_time("value"), "string", readable | dict.fromkeys(UNREADABLE_TIMES))
 
 
 def test_damaged_times_are_read_exactly_when_python_can_write_them_back(check):
@@ -54,12 +54,12 @@ def test_damaged_times_are_read_exactly_when_python_can_write_them_back(check):
         texts.add("".join(characters))
     expected = {text: strictly(text) for text in texts}
     assert sum(map(bool, expected.values())) > 100
-    check(times.parse_time, "string", expected)
+    check(lambda _: times.parse_time("value"), "string", expected)
 
 
 def test_extra_time_formats_are_tried_after_the_standard_ones(check):
     expected = {"3/10/2024 2:30 AM": at("2024-03-10 02:30"), "5.3.2024": at("2024-03-05"), "5/3/2024": at("2024-05-03")}
-    check(lambda value: times.parse_time(value, ["M/d/yyyy h:mm a", "d.M.yyyy"]), "string", expected | {"soon": None})
+    check(lambda _: times.parse_time("value", ["M/d/yyyy h:mm a", "d.M.yyyy"]), "string", expected | {"soon": None})
 
 
 def test_future_times_move_onto_today(check):
