@@ -31,7 +31,7 @@ OUTREACH_COLUMNS = """
 BOOSTING_COLUMNS = "learning_rate double, max_rounds bigint, max_leaves bigint, min_leaf_rows bigint"
 
 # Cleaned sources
-CHECKINS = Table("checkins", CHECKIN_COLUMNS, order=("member_id", "class_ts"))
+CHECKINS = Table("checkins", CHECKIN_COLUMNS, order=("member_id", "class_ts"), has_copies=True)
 ROSTER = Table("roster", ROSTER_COLUMNS)
 
 # Snapshots

@@ -38,12 +38,17 @@ _READ_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's name, columns, file format and the order of the rows in its files."""
+    """A stored table's name, columns, file format and the order of the rows in its files.
+
+    With ``has_copies``, rows of equal order may be split between tasks by their place in the input. They must then
+    come straight from files, so that a repeated task finds them in the same places.
+    """
 
     name: str
     columns: str
     format: str = "parquet"
     order: tuple[str, ...] = ()
+    has_copies: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -90,11 +95,11 @@ class Store:
 
     def put(self, table: Table, rows: DataFrame, day: date | None = None) -> DataFrame:
         """Replace one result, even by no rows, and return it as stored."""
-        rows = table.project(rows)
-        if table.order:
-            # The source partition breaks ties, so that many copies of one row do not all go to one task.
-            rows = rows.withColumn("_source", F.spark_partition_id()).orderBy(*table.order, "_source").drop("_source")
-        table.writer(rows).save(self.path(table.name, day))
+        if table.has_copies:
+            rows = rows.withColumn("_place", F.monotonically_increasing_id()).orderBy(*table.order, "_place")
+        elif table.order:
+            rows = rows.orderBy(*table.order)
+        table.writer(table.project(rows)).save(self.path(table.name, day))
         return self.get(table, day)
 
     def put_as(self, name: str, rows: DataFrame, day: date | None = None) -> DataFrame:
