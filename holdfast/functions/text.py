@@ -9,6 +9,11 @@ SPACE = r"\p{IsWhite_Space}"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
+def quoted_name(name: str) -> str:
+    """A column name in the form in which Spark accepts any text, dots and backticks included."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def strip(text: Column) -> Column:
     """Remove outer white space, tabs and no-break spaces included."""
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.text import quoted_name
+
 WALL_CLOCK = "timestamp_ntz"
 
 # The spellings that exports use. Years outside 1678 to 2261 are placeholders, such as 9999-12-31.
@@ -21,7 +23,7 @@ def parse_time(column: str, extra_formats: Sequence[str] = ()) -> Column:
 
     ``extra_formats`` are Spark datetime patterns, tried in order on values that fit neither.
     """
-    text, trimmed = f"`{column}`", f"trim(`{column}`)"
+    text, trimmed = quoted_name(column), f"trim({quoted_name(column)})"
     # The first case is a shortcut for a plain yyyy-MM-dd HH:mm:ss. With these bytes in place the cast accepts
     # nothing else, and testing them takes half as long as a pattern, on a path that runs for every check-in.
     standard = F.expr(
@@ -59,7 +61,7 @@ def date_array(dates: Sequence[date]) -> Column:
 def is_one_of(column: str, dates: Iterable[date]) -> Column:
     """Whether a date column holds one of ``dates``. Unlike ``isin``, this builds hundreds of them in one call."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return F.expr(f"{quoted_name(column)} IN ({listed})") if listed else F.lit(False)
 
 
 def midnight(day: date | Column) -> Column:

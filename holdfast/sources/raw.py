@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from holdfast.functions.text import quoted_name
 from holdfast.runtime import small_frame
 from holdfast.sources import files
 from holdfast.sources.headers import ATTENDANCE, MEMBERS, ExportLayout
@@ -70,18 +72,19 @@ def read_export(spark: SparkSession, path: str, layout: ExportLayout, null_token
     if missing := [field for field in layout.required if field not in places]:
         raise ValueError(f"{path} has no column for {', '.join(missing)}; its headers are {headers}.")
 
+    # Given the real headers, Spark rejects any part whose columns differ. Repeated headers cannot be column names.
+    are_distinct = all(headers) and len({header.lower() for header in headers}) == len(headers)
+    names = headers if are_distinct else [f"column_{place}" for place in range(len(headers))]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    records = spark.read.options(header=True, enforceSchema=not are_distinct, **options).schema(schema).csv(path)
+
     def value(place: int) -> Column:
-        text = F.col(f"column_{place}")
+        text = F.col(quoted_name(names[place]))
         return F.when(~text.isin(*null_tokens), text) if null_tokens else text
 
-    schema = ", ".join(f"column_{place} string" for place in range(len(headers)))
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return (
-        spark.read.options(header=True, **options)
-        .schema(schema)
-        .csv(path)
-        .select(*(value(place).alias(field) for field, place in places.items()), position.alias("file_position"))
-    )
+    fields = (value(place).alias(field) for field, place in places.items())
+    return records.select(*fields, position.alias("file_position"))
 
 
 def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:

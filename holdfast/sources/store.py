@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Obs
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.text import quoted_name
 from holdfast.functions.times import date_literal
 from holdfast.runtime import scratch_folder, small_frame
 from holdfast.sources import files
@@ -56,7 +57,7 @@ class Table:
 
     def project(self, rows: DataFrame, *leading: Column) -> DataFrame:
         """The table's columns of ``rows``, in order."""
-        return rows.select(*leading, *(f"`{name.replace('`', '``')}`" for name in self.schema.names))
+        return rows.select(*leading, *map(quoted_name, self.schema.names))
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.format).schema(self.columns).options(**_READ_OPTIONS[self.format])

@@ -155,6 +155,19 @@ def test_quoting_and_ties_in_a_roster_file(spark, export):
     }
 
 
+def test_repeated_and_empty_headers_are_no_fault(spark, export):
+    checkins = attendance_ingest(spark, export("Member,,member,a.b,DateTime\nA,,B,,2024-01-01\n"))
+    assert rows_of(checkins) == [("A", at("2024-01-01"), "CrossFit")]
+
+
+def test_parts_of_an_export_must_have_the_same_columns(spark, tmp_path):
+    (parts := tmp_path / "Attendance.csv").mkdir()
+    (parts / "january.csv").write_text("member,datetime\nA,2024-01-01\n")
+    (parts / "february.csv").write_text("datetime,member\n2024-02-01,A\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        attendance_ingest(spark, tmp_path)
+
+
 def test_null_tokens_are_opt_in(spark, export):
     folder = export("member,datetime,class_type\nNA,2024-01-01,Row\nA,2024-01-01,NA\n")
     checkins = attendance_ingest(spark, folder, settings=replace(DEFAULTS, csv_null_tokens=("NA",)))
