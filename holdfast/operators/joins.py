@@ -18,6 +18,11 @@ def _is_small(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(facts: DataFrame) -> DataFrame:
+    """The materialized ``facts`` as a join side: broadcast if they measure small, and shuffled otherwise."""
+    return F.broadcast(facts) if _is_small(facts) else facts
+
+
 def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter for large tables that are about to be joined to a batch with the materialized ``keys``.
 
@@ -31,7 +36,7 @@ def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def join_evenly(
     rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", row_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Join (``inner`` or ``left``) ``rows`` to a table with one row per ``key``.
+    """Join (``inner`` or ``left``) ``rows`` to a table with one row, or a few, per ``key``.
 
     ``facts`` is measured first, so pass a materialized table. If it is small it is broadcast. Otherwise each
     busy key's rows are spread over as many lanes as they need, and only that key's facts are copied to those
@@ -49,7 +54,8 @@ def join_evenly(
 
     lanes = F.coalesce("_lanes", F.lit(1))
     # The source partition enters the hash so that exact copies of a row spread out as well.
-    lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lanes)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    lane = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), lanes)
     spread = rows.join(busy, key, "left").withColumn("_lane", lane)
     copied = facts.join(busy, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
