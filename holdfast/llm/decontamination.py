@@ -179,18 +179,31 @@ class _ItemIndex:
     def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], dict[tuple[int, int], int]]:
         """Per text and item, the stretches of words where the item would lie, with their least distance."""
         candidates = defaultdict(dict)
-        for size, first, fingerprints in window_fingerprints(hashes, list(self._indexes)):
+        for size, span, first, fingerprints in self._windows(words, hashes):
             for window, entry, distance in self._indexes[size].search(fingerprints):
                 start = first + window
                 text = int(words.first_word.searchsorted(start, "right")) - 1
                 low, high = words.first_word[text : text + 2].tolist()
-                if start + size + self.rule.shingle_words - 1 <= high:
+                if start + span + self.rule.shingle_words - 1 <= high:
                     item, offset = self._origins[size][entry]
                     stretch = max(start - offset, low), min(start - offset + len(self._items[item][1]), high)
                     known = candidates[text, item]
                     known[stretch] = min(distance, known.get(stretch, distance))
         return candidates
 
+    def _windows(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Runs of fingerprints, each with the size to look them up under, the shingles they span, and their start.
+
+        A text that is a little shorter than a window stands for that window as a whole.
+        """
+        for size, first, fingerprints in window_fingerprints(hashes, list(self._indexes)):
+            yield size, size, first, fingerprints
+        for first, end in pairwise(words.first_word.tolist()):
+            span = end - first - self.rule.shingle_words + 1
+            if sizes := [size for size in self._indexes if max(self.rule.min_similarity * size, 1) <= span < size]:
+                ((_, _, whole),) = window_fingerprints(hashes[first : first + span], [span])
+                yield from ((size, span, first, whole) for size in sizes)
+
     def _shingles(self, words: Sequence[str]) -> Counter:
         return Counter(map(" ".join, zip(*(words[skip:] for skip in range(self.rule.shingle_words)), strict=False)))
 
