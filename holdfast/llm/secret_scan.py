@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.expressions import constant, find_all
+from holdfast.llm.expressions import constant, find_all, let
 
 
 @dataclass(frozen=True)
@@ -100,14 +100,24 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
     """An array of ``kind``, ``start``, ``end`` and ``entropy`` (null for a known shape), by start and then by rule.
 
-    Offsets are code points from 0, end exclusive. Spans of one kind never overlap; those of different kinds may.
+    Offsets are code points from 0, end exclusive. Spans of one kind never overlap; those of different kinds may. A
+    string that is random in several classes is reported under the first.
     """
+    classes = enumerate(rules.classes, len(rules.shapes))
     found = [
         *(_shape_spans(text, shape, rank) for rank, shape in enumerate(rules.shapes)),
-        *(_entropy_spans(text, kind, rules.allowed, rank) for rank, kind in enumerate(rules.classes, len(rules.shapes))),
+        *(_entropy_spans(text, characters, rules.allowed, rank) for rank, characters in classes),
     ]
+
+    def once_each(spans: Column) -> Column:
+        def is_new(span: Column, at: Column) -> Column:
+            before = F.get(spans, at - 1)
+            return F.isnull(before["entropy"]) | (before["start"] != span["start"]) | (before["end"] != span["end"])
+
+        return F.filter(spans, is_new)
+
     return F.transform(
-        F.sort_array(F.concat(*found)),
+        let(F.sort_array(F.concat(*found)), once_each),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "entropy"))),
     )
 
