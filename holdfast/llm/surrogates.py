@@ -72,7 +72,7 @@ def assign_surrogates(entities: DataFrame, key: str, max_draws: int = MAX_DRAWS)
     taken = entities.where(F.col("kind") != "given_name").select("kind", F.col("value").alias("surrogate"))
     pending, settled = entities.select("kind", "value"), []
     for draw in range(max_draws):
-        seeded = pending.withColumn("seed", _keyed_hash(key, F.col("kind"), F.col("value"), F.lit(str(draw))))
+        seeded = pending.withColumn("seed", keyed_hash(key, F.col("kind"), F.col("value"), F.lit(str(draw))))
         claims = materialize(seeded.select("kind", "value", _drawn(key, draw).alias("surrogate")))
         free = claims.join(narrowing_to(claims.select(*claim))(taken), claim, "left_anti")
         settled.append(materialize(free.groupBy(*claim).agg(F.min("value").alias("value"))))
@@ -80,7 +80,7 @@ def assign_surrogates(entities: DataFrame, key: str, max_draws: int = MAX_DRAWS)
         pending = claims.join(settled[-1], ["kind", "value"], "left_anti").drop("surrogate")
         if settled[-1].count() == claims.count():
             return reduce(DataFrame.unionByName, settled)
-    tag = F.format_string("[%s-%.32s]", "kind", _keyed_hash(key, F.col("kind"), F.col("value")))
+    tag = F.format_string("[%s-%.32s]", "kind", keyed_hash(key, F.col("kind"), F.col("value")))
     return reduce(DataFrame.unionByName, settled, pending.withColumn("surrogate", tag))
 
 
@@ -101,7 +101,7 @@ def _edits(mentions: DataFrame, key: str, max_draws: int) -> DataFrame:
     return replaced.groupBy("number").agg(F.sort_array(F.collect_list("edit")).alias("edits"))
 
 
-def _keyed_hash(key: str, *parts: Column) -> Column:
+def keyed_hash(key: str, *parts: Column) -> Column:
     """HMAC-SHA256 in hex, under the SHA-256 of the key."""
     block = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
@@ -177,7 +177,7 @@ def _given_name(value: Column, key: str) -> Column:
 
     def successor(names: tuple[str, ...]) -> Column:
         pool = constant(names, "string")
-        keyed = F.transform(pool, lambda name: F.struct(_keyed_hash(key, name).alias("order"), name.alias("name")))
+        keyed = F.transform(pool, lambda name: F.struct(keyed_hash(key, name).alias("order"), name.alias("name")))
         following = let(F.sort_array(keyed)["name"], lambda ring: ring[F.array_position(ring, value) % len(names)])
         return F.when(F.array_contains(pool, value), following)
 
