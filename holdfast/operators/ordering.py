@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.runtime import materialize
 
 _BLOCK = "_block"
@@ -53,10 +54,18 @@ def running_totals(
 
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``place`` in its group, from 0, and the ``group_size``."""
-    counted = running_totals(rows.withColumn("place", F.lit(1)), by, order, ["place"])
-    placed = counted.withColumn("place", F.col("running_place") - 1).drop("running_place")
-    return placed.withColumnRenamed("total_place", "group_size")
+    """Add each row's ``place`` in its group, from 0, and the ``group_size``. The rows are shuffled once."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    blocks = materialize(in_order.withColumns({_BLOCK: F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    group, size = Window.partitionBy(*by), F.col("group_size")
+    before = F.sum(size).over(group.orderBy(_BLOCK)) - size
+    shifts = (
+        blocks.groupBy(*by, _BLOCK)
+        .agg(F.count("*").alias("group_size"), F.min("place").alias("place"))
+        .select(*by, _BLOCK, (before - F.col("place")).alias("_shift"), F.sum(size).over(group).alias("group_size"))
+    )
+    shifted = blocks.join(broadcast_if_small(materialize(shifts)), [*by, _BLOCK])
+    return shifted.withColumn("place", F.col("place") + F.col("_shift")).drop(_BLOCK, "_shift")
 
 
 def neighbour_pairs(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
