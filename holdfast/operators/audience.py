@@ -86,7 +86,7 @@ def monthly_flows(checkins: DataFrame, day: date) -> DataFrame:
     )
 
 
-def return_rates(checkins: DataFrame, day: date, weeks: int, lookahead_days: int) -> DataFrame:
+def return_rates(checkins: DataFrame, day: date, lookahead_days: int) -> DataFrame:
     """Of the absences that lasted each number of ``weeks_away``, the share that ended within the lookahead.
 
     An absence counts only where that whole lookahead lies before ``day``, so recent ones do not lower the rate.
@@ -97,7 +97,7 @@ def return_rates(checkins: DataFrame, day: date, weeks: int, lookahead_days: int
         active_periods(counted_by(checkins, day), day_number(F.col("class_ts")))
         .select(F.inline(with_neighbours(F.col("periods"))))
         .withColumn("gap", F.col("next") - F.col("period"))
-        .groupBy("gap", F.least(F.floor((F.least(gap, observable) - 1) / 7), F.lit(weeks)).alias("longest"))
+        .groupBy("gap", F.floor((F.least(gap, observable) - 1) / 7).alias("longest"))
         .count()
         .where("longest >= 1")
         .withColumn("weeks_away", F.explode(F.sequence(F.lit(1), "longest")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import strip
@@ -59,19 +59,19 @@ def status_conflicts(training: DataFrame) -> DataFrame:
 def repeated_scans(checkins: DataFrame, within_minutes: int) -> DataFrame:
     """Per month, the check-ins that copy another exactly or follow the member's last scan of that day closely.
 
-    Copies are merged first, so the window holds one member's distinct times of one day.
+    The log is shuffled once, into a row per member and day with that day's distinct times.
     """
-    time = F.col("class_ts")
-    previous = F.lag(time).over(Window.partitionBy("member_id", time.cast("date")).orderBy(time))
+    time, times = F.col("class_ts"), F.col("times")
+    soon = F.make_dt_interval(mins=F.lit(within_minutes))
+    rescans = F.filter(times, lambda scan, place: scan <= F.get(times, place - 1) + soon)
     return (
-        checkins.groupBy("member_id", "class_ts")
-        .count()
-        .withColumn("is_rescan", time <= previous + F.make_dt_interval(mins=F.lit(within_minutes)))
-        .groupBy(month_number(time).alias("month"))
+        checkins.groupBy("member_id", time.cast("date").alias("day"))
+        .agg(F.count("*").alias("scans"), F.sort_array(F.collect_set(time)).alias("times"))
+        .groupBy(month_number(F.col("day")).alias("month"))
         .agg(
-            F.sum("count").alias("checkins"),
-            F.sum(F.col("count") - 1).alias("exact_copies"),
-            F.count_if("is_rescan").alias("rescans"),
+            F.sum("scans").alias("checkins"),
+            F.sum(F.col("scans") - F.size(times)).alias("exact_copies"),
+            F.sum(F.size(rescans)).alias("rescans"),
         )
         .withColumns(
             {

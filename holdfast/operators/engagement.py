@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -159,16 +160,27 @@ def class_mix(checkins: DataFrame, day: date) -> DataFrame:
     return counts.withColumn("share", F.col("checkins") / F.sum("checkins").over(Window.partitionBy("member_id")))
 
 
-def class_count_columns(mix: DataFrame) -> DataFrame | None:
+def class_count_columns(mix: DataFrame) -> DataFrame:
     """A materialized ``class_mix`` as a row per member with a zero-filled ``class_count_<name>`` column per class.
 
-    ``None`` if there are more classes than ``spark.sql.pivotMaxValues``; no table can be that wide.
+    Spark cannot tell column names apart by case, so the later of two such names gets the suffix ``_2``, and so on.
     """
-    widest = int(mix.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    names = sorted(row.class_name for row in mix.select("class_name").distinct().take(widest + 1))
-    if len(names) > widest:
-        return None
-    # Class names are free text, so the columns carry numbers until they are filled.
-    numbered = mix.withColumn("number", F.array_position(F.lit(names).cast("array<string>"), F.col("class_name")))
-    wide = numbered.groupBy("member_id").pivot("number", list(range(1, len(names) + 1))).sum("checkins")
-    return wide.na.fill(0).toDF("member_id", *(f"class_count_{name}" for name in names))
+    names = sorted(row.class_name for row in mix.select("class_name").distinct().collect())
+    # Class names are free text, so the columns go by number until they are filled.
+    number = F.array_position(F.lit(names).cast("array<string>"), F.col("class_name"))
+    counts = mix.groupBy("member_id").agg(F.map_from_entries(F.collect_list(F.struct(number, "checkins"))).alias("n"))
+    wide = counts.selectExpr("member_id", *(f"coalesce(n[{place + 1}], 0)" for place in range(len(names))))
+    return wide.toDF("member_id", *_told_apart([f"class_count_{name}" for name in names]))
+
+
+def _told_apart(names: list[str]) -> list[str]:
+    def caseless(name: str) -> str:
+        return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+    owners = {caseless(name): name for name in reversed(names)}
+
+    def free_form(name: str) -> str:
+        forms = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+        return next(form for form in forms if owners.setdefault(caseless(form), name) == name)
+
+    return list(map(free_form, names))

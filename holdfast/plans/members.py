@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import engagement, labels, retail
@@ -12,8 +10,6 @@ from holdfast.plans.inputs import Day, Inputs, as_date
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 
 def attendance_window_features(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, settings: Settings = DEFAULTS
@@ -68,10 +64,7 @@ def class_type_counts(
     inputs, results = Inputs(spark, data_dir, settings), Store(spark, store)
     day = inputs.snapshot_date(as_of)
     mix = results.put_as("class_mix", engagement.class_mix(inputs.checkins, day), day)
-    if (wide := engagement.class_count_columns(mix)) is None:
-        log.warning("There are too many class types for a column each; class_mix holds all the counts.")
-    else:
-        results.put_as("class_counts", wide, day)
+    results.put_as("class_counts", engagement.class_count_columns(mix), day)
     return mix
 
 

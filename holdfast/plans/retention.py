@@ -38,11 +38,11 @@ def rolling_active_members(spark: SparkSession, data_dir: str, *, settings: Sett
 
 
 def return_rate_by_absence(
-    spark: SparkSession, data_dir: str, *, as_of: Day = None, weeks: int = 26, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, *, as_of: Day = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how the chance of coming back falls with each week away, for choosing when to contact members."""
     inputs = Inputs(spark, data_dir, settings)
-    return audience.return_rates(inputs.checkins, inputs.snapshot_date(as_of), weeks, settings.lookahead_days)
+    return audience.return_rates(inputs.checkins, inputs.snapshot_date(as_of), settings.lookahead_days)
 
 
 def engagement_forecast(

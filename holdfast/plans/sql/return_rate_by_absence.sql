@@ -6,5 +6,5 @@ WITH absences AS (
 )
 SELECT weeks_away, count(*) AS absences, count(*) FILTER (gap <= 7 * weeks_away + 30) AS returned,
     returned / count(*) AS return_rate
-FROM (SELECT *, unnest(range(1, 27)) AS weeks_away FROM absences)
+FROM (SELECT *, unnest(range(1, coalesce(gap, observed) // 7 + 1)) AS weeks_away FROM absences)
 WHERE (gap IS NULL OR gap > 7 * weeks_away) AND observed > 7 * weeks_away + 30 GROUP BY weeks_away

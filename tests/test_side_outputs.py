@@ -10,7 +10,7 @@ from holdfast import Store
 from holdfast.plans import ingest, live, members
 from holdfast.settings import DEFAULTS
 from holdfast.streaming.counts import DailyAttendance
-from tests.support import assert_as_stated, assert_same_rows, query, rows_of, stated
+from tests.support import assert_same_rows, at, query, rows_of, stated, write_tables
 
 
 @pytest.fixture
@@ -27,13 +27,18 @@ def test_class_counts_get_a_zero_filled_column_per_class(spark, awkward_dir, sto
     assert_same_rows(rows_of(wide), expected)
 
 
-def test_too_many_classes_for_columns_still_give_every_count(spark, awkward_dir, caplog):
+def test_every_class_gets_a_column_however_many_or_alike_they_are(spark, store, tmp_path):
+    names = ["flow", "\N{LATIN SMALL LIGATURE FL}ow", "flow", "Flow_2", "a.b", "row"]
+    folder = write_tables(tmp_path / "data", attendance=[("A", "2024-01-01", name, at("2024-01-01")) for name in names])
     spark.conf.set("spark.sql.pivotMaxValues", "3")
     try:
-        assert_as_stated(members.class_type_counts(spark, awkward_dir), awkward_dir, "class_type_counts")
+        mix = members.class_type_counts(spark, folder, store=store.root)
     finally:
         spark.conf.unset("spark.sql.pivotMaxValues")
-    assert "too many class types" in caplog.text
+    assert {row.class_name for row in mix.collect()} == {"Flow", "FLow", "Flow_2", "A.B", "Row"}
+    (wide,) = pq.read_table(store.path("class_counts", date(2024, 1, 1)), partitioning=None).to_pylist()
+    counts = {"A.B": 1, "FLow": 1, "Flow_3": 2, "Flow_2": 1, "Row": 1}
+    assert wide == {"member_id": "A", **{f"class_count_{name}": count for name, count in counts.items()}}
 
 
 def test_dropped_rows_are_kept_unchanged_with_their_outcome(spark, awkward_dir, store):
