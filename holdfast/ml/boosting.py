@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ml.encoding import VECTOR, Encoder
-from holdfast.ml.splits import lot
 from holdfast.operators.features import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from holdfast.runtime import materialize, small_frame
 from holdfast.settings import Boosting
@@ -20,12 +19,6 @@ from holdfast.settings import Boosting
 MODEL_TYPE = "gradient_boosted_trees"
 HISTOGRAM_BINS = 255
 
-# From this size on, a tenth of the members is enough to tell a gain in loss from noise.
-ROWS_FOR_VALIDATION = 50_000
-
-# A leaf whose split was chosen by search fits about as much noise as this many free parameters.
-PARAMETERS_PER_LEAF = 2
-
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
 
@@ -53,7 +46,7 @@ def laid_out_for_fitting(rows: DataFrame, count: int) -> DataFrame:
 def fit(train: DataFrame, label: str, encoder: Encoder, boosting: Boosting, seed: int) -> PipelineModel:
     """Fit the encoding and the trees on ``train`` alone, ending early once a further tree hardly lowers the loss."""
     count = train.count()
-    train = laid_out_for_fitting(train.select("member_id", label, *encoder.inputs), count)
+    train = laid_out_for_fitting(train.select(label, *encoder.inputs, "member_id"), count)
     encoding = encoder.fit(train)
     trees = GBTClassifier(
         featuresCol=VECTOR,
@@ -66,24 +59,19 @@ def fit(train: DataFrame, label: str, encoder: Encoder, boosting: Boosting, seed
         maxBins=HISTOGRAM_BINS,
         seed=seed,
     )
-    examples = encoding.transform(train).select("member_id", label, VECTOR)
-    if boosting.min_gain is not None:
-        watched, tolerance = _stopping_rule(count, boosting, seed)
-        trees.setParams(validationIndicatorCol="watched", validationTol=tolerance)
-        examples = examples.withColumn("watched", watched)
-    return PipelineModel([encoding, trees.fit(materialize(examples.drop("member_id")))])
+    if boosting.validation_share:
+        trees.setParams(validationIndicatorCol="watched", validationTol=boosting.learning_rate * boosting.min_gain)
+    examples = encoding.transform(train.withColumn("watched", _is_watched(boosting.validation_share)))
+    return PipelineModel([encoding, trees.fit(examples)])
 
 
-def _stopping_rule(rows: int, boosting: Boosting, seed: int) -> tuple[Column, float]:
-    """Which rows' loss is watched, and the share of it that a tree must save.
+def _is_watched(share: float) -> Column:
+    """Mark rows at even steps through each laid-out task, from its second row on.
 
-    A large table sets a tenth of its members aside. A small one cannot spare them, so a copy of the training
-    rows is watched, and a tree must also save what it would by fitting noise alone.
+    The rows are sorted by label and inputs, so the marked ones mirror the rest, and neither side is ever empty.
     """
-    if rows >= ROWS_FOR_VALIDATION:
-        return F.pmod(lot(seed, "validation"), 10) == 0, boosting.learning_rate * boosting.min_gain
-    noise = PARAMETERS_PER_LEAF * min(boosting.max_leaves / rows, 1 / boosting.min_leaf_rows)
-    return F.explode(F.lit([False, True])), boosting.learning_rate * (boosting.min_gain + noise)
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return F.ceil(place * share) > F.ceil((place - 1) * share)
 
 
 def with_score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import share_of
+from holdfast.operators.joins import join_evenly
 from holdfast.operators.ordering import ranked
+from holdfast.runtime import materialize
 
 TRAIN = "train"
 HOLDOUT = "holdout"
@@ -29,6 +31,16 @@ def with_split(rows: DataFrame, label: str, holdout_share: float, seed: int) ->
     return shuffled.select(*rows.columns, F.when(held_out, HOLDOUT).otherwise(TRAIN).alias("split"))
 
 
+def with_group_split(rows: DataFrame, group: str, holdout_share: float, seed: int) -> DataFrame:
+    """Add ``split``, holding out a share of the groups, rounded down. No group is divided."""
+    groups = rows.groupBy(group).agg(F.count("*").alias("rows"))
+    drawn = groups.withColumns({"_all": F.lit(0), "_lot": F.xxhash64(F.lit(f"groups:{seed}"), group)})
+    held_out = F.col("place") < F.floor(share_of(F.col("group_size"), holdout_share))
+    side = F.when(held_out, HOLDOUT).otherwise(TRAIN).alias("split")
+    sides = materialize(ranked(drawn, ["_all"], ["_lot", group]).select(group, "rows", side))
+    return join_evenly(rows, sides.drop("rows"), group, row_counts=sides)
+
+
 def with_fold(rows: DataFrame, label: str, folds: int, seed: int) -> DataFrame:
     """Add ``fold``, from 0. The folds' counts of each class differ by at most one."""
     shuffled = _shuffled_within_class(rows, label, lot(seed, "fold"))

@@ -14,6 +14,7 @@ from holdfast.operators.labels import has_left_by
 from holdfast.operators.ordering import top_rows
 from holdfast.settings import OutreachPolicy
 
+NAMES = ("first_name", "last_name")
 SHOWN_FEATURES = ("plan_norm", "tenure_bucket", "days_since_last_checkin", "attend_recent_28")
 
 
@@ -32,7 +33,7 @@ def riskiest(candidates: DataFrame, by: Sequence[str], count: int) -> DataFrame:
 def with_member_name(members: DataFrame, directory: DataFrame | None = None) -> DataFrame:
     """Add ``member_name``: the row's own names, else those in ``directory`` (a roster), else the id."""
     name = full_name(F.col("first_name"), F.col("last_name"))
-    has_names = {"first_name", "last_name"} <= set(members.columns)
+    has_names = set(NAMES) <= set(members.columns)
     named = members.withColumn("member_name", name if has_names else F.lit(""))
     if directory is not None:
         named = named.join(directory.groupBy("member_id").agg(F.max(name).alias("_listed")), "member_id", "left")
@@ -92,15 +93,14 @@ def rotate(candidates: DataFrame, earlier_contacts: DataFrame, policy: OutreachP
     return planned.select("scored_on", "position", "member_id", "score", "eligible_rank")
 
 
-def backtest(candidates: DataFrame, visits: DataFrame, size: int, lookahead_days: int) -> DataFrame:
+def backtest(candidates: DataFrame, visitors: DataFrame, size: int, lookahead_days: int) -> DataFrame:
     """Per date, what became of the listed members and of the other candidates within the lookahead.
 
-    ``visits`` are visit rows repeated for each ``snapshot_as_of`` and sliced at the end of its lookahead.
+    ``visitors`` are the members who came within the lookahead of each ``snapshot_date``.
     """
-    as_of, time = F.col("snapshot_as_of"), F.col("last_checkin")
-    horizon = as_of + days(lookahead_days)
-    key = ["snapshot_as_of", "member_id"]
-    returns = visits.where((time > as_of) & (time <= horizon)).select(*key, F.lit(True).alias("returned")).distinct()
+    horizon = F.col("snapshot_as_of") + days(lookahead_days)
+    key = ["scored_on", "member_id"]
+    returns = visitors.select(F.col("snapshot_date").alias("scored_on"), "member_id", F.lit(True).alias("returned"))
     listed = riskiest(candidates, ["scored_on"], size).select(*key, "position")
     return (
         candidates.join(F.broadcast(listed), key, "left")  # at most `size` rows per date

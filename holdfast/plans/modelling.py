@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from holdfast.ml.encoding import Encoder
 from holdfast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
 from holdfast.operators.labels import count_labels, without_staff
 from holdfast.operators.model_records import feature_importances
-from holdfast.operators.outreach import with_member_name
+from holdfast.operators.outreach import NAMES, with_member_name
 from holdfast.plans.inputs import Day, Inputs, as_date
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS, Settings
@@ -132,7 +133,7 @@ def member_risk_reasons(
     ``contribution`` is in points of churn probability, and ``reason`` says it in words that staff can use.
     """
     results = Store(spark, store)
-    run = train_from_raw(Inputs(spark, data_dir, settings), as_of, results)
+    run = train_from_raw(Inputs(spark, data_dir, settings), as_of, results, also=NAMES)
     typical = explanations.typical_member(splits.part(run.rows, splits.TRAIN).where("churned = 0"))
     effects = explanations.input_effects(run.model, run.rows.where(F.lit(run.model is not None)), typical)
     names = with_member_name(run.rows).select("member_id", "member_name")
@@ -140,18 +141,20 @@ def member_risk_reasons(
     return results.put_as("risk_reasons", reasons, run.day)
 
 
-def train_from_raw(inputs: Inputs, as_of: Day, store: Store) -> TrainingRun:
+def train_from_raw(inputs: Inputs, as_of: Day, store: Store, also: Sequence[str] = ()) -> TrainingRun:
     """``train`` on the training set of the raw tables."""
     day = inputs.snapshot_date(as_of)
-    return train(store, inputs.training(day), day, inputs.settings)
+    return train(store, inputs.training(day), day, inputs.settings, also)
 
 
-def train(store: Store, training: DataFrame, day: date, settings: Settings) -> TrainingRun:
+def train(store: Store, training: DataFrame, day: date, settings: Settings, also: Sequence[str] = ()) -> TrainingRun:
     """Fit and measure the churn model, and store it with its metadata.
 
-    If a class is too small to split, the training set is stored for inspection and the run has no model.
+    If a class is too small to split, the training set is stored for inspection and the run has no model. The run's
+    rows have only the columns that the fit needs, and those in ``also``.
     """
-    rows = materialize(splits.with_split(training, "churned", settings.holdout_share, settings.seed))
+    needed = training.select("member_id", "churned", *MODEL_INPUTS, *also)
+    rows = splits.with_split(needed, "churned", settings.holdout_share, settings.seed)
     counts, outcome = count_labels(rows), None
     if counts.trainable:
         trial = trials.holdout_trial(rows, boosting.basic_encoder(), settings.boosting)
@@ -163,7 +166,7 @@ def train(store: Store, training: DataFrame, day: date, settings: Settings) -> T
         )
     else:
         log.warning("No model for %s: %d of %d members churned.", day, counts.positives, counts.rows)
-        store.put(catalog.TRAINING, rows, day)
+        store.put(catalog.TRAINING, training, day)
 
     measured = (outcome.test_rows, *outcome.metrics) if outcome else (None, *trials.NO_METRICS)
     record = (day, boosting.MODEL_TYPE, counts.rows, counts.positive_rate, *measured)

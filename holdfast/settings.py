@@ -28,15 +28,17 @@ class ActivityRules:
 class Boosting:
     """Settings of the boosted trees.
 
-    Boosting ends early when a tree lowers the loss by less than the share ``min_gain * learning_rate``.
-    With ``min_gain=None`` it always grows ``max_rounds`` trees.
+    At every size, the share ``validation_share`` of the training rows is kept from the trees, and boosting ends when a
+    tree lowers the loss on those rows by less than the share ``min_gain * learning_rate``. With ``validation_share=0``
+    all rows are used and ``max_rounds`` trees are grown.
     """
 
     learning_rate: float = 0.1
     max_rounds: int = 100
     max_leaves: int = 31
     min_leaf_rows: int = 20
-    min_gain: float | None = 0.02
+    validation_share: float = 0.1
+    min_gain: float = 0.02
 
 
 @dataclass(frozen=True)

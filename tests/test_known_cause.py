@@ -21,7 +21,7 @@ def members(spark):
 
 @pytest.fixture(scope="module")
 def model(members):
-    return boosting.fit(members, "churned", boosting.basic_encoder(), Boosting(max_rounds=4, min_gain=None), 42)
+    return boosting.fit(members, "churned", boosting.basic_encoder(), Boosting(max_rounds=4, validation_share=0), 42)
 
 
 def test_without_early_stopping_all_trees_are_grown(model):
