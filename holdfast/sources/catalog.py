@@ -62,6 +62,12 @@ WIDE_METADATA = Table(
     "json",
 )
 MEMBER_SCORES = Table("member_scores", "member_id string, churned bigint, split string, score double")
+CHURN_SCORES = Table(
+    "churn_scores",
+    """member_id string, model_date date, plan_norm string, days_since_last_checkin bigint, churned bigint,
+    score double, risk_tier string, in_top_share boolean, outreach_position bigint""",
+)
+RUN_FILES = Table("run_files", "file_name string, body string")
 IMPORTANCE = Table("feature_importance", IMPORTANCE_COLUMNS, "csv", order=("position",))
 ARCHIVED_IMPORTANCE = Table("archived_importance", IMPORTANCE_COLUMNS, "csv", order=("position",))
 
@@ -80,6 +86,17 @@ STUDIO_TRAINING = Table(
     f"""folder_id bigint, member_id string, snapshot_as_of timestamp_ntz, {ACTIVITY_COLUMNS}, plan_norm string,
     {LABEL_COLUMNS}, label_mode string""",
 )
+STUDIO_SCORES = Table(
+    "studio_scores",
+    """folder_id bigint, member_id string, plan_norm string, days_since_last_checkin bigint, churned bigint,
+    split string, score double, risk_tier string, outreach_position bigint""",
+)
+STUDIO_METADATA = Table(
+    "studio_model_metadata",
+    f"trained_on date, model_type string, train_size bigint, holdout_size bigint, {METRIC_COLUMNS}",
+    "json",
+)
+STUDIO_OUTREACH = Table("studio_outreach", f"folder_id bigint, {OUTREACH_COLUMNS}", order=("folder_id", "position"))
 REJECTED_FOLDERS = Table(
     "rejected_folders",
     """folder_id bigint, verdict string, missing_columns string, attendance_headers array<string>,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 FINISHED = "_SUCCESS"
 
@@ -32,6 +34,28 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def listing(rows: DataFrame) -> DataFrame:
+    """The URI of each file behind ``rows`` as ``value``. The list goes from Spark's file index straight to a table."""
+    spark = rows.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a short text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is either there or not, so it can record that something is complete."""
     system, location = _locate(spark, path)

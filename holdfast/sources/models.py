@@ -13,12 +13,14 @@ from holdfast.sources.store import Store
 CHURN_MODEL = "churn_model"
 TUNED_MODEL = "tuned_model"
 WIDE_MODEL = "wide_model"
+STUDIO_MODEL = "studio_model"
 
 
 def save_model(store: Store, name: str, model: PipelineModel, day: date) -> None:
     """Save preprocessing and trees together, in place of that date's earlier model."""
-    model.write().overwrite().save(store.path(name, day))
-    files.touch(store.spark, f"{store.path(name, day)}/{files.FINISHED}")
+    draft = store.draft(name)
+    model.save(draft)
+    store.publish(draft, name, day)
 
 
 def load_model(store: Store, name: str, day: date) -> PipelineModel:
@@ -30,5 +32,14 @@ def load_model(store: Store, name: str, day: date) -> PipelineModel:
 
 def load_churn_model(store: Store, day: date) -> PipelineModel | None:
     """The model of the last training run for ``day``; ``None`` if that run had too little to fit one."""
-    fitted = store.get(MODEL_METADATA, day).first().holdout_size is not None
-    return load_model(store, CHURN_MODEL, day) if fitted else None
+    return load_model(store, CHURN_MODEL, day) if _was_fitted(store, day) else None
+
+
+def latest_model_date(store: Store, not_after: date) -> date | None:
+    """The latest date up to ``not_after`` whose training run saved a churn model."""
+    runs = (day for day in reversed(store.dates(MODEL_METADATA)) if day <= not_after)
+    return next((day for day in runs if _was_fitted(store, day)), None)
+
+
+def _was_fitted(store: Store, day: date) -> bool:
+    return store.get(MODEL_METADATA, day).first().holdout_size is not None

@@ -1,18 +1,21 @@
 """The folder in which jobs keep their results.
 
 A dated result lies in ``<table>/snapshot_date=<date>`` and an undated one in ``<table>/current``. A result
-counts only once its ``_SUCCESS`` file exists, so a job that was stopped never serves half a table.
+counts only once its ``_SUCCESS`` file exists, so a job that was stopped never serves half a table. It is written
+under ``<table>/_unfinished`` and takes its place only when complete, so a rerun that fails leaves the last result
+readable. The result that it replaces is kept under ``<table>/_replaced``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,9 +103,30 @@ class Store:
             rows = rows.withColumn("_place", F.monotonically_increasing_id()).orderBy(*table.order, "_place")
         elif table.order:
             rows = rows.orderBy(*table.order)
-        table.writer(table.project(rows)).save(self.path(table.name, day))
+        draft = self.draft(table.name)
+        table.writer(table.project(rows)).save(draft)
+        self.publish(draft, table.name, day)
         return self.get(table, day)
 
+    def draft(self, name: str) -> str:
+        """An unused path at which to write a result before it is published."""
+        return f"{self.root}/{name}/_unfinished/{uuid.uuid4().hex}"
+
+    def publish(self, draft: str, name: str, day: date | None = None) -> None:
+        """Make a completely written folder the result, by renaming it."""
+        target, retired = self.path(name, day), None
+        if not files.exists(self.spark, f"{draft}/{files.FINISHED}"):
+            files.touch(self.spark, f"{draft}/{files.FINISHED}")
+        if files.exists(self.spark, target):
+            retired = f"{self.root}/{name}/_replaced/{day or 'current'}-{uuid.uuid4().hex}"
+            files.move(self.spark, target, retired)
+        try:
+            files.move(self.spark, draft, target)
+        except BaseException:
+            if retired:
+                files.move(self.spark, retired, target)
+            raise
+
     def put_as(self, name: str, rows: DataFrame, day: date | None = None) -> DataFrame:
         """``put`` for a Parquet table that takes its columns from ``rows``."""
         return self.put(Table(name, rows.schema.toDDL()), rows, day)
@@ -122,13 +146,13 @@ class Store:
         rows = table.project(rows, F.col(dated_by).alias(DATE_COLUMN))
         if table.order:
             rows = rows.repartition(DATE_COLUMN).sortWithinPartitions(DATE_COLUMN, *table.order)
-        seen = Observation()
-        writer = table.writer(rows.observe(seen, F.collect_set(DATE_COLUMN).alias("dates")))
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).save(f"{self.root}/{table.name}")
+        draft, prefix = self.draft(table.name), f"{DATE_COLUMN}="
+        table.writer(rows).partitionBy(DATE_COLUMN).save(draft)
 
-        written = set(seen.get["dates"])
+        parts = (name for name in files.children(self.spark, draft) if name.startswith(prefix))
+        written = {date.fromisoformat(name.removeprefix(prefix)) for name in parts}
         for day in written:
-            files.touch(self.spark, f"{self.path(table.name, day)}/{files.FINISHED}")
+            self.publish(f"{draft}/{prefix}{day}", table.name, day)
         for day in set(expected) - written:
             self.put(table, self.empty(table), day)
         return self.get_dates(table, sorted(written)).withColumnRenamed(DATE_COLUMN, dated_by)
@@ -158,6 +182,13 @@ class Store:
                 return Served(day, self.get(table, day))
         return None
 
+    def serve_rows(self, *choices: Table, wanted: date) -> Served | None:
+        """The ``wanted`` date if it has rows in any of the tables, else the latest date that has some."""
+        stored = [(day, table) for table in choices for day in self.dates(table)]
+        stored.sort(key=lambda result: (result[0] == wanted, result[0]), reverse=True)
+        results = (Served(day, self.get(table, day)) for day, table in stored)
+        return next((result for result in results if not result.rows.isEmpty()), None)
+
     def empty(self, table: Table) -> DataFrame:
         """No rows, with the table's columns."""
         return small_frame(self.spark, [], table.columns)
