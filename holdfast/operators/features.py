@@ -17,7 +17,7 @@ from holdfast.functions.bands import TENURE_DAYS, band
 from holdfast.functions.numbers import flag, ratio_or_zero
 from holdfast.functions.plan_names import OTHER
 from holdfast.functions.text import or_else
-from holdfast.functions.times import midnight, month_number, whole_days
+from holdfast.functions.times import WALL_CLOCK, midnight, month_number, whole_days
 from holdfast.functions.windows import Windows
 from holdfast.operators.cleaning import require_columns
 from holdfast.operators.periods import Measure, active_periods
@@ -55,16 +55,18 @@ MODEL_INPUTS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
 def resolve_snapshot_date(checkins: DataFrame, *limits: date | None) -> date:
     """The earliest of the ``limits`` and the date of the latest check-in.
 
-    A live log reaches past the limits, and the scan stops at the first row that proves it. Only a stale log is
-    read in full.
+    A live log reaches past the limits. The rows received since then prove it, so older ones need not be parsed. Only a
+    stale log is read in full.
     """
     limit = min(day for day in limits if day)
-    if not checkins.where(F.col("class_ts") >= midnight(limit)).isEmpty():
+    is_timed = ("received_at", WALL_CLOCK) in checkins.dtypes
+    recent = checkins.where(F.col("received_at") >= midnight(limit)) if is_timed else checkins
+    if not recent.where(F.col("class_ts") >= midnight(limit)).isEmpty():
         return limit
     latest = checkins.agg(F.max("class_ts").cast("date")).first()[0]
     if latest is None:
         raise ValueError("The log has no clean check-in, so there is no date to take a snapshot of.")
-    return latest
+    return min(latest, limit)
 
 
 def as_visits(checkins: DataFrame, rules: ActivityRules) -> DataFrame:
@@ -107,7 +109,8 @@ def _activity_measures(windows: Windows) -> list[Measure]:
     ]
 
 
-def _describe_activity(totals: DataFrame, as_of: Column) -> DataFrame:
+def describe_activity(totals: DataFrame, as_of: Column) -> DataFrame:
+    """Derive tenure, recency and the tracked class's share from a member's times and counts."""
     described = totals.withColumns(
         {
             "snapshot_as_of": as_of,
@@ -128,7 +131,7 @@ def member_activity(
     """
     counted = visits.where(windows.counts(F.col("last_checkin")))
     totals = counted.groupBy(*keys).agg(*(measure.total() for measure in _activity_measures(windows)), *also)
-    return _describe_activity(totals, windows.snapshot_as_of)
+    return describe_activity(totals, windows.snapshot_as_of)
 
 
 def activity_on(checkins: DataFrame, day: date, rules: ActivityRules, also: Sequence[Column] = ()) -> DataFrame:
@@ -137,13 +140,17 @@ def activity_on(checkins: DataFrame, day: date, rules: ActivityRules, also: Sequ
 
 
 def with_membership(
-    activity: DataFrame, memberships: DataFrame, keys: Sequence[str] = MEMBER, how: str = "left"
+    activity: DataFrame,
+    memberships: DataFrame,
+    keys: Sequence[str] = MEMBER,
+    how: str = "left",
+    first_seen: str = "first_seen",
 ) -> DataFrame:
     """Add each member's current membership. Visitors who are on no roster get plan ``Other`` and empty names.
 
-    ``first_seen`` fills missing join dates, so the log is not read a second time for the roster.
+    The column ``first_seen`` fills missing join dates, so the log is not read a second time for the roster.
     """
-    members = settle(activity.join(contenders(memberships, keys), list(keys), how))
+    members = settle(activity.join(contenders(memberships, keys), list(keys), how), first_seen)
     defaults = {"plan_norm": OTHER, "first_name": "", "last_name": ""}
     return members.withColumns({name: or_else(F.col(name), default) for name, default in defaults.items()})
 
@@ -162,7 +169,7 @@ def member_profiles(checkins: DataFrame, memberships: DataFrame, day: date, rule
     windows, time = Windows.on(day, rules), F.col("class_ts")
     month = F.when(windows.counts(time), month_number(time))
     totals = active_periods(as_visits(checkins, rules), month, _activity_measures(windows))
-    members = with_membership(_describe_activity(totals, windows.snapshot_as_of), memberships, how="full")
+    members = with_membership(describe_activity(totals, windows.snapshot_as_of), memberships, how="full")
     return members.select(*BASE_COLUMNS, *MEMBERSHIP_COLUMNS, F.col("periods").alias("active_months"))
 
 

@@ -1,21 +1,25 @@
 """Snapshots of many dates from one pass over the log.
 
 The dates' window bounds cut time into slices. Check-ins are first merged per member and slice, which leaves
-a few rows per date for even the busiest account, and only those rows are repeated for each date.
+a few rows per date for even the busiest account. A slice changes its member's figures on four dates at most: when it
+enters and when it leaves each window. Running totals of those changes give every snapshot, so the work grows with
+the slices plus the result, and not with their product.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import WALL_CLOCK, day_number, midnight, whole_days
-from holdfast.functions.windows import Windows
-from holdfast.operators.features import as_visits, member_activity, merge_visits, with_membership
+from holdfast.functions.times import date_array, date_literal, day_number, midnight, next_midnight_date
+from holdfast.operators.features import as_visits, describe_activity, merge_visits, with_membership
+from holdfast.operators.periods import Measure
+from holdfast.runtime import materialize
 from holdfast.settings import ActivityRules
 
 _EPOCH = date(1970, 1, 1)
@@ -60,52 +64,116 @@ def sliced_visits(
     return merge_visits(visits, ["class_ts_slice", "received_at_slice"], [F.max("received_at").alias("received_at")])
 
 
-def for_each_date(visits: DataFrame, dates: Sequence[date], rules: ActivityRules) -> DataFrame:
-    """Repeat sliced visits for each date, with that snapshot's ``Windows`` as columns.
+def _first_from(dates: Sequence[date], day: Column) -> Column:
+    """The place of the first of the ascending ``dates`` that is not before ``day``; their number if there is none."""
+    first, last = min(dates, default=_EPOCH), max(dates, default=_EPOCH)
+    places = [bisect_left(dates, first + timedelta(offset)) for offset in range((last - first).days + 2)]
+    offset = F.least(F.greatest(F.datediff(day, date_literal(first)), F.lit(0)), F.lit(len(places) - 1))
+    return F.from_json(F.lit(str(places)), "array<int>")[offset]
 
-    They are grouped by member first, so the repeated rows are aggregated and joined where they are made.
+
+def _dated(rows: DataFrame, dates: Sequence[date], start: Column, end: Column) -> DataFrame:
+    """Each row once per ``snapshot_date`` from place ``start`` up to place ``end``."""
+    return rows.withColumn("snapshot_date", F.explode(F.slice(date_array(dates), start + 1, end - start)))
+
+
+def _standings(visits: DataFrame, dates: Sequence[date], rules: ActivityRules, by_arrival: bool) -> DataFrame:
+    """A member's times and counts for each run of dates, from place ``start`` up to ``end``, in which they hold.
+
+    ``first_ever`` is the member's earliest check-in of all, whenever it was received.
     """
-    calendar = F.array(*(F.struct(*Windows.on(day, rules)) for day in dates))
-    fields = ", ".join(f"{name} {WALL_CLOCK}" for name in Windows._fields)
-    return visits.repartition("member_id").select("*", F.inline(calendar.cast(f"array<struct<{fields}>>")))
+    day, counted_on = F.col("last_checkin").cast("date"), next_midnight_date(F.col("last_checkin"))
+    known_on = next_midnight_date(F.col("received_at")) if by_arrival else counted_on
+
+    def change(on: Column, lifetime: int = 0, recent: int = 0, prior: int = 0) -> Column:
+        signs = {"lifetime": lifetime, "recent": recent, "prior": prior}
+        start = _first_from(dates, F.greatest(on, known_on))
+        return F.struct(start.alias("start"), *(F.lit(sign).alias(name) for name, sign in signs.items()))
+
+    changes = F.array(
+        change(counted_on, lifetime=1, recent=1),
+        change(F.date_add(day, rules.recent_days + 1), recent=-1),
+        change(F.date_add(counted_on, rules.prior_end_days), prior=1),
+        change(F.date_add(day, rules.lookback_days + 1), prior=-1),
+    )
+    is_new, checkins = F.col("lifetime") == 1, F.col("checkins")
+    measures = [
+        Measure("first_seen", F.min, F.when(is_new, F.col("first_seen"))),
+        Measure("last_checkin", F.max, F.when(is_new, F.col("last_checkin"))),
+        Measure("attend_recent_28", F.sum, F.col("recent") * checkins),
+        Measure("attend_prior_29_84", F.sum, F.col("prior") * checkins),
+        Measure("lifetime_attend", F.sum, F.col("lifetime") * checkins),
+        Measure("tracked_checkins", F.sum, F.col("lifetime") * F.col("tracked_checkins")),
+    ]
+    in_order = Window.partitionBy("member_id").orderBy("start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Grouped by member first, the changes are summed, accumulated and joined where they are made.
+    return (
+        visits.repartition("member_id")
+        .select("*", F.inline(changes))
+        .groupBy("member_id", "start")
+        .agg(F.min("first_seen").alias("first_ever"), *(measure.total() for measure in measures))
+        .select(
+            "member_id",
+            "start",
+            F.lead("start", 1, len(dates)).over(in_order).alias("end"),
+            F.min("first_ever").over(ever).alias("first_ever"),
+            *(measure.combine(measure.name).over(so_far).alias(measure.name) for measure in measures),
+        )
+    )
+
 
+def _activity_by_date(standings: DataFrame, dates: Sequence[date]) -> DataFrame:
+    return describe_activity(_dated(standings, dates, F.col("start"), F.col("end")), midnight(F.col("snapshot_date")))
 
-def panel(visits: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The feature snapshot of each date in ``for_each_date`` rows, told apart by ``snapshot_date``."""
-    activity = member_activity(visits, Windows.per_row(), keys=["member_id", "snapshot_as_of"])
-    return with_membership(activity, memberships).withColumn("snapshot_date", F.col("snapshot_as_of").cast("date"))
+
+def panel(
+    visits: DataFrame, memberships: DataFrame, dates: Sequence[date], rules: ActivityRules, by_arrival: bool = False
+) -> DataFrame:
+    """The feature snapshot of each date from ``sliced_visits``, told apart by ``snapshot_date``.
+
+    One roster, settled from all check-ins, serves every date.
+    """
+    dates = sorted(set(dates))
+    standings = _standings(visits, dates, rules, by_arrival)
+    return _activity_by_date(with_membership(standings, memberships, first_seen="first_ever"), dates)
 
 
 def snapshots(checkins: DataFrame, memberships: DataFrame, dates: Sequence[date], rules: ActivityRules) -> DataFrame:
     """The snapshots of ``dates`` as a run today computes them, with late check-ins counted."""
-    return panel(for_each_date(sliced_visits(checkins, dates, rules), dates, rules), memberships)
+    return panel(sliced_visits(checkins, dates, rules), memberships, dates, rules)
 
 
 def snapshots_as_known(
     checkins: DataFrame, memberships: DataFrame, dates: Sequence[date], rules: ActivityRules
 ) -> DataFrame:
     """The snapshots of ``dates``, each from only the check-ins that had been received by then."""
-    visits = for_each_date(sliced_visits(checkins, dates, rules, by_arrival=True), dates, rules)
-    return panel(visits.where("received_at <= snapshot_as_of"), memberships)
+    return panel(sliced_visits(checkins, dates, rules, by_arrival=True), memberships, dates, rules, by_arrival=True)
+
+
+def visitors_after(visits: DataFrame, dates: Sequence[date], lookahead_days: int) -> DataFrame:
+    """Each ``snapshot_date`` with the members who came within the lookahead, from visits sliced for it."""
+    dates, counted_on = sorted(set(dates)), next_midnight_date(F.col("last_checkin"))
+    start, end = _first_from(dates, F.date_sub(counted_on, lookahead_days)), _first_from(dates, counted_on)
+    return _dated(visits, dates, start, end).select("snapshot_date", "member_id").distinct()
 
 
 def restatements(checkins: DataFrame, dates: Sequence[date], rules: ActivityRules) -> DataFrame:
     """Per date and member with check-ins that landed after it, the first run's figures beside a rerun's."""
-    windows, time, count = Windows.per_row(), F.col("last_checkin"), F.col("checkins")
-    as_of, known = windows.snapshot_as_of, windows.counts(F.col("received_at"))
-    recent = F.when(windows.is_recent(time), count).otherwise(0)
-    return (
-        for_each_date(sliced_visits(checkins, dates, rules, by_arrival=True), dates, rules)
-        .where(windows.counts(time))
-        .groupBy("snapshot_as_of", "member_id")
-        .agg(
-            F.sum(F.when(~known, count)).alias("late_checkins"),
-            F.sum(F.when(known, recent)).alias("first_recent_28"),
-            F.sum(recent).alias("rerun_recent_28"),
-            whole_days(F.max(F.when(known, time)), as_of).alias("first_recency"),
-            whole_days(F.max(time), as_of).alias("rerun_recency"),
+    dates = sorted(set(dates))
+    visits = materialize(sliced_visits(checkins, dates, rules, by_arrival=True))
+
+    def figures(run: str, by_arrival: bool) -> DataFrame:
+        return _activity_by_date(_standings(visits, dates, rules, by_arrival), dates).select(
+            "snapshot_date",
+            "member_id",
+            F.col("lifetime_attend").alias(f"{run}_checkins"),
+            F.col("attend_recent_28").alias(f"{run}_recent_28"),
+            F.col("days_since_last_checkin").alias(f"{run}_recency"),
         )
-        .where("late_checkins > 0")
-        .select(as_of.cast("date").alias("snapshot_date"), "*")
-        .drop("snapshot_as_of")
-    )
+
+    both = figures("rerun", False).join(figures("first", True), ["snapshot_date", "member_id"], "left")
+    late = (F.col("rerun_checkins") - F.coalesce("first_checkins", F.lit(0))).alias("late_checkins")
+    compared = ("first_recent_28", "rerun_recent_28", "first_recency", "rerun_recency")
+    return both.select("snapshot_date", "member_id", late, *compared).where("late_checkins > 0")

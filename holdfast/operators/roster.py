@@ -22,6 +22,12 @@ ROSTER_FIELDS = (*MEMBERSHIP_TEXTS, "plan_norm", *MEMBERSHIP_DATES)
 
 _OPEN = date.max
 
+_CONTENDER = """struct<
+    plan_end_date: timestamp_ntz, plan_cancel_date: timestamp_ntz, member_since: timestamp_ntz, arrival: timestamp_ntz,
+    plan: string, status: string, first_name: string, last_name: string, plan_norm: string, has_own_since: boolean>"""
+CONTENDERS = ("_dated", "_undated")
+CONTENDER_COLUMNS = ", ".join(f"{name} {_CONTENDER}" for name in CONTENDERS)
+
 
 def _open_if_missing(time: Column | str) -> Column:
     return F.coalesce(time, midnight(_OPEN))
@@ -56,17 +62,17 @@ def contenders(memberships: DataFrame, keys: Sequence[str] = MEMBER, also: Seque
     )
 
 
-def settle(members: DataFrame) -> DataFrame:
-    """Replace the contenders by the winner's columns, given the member's earliest check-in as ``first_seen``.
+def settle(members: DataFrame, first_seen: str = "first_seen") -> DataFrame:
+    """Replace the contenders by the winner's columns, given the member's earliest check-in in ``first_seen``.
 
     Adds ``on_roster``, ``has_own_since`` and ``arrival`` too. A member without contenders gets nulls.
     """
-    filled = F.col("_undated").withField("member_since", _open_if_missing("first_seen"))
+    filled = F.col("_undated").withField("member_since", _open_if_missing(first_seen))
     return (
         members.withColumn("_winner", F.greatest("_dated", filled))
         .selectExpr("*", "_winner.*", "_winner IS NOT NULL AS on_roster")
         .withColumns({name: F.when(F.col(name) < midnight(_OPEN), F.col(name)) for name in MEMBERSHIP_DATES})
-        .drop("_dated", "_undated", "_winner")
+        .drop(*CONTENDERS, "_winner")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -9,27 +10,56 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.risk import risk_tier
+from holdfast.functions.times import date_literal
 from holdfast.ml.boosting import with_score
 from holdfast.operators import labels, outreach, panels
-from holdfast.operators.scores import usable_scores
+from holdfast.operators.features import MODEL_INPUTS
+from holdfast.operators.scores import top_share_cutoffs, usable_scores
 from holdfast.plans.inputs import Day, Inputs, as_date
 from holdfast.plans.modelling import train_from_raw
 from holdfast.runtime import distinct_dates, materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import catalog
-from holdfast.sources.models import load_churn_model
+from holdfast.sources.models import CHURN_MODEL, latest_model_date, load_churn_model, load_model
 from holdfast.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def outreach_list(
     spark: SparkSession, data_dir: str, *, as_of: Day = None, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train and save the churn model, then store the lapsing members whom it says staff should contact first."""
     results = Store(spark, store)
-    run = train_from_raw(Inputs(spark, data_dir, settings), as_of, results)
+    run = train_from_raw(Inputs(spark, data_dir, settings), as_of, results, also=outreach.NAMES)
     return store_outreach(results, load_churn_model(results, run.day), run.rows, run.day, settings)
 
 
+def score_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: Day = None,
+    model_date: Day = None,
+    store: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Score all non-staff members with a model that is already saved, and store the scores and the contact list.
+
+    The model is that of ``model_date``, by default the store's latest up to the snapshot date. Nothing is fitted. If
+    the store has no such model, the job warns, stores nothing and returns no rows; a ``model_date`` must exist.
+    """
+    inputs, results = Inputs(spark, data_dir, settings), Store(spark, store)
+    day = inputs.snapshot_date(as_of)
+    if trained_on := as_date(model_date) or latest_model_date(results, day):
+        scores = _store_scores_and_list(results, trained_on, inputs.training(day), day, settings)
+    else:
+        log.warning("%s holds no model dated %s or earlier. Run train_and_evaluate first.", results.root, day)
+        scores = results.empty(catalog.CHURN_SCORES)
+    return scores.select(*scores.columns[:2], date_literal(day).alias("snapshot_date"), *scores.columns[2:])
+
+
 def outreach_from_scores(
     spark: SparkSession, data_dir: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -63,9 +93,10 @@ def outreach_backtest(spark: SparkSession, data_dir: str, *, settings: Settings
     delivered = inputs.table("external_scores")
     dates = [day for day in distinct_dates(delivered, "scored_on") if day <= settings.today - timedelta(lookahead)]
     sliced = materialize(panels.sliced_visits(inputs.checkins, dates, settings.activity, lookahead_days=lookahead))
-    visits = panels.for_each_date(sliced, dates, settings.activity)
-    candidates = materialize(_scored_candidates(panels.panel(visits, inputs.memberships), delivered, settings))
-    return outreach.backtest(candidates, visits, settings.outreach.size, lookahead)
+    snapshots = panels.panel(sliced, inputs.memberships, dates, settings.activity)
+    candidates = materialize(_scored_candidates(snapshots, delivered, settings))
+    visitors = panels.visitors_after(sliced, dates, lookahead)
+    return outreach.backtest(candidates, visitors, settings.outreach.size, lookahead)
 
 
 def store_outreach(
@@ -73,7 +104,36 @@ def store_outreach(
 ) -> DataFrame:
     """Score a training set's eligible members and store the list; it is empty if there is no model."""
     scored = with_score(outreach.eligible(training, settings.outreach), model).where(F.lit(model is not None))
-    return store.put(catalog.OUTREACH, outreach.contact_lists(scored, ["snapshot_as_of"], settings.outreach.size), day)
+    return store.put(catalog.OUTREACH, _contact_list(scored, day, settings), day)
+
+
+def _contact_list(candidates: DataFrame, day: date, settings: Settings) -> DataFrame:
+    dated = candidates.withColumn("scored_on", date_literal(day))
+    return outreach.contact_lists(dated, ["scored_on"], settings.outreach.size)
+
+
+def _store_scores_and_list(
+    store: Store, trained_on: date, training: DataFrame, day: date, settings: Settings
+) -> DataFrame:
+    members = training.select("member_id", "churned", *MODEL_INPUTS, *outreach.NAMES)
+    scored = with_score(members, load_model(store, CHURN_MODEL, trained_on))
+    scored = materialize(scored.withColumn("scored_on", date_literal(day)))
+    listed = materialize(_contact_list(outreach.eligible(scored, settings.outreach), day, settings))
+    positions = listed.select("member_id", F.col("position").alias("outreach_position"))
+    described = (
+        scored.join(F.broadcast(top_share_cutoffs(scored, settings.top_share)), "scored_on")  # one row
+        .join(F.broadcast(positions), "member_id", "left")  # one list
+        .withColumns(
+            {
+                "model_date": date_literal(trained_on),
+                "risk_tier": risk_tier(F.col("score")),
+                "in_top_share": F.col("score") >= F.col("cutoff"),
+            }
+        )
+    )
+    scores = store.put(catalog.CHURN_SCORES, described, day)
+    store.put(catalog.OUTREACH, listed, day)
+    return scores
 
 
 def _scored_candidates(snapshots: DataFrame, delivered: DataFrame, settings: Settings) -> DataFrame:
