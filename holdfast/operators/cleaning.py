@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +32,17 @@ def has_member_id() -> Column:
     return F.col("member_id").isNotNull() & (F.col("member_id") != "")
 
 
-def clean_checkins(raw: DataFrame, settings: Settings) -> DataFrame:
+def clean_checkins(raw: DataFrame, settings: Settings, until: date | None = None) -> DataFrame:
     """Keep the rows with an id and a readable time, repeats included. Other columns pass through.
 
     A time after today comes from a wrong clock and moves onto today. A missing class type gets the default.
+    ``until`` leaves out times that no snapshot up to that day can count; in a typed log, the scan does that.
     """
     time = F.col("_time")
+    wanted = (time <= midnight(until)) | (time >= midnight(settings.today) + days(1)) if until else time.isNotNull()
     return (
         _with_checkin_time(raw, settings)
-        .where(has_member_id() & time.isNotNull())
+        .where(has_member_id() & wanted)
         .withColumns(
             {
                 "class_ts": not_after(time, settings.today),
@@ -92,10 +95,16 @@ def clean_memberships(raw: DataFrame, settings: Settings) -> DataFrame:
 
 def _with_checkin_time(raw: DataFrame, settings: Settings) -> DataFrame:
     require_columns(raw, ["member_id", "class_ts"], "check-in log")
-    # Filters are not pushed through a generator. Behind a one-row stack the text is parsed once, and not
-    # again for every later condition on the time, which makes a scan about four times faster.
-    parsed_once = F.stack(F.lit(1), _time_of(raw, "class_ts", settings))
-    return _as_text(raw, ["member_id", "class_type"]).select("*", parsed_once.alias("_time"))
+    time = _time_of(raw, "class_ts", settings)
+    if _is_text(raw, "class_ts"):
+        # Filters are not pushed through a generator. Behind a one-row stack the text is parsed once, and not
+        # again for every later condition on the time, which makes a scan about four times faster.
+        time = F.stack(F.lit(1), time)
+    return _as_text(raw, ["member_id", "class_type"]).select("*", time.alias("_time"))
+
+
+def _is_text(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, StringType)
 
 
 def _as_text(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -106,6 +115,6 @@ def _as_text(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 def _time_of(rows: DataFrame, name: str, settings: Settings) -> Column:
     if name not in rows.columns:
         return F.lit(None).cast(WALL_CLOCK)
-    if isinstance(rows.schema[name].dataType, StringType):
+    if _is_text(rows, name):
         return parse_time(name, settings.extra_time_formats)
     return F.col(name).cast(WALL_CLOCK)

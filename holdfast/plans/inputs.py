@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import cleaning, features, labels, panels, roster
 from holdfast.runtime import small_frame
 from holdfast.settings import Settings
-from holdfast.sources import raw
+from holdfast.sources import catalog, raw
+from holdfast.sources.store import Store, Table
 
 Day = date | str | None
 
@@ -22,7 +23,11 @@ def as_date(day: Day) -> date | None:
 
 
 class Inputs:
-    """What most jobs start from. The check-in log is required and the roster is optional."""
+    """What most jobs start from. The check-in log is required and the roster is optional.
+
+    The folder may also be a store into which ``attendance_ingest`` and ``roster_ingest`` have written. Their clean
+    tables then stand in for the raw ones, and nothing is parsed again.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark = spark
@@ -39,7 +44,12 @@ class Inputs:
 
     @cached_property
     def _supplied_memberships(self) -> DataFrame | None:
-        return self.optional_table("memberships")
+        supplied = self.optional_table("memberships")
+        return self._stored(catalog.ROSTER) if supplied is None else supplied
+
+    def _stored(self, table: Table) -> DataFrame | None:
+        store = Store(self.spark, self.folder)
+        return store.get(table) if store.has(table) else None
 
     @property
     def label_mode(self) -> str:
@@ -54,7 +64,18 @@ class Inputs:
 
     @cached_property
     def checkins(self) -> DataFrame:
-        return cleaning.clean_checkins(self.table("attendance"), self.settings)
+        return self._checkins_until(None)
+
+    @cached_property
+    def _attendance(self) -> DataFrame | None:
+        return self.optional_table("attendance")
+
+    def _checkins_until(self, day: date | None) -> DataFrame:
+        if self._attendance is not None:
+            return cleaning.clean_checkins(self._attendance, self.settings, day)
+        if (stored := self._stored(catalog.CHECKINS)) is None:
+            raise raw.missing_table(self.spark, self.folder, "attendance")
+        return stored
 
     @cached_property
     def memberships(self) -> DataFrame:
@@ -73,10 +94,11 @@ class Inputs:
         return features.member_profiles(self.checkins, self.memberships, day, self.settings.activity)
 
     def features(self, day: date) -> DataFrame:
-        return features.snapshot(self.checkins, self.memberships, day, self.settings.activity)
+        return features.snapshot(self._checkins_until(day), self.memberships, day, self.settings.activity)
 
     def training(self, day: date) -> DataFrame:
         return labels.training_rows(self.features(day))
 
     def snapshots(self, dates: Sequence[date]) -> DataFrame:
-        return panels.snapshots(self.checkins, self.memberships, dates, self.settings.activity)
+        checkins = self._checkins_until(max(dates, default=None))
+        return panels.snapshots(checkins, self.memberships, dates, self.settings.activity)

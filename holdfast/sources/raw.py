@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.functions.text import quoted_name
-from holdfast.runtime import small_frame
 from holdfast.sources import files
 from holdfast.sources.headers import ATTENDANCE, MEMBERS, ExportLayout
 
+log = logging.getLogger(__name__)
+
 # Declared schemas of the tables that also arrive as streams.
 STREAM_SCHEMAS = {
     "attendance": "member_id string, class_ts string, class_type string, received_at timestamp_ntz",
@@ -32,30 +35,44 @@ _LINE_ENDS_IN_QUOTES = r'\A\uFEFF?+(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[
 def find_table(spark: SparkSession, folder: str, name: str, null_tokens: Sequence[str] = ()) -> DataFrame | None:
     """Read a raw table in whichever form ``folder`` holds it; ``None`` if it holds none.
 
-    ``<name>.parquet`` comes first. Otherwise attendance and memberships are the CSV files of an export,
-    ``export_files`` is a tree ``uploads/<folder number>/<file>``, and ``run_metadata`` is ``models/<file>``.
+    ``<name>.parquet`` comes first, then a ``landing_folder``. Otherwise attendance and memberships are the CSV files of
+    an export, ``export_files`` is a tree ``uploads/<folder number>/<file>``, and ``run_metadata`` is ``models/<file>``.
     """
     if files.exists(spark, path := f"{folder}/{name}.parquet"):
         return spark.read.parquet(path)
+    if path := landing_folder(spark, folder, name):
+        return spark.read.schema(STREAM_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
     if name in _EXPORTED_AS and files.exists(spark, path := f"{folder}/{_EXPORTED_AS[name].file_name}"):
         return read_export(spark, path, _EXPORTED_AS[name], null_tokens)
     if name == "export_files" and files.exists(spark, path := f"{folder}/uploads"):
-        folder_id = F.col("folder").cast("long").alias("folder_id")
-        return _whole_files(spark, path, "*").select(folder_id, "file_name", "content")
+        return _uploads(spark, path)
     if name == "run_metadata" and files.exists(spark, path := f"{folder}/models"):
-        return _whole_files(spark, path, "*.json").select("file_name", F.col("content").alias("body"))
+        _, runs = _whole_files(spark, path, "*.json")
+        return runs.select(F.col("path").alias("file_name"), F.col("content").alias("body"))
     return None
 
 
 def read_table(spark: SparkSession, folder: str, name: str, null_tokens: Sequence[str] = ()) -> DataFrame:
     """``find_table`` for a table that a job cannot do without."""
     table = find_table(spark, folder, name, null_tokens)
-    if table is not None:
-        return table
+    if table is None:
+        raise missing_table(spark, folder, name)
+    return table
+
+
+def missing_table(spark: SparkSession, folder: str, name: str) -> FileNotFoundError:
+    """The error that says what a data folder lacks."""
     if not files.exists(spark, folder):
-        raise FileNotFoundError(f"The data folder {folder} does not exist.")
+        return FileNotFoundError(f"The data folder {folder} does not exist.")
     alternative = f" or {_EXPORTED_AS[name].file_name}" if name in _EXPORTED_AS else ""
-    raise FileNotFoundError(f"The data folder {folder} has no {name}.parquet{alternative}.")
+    return FileNotFoundError(f"The data folder {folder} has no {name}.parquet{alternative}.")
+
+
+def landing_folder(spark: SparkSession, folder: str, name: str) -> str | None:
+    """``landing/<name>``, if the table is kept there: as Parquet files that are added to and never changed."""
+    path = f"{folder}/landing/{name}"
+    is_landed = name in STREAM_SCHEMAS and files.exists(spark, path)
+    return path if is_landed and not files.exists(spark, f"{folder}/{name}.parquet") else None
 
 
 def read_export(spark: SparkSession, path: str, layout: ExportLayout, null_tokens: Sequence[str] = ()) -> DataFrame:
@@ -87,15 +104,26 @@ def read_export(spark: SparkSession, path: str, layout: ExportLayout, null_token
     return records.select(*fields, position.alias("file_position"))
 
 
-def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
-    filled = found.select("_metadata.file_path", F.col("content").cast("string"))
-    # Spark lists empty files but gives them no row, and an empty upload is a fault that must be reported.
-    listed = small_frame(spark, zip(found.inputFiles()), "file_path string").withColumn("content", F.lit(""))
+def _uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The files of the numbered folders. A file in a subfolder has that in its name, and so is no export."""
+    listed, found = _whole_files(spark, root, "*")
+    folder_id = F.regexp_extract("path", r"\A(0|-?[1-9]\d*)/", 1).try_cast("long")
+    if strays := listed.where(folder_id.isNull()).take(5):
+        log.warning("Files outside the numbered folders of %s are ignored, such as %s.", root, [row.path for row in strays])
+    file_name = F.regexp_replace("path", r"\A[^/]*/", "")
+    return found.select(folder_id.alias("folder_id"), file_name.alias("file_name"), "content").dropna(subset="folder_id")
+
 
-    def named(rows: DataFrame) -> DataFrame:
-        steps = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-        folder, file_name = F.element_at(steps, -2), F.element_at(steps, -1)
-        return rows.select(folder.alias("folder"), file_name.alias("file_name"), "content")
+def _whole_files(spark: SparkSession, root: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """The ``path`` below ``root`` of every matching file: once alone, and once with the file's ``content``."""
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
+    depth = urlsplit(files.full_uri(spark, root)).path.count("/")
 
-    return named(filled).unionByName(named(listed).join(named(filled), ["folder", "file_name"], "left_anti"))
+    def below_root(uri: str) -> Column:
+        rest = F.regexp_replace(uri, rf"\A[^:]*:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+        return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B"))).alias("path")
+
+    listed = files.listing(found).select(below_root("value"))
+    filled = found.select(below_root("_metadata.file_path"), F.col("content").cast("string"))
+    # Spark lists empty files but gives them no row, and an empty upload is a fault that must be reported.
+    return listed, filled.unionByName(listed.join(filled, "path", "left_anti").withColumn("content", F.lit("")))

@@ -1,12 +1,13 @@
 """The plans keep the shape that makes them cheap on a large log."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import cohorts, outreach
+from holdfast.operators import audits, cohorts, outreach, panels
+from holdfast.plans.ingest import attendance_ingest
 from holdfast.plans.inputs import Inputs
 from holdfast.settings import DEFAULTS
 
@@ -59,3 +60,38 @@ def test_cohorts_read_only_the_two_columns_that_they_need(inputs, plan_of):
 def test_a_contact_list_is_cut_short_before_its_shuffle(inputs, plan_of):
     scored = inputs.training(DAY).withColumn("score", F.col("tenure_days") / 1000)
     assert re.search(r"row_number\(\), 15, Partial", plan_of(outreach.contact_lists(scored, ["plan_norm"], 15)))
+
+
+def rows_made(node):
+    """The rows that each step of a finished plan gave out, apart from the steps that read the log."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return rows_made(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return rows_made(node.plan())
+    count, children = node.metrics().get("numOutputRows"), node.children()
+    own = [count.get().value()] if count.isDefined() and "class_ts#" not in node.output().toString() else []
+    return own + [rows for place in range(children.size()) for rows in rows_made(children.apply(place))]
+
+
+def test_a_year_of_snapshots_costs_its_slices_plus_its_rows(inputs):
+    dates = DEFAULTS.weekly_dates(52)
+    slices = panels.sliced_visits(inputs.checkins, dates, DEFAULTS.activity).count()
+    snapshots = inputs.snapshots(dates)
+    result = len(snapshots.collect())
+    assert result <= max(rows_made(snapshots._jdf.queryExecution().executedPlan())) <= max(4 * slices, result)
+
+
+def test_the_snapshot_date_reaches_the_scan_of_a_typed_or_stored_log(spark, inputs, plan_of, tmp_path):
+    stored = attendance_ingest(spark, inputs.folder, store=tmp_path / "store")
+    stored.write.parquet(str(tmp_path / "typed" / "attendance.parquet"))
+    earlier = DAY - timedelta(weeks=9)
+    for folder in ("store", "typed"):
+        features = Inputs(spark, tmp_path / folder, DEFAULTS).features(earlier)
+        assert re.search(r"PushedFilters: .*LessThanOrEqual\(class_ts", plan_of(features))
+        assert features.count() == inputs.features(earlier).count()
+
+
+def test_repeat_scans_are_found_with_one_shuffle_by_member(inputs, plan_of):
+    plan = plan_of(audits.repeated_scans(inputs.checkins, 5))
+    assert plan.count("hashpartitioning(member_id") == 1 and steps(plan, "Window") == 0
