@@ -1,6 +1,6 @@
 """Jobs that bring an incrementally kept result up to date with the history in a data folder.
 
-Run again on the same store, a job resumes where it stopped and takes only the rows that have arrived since. The
+Run again on the same store, a job resumes where it stopped and takes only the rows that it has not seen yet. The
 store can also be kept current from live data, with the classes in ``holdfast.streaming``.
 """
 
@@ -15,7 +15,7 @@ from holdfast.plans.inputs import Day, Inputs, as_date
 from holdfast.plans.modelling import train_from_raw
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.sources import catalog
+from holdfast.sources import catalog, raw
 from holdfast.sources.deliveries import Feed, cut_loads
 from holdfast.sources.models import load_churn_model
 from holdfast.sources.store import Store
@@ -66,9 +66,12 @@ def roster_upsert(
     quarter_start = date(cap.year, cap.month - (cap.month - 1) % 3, 1)
     loads = cut_loads(results, _memberships(inputs), as_date(first_load) or quarter_start, batches)
     roster = merges.RosterMerge(results, materialize(first_checkins(inputs.checkins)), settings)
-    for number, rows in enumerate([loads.first, *loads.later]):
+    if not results.has(merges.MERGED_ROSTER, loads.first_date):
+        roster.merge(loads.first, 0)
+        roster.publish(loads.first_date)
+    for number, rows in enumerate(loads.later, 1):
         roster.merge(rows, number)
-    return roster.changes_since(0)
+    return roster.publish(since_batch=0)
 
 
 def stream_checkin_ingest(
@@ -149,13 +152,17 @@ def stream_at_risk_returns(
     return replay(alerts.AtRiskReturns(Store(spark, store), settings), _scores(inputs), _attendance(inputs))
 
 
+def _feed(inputs: Inputs, name: str, rows: DataFrame, arrival: str = "received_at") -> Feed:
+    return Feed(name, rows, arrival, raw.landing_folder(inputs.spark, inputs.folder, name))
+
+
 def _attendance(inputs: Inputs) -> Feed:
-    return Feed("attendance", inputs.table("attendance"))
+    return _feed(inputs, "attendance", inputs.table("attendance"))
 
 
 def _memberships(inputs: Inputs) -> Feed:
-    return Feed("memberships", inputs.raw_memberships)
+    return _feed(inputs, "memberships", inputs.raw_memberships)
 
 
 def _scores(inputs: Inputs) -> Feed:
-    return Feed("external_scores", inputs.table("external_scores"), arrival="scored_on", resend=True)
+    return _feed(inputs, "external_scores", inputs.table("external_scores"), arrival="scored_on")

@@ -56,19 +56,23 @@ class BatchTable:
         if batch < self.last_batch():
             raise ValueError(f"{self.folder} already holds batches after number {batch}.")
         written = self._save(rows.withColumn(BATCH, F.lit(batch).cast("long")), self._path(_CHANGES, batch))
-        if self.fold and len(self._parts(batch)) > self.compact_after:
+        if len(self._parts(batch)) > self.compact_after:
             self._save(self.read(through=batch), self._path(_COMPACTED, batch))
         return written
 
     def read(self, through: int | None = None, narrow: Step | None = None) -> DataFrame:
         """The content now, or as it was after batch ``through``. ``narrow`` may drop whole keys before the fold."""
         parts = self._parts(through)
-        if not parts:
-            return self.store.empty(self.table)
-        rows = self.table.reader(self.store.spark).load(parts)
-        rows = narrow(rows) if narrow else rows
+        rows = narrow(self._load(parts)) if narrow else self._load(parts)
         return self.fold(rows) if self.fold and len(parts) > 1 else rows
 
+    def unfolded(self) -> DataFrame:
+        """The rows as they are stored, for a reader that aggregates them anyway."""
+        return self._load(self._parts(None))
+
+    def _load(self, parts: list[str]) -> DataFrame:
+        return self.table.reader(self.store.spark).load(parts) if parts else self.store.empty(self.table)
+
     def _save(self, rows: DataFrame, path: str) -> DataFrame:
         rows = self.table.project(rows)
         self.table.writer(rows.sortWithinPartitions(*self.table.order) if self.table.order else rows).save(path)

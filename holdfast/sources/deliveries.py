@@ -1,7 +1,13 @@
-"""A growing raw table, cut in arrival order into deliveries for jobs that work batch by batch."""
+"""A growing raw table, cut in arrival order into deliveries for jobs that work batch by batch.
+
+A new row may bear any arrival time, even one that has been delivered before. So every cut leaves a ledger of how many
+rows the table held for each arrival day. The next cut takes the days that are new, and compares the days whose count
+has changed with what was delivered of them, copies included. Other days are not read again.
+"""
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -10,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import flag
-from holdfast.functions.times import WALL_CLOCK, midnight
-from holdfast.runtime import concurrently
+from holdfast.functions.times import WALL_CLOCK, is_one_of, midnight
+from holdfast.runtime import concurrently, materialize
 from holdfast.sources import files
 from holdfast.sources.raw import STREAM_SCHEMAS
 from holdfast.sources.store import Store, Table
 
 _CUT = "cut-"
-_UNTIL = "-until-"
 _DELIVERY = "delivery-"
 _FIRST_LOAD = "first-load-"
+_LEDGER = "_ledger.json"
 
 # Deliveries are written by few tasks each. Short row groups let many tasks read them.
 _ROWS_PER_GROUP = 250_000
@@ -28,14 +34,13 @@ _ROWS_PER_GROUP = 250_000
 class Feed(NamedTuple):
     """A raw table's name, its rows, and the column that says when each row arrived.
 
-    Set ``resend`` where that column is only a stand-in, so that new rows can hold old values. Every cut then
-    delivers all rows again, which suits only jobs that ignore repeats.
+    ``landing`` is the folder of a table that is only ever added to, file by file. Streams read that where it lies.
     """
 
     name: str
     rows: DataFrame
     arrival: str = "received_at"
-    resend: bool = False
+    landing: str | None = None
 
     @property
     def table(self) -> Table:
@@ -43,51 +48,78 @@ class Feed(NamedTuple):
 
 
 class Loads(NamedTuple):
-    """The rows that arrived before ``first_date``, and the deliveries of those that came later."""
+    """The rows that had arrived before ``first_date`` when a store began, and the deliveries of all others."""
 
     first_date: date
     first: DataFrame
     later: list[DataFrame]
 
 
-def cut_deliveries(feed: Feed, folder: str, count: int) -> list[str]:
-    """Write the rows that arrived since the last cut as ``count`` deliveries of equal time spans.
+def cut_deliveries(
+    feed: Feed, folder: str, count: int, first_date: date | None = None, moved_to: str | None = None
+) -> list[str]:
+    """Write the rows that no cut has delivered as ``count`` deliveries of equal time spans.
 
-    Returns the paths of all deliveries in ``folder``, oldest first. A cut's name records its last arrival, so no
-    row is delivered twice, and earlier deliveries never change.
+    Returns the paths of all deliveries in ``folder``, oldest first; earlier ones never change. With ``first_date``, the
+    very first cut begins with one more delivery, of the rows before that date. ``moved_to`` is where the caller puts
+    deliveries that it has taken.
     """
     spark, time = feed.rows.sparkSession, F.col(feed.arrival).cast(WALL_CLOCK)
-
-    def arrived_after(moment: datetime) -> Column:
-        return time > F.lit(moment.isoformat()).cast(WALL_CLOCK)
-
-    cuts, fresh = files.finished_parts(spark, folder, _CUT), feed.rows
-    if cuts and not feed.resend:
-        fresh = fresh.where(arrived_after(datetime.fromisoformat(cuts[-1].partition(_UNTIL)[2])))
-    first, last = fresh.agg(F.min(time), F.max(time)).first()
-    if last is not None:
-        cuts.append(f"{len(cuts):08d}{_UNTIL}{last:%Y%m%dT%H%M%S.%f}")
-        passed = (flag(arrived_after(first + (last - first) * part / count)) for part in range(1, count))
-        _write_cut(feed._replace(rows=fresh), sum(passed, F.lit(0)), count, f"{folder}/{_CUT}{cuts[-1]}")
-
-    return [
-        f"{folder}/{_CUT}{cut}/{name}"
-        for cut in cuts
-        for name in files.children(spark, f"{folder}/{_CUT}{cut}")
-        if name.startswith(_DELIVERY)
-    ]
-
-
-def _write_cut(feed: Feed, delivery: Column, count: int, folder: str) -> None:
+    cuts = [f"{_CUT}{number}" for number in files.finished_parts(spark, folder, _CUT)]
+    ledger = json.loads(files.read_text(spark, f"{folder}/{cuts[-1]}/{_LEDGER}")) if cuts else {}
+    first_date = None if cuts else first_date
+
+    def paths(root: str, names: list[str]) -> list[str]:
+        inside = ((cut, name) for cut in names for name in files.children(spark, f"{root}/{cut}"))
+        return [f"{root}/{cut}/{name}" for cut, name in inside if name.startswith(_DELIVERY)]
+
+    def of_days(rows: DataFrame, days: list[date]) -> DataFrame:
+        return rows.withColumn("_day", time.cast("date")).where(is_one_of("_day", days)).drop("_day")
+
+    extent = F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")
+    tallies = feed.rows.groupBy(time.cast("date").alias("day")).agg(*extent).collect()  # one row per calendar day
+    if any(tally.day is None for tally in tallies):
+        raise ValueError(f"Every row of {feed.name} needs a {feed.arrival}.")
+    changed = [tally for tally in tallies if tally.rows != ledger.get(str(tally.day), {}).get("rows")]
+
+    if changed or first_date:
+        rows, cut = feed.rows.to(feed.table.schema), f"{_CUT}{len(cuts):08d}"
+        fresh = of_days(rows, [tally.day for tally in changed if str(tally.day) not in ledger]) if ledger else rows
+        if grown := [tally.day for tally in changed if str(tally.day) in ledger]:
+            holders = sorted({holder for day in grown for holder in ledger[str(day)]["cuts"]})
+            earlier = paths(folder, holders) + (paths(moved_to, holders) if moved_to else [])
+            delivered = feed.table.reader(spark).load(earlier)
+            fresh = fresh.union(materialize(of_days(rows, grown).exceptAll(of_days(delivered, grown))))
+        _write_cut(feed._replace(rows=fresh), _bounds_passed(time, changed, count, first_date), f"{folder}/{cut}")
+
+        for tally in changed:
+            holders = ledger.get(str(tally.day), {}).get("cuts", [])
+            ledger[str(tally.day)] = {"rows": tally.rows, "cuts": [*holders, cut]}
+        files.write_text(spark, f"{folder}/{cut}/{_LEDGER}", json.dumps(ledger))
+        files.touch(spark, f"{folder}/{cut}/{files.FINISHED}")
+        cuts.append(cut)
+    return paths(folder, cuts)
+
+
+def _bounds_passed(time: Column, tallies: list, count: int, first_date: date | None) -> list[Column]:
+    """For each delivery after the first, whether a row belongs to it or to a later one."""
+    spread = [tally for tally in tallies if tally.day >= (first_date or date.min)]
+    first = min((tally.first for tally in spread), default=datetime.max)
+    last = max((tally.last for tally in spread), default=datetime.max)
+    bounds = (first + (last - first) * part / count for part in range(1, count))
+    passed = [time > F.lit(bound.isoformat()).cast(WALL_CLOCK) for bound in bounds]
+    return [time >= midnight(first_date), *passed] if first_date else passed
+
+
+def _write_cut(feed: Feed, passed: list[Column], folder: str) -> None:
     # A few filtered writes side by side take half the work of one partitioned write, which sorts all rows.
-    spark, rows = feed.rows.sparkSession, feed.rows.to(feed.table.schema)
+    delivery = sum(map(flag, passed), F.lit(0))
 
     def write(number: int) -> None:
-        writer = feed.table.writer(rows.where(delivery == number))
+        writer = feed.table.writer(feed.rows.where(delivery == number))
         writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).save(f"{folder}/{_DELIVERY}{number:04d}")
 
-    concurrently(spark, *(partial(write, number) for number in range(count)))
-    files.touch(spark, f"{folder}/{files.FINISHED}")
+    concurrently(feed.rows.sparkSession, *(partial(write, number) for number in range(len(passed) + 1)))
 
 
 def cut_loads(store: Store, feed: Feed, first_date: date, count: int) -> Loads:
@@ -98,6 +130,5 @@ def cut_loads(store: Store, feed: Feed, first_date: date, count: int) -> Loads:
     else:
         files.touch(spark, f"{folder}/{_FIRST_LOAD}{first_date}/{files.FINISHED}")
 
-    is_early = F.col(feed.arrival) < midnight(first_date)
-    paths = cut_deliveries(feed._replace(rows=feed.rows.where(~is_early)), folder, count)
-    return Loads(first_date, feed.rows.where(is_early), [feed.table.reader(spark).load(path) for path in paths])
+    first, *later = (feed.table.reader(spark).load(path) for path in cut_deliveries(feed, folder, count, first_date))
+    return Loads(first_date, first, later)

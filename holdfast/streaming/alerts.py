@@ -121,8 +121,9 @@ class AtRiskReturns:
             F.min("class_ts").alias("first_return"),
             F.count("class_ts").alias("return_checkins"),
         )
-        touched = distinct_dates(self.signals.write(per_day, batch), "day")
-        signals = self.signals.read(through=batch)
+        arrived = self.signals.write(per_day, batch)
+        touched = distinct_dates(arrived, "day")
+        signals = self.signals.read(through=batch, narrow=narrowing_to(arrived.select("member_id")))
         flags_before = signals.where(F.col("score").isNotNull() & is_one_of("day", _within(touched, -RETURN_DAYS, 0)))
         relevant = signals.where(is_one_of("day", _within(distinct_dates(flags_before, "day"), 0, RETURN_DAYS)))
 

@@ -1,8 +1,8 @@
 """Streams that keep exact distinct-member counts: daily attendance and the cohort matrix.
 
 Who has been counted already is kept in a table rather than in stream state. It grows with the log and a late row
-may reach any part of it, but a batch only reads the days or months that it touches. No watermark is used, so
-a wrong clock cannot cause other rows to be dropped.
+may reach any part of it, but a batch only looks up its own members, in the days or months that it touches. No
+watermark is used, so a wrong clock cannot cause other rows to be dropped.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.functions.times import days, is_one_of, month_number
 from holdfast.operators.cleaning import clean_checkins
 from holdfast.operators.cohorts import cohort_members, describe_cells
+from holdfast.operators.joins import narrowing_to
 from holdfast.runtime import distinct_dates, materialize
 from holdfast.settings import Settings
 from holdfast.sources import catalog
@@ -35,7 +36,8 @@ MONTHLY_VISITORS = Table("monthly_visitors", "month_start date, member_id string
 def _record_newcomers(seen: BatchTable, visitors: DataFrame, batch: int) -> DataFrame:
     """Add to ``seen`` the materialized, distinct ``visitors`` that no earlier batch brought, and return them."""
     (period,) = seen.table.order
-    earlier = seen.read(through=batch - 1).where(is_one_of(period, distinct_dates(visitors, period))).drop(BATCH)
+    same_members = seen.read(through=batch - 1, narrow=narrowing_to(visitors.select("member_id")))
+    earlier = same_members.where(is_one_of(period, distinct_dates(visitors, period))).drop(BATCH)
     return seen.write(visitors.join(earlier, earlier.columns, "left_anti"), batch)
 
 

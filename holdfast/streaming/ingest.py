@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.cleaning import clean_checkins, clean_memberships, rejected_checkins
-from holdfast.operators.joins import narrowing_to
-from holdfast.operators.roster import contenders, settle
-from holdfast.runtime import materialize
+from holdfast.operators.roster import CONTENDER_COLUMNS, ROSTER_FIELDS, contenders, settle
 from holdfast.settings import Settings
 from holdfast.sources import catalog
-from holdfast.sources.batches import BATCH, BatchTable, newest_by
+from holdfast.sources.batches import BatchTable, newest_by
 from holdfast.sources.raw import STREAM_SCHEMAS
 from holdfast.sources.store import Store, Table
 from holdfast.streaming.runner import each_batch, progress_folder
 
 CLEAN = Table("streamed_checkins", f"{catalog.CHECKIN_COLUMNS}, received_at timestamp_ntz")
 QUARANTINE = Table("quarantined_checkins", f"{STREAM_SCHEMAS['attendance']}, reason string")
-ROSTER = Table("streamed_roster", f"{catalog.ROSTER_COLUMNS}, rows_seen bigint, last_received_at timestamp_ntz")
+ROSTER = Table(
+    "streamed_roster", f"member_id string, {CONTENDER_COLUMNS}, rows_seen bigint, last_received_at timestamp_ntz"
+)
 
 
 class CheckinIngest:
@@ -58,9 +58,10 @@ class CheckinIngest:
 
 
 class RosterStream:
-    """Keeps one row per member current. The state is each member's two contending memberships.
+    """Keeps one row per member current. It holds the member's two contending memberships.
 
-    ``first_checkins`` (``member_id``, ``first_seen``) fills missing join dates and is read in every batch.
+    ``first_checkins`` (``member_id``, ``first_seen``) decides between them on reading, so a first check-in counts
+    however late it lands.
     """
 
     def __init__(self, store: Store, first_checkins: DataFrame, settings: Settings):
@@ -72,12 +73,8 @@ class RosterStream:
     def writers(self, memberships: DataFrame) -> list[DataStreamWriter]:
         last_received = F.max("received_at").alias("last_received_at")
         changed = contenders(clean_memberships(memberships, self.settings), also=[last_received])
-        return [each_batch(changed, self.store, ROSTER.name, self._update)]
-
-    def _update(self, changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
-        first_seen = self.first_checkins.transform(narrowing_to(changed.select("member_id")))
-        self.roster.write(settle(changed.join(first_seen, "member_id", "left")), batch)
+        return [each_batch(changed, self.store, ROSTER.name, self.roster.write)]
 
     def read(self) -> DataFrame:
-        return self.roster.read().drop(BATCH)
+        members = settle(self.roster.read().join(self.first_checkins, "member_id", "left"))
+        return members.select("member_id", *ROSTER_FIELDS, "rows_seen", "last_received_at")

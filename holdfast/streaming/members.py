@@ -1,8 +1,7 @@
 """Streams that keep one row per member: activity features, model scores and delivered risk.
 
-Each is a streaming aggregation in update mode. Rows are combined inside each task before they reach the
-state, so a shared account costs no more than any member, and a batch rewrites only the members it changed.
-There is no watermark, because a row counts however late it lands.
+Rows are combined inside each task before they reach the state, so a shared account costs no more than any member,
+and a batch rewrites only the members it changed. There is no watermark, because a row counts however late it lands.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.functions.plan_names import OTHER
 from holdfast.functions.risk import risk_tier, tier_level
 from holdfast.ml.boosting import with_score
-from holdfast.operators.cleaning import clean_checkins
-from holdfast.operators.features import activity_on
 from holdfast.operators.joins import narrowing_to
 from holdfast.operators.labels import without_staff
 from holdfast.operators.scores import finite_scores
@@ -27,6 +24,7 @@ from holdfast.settings import Settings
 from holdfast.sources import catalog
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
 from holdfast.sources.store import Store, Table
+from holdfast.streaming.merges import FeatureRefresh
 from holdfast.streaming.runner import each_batch
 
 LATEST_RISK = Table(
@@ -37,47 +35,58 @@ LATEST_RISK = Table(
 
 
 class MemberFeatures:
-    """Keeps each member's activity features as of ``day``. Another day is another table, with its own state."""
+    """Keeps each member's activity features as of ``day``.
+
+    The stream's state belongs to no date. A later ``day`` gets its own table from that state, without a row being read
+    again; an earlier one cannot be served.
+    """
+
+    name = "streamed_features"
+    columns = catalog.ACTIVITY_COLUMNS
 
     def __init__(self, store: Store, day: date, settings: Settings):
         self.store = store
         self.day = day
-        self.settings = settings
-        table = Table(f"streamed_features_{day}", f"member_id string, {catalog.ACTIVITY_COLUMNS}")
-        self.features = BatchTable(store, table, newest_by("member_id"))
+        self.visits = FeatureRefresh(store, day, settings, state_name=f"{self.name}_state")
+        table = Table(f"{self.name}_{day}", f"member_id string, {self.columns}")
+        self.members = BatchTable(store, table, newest_by("member_id"))
 
     def writers(self, attendance: DataFrame) -> list[DataStreamWriter]:
-        changed = activity_on(clean_checkins(attendance, self.settings), self.day, self.settings.activity)
-        return [each_batch(changed, self.store, self.features.table.name, self.features.write)]
+        self._follow_state()
+        return [each_batch(attendance, self.store, self.name, self._merge)]
 
     def read(self) -> DataFrame:
-        return self.features.read().drop(BATCH)
+        return self.members.read().drop(BATCH)
+
+    def _merge(self, attendance: DataFrame, batch: int) -> None:
+        self.visits.merge(attendance, batch)
+        self._follow_state()
 
+    def _follow_state(self) -> None:
+        done, latest = self.members.last_batch(), self.visits.state.last_batch()
+        if done < latest:
+            self.members.write(self._described(self.visits.changed_features(self.day, done)), latest)
 
-class ChurnScoring:
+    def _described(self, changed: DataFrame) -> DataFrame:
+        return changed
+
+
+class ChurnScoring(MemberFeatures):
     """Rescores the members whose features as of ``day`` changed, with a fixed model and roster."""
 
+    name = "streamed_scores"
+    columns = f"{catalog.INPUT_COLUMNS}, score double, risk_tier string"
+
     def __init__(self, store: Store, day: date, model: PipelineModel | None, roster: DataFrame, settings: Settings):
-        self.store = store
-        self.day = day
+        super().__init__(store, day, settings)
         self.model = model
         self.plans = roster.select("member_id", "plan_norm")
-        self.settings = settings
-        columns = f"member_id string, {catalog.INPUT_COLUMNS}, score double, risk_tier string"
-        self.scores = BatchTable(store, Table(f"streamed_scores_{day}", columns), newest_by("member_id"))
-
-    def writers(self, attendance: DataFrame) -> list[DataStreamWriter]:
-        changed = activity_on(clean_checkins(attendance, self.settings), self.day, self.settings.activity)
-        return [each_batch(changed, self.store, self.scores.table.name, self._rescore)]
 
-    def _rescore(self, changed: DataFrame, batch: int) -> None:
+    def _described(self, changed: DataFrame) -> DataFrame:
         changed = materialize(changed)
         plans = self.plans.transform(narrowing_to(changed.select("member_id")))
         members = without_staff(changed.join(plans, "member_id", "left").na.fill({"plan_norm": OTHER}))
-        self.scores.write(with_score(members, self.model).withColumn("risk_tier", risk_tier(F.col("score"))), batch)
-
-    def read(self) -> DataFrame:
-        return self.scores.read().drop(BATCH)
+        return with_score(members, self.model).withColumn("risk_tier", risk_tier(F.col("score")))
 
 
 class LatestRisk:

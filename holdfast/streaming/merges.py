@@ -5,9 +5,10 @@ A batch that is already stored is skipped, so after a stop the whole sequence ca
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.windows import Windows
@@ -15,7 +16,7 @@ from holdfast.operators.cleaning import clean_checkins, clean_memberships
 from holdfast.operators.features import as_visits, member_activity, merge_visits
 from holdfast.operators.joins import narrowing_to
 from holdfast.operators.panels import midnight_tick, tick
-from holdfast.operators.roster import ROSTER_FIELDS, contenders, membership_rank, settle
+from holdfast.operators.roster import CONTENDER_COLUMNS, CONTENDERS, ROSTER_FIELDS, contenders, settle
 from holdfast.runtime import materialize
 from holdfast.settings import Settings
 from holdfast.sources import catalog
@@ -28,7 +29,8 @@ VISITS = Table(
     tracked_checkins bigint, first_batch bigint, last_batch bigint""",
 )
 REFRESHED_FEATURES = Table("refreshed_features", f"member_id string, {catalog.ACTIVITY_COLUMNS}, change string")
-MERGED_ROSTER = Table("merged_roster", f"{catalog.ROSTER_COLUMNS}, arrival timestamp_ntz")
+ROSTER_STATE = Table("roster_state", f"member_id string, {CONTENDER_COLUMNS}")
+MERGED_ROSTER = Table("merged_roster", f"{catalog.ROSTER_COLUMNS}, change string")
 
 
 class FeatureRefresh:
@@ -38,11 +40,11 @@ class FeatureRefresh:
     and a single row for everything older. Late rows simply add to it.
     """
 
-    def __init__(self, store: Store, earliest: date, settings: Settings):
+    def __init__(self, store: Store, earliest: date, settings: Settings, state_name: str = VISITS.name):
         self.store = store
         self.earliest = earliest
         self.settings = settings
-        self.state = BatchTable(store, VISITS, self._condense)
+        self.state = BatchTable(store, replace(VISITS, name=state_name), self._condense)
 
     def merge(self, attendance: DataFrame, batch: int) -> None:
         """Add a batch of raw rows to the state."""
@@ -57,19 +59,28 @@ class FeatureRefresh:
         ``change`` says whether the batches after ``since_batch`` brought all, some or none of a member's
         counted check-ins: ``inserted``, ``updated`` or ``carried``.
         """
-        last_tick = tick(F.col("last_checkin"))
-        divisible = (tick(F.col("first_seen")) < last_tick) & (last_tick >= self._first_tick(day))
-        too_early = F.raise_error(f"The stored state has been condensed beyond the windows of {day}.")
-        visits = self.state.read().where(F.when(divisible, too_early).otherwise(True))
-
         change = (
             F.when(F.min("first_batch") > since_batch, "inserted")
             .when(F.max("last_batch") > since_batch, "updated")
             .otherwise("carried")
         )
-        features = member_activity(visits, Windows.on(day, self.settings.activity), also=[change.alias("change")])
+        features = self._features(self.state.unfolded(), day, change.alias("change"))
         return self.store.put(REFRESHED_FEATURES, features, day)
 
+    def changed_features(self, day: date, since_batch: int) -> DataFrame:
+        """The features as of ``day`` of the members to whom the batches after ``since_batch`` brought a check-in."""
+        visits = self.state.unfolded()
+        if since_batch >= 0:
+            visits = visits.transform(narrowing_to(visits.where(F.col(BATCH) > since_batch).select("member_id")))
+        return self._features(visits, day, (F.max(BATCH) > since_batch).alias("changed")).where("changed")
+
+    def _features(self, visits: DataFrame, day: date, also: Column) -> DataFrame:
+        last_tick = tick(F.col("last_checkin"))
+        divisible = (tick(F.col("first_seen")) < last_tick) & (last_tick >= self._first_tick(day))
+        too_early = F.raise_error(f"The stored state has been condensed beyond the windows of {day}.")
+        checked = visits.where(F.when(divisible, too_early).otherwise(True))
+        return member_activity(checked, Windows.on(day, self.settings.activity), also=[also])
+
     def _first_tick(self, day: date) -> int:
         return midnight_tick(day - timedelta(self.settings.activity.lookback_days))
 
@@ -82,32 +93,33 @@ class FeatureRefresh:
 class RosterMerge:
     """A stored roster into which newly exported membership rows are merged. Nobody is ever deleted.
 
-    ``first_checkins`` (``member_id``, ``first_seen``) fills missing join dates and is read for every batch.
+    A member's row holds both memberships that can win. ``first_checkins`` (``member_id``, ``first_seen``) decides
+    between them when the roster is published, so a first check-in counts however late it lands.
     """
 
     def __init__(self, store: Store, first_checkins: DataFrame, settings: Settings):
+        self.store = store
         self.first_checkins = first_checkins
         self.settings = settings
-        self.roster = BatchTable(store, MERGED_ROSTER, newest_by("member_id"))
+        self.state = BatchTable(store, ROSTER_STATE, newest_by("member_id"))
 
     def merge(self, memberships: DataFrame, batch: int) -> None:
-        """Insert new members, and update those whose best new row outranks the stored one."""
-        if batch <= self.roster.last_batch():
+        """Insert new members, and update those for whom a new row outranks a stored one."""
+        if batch <= self.state.last_batch():
             return
         arrived = materialize(contenders(clean_memberships(memberships, self.settings)))
-        narrow = narrowing_to(arrived.select("member_id"))
-        stored = self.roster.read(narrow=narrow).select("member_id", membership_rank().alias("stored"))
-        winners = (
-            settle(arrived.join(narrow(self.first_checkins), "member_id", "left"))
-            .join(stored, "member_id", "left")
-            .where(F.col("stored").isNull() | (membership_rank() > F.col("stored")))
-        )
-        self.roster.write(winners, batch)
+        stored = self.state.read(narrow=narrowing_to(arrived.select("member_id")))
+        best = {name: F.greatest(name, f"stored.{name}") for name in CONTENDERS}
+        merged = arrived.join(stored.select("member_id", F.struct(*CONTENDERS).alias("stored")), "member_id", "left")
+        self.state.write(merged.withColumns(best).where(~F.struct(*CONTENDERS).eqNullSafe(F.col("stored"))), batch)
 
-    def changes_since(self, batch: int) -> DataFrame:
-        """The roster, with whether each member was ``inserted``, ``updated`` or ``unchanged`` after ``batch``."""
+    def publish(self, day: date | None = None, since_batch: int = -1) -> DataFrame:
+        """Store the roster, with whether each member was ``inserted``, ``updated`` or ``unchanged`` since a batch."""
         row, before = F.struct(*ROSTER_FIELDS), F.col("before")
         change = F.when(before.isNull(), "inserted").when(before == row, "unchanged").otherwise("updated")
-        earlier = self.roster.read(through=batch).select("member_id", row.alias("before"))
-        compared = self.roster.read().join(earlier, "member_id", "left")
-        return compared.select("member_id", *ROSTER_FIELDS, change.alias("change"))
+        earlier = self._roster(since_batch).select("member_id", row.alias("before"))
+        compared = self._roster(None).join(earlier, "member_id", "left")
+        return self.store.put(MERGED_ROSTER, compared.withColumn("change", change), day)
+
+    def _roster(self, through: int | None) -> DataFrame:
+        return settle(self.state.read(through).join(self.first_checkins, "member_id", "left"))

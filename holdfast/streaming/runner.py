@@ -63,14 +63,17 @@ def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
 
     The rows that the store has not seen yet land in several deliveries, in arrival order. The job is started for
     each delivery and stops after it, as it does under a scheduler. An interrupted replay can simply be repeated.
+    A table that has a landing folder of its own is not copied.
     """
     spark, staging, landing = job.store.spark, f"{job.store.root}/staging", f"{job.store.root}/landing"
-    waiting = [cut_deliveries(feed, f"{staging}/{feed.name}", deliveries) for feed in feeds]
+    folders, waiting = {feed.name: feed.landing or f"{landing}/{feed.name}" for feed in feeds}, []
     for feed in feeds:
-        files.touch(spark, f"{landing}/{feed.name}/_OPEN")  # a stream cannot start on a folder that is missing
+        if not feed.landing:
+            waiting.append(cut_deliveries(feed, f"{staging}/{feed.name}", deliveries, moved_to=folders[feed.name]))
+            files.touch(spark, f"{folders[feed.name]}/_OPEN")  # a stream cannot start on a folder that is missing
 
     for arriving in list(zip_longest(*waiting)) or [()]:
         for path in filter(None, arriving):
             files.move(spark, path, landing + path.removeprefix(staging))
-        catch_up(job.writers(*(landed_stream(spark, f"{landing}/{feed.name}", feed.name) for feed in feeds)))
+        catch_up(job.writers(*(landed_stream(spark, folder, name) for name, folder in folders.items())))
     return job.read()

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from holdfast import Store
+from holdfast.cli import jobs
 from holdfast.operators.roster import first_checkins
 from holdfast.plans import live
 from holdfast.plans.inputs import Inputs
-from holdfast.runtime import materialize
+from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS
 from holdfast.sources.batches import BatchTable
 from holdfast.streaming import alerts, counts, ingest, members, merges
@@ -139,11 +140,13 @@ def test_a_later_run_takes_exactly_the_rows_that_arrived_since(spark, awkward_di
     assert_same_rows(rows_of(caught_up), rows_of(stated(awkward_dir, job.__name__).select(caught_up.columns)))
 
 
-def test_a_later_run_also_finds_new_scores_for_old_dates(spark, awkward_dir, landing):
-    some = rows_of(query(awkward_dir, "SELECT * FROM external_scores"))[::2]
-    for folder in (write_tables(landing.folder / "first", external_scores=some), awkward_dir):
+def test_a_later_run_finds_new_scores_for_old_dates_and_copies_no_old_one(spark, awkward_dir, landing):
+    every = rows_of(query(awkward_dir, "SELECT * FROM external_scores"))
+    for folder in (write_tables(landing.folder / "first", external_scores=every[::2]), awkward_dir):
         risk = live.stream_latest_risk(spark, folder, store=landing.store.root)
     assert_as_stated(risk, awkward_dir, "stream_latest_risk")
+    copied = spark.read.option("recursiveFileLookup", True).parquet(f"{landing.store.root}/landing")
+    assert_same_rows(rows_of(copied.select("member_id", "scored_on")), [row[:2] for row in every])
 
 
 def test_feature_state_moves_on_through_compactions_but_not_back(spark, awkward_dir, landing):
@@ -159,3 +162,52 @@ def test_feature_state_moves_on_through_compactions_but_not_back(spark, awkward_
     assert_same_rows(rows_of(refresh.publish(DAY).drop("change")), expected)
     with pytest.raises(PySparkException, match="condensed beyond"):
         refresh.publish(date(2024, 7, 6))
+
+
+def test_resuming_on_a_grown_table_equals_a_fresh_run(spark, tmp_path):
+    """The new rows tie with the last arrival, copy a delivered row, bear an older arrival, or fill in a join date."""
+    first, last = at("2024-06-20"), at("2024-09-20")
+    visit = ("B", "2024-09-19 06:00:00", "Row", last)
+    undated = ("C", "Active", "Unlimited", None, None, None, "", "", last)
+    scores = [("B", date(2024, 9, 14), 0.9)]
+    before = {
+        "attendance": [("A", "2024-06-19", "Row", first), visit],
+        "memberships": [("A", "Active", "8x/month", "2024-06-01", None, None, "", "", first), undated],
+        "external_scores": scores,
+    }
+    added = {
+        "attendance": [visit, ("C", "2024-08-01", "Row", last), ("D", "2024-06-18", "Row", first)],
+        "memberships": [("B", *undated[1:]), ("D", *undated[1:-1], at("2024-05-01"))],
+        "external_scores": [*scores, ("C", date(2024, 7, 27), 0.8)],
+    }
+    small = write_tables(tmp_path / "small", **before)
+    grown = write_tables(tmp_path / "grown", **{table: before[table] + added[table] for table in before})
+
+    def resumed_and_fresh(name, job):
+        job(spark, small, store=tmp_path / name)
+        resumed = job(spark, grown, store=tmp_path / name).drop("change")
+        return rows_of(resumed), rows_of(job(spark, grown).drop("change"))
+
+    runs = [partial(resumed_and_fresh, name, job) for name, job in jobs().items() if job.__module__ == live.__name__]
+    assert len(runs) == 11
+    for resumed, fresh in concurrently(spark, *runs, at_once=6):
+        assert resumed
+        assert_same_rows(resumed, fresh)
+
+
+def test_a_later_snapshot_date_reads_no_delivery_again(spark, awkward_dir, tmp_path):
+    live.stream_member_features(spark, awkward_dir, store=tmp_path, settings=replace(DEFAULTS, snapshot_cap=date(2024, 8, 3)))
+    deliveries = list((tmp_path / "landing").rglob("*.parquet"))
+    for delivery in deliveries:
+        delivery.write_text("Damage made up for the test: reading this file would fail.")
+    assert deliveries
+    assert_as_stated(live.stream_member_features(spark, awkward_dir, store=tmp_path), awkward_dir, "stream_member_features")
+
+
+def test_a_landing_folder_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    rows = rows_of(query(awkward_dir, "SELECT * FROM attendance"))
+    for number in range(2):
+        write_tables(tmp_path / "data" / "landing" / "attendance" / str(number), attendance=rows[number::2])
+        features = live.stream_member_features(spark, tmp_path / "data", store=tmp_path / "store")
+    assert_as_stated(features, awkward_dir, "stream_member_features")
+    assert not (tmp_path / "store" / "landing").exists()
