@@ -13,6 +13,8 @@ from holdfast.operators.evaluation import METRICS
 from holdfast.runtime import distinct_dates, small_frame
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next NaN or Infinity that stands outside a string, as Python's JSON writer leaves them.
+_NOT_FINITE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?!Infinity))*+)(?:NaN|-?Infinity)'
 _DECIMAL_NUMBER = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
@@ -33,6 +35,7 @@ def metric_history(files: DataFrame) -> DataFrame:
     """A row per ``model_metadata_*.json`` file with its metrics. The greatest name is the latest, even if broken.
 
     A value that is absent or of the wrong kind is null, and so is every value of a file that is not valid JSON.
+    A bare ``NaN``, ``Infinity`` or ``-Infinity`` counts as null and leaves the file valid.
     """
     name = F.col("file_name")
     runs = files.where(name.startswith("model_metadata_") & name.endswith(".json"))
@@ -44,7 +47,8 @@ def metric_history(files: DataFrame) -> DataFrame:
 
     values = F.col("values")
     return (
-        runs.withColumn("parsed", _is_one_object(F.col("body")))
+        runs.withColumn("body", F.regexp_replace("body", _NOT_FINITE, "$1null"))
+        .withColumn("parsed", _is_one_object(F.col("body")))
         .withColumn("values", read(fields))
         .select(
             name,

@@ -6,6 +6,7 @@ with regular expressions, and each file's header is resolved in its own row and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -39,16 +40,23 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
+def _headers() -> Column:
+    return F.transform(_fields(F.regexp_extract("content", _RECORD, 1)), _unquote)
+
+
+def _missing(places: Column, layout: ExportLayout) -> Column:
+    absent = (F.when(places[layout.fields.index(name)].isNull(), name) for name in sorted(layout.required))
+    return F.concat_ws(",", *absent)
+
+
 def _with_headers(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """The files of one kind, with their ``headers``, each field's place in ``places``, and what is ``missing``."""
-    headers = F.transform(_fields(F.regexp_extract("content", _RECORD, 1)), _unquote)
-    absent = (F.when(F.col("places")[layout.fields.index(name)].isNull(), name) for name in sorted(layout.required))
     return (
         files.where(F.col("file_name") == layout.file_name)
-        .withColumn("headers", headers)
+        .withColumn("headers", _headers())
         # A generator keeps later filters from repeating the header resolution.
         .withColumn("places", F.stack(F.lit(1), layout.places(F.col("headers"))))
-        .withColumn("missing", F.concat_ws(",", *absent))
+        .withColumn("missing", _missing(F.col("places"), layout))
     )
 
 
@@ -74,11 +82,11 @@ def unusable_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
     return lacking.select("folder_id", "file_name", F.col("missing").alias("missing_columns"), "headers")
 
 
-def records(files: DataFrame, layout: ExportLayout) -> DataFrame:
+def records(files: DataFrame, layout: ExportLayout, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The data records of the usable files of one kind, as text under the standard names, with ``file_position``.
 
-    Empty lines are skipped, missing trailing fields are null and surplus fields are ignored. Records are dealt
-    out in chunks before their fields are read, so one huge file is shared between tasks.
+    Empty lines are skipped, missing trailing fields and ``null_tokens`` are null, and surplus fields are ignored. A file
+    is one value, so one task cuts it into records; those are dealt out in chunks before their fields are read.
     """
     lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("file_position", "record")
     values = (_unquote(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(layout.fields))
@@ -90,15 +98,19 @@ def records(files: DataFrame, layout: ExportLayout) -> DataFrame:
         .repartition("folder_id", F.floor(F.col("file_position") / RECORDS_PER_CHUNK))
         .withColumn("fields", F.stack(F.lit(1), _fields(F.col("record"))))
         .select("folder_id", "file_position", *values)
+        .replace(dict.fromkeys(null_tokens), subset=list(layout.fields))
     )
 
 
 def check_folders(files: DataFrame, checkins: DataFrame) -> DataFrame:
     """Per folder, the ``verdict`` on whether it can be processed, the headers found and the extent of its log."""
-
-    def findings(layout: ExportLayout, prefix: str) -> DataFrame:
-        described = (F.col(name).alias(f"{prefix}_{name}") for name in ("headers", "missing"))
-        return _with_headers(files, layout).select("folder_id", *described)
+    layouts = {"attendance": ATTENDANCE, "roster": MEMBERS}
+    found = {f"{kind}_headers": F.when(F.col("file_name") == layouts[kind].file_name, _headers()) for kind in layouts}
+    folders = files.withColumns(found).groupBy("folder_id").agg(*(F.max(name).alias(name) for name in found))
+    for kind, layout in layouts.items():
+        headers = F.col(f"{kind}_headers")
+        folders = folders.withColumn("places", F.stack(F.lit(1), layout.places(headers)))
+        folders = folders.withColumn(f"{kind}_missing", F.when(headers.isNotNull(), _missing(F.col("places"), layout)))
 
     log_lacks, roster_lacks = F.col("attendance_missing"), F.col("roster_missing")
     verdict = (
@@ -110,22 +122,15 @@ def check_folders(files: DataFrame, checkins: DataFrame) -> DataFrame:
     )
     logs = checkins.groupBy("folder_id").agg(F.max("class_ts").alias("latest_checkin"), F.count("*").alias("checkins"))
     missing_columns = F.when(log_lacks != "", log_lacks).when(log_lacks == "", roster_lacks)
-    return (
-        files.select("folder_id")
-        .distinct()
-        .join(findings(ATTENDANCE, "attendance"), "folder_id", "left")
-        .join(findings(MEMBERS, "roster"), "folder_id", "left")
-        .join(logs, "folder_id", "left")
-        .select(
-            "folder_id",
-            verdict.alias("verdict"),
-            F.coalesce(missing_columns, F.lit("")).alias("missing_columns"),
-            roster_lacks.isNotNull().alias("has_roster"),
-            "attendance_headers",
-            "roster_headers",
-            "latest_checkin",
-            "checkins",
-        )
+    return folders.join(logs, "folder_id", "left").select(
+        "folder_id",
+        verdict.alias("verdict"),
+        F.coalesce(missing_columns, F.lit("")).alias("missing_columns"),
+        roster_lacks.isNotNull().alias("has_roster"),
+        "attendance_headers",
+        "roster_headers",
+        "latest_checkin",
+        "checkins",
     )
 
 

@@ -11,9 +11,15 @@ from holdfast.sources import catalog
 from holdfast.sources.store import Store
 
 
-def run_metadata_read(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read the JSON metadata of past model runs into a history of their metrics, and mark the latest."""
-    return model_records.metric_history(Inputs(spark, data_dir, settings).table("run_metadata"))
+def run_metadata_read(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Read the JSON metadata of past model runs into a history of their metrics, and mark the latest.
+
+    Given a store, the job also keeps the files there for ``stored_report``.
+    """
+    runs = Inputs(spark, data_dir, settings).table("run_metadata")
+    return model_records.metric_history(Store(spark, store).put(catalog.RUN_FILES, runs) if store else runs)
 
 
 def feature_slot_map(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import uploads
+from holdfast.functions.risk import risk_tier
+from holdfast.ml import boosting, splits, trials
+from holdfast.operators import labels, outreach, uploads
 from holdfast.operators.cleaning import clean_checkins, clean_memberships
+from holdfast.operators.features import MODEL_INPUTS
 from holdfast.operators.roster import current_roster
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import catalog
 from holdfast.sources.headers import ATTENDANCE, MEMBERS
+from holdfast.sources.models import STUDIO_MODEL, save_model
 from holdfast.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+UNLABELLED = "unlabelled"
+
 
 def export_header_map(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which column of every uploaded file serves each standard field."""
@@ -62,13 +73,55 @@ def export_training_sets(
     spark: SparkSession, data_dir: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store labelled features for every usable folder, each with its own snapshot date and optional roster."""
-    files, results = _files(spark, data_dir, settings), Store(spark, store)
-    checkins = materialize(_checkins(files, settings))
-    folders = _checked_folders(results, files, checkins)
-    training = uploads.training_rows(
-        folders, checkins, _memberships(files, settings), settings.snapshot_cap, settings.activity
-    )
-    return results.put(catalog.STUDIO_TRAINING, training)
+    results = Store(spark, store)
+    return results.put(catalog.STUDIO_TRAINING, _training(results, _files(spark, data_dir, settings), settings))
+
+
+def export_churn_scoring(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train one churn model on many studios, test it on others, and store every studio's scores and contact list.
+
+    Whole studios are held out, so the metrics say how the model does on a studio that it never saw. Studios without a
+    roster have no labels: they are scored, but neither trained nor tested on.
+    """
+    results, key = Store(spark, store), list(uploads.FOLDER_MEMBER)
+    training = _training(results, _files(spark, data_dir, settings), settings)
+    members = materialize(training.select(*key, "label_mode", "churned", *MODEL_INPUTS, *outreach.NAMES))
+    has_labels = F.col("label_mode") == labels.ROSTER_MODE
+    labelled = splits.with_group_split(members.where(has_labels), "folder_id", settings.holdout_share, settings.seed)
+    model = _shared_model(results, labelled, settings)
+
+    everyone = labelled.unionByName(members.where(~has_labels).withColumn("split", F.lit(UNLABELLED)))
+    scored = materialize(boosting.with_score(everyone, model))
+    candidates = outreach.eligible(scored, settings.outreach).where(F.col("score").isNotNull())
+    lists = outreach.contact_lists(candidates, ["folder_id"], settings.outreach.size)
+    positions = results.put(catalog.STUDIO_OUTREACH, lists).select(*key, F.col("position").alias("outreach_position"))
+    described = scored.join(positions, key, "left").withColumn("risk_tier", risk_tier(F.col("score")))
+    return results.put(catalog.STUDIO_SCORES, described)
+
+
+def _shared_model(store: Store, labelled: DataFrame, settings: Settings) -> PipelineModel | None:
+    """Fit, measure and save the model; ``None`` if the studios to train on have too few members of a class."""
+    examples = labelled.withColumn("member_id", F.concat_ws("/", *uploads.FOLDER_MEMBER))
+    trial = trials.holdout_trial(examples, boosting.basic_encoder(), settings.boosting)
+    counts, held_out, day = labels.count_labels(trial.train), trial.test.count(), settings.snapshot_cap
+    model, metrics = None, trials.NO_METRICS
+    if counts.trainable:
+        model = trial.fit("churned", settings.seed)
+        save_model(store, STUDIO_MODEL, model, day)
+        if held_out:
+            metrics = trials.measure([trial], [model], "churned", settings.top_share)[0].metrics
+    else:
+        log.warning("No shared model: %d of the %d members to train on churned.", counts.positives, counts.rows)
+    store.put_record(catalog.STUDIO_METADATA, (day, boosting.MODEL_TYPE, counts.rows, held_out, *metrics), day)
+    return model
+
+
+def _training(store: Store, files: DataFrame, settings: Settings) -> DataFrame:
+    checkins = store.put(catalog.STUDIO_CHECKINS, _checkins(files, settings))
+    folders, memberships = _checked_folders(store, files, checkins), _memberships(files, settings)
+    return uploads.training_rows(folders, checkins, memberships, settings.snapshot_cap, settings.activity)
 
 
 def _files(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -76,11 +129,11 @@ def _files(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
 
 
 def _checkins(files: DataFrame, settings: Settings) -> DataFrame:
-    return clean_checkins(uploads.records(files, ATTENDANCE).drop("file_position"), settings)
+    return clean_checkins(uploads.records(files, ATTENDANCE, settings.csv_null_tokens).drop("file_position"), settings)
 
 
 def _memberships(files: DataFrame, settings: Settings) -> DataFrame:
-    return clean_memberships(uploads.records(files, MEMBERS), settings)
+    return clean_memberships(uploads.records(files, MEMBERS, settings.csv_null_tokens), settings)
 
 
 def _checked_folders(store: Store, files: DataFrame, checkins: DataFrame) -> DataFrame:

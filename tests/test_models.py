@@ -8,18 +8,20 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from holdfast import Boosting, Store
 from holdfast.ml import boosting, explanations, segments, splits
 from holdfast.ml.encoding import Encoder
 from holdfast.operators.features import MODEL_INPUTS, NUMERIC_INPUTS
-from holdfast.plans import contacts, experiments, live, modelling
+from holdfast.plans import contacts, experiments, live, modelling, studios
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import small_frame
 from holdfast.settings import DEFAULTS
 from holdfast.sources import catalog, models
-from tests.support import assert_same_rows, average_precision, by_member, rows_of, stated
+from tests.support import assert_same_rows, average_precision, by_member, file_versions, rows_of, stated
+from tests.test_streams import fail_after_writing
 
 DAY = date(2024, 9, 28)
 
@@ -39,6 +41,17 @@ def scored(run):
     return boosting.with_score(run.rows, run.model).toArrow().to_pandas().set_index("member_id")
 
 
+def tier(score):
+    return "Low" if score <= 0.3 else "Medium" if score <= 0.5 else "High" if score <= 0.7 else "Very High"
+
+
+def shortlist(members):
+    """The 15 riskiest lapsing members of a table that is indexed by ``member_id``."""
+    paying = members.plan_norm.isin(["Unlimited", "Limited"])
+    lapsing = members[paying & members.days_since_last_checkin.between(21, 45)]
+    return lapsing.sort_values(["score", "member_id"], ascending=[False, True]).head(15)
+
+
 def stored_json(store, table, day):
     files = Path(store.path(table.name, day)).glob("*.json")
     (record,) = [line for file in files for line in file.read_text().splitlines()]
@@ -107,27 +120,107 @@ def test_an_unseen_category_still_gets_a_score(run):
     assert all(0 <= score <= 1 for score in by_member(staff, "score").values())
 
 
-def test_importances_are_shares_of_the_seven_inputs(run, store):
-    importances = modelling.store_importance(store, run.model, DAY).collect()
+def test_a_run_keeps_only_the_columns_of_the_fit(run):
+    assert set(run.rows.columns) == {"member_id", "churned", "split", *MODEL_INPUTS}
+
+
+def test_importances_are_shares_of_the_seven_inputs(spark, small_dir):
+    importances = modelling.model_feature_importance(spark, small_dir).collect()
     assert {row.feature for row in importances} == set(MODEL_INPUTS)
     assert [row.position for row in importances] == list(range(1, 8))
     assert importances[0].feature == "days_since_last_checkin"
     assert sum(row.importance for row in importances) == pytest.approx(1)
 
 
-def test_the_contact_list_holds_the_riskiest_lapsing_members(run, scored, store):
-    listed = contacts.store_outreach(store, models.load_churn_model(store, DAY), run.rows, DAY, DEFAULTS)
-    lapsing = scored[scored.plan_norm.isin(["Unlimited", "Limited"]) & scored.days_since_last_checkin.between(21, 45)]
-    expected = lapsing.sort_values(["score", "member_id"], ascending=[False, True]).head(15)
-    assert rows_of(listed.select("position", "member_id", "risk_score")) == [
-        (position, member, f"{score:.2f}") for position, (member, score) in enumerate(expected.score.items(), 1)
+def test_the_contact_list_holds_the_riskiest_lapsing_members(spark, small_dir, scored):
+    listed = contacts.outreach_list(spark, small_dir)
+    assert rows_of(listed.select("position", "member_id", "risk_score", "risk_tier")) == [
+        (position, member, f"{score:.2f}", tier(score))
+        for position, (member, score) in enumerate(shortlist(scored).score.items(), 1)
     ]
 
 
-def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, small_dir, scored, store):
+def test_streamed_scores_equal_batch_scores_even_after_a_crash(spark, small_dir, scored, store, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        fail_after_writing(patch, failing_batch=1)
+        live.stream_churn_scoring(spark, small_dir, store=store.root)
     streamed = live.stream_churn_scoring(spark, small_dir, store=store.root)
-    expected = list(scored[[*MODEL_INPUTS, "score"]].itertuples(name=None))
-    assert_same_rows(rows_of(streamed.drop("risk_tier")), expected)
+    expected = scored[[*MODEL_INPUTS, "score"]].assign(risk_tier=scored.score.map(tier))
+    assert_same_rows(rows_of(streamed), list(expected.itertuples(name=None)))
+
+
+def test_a_saved_model_scores_a_later_week_without_a_second_fit(spark, small_dir, tmp_path, monkeypatch, caplog):
+    store, trained_on = Store(spark, tmp_path), date(2024, 8, 31)
+    modelling.train_and_evaluate(spark, small_dir, as_of=trained_on, store=store.root)
+    saved = file_versions(tmp_path)
+    monkeypatch.delattr(boosting, "fit")
+
+    assert contacts.score_with_saved_model(spark, small_dir, as_of="2024-08-24", store=store.root).isEmpty()
+    assert "holds no model dated 2024-08-24 or earlier" in caplog.text
+    with pytest.raises(FileNotFoundError, match="No complete model"):
+        contacts.score_with_saved_model(spark, small_dir, model_date="2024-08-24", store=store.root)
+
+    members = contacts.score_with_saved_model(spark, small_dir, store=store.root).toPandas().set_index("member_id")
+    training = Inputs(spark, small_dir, DEFAULTS).training(DAY)
+    assert dict(members.score) == by_member(boosting.with_score(training, models.load_churn_model(store, trained_on)), "score")
+    assert set(members.model_date) == {trained_on} and set(members.snapshot_date) == {DAY}
+    recency = average_precision(members.churned, members.days_since_last_checkin)
+    assert average_precision(members.churned, members.score) > recency
+    assert list(members.risk_tier) == list(map(tier, members.score))
+    assert list(members.in_top_share) == list(members.score >= np.sort(members.score)[-(len(members) // 5)])
+    expected = list(enumerate(shortlist(members).index, 1))
+    assert sorted((place, member) for member, place in members.outreach_position.dropna().items()) == expected
+    assert rows_of(store.get(catalog.OUTREACH, DAY).select("position", "member_id")) == expected
+    assert saved.items() < file_versions(tmp_path).items()
+
+
+def test_one_model_serves_all_studios_and_is_tested_on_unseen_ones(spark, small_dir, store):
+    members = studios.export_churn_scoring(spark, small_dir, store=store.root).toPandas()
+    training = stated(small_dir, "export_training_sets").to_pandas()
+    shared = ["folder_id", "member_id", "plan_norm", "days_since_last_checkin", "churned"]
+    both = members.merge(training, on=shared, validate="1:1")
+    assert len(both) == len(members) == len(training) and members.score.between(0, 1).all()
+    assert list(both.split == "unlabelled") == list(both.label_mode == "no-membership-data")
+    sides = Counter(members.groupby("folder_id").split.agg(lambda split: "+".join(set(split))))
+    assert len(sides) == 3 and sides["holdout"] == (sides["holdout"] + sides["train"]) // 4
+
+    holdout = members[members.split == "holdout"]
+    reached = average_precision(holdout.churned, holdout.score)
+    assert reached >= 0.9 * average_precision(holdout.churned, holdout.days_since_last_checkin)
+    assert stored_json(store, catalog.STUDIO_METADATA, DAY)["pr_auc"] == pytest.approx(reached)
+    assert models.load_model(store, models.STUDIO_MODEL, DAY)
+
+    expected = [
+        (folder, place, member)
+        for folder, studio in members.set_index("member_id").groupby("folder_id")
+        for place, member in enumerate(shortlist(studio).index, 1)
+    ]
+    listed = members[["folder_id", "outreach_position", "member_id"]].dropna()
+    assert sorted(listed.itertuples(index=False, name=None)) == expected
+    assert sorted(row[:3] for row in rows_of(store.get(catalog.STUDIO_OUTREACH))) == expected
+
+
+def test_shuffling_recency_costs_the_model_most(spark, small_dir, run):
+    losses = modelling.permutation_importance(spark, small_dir).toPandas().set_index("feature")
+    assert set(losses.index) == set(MODEL_INPUTS) and losses.importance.idxmax() == "days_since_last_checkin"
+    assert 0.1 < losses.importance.max() < run.outcome.pr_auc and (losses.importance_std >= 0).all()
+
+
+def test_reasons_name_what_raises_each_members_risk(spark, small_dir, scored):
+    reasons = modelling.member_risk_reasons(spark, small_dir).toPandas()
+    assert set(reasons.member_id) == set(scored.index) and set(reasons.position) == {1, 2, 3}
+    assert (reasons.contribution.dropna() > 0).all()
+    assert np.array_equal(reasons.score, scored.score[reasons.member_id])
+    strongest = reasons[(reasons.position == 1) & (reasons.risk_tier == "Very High")]
+    assert (strongest.feature == "days_since_last_checkin").mean() > 0.9
+
+
+def test_the_standard_candidates_are_tuned_to_more_than_recency_reaches(spark, small_dir, scored):
+    tuned = experiments.cross_validated_tuning(spark, small_dir).collect()
+    assert [row[:5] for row in tuned] == [(1, 0.1, 100, 31, 20), (2, 0.08, 250, 15, 5), (3, 0.05, 350, 31, 20)]
+    (best,) = [row for row in tuned if row.is_best]
+    assert best.cv_average_precision == max(row.cv_average_precision for row in tuned)
+    assert best.holdout_pr_auc > average_precision(scored.churned, scored.days_since_last_checkin)
 
 
 def test_effects_add_up_to_the_score(run, scored):
@@ -207,9 +300,10 @@ def test_few_distinct_points_each_make_a_segment(spark):
     assert by_member(placed, "segment", "distance") == {"c": (0, 0), "d": (0, 0), "a": (1, 0), "b": (2, 0)}
 
 
-def test_a_run_that_cannot_fit_hides_the_earlier_model_of_its_date(spark, run, tmp_path):
+def test_a_run_that_cannot_fit_hides_the_earlier_model_of_its_date(spark, tiny_dir, run, tmp_path):
     store = Store(spark, tmp_path)
     models.save_model(store, models.CHURN_MODEL, run.model, DAY)
-    rerun = modelling.train(store, run.rows.drop("split").where("churned = 0"), DAY, replace(DEFAULTS, seed=1))
+    stayers = Inputs(spark, tiny_dir, DEFAULTS).training(DAY).where("churned = 0")
+    rerun = modelling.train(store, stayers, DAY, replace(DEFAULTS, seed=1))
     assert rerun.metadata.first()[3:] == (0.0, None, None, None, None)
     assert models.load_churn_model(store, DAY) is None and store.dates(catalog.TRAINING) == [DAY]

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from holdfast import Store
+from holdfast import Settings, Store
 from holdfast.operators import uploads
 from holdfast.plans import archive, studios
 from holdfast.sources import catalog
@@ -95,3 +95,32 @@ def test_run_metadata_is_read_from_real_files(spark, tmp_path):
     (folder / "model_metadata_2024-01-13.json").write_text("")
     history = archive.run_metadata_read(spark, tmp_path).select("is_latest", "parsed", "pr_auc")
     assert sorted(rows_of(history)) == [(False, True, 0.5), (True, False, None)]
+
+
+def test_stray_files_and_subfolders_change_no_verdict(spark, tmp_path, caplog):
+    log, root = "member,datetime\nA,2024-01-01\n", tmp_path / "a+b 100%" / "uploads"
+    files = {"1/Attendance.csv": log, "2/Attendance.csv": "", "2/old/notes.txt": "x", "3/1/Attendance.csv": log}
+    for name, content in (files | {"backup/Attendance.csv": log, "01/Attendance.csv": "", "readme.txt": "x"}).items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(content)
+    verdicts = studios.export_folder_check(spark, root.parent).select("folder_id", "verdict")
+    assert sorted(rows_of(verdicts)) == [(1, "ok"), (2, "attendance_columns_missing"), (3, "no_attendance_file")]
+    assert "backup/Attendance.csv" in caplog.text
+
+
+def test_null_tokens_apply_to_uploads_too(spark, tmp_path):
+    content = "member,datetime,class_type\nNA,2024-01-01,Row\nA,2024-01-01,NA\n"
+    folder = write_tables(tmp_path, export_files=[(1, "Attendance.csv", content)])
+    loaded = studios.export_attendance_load(spark, folder, settings=Settings(csv_null_tokens=("NA",)))
+    assert rows_of(loaded) == [(1, "A", at("2024-01-01"), "CrossFit")]
+
+
+def test_bare_nan_and_infinity_are_null_and_leave_a_file_parsed(spark, tmp_path):
+    bodies = {
+        '{"pr_auc": NaN, "model_type": "a \\" NaN", "features": [Infinity, {"x": -Infinity}]}': (True, 'a " NaN', None, 2),
+        '{"x": -Infinity, "pr_auc": -0.5}': (True, None, -0.5, None),
+        **dict.fromkeys(['{"x": nan}', '{"x": -NaN}', '{"x": +Infinity}', '{"x": NaNs}'], (False, None, None, None)),
+    }
+    folder = write_tables(tmp_path, run_metadata=[(f"model_metadata_{n}.json", body) for n, body in enumerate(bodies)])
+    history = archive.run_metadata_read(spark, folder).orderBy("file_name")
+    assert rows_of(history.select("parsed", "model_type", "pr_auc", "feature_count")) == list(bodies.values())
