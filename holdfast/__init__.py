@@ -4,9 +4,9 @@ The main jobs are exported here. ``holdfast.plans`` holds all of them, and ``hol
 DataFrame-to-DataFrame steps that they are made of.
 """
 
-from holdfast.plans.contacts import outreach_list
+from holdfast.plans.contacts import outreach_list, score_with_saved_model
 from holdfast.plans.modelling import train_and_evaluate
-from holdfast.plans.report import dashboard_report, read_report
+from holdfast.plans.report import dashboard_report, read_report, stored_report
 from holdfast.plans.snapshots import cohort_retention, feature_snapshot, training_set
 from holdfast.plans.weekly import weekly_retention_run
 from holdfast.runtime import build_session
@@ -25,6 +25,8 @@ __all__ = [
     "feature_snapshot",
     "outreach_list",
     "read_report",
+    "score_with_saved_model",
+    "stored_report",
     "train_and_evaluate",
     "training_set",
     "weekly_retention_run",

@@ -8,13 +8,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from holdfast import plans
 from holdfast.runtime import build_session
-from holdfast.settings import Settings
+from holdfast.settings import DEFAULTS, Settings
 
 # The job keywords that become options, by their annotation.
 _OPTIONS = {
@@ -22,18 +23,19 @@ _OPTIONS = {
     "int": {"type": int},
     "float": {"type": float},
     "str | None": {"type": str},
+    "Sequence[str]": {"nargs": "+"},
     "bool": {"action": argparse.BooleanOptionalAction},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``holdfast.plans`` that starts from a session and a data folder."""
+def jobs(source: str = "data_dir") -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in ``holdfast.plans`` that starts from a session and a data folder, or a ``store``."""
     modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "holdfast.plans."))
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", source]
     }
 
 
@@ -41,13 +43,16 @@ def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job, with the job's simple keywords as options."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Churn and retention jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    from_data = jobs()
+    for name, job in sorted((from_data | jobs("store")).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="folder of the raw tables or of a CSV export")
-        command.add_argument("--today", type=date.fromisoformat, default=date.today(), help="default: the system date")
-        command.add_argument("--snapshot-cap", type=date.fromisoformat, help="latest snapshot date; default: today")
+        if name in from_data:
+            command.add_argument("--data", dest="data_dir", required=True, help="folder of the raw tables or an export")
+            _add_settings(command)
+        else:
+            command.add_argument("--store", required=True, help="folder of the stored results")
         command.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
         for keyword in inspect.signature(job).parameters.values():
             if keyword.kind is keyword.KEYWORD_ONLY and keyword.annotation in _OPTIONS:
@@ -56,14 +61,40 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    add, day = command.add_argument_group("settings").add_argument, date.fromisoformat
+    add("--today", type=day, default=date.today(), help="default: the system date")
+    add("--snapshot-cap", type=day, help="latest snapshot date; default: today")
+    add("--history-start", type=day, default=DEFAULTS.history_start, help="first day of daily and monthly series")
+    add("--time-format", action="append", default=[], help="a further Spark time pattern, such as 'yyyy-MM-dd HH:mm'")
+    add("--csv-null-token", action="append", default=[], help="a CSV value that means null, such as NA")
+    add("--top-share", type=float, default=DEFAULTS.top_share, help="share of members who count as the riskiest")
+    add("--list-size", type=int, default=DEFAULTS.outreach.size, help="members on a contact list")
+
+
+def _take_settings(options: dict) -> Settings:
+    today = options.pop("today")
+    return Settings(
+        today=today,
+        snapshot_cap=options.pop("snapshot_cap") or today,
+        history_start=options.pop("history_start"),
+        extra_time_formats=tuple(options.pop("time_format")),
+        csv_null_tokens=tuple(options.pop("csv_null_token")),
+        top_share=options.pop("top_share"),
+        outreach=replace(DEFAULTS.outreach, size=options.pop("list_size")),
+    )
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, in the session that ``spark-submit`` provides or else in a local one."""
     options = vars(build_parser().parse_args(arguments))
-    job, data, today, cap, output = map(options.pop, ("job", "data", "today", "snapshot_cap", "output"))
+    job, output = options.pop("job"), options.pop("output")
+    if "data_dir" in options:
+        options["settings"] = _take_settings(options)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
-        result = job(build_session(), data, settings=Settings.on(today, snapshot_cap=cap or today), **options)
+        result = job(build_session(), **options)
     except (FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"holdfast: {problem}") from problem
     if output:

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.times import date_literal
 from holdfast.operators import labels, reporting
 from holdfast.operators.model_records import metric_history
 from holdfast.plans.inputs import Day, Inputs
 from holdfast.plans.snapshots import serve_features, store_features, store_training_set
-from holdfast.runtime import concurrently, materialize
+from holdfast.runtime import concurrently, materialize, scratch_folder
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import catalog
-from holdfast.sources.store import Store, Table
+from holdfast.sources.store import Served, Store, Table
+
+log = logging.getLogger(__name__)
 
 FACTORS_SHOWN = 5
 
 
 class Report(NamedTuple):
-    """The tables behind the report's panels. A panel whose job has not run has no rows."""
+    """The tables behind the report's panels, with the dates served. A panel whose job has not run has no rows."""
 
     snapshot_date: date
     figures: DataFrame
-    cohorts: DataFrame
-    outreach: DataFrame
-    churn_factors: DataFrame
+    cohorts: Served
+    outreach: Served
+    churn_factors: Served
 
 
 def dashboard_report(
@@ -42,28 +47,66 @@ def dashboard_report(
         lambda: store_features(results, snapshot, day),
         lambda: store_training_set(results, labels.training_rows(snapshot), day, inputs.label_mode),
     )
-    return read_report(results, inputs.optional_table("run_metadata")).figures
+    report = read_report(results, inputs.optional_table("run_metadata"))
+    return report.figures.select("section", "label", "value", date_literal(report.snapshot_date).alias("snapshot_date"))
+
+
+def stored_report(spark: SparkSession, store: str, *, export: str | None = None) -> DataFrame:
+    """Serve the whole report from a store alone, as a row per section and label, and export its contact list.
+
+    No raw data is read and nothing in the store changes. ``export`` is a new folder for the list as CSV, by default one
+    in the cluster's shared space.
+    """
+    report = read_report(Store(spark, store))
+    export = export or scratch_folder(spark, "contact-list")
+    in_order = report.outreach.rows.coalesce(1).sortWithinPartitions("position")
+    catalog.OUTREACH.writer(in_order).mode("errorifexists").save(export)
+    log.info("The contact list of %s is in %s.", report.outreach.day, export)
+
+    def section(name: str, panel: Served, label: str, value: str, position: str = "position") -> DataFrame:
+        described = panel.rows.selectExpr(f"{label} AS label", f"double({value}) AS value", f"{position} AS position")
+        return described.select(F.lit(name).alias("section"), "*", date_literal(panel.day).alias("source_date"))
+
+    sections = (
+        section("cohort", report.cohorts, "cohort_month || '/' || attendance_month", "retention_rate", "bigint(NULL)"),
+        section("outreach", report.outreach, "member_id", "risk_score"),
+        section("driver", report.churn_factors, "feature", "importance"),
+    )
+    figures = report.figures.selectExpr("section", "label", "value", "bigint(NULL) AS position", "source_date")
+    return reduce(DataFrame.unionByName, sections, figures)
 
 
 def read_report(store: Store, run_metadata: DataFrame | None = None) -> Report:
     """Assemble the report from the latest stored results. Only the feature snapshot is required.
 
-    Model metrics come from the latest of the ``run_metadata`` files if those are given, else from the store.
+    The report's date is that of the latest training set, or else of the snapshot. A panel that has no rows for its date
+    shows the latest date that has some. Model metrics come from the latest of the ``run_metadata`` files, given or
+    stored, and without any such files from the store's latest training run.
     """
     features = serve_features(store)
-    day = max(store.dates(catalog.TRAINING), default=features.day)
 
-    def stored(table: Table, wanted: date | None = None) -> DataFrame:
-        served = store.serve(table, wanted=wanted)
-        return served.rows if served else store.empty(table)
+    def latest(table: Table) -> Served:
+        return store.serve(table) or Served(features.day, store.empty(table))
+
+    def panel(wanted: date, *tables: Table) -> Served:
+        return store.serve_rows(*tables, wanted=wanted) or Served(wanted, store.empty(tables[0]))
+
+    if run_metadata is None and store.has(catalog.RUN_FILES):
+        run_metadata = store.get(catalog.RUN_FILES)
+    if run_metadata is None:
+        run = latest(catalog.MODEL_METADATA).rows
+    else:
+        run = metric_history(run_metadata).where("is_latest")
 
-    run = stored(catalog.MODEL_METADATA) if run_metadata is None else metric_history(run_metadata).where("is_latest")
-    headlines = reporting.headline_figures(stored(catalog.TRAINING), run)
-    figures = headlines.unionByName(reporting.member_counts(features.rows))
+    day, training = latest(catalog.TRAINING)
+    rate_date = F.when(F.col("label") == "positive_rate", date_literal(day))
+    headlines = reporting.headline_figures(training, run).withColumn("source_date", rate_date)
+    counts = reporting.member_counts(features.rows).withColumn("source_date", date_literal(features.day))
+    factors = panel(day, catalog.IMPORTANCE, catalog.ARCHIVED_IMPORTANCE)
     return Report(
         snapshot_date=day,
-        figures=figures.withColumn("snapshot_date", date_literal(day)),
-        cohorts=stored(catalog.COHORTS, features.day),
-        outreach=stored(catalog.OUTREACH, day),
-        churn_factors=stored(catalog.IMPORTANCE, day).where(f"position <= {FACTORS_SHOWN}"),
+        figures=headlines.unionByName(counts),
+        cohorts=panel(features.day, catalog.COHORTS),
+        outreach=panel(day, catalog.OUTREACH, catalog.OUTREACH_FROM_SCORES),
+        churn_factors=factors._replace(rows=factors.rows.where(F.col("position") <= FACTORS_SHOWN)),
     )

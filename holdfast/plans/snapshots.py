@@ -61,24 +61,12 @@ def training_summary(
     return labels.summarise_snapshots(training, inputs.label_mode)
 
 
-def snapshot_store_read(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    build: Sequence[Day] = ("2024-08-31", "2024-12-31", "2024-08-31"),
-    requests: Sequence[str] = (LATEST, "2024-08-31", "2024-06-01"),
-    store: str | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Store a snapshot for each date in ``build``, then answer ``requests`` from the store alone.
+def stored_snapshots(spark: SparkSession, store: str, *, requests: Sequence[str] = (LATEST,)) -> DataFrame:
+    """Serve the main features of stored snapshots, from the store alone.
 
     A request is ``latest`` or a date. A date that is not stored is answered with the latest.
     """
-    inputs, results = Inputs(spark, data_dir, settings), Store(spark, store)
-    latest_possible = inputs.snapshot_date()
-    for asked in build:
-        day = min(as_date(asked), latest_possible)
-        store_features(results, materialize(inputs.features(day)), day)
+    results = Store(spark, store)
 
     def answer(request: str) -> DataFrame:
         served = serve_features(results, None if request == LATEST else as_date(request))

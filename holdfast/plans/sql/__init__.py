@@ -20,20 +20,28 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A job's complete statement, with the steps that it builds on."""
+    return with_steps(_text_of(name))
+
+
+def with_steps(text: str) -> str:
+    """Any statement, made complete with the steps that its first line names."""
     steps: dict[str, str] = {}
-    body = _read(name, steps)
-    preamble = ",\n".join(f"{alias} AS (\n{text})" for alias, text in steps.items())
+    body = _resolve(text, steps)
+    preamble = ",\n".join(f"{alias} AS (\n{step})" for alias, step in steps.items())
     return f"WITH {preamble}\nSELECT * FROM (\n{body})" if steps else body
 
 
-def _read(name: str, steps: dict[str, str]) -> str:
-    """A file's text. The steps that it needs are added to ``steps``, each after its own."""
-    text = (_FOLDER / ("" if name in names() else "steps") / f"{name}.sql").read_text(encoding="utf-8")
+def _text_of(name: str) -> str:
+    return (_FOLDER / ("" if name in names() else "steps") / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _resolve(text: str, steps: dict[str, str]) -> str:
+    """A statement's body. The steps that it needs are added to ``steps``, each after its own."""
     if not text.startswith(_WITH):
         return text
     needs, _, body = text.removeprefix(_WITH).partition("\n")
     for need in needs.split(","):
         alias, _, source = (part.strip() for part in need.partition("="))
         if alias not in steps:
-            steps[alias] = _read(source or alias, steps)
+            steps[alias] = _resolve(_text_of(source or alias), steps)
     return body

@@ -48,22 +48,16 @@ def weekly_retention_run(
     data_dir: str,
     *,
     as_of: Day = None,
-    stop_after: str | None = "training_set",
-    resume: bool = True,
+    stop_after: str | None = None,
     store: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the weekly chain, skipping finished stages, and report each stage's rows and the attempt that wrote them.
 
-    A first attempt ends after the stage ``stop_after``, by default once the data is prepared. Unless ``resume``
-    is off, a second attempt then starts afresh from the store and does the rest.
+    ``stop_after`` names a stage at which to end early. A later run on the same store does the rest.
     """
-    results = Store(spark, store)
-    attempt = WeeklyAttempt(Inputs(spark, data_dir, settings), results, as_of)
+    attempt = WeeklyAttempt(Inputs(spark, data_dir, settings), Store(spark, store), as_of)
     attempt.run(stop_after)
-    if stop_after and resume:
-        attempt = WeeklyAttempt(Inputs(spark, data_dir, settings), Store(spark, results.root), as_of)
-        attempt.run()
     return attempt.summary()
 
 

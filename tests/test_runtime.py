@@ -7,7 +7,7 @@ import pytest
 
 from holdfast import Settings, Store, cli
 from holdfast.runtime import materialize, shared_folder
-from tests.support import assert_as_stated, file_versions
+from tests.support import assert_as_stated, at, file_versions, rows_of
 
 
 def session_like(master, configured=None):
@@ -48,6 +48,23 @@ def test_the_command_line_runs_a_job(spark, tiny_dir, tmp_path):
         cli.main(["feature_snapshot", "--data", f"{tmp_path}/nowhere"])
 
 
+def test_the_command_line_sets_time_formats_and_null_tokens_and_serves_a_store(spark, tmp_path):
+    (tmp_path / "Attendance.csv").write_text("member,datetime\nA,2024-03-05 06:21\nNA,2024-03-05\nB,2024-03-07 08:00\n")
+    store = ["--store", f"{tmp_path}/store"]
+    spellings = ["--time-format", "yyyy-MM-dd HH:mm", "--csv-null-token", "NA"]
+    cli.main(["feature_snapshot", "--data", str(tmp_path), *store, *spellings])
+    cli.main(["stored_snapshots", *store, "--output", f"{tmp_path}/out"])
+    served = spark.read.parquet(f"{tmp_path}/out")
+    assert rows_of(served.select("member_id", "last_checkin")) == [("A", at("2024-03-05 06:21"))]
+
+
+def test_the_command_line_sets_list_size_and_top_share(spark, tiny_dir, tmp_path):
+    for job, option in {"outreach_from_scores": ["--list-size", "2"], "top_share_metrics": ["--top-share", "1"]}.items():
+        cli.main([job, "--data", tiny_dir, *option, "--output", f"{tmp_path}/{job}"])
+    assert max(row.position for row in spark.read.parquet(f"{tmp_path}/outreach_from_scores").collect()) == 2
+    assert all(row.top_k == row.members for row in spark.read.parquet(f"{tmp_path}/top_share_metrics").collect())
+
+
 def test_the_help_describes_every_job():
     text = cli.build_parser().format_help()
-    assert all(name in text for name in cli.jobs())
+    assert all(name in text for name in cli.jobs() | cli.jobs("store"))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from holdfast import Store, read_report
+from holdfast import Store, read_report, stored_report
 from holdfast.plans import ingest, snapshots
 from holdfast.runtime import small_frame
 from holdfast.sources import catalog
@@ -108,7 +108,63 @@ def test_the_report_needs_only_a_feature_snapshot(spark, store, tiny_dir):
     figures = rows_of(report.figures)
     assert [value for section, _, value, _ in figures if section == "kpi"] == [None] * 3
     assert sum(value for section, _, value, _ in figures if section == "plan") == members
-    assert report.outreach.isEmpty() and report.churn_factors.isEmpty() and not report.cohorts.isEmpty()
+    assert report.outreach.rows.isEmpty() and report.churn_factors.rows.isEmpty() and not report.cohorts.rows.isEmpty()
+    sections = stored_report(spark, store.root).where("label NOT IN ('pr_auc', 'precision_at_top_share')")
+    served = set(rows_of(sections.select("section", "source_date")))
+    assert served == {(section, SEPTEMBER) for section in ("kpi", "tenure", "plan", "cohort")}
+
+
+def test_the_report_falls_back_to_dates_with_rows_and_changes_nothing(spark, store, tiny_dir, tmp_path):
+    rate = snapshots.training_set(spark, tiny_dir, as_of=JULY, store=store.root).groupBy().avg("churned").first()[0]
+    listed = (1, " 007", 'Ann "A", Ames', "Limited", "New (0-3mo)", 21, 0, "0.50", "Medium")
+    for day, rows in {JULY: [], AUGUST: [listed], SEPTEMBER: []}.items():
+        store.put(catalog.OUTREACH_FROM_SCORES, small_frame(spark, rows, catalog.OUTREACH_COLUMNS), day)
+    for day in (JULY, AUGUST):
+        factors = [(f"input {place}", 1 / place, 0.0, place) for place in range(1, 8)]
+        store.put(catalog.ARCHIVED_IMPORTANCE, small_frame(spark, factors, catalog.IMPORTANCE_COLUMNS), day)
+    store.put_record(catalog.RUN_FILES, ("model_metadata_1.json", '{"pr_auc": 0.25}'))
+    before = file_versions(store.root)
+
+    report = stored_report(spark, store.root, export=str(tmp_path / "list"))
+    assert_same_rows(
+        rows_of(report.where("section IN ('kpi', 'outreach', 'driver')")),
+        [
+            ("kpi", "positive_rate", rate, None, JULY),
+            ("kpi", "pr_auc", 0.25, None, None),
+            ("kpi", "precision_at_top_share", None, None, None),
+            ("outreach", " 007", 0.5, 1, AUGUST),
+            *(("driver", f"input {place}", 1 / place, place, JULY) for place in range(1, 6)),
+        ],
+    )
+    assert rows_of(catalog.OUTREACH.reader(spark).load(str(tmp_path / "list"))) == [listed]
+    assert file_versions(store.root) == before
+
+
+def test_a_failed_rerun_leaves_the_last_result_readable(spark, store):
+    store.put(NOTES, notes(spark, a=1), JULY)
+    failing = notes(spark, a=2).repartition(2).selectExpr("key", "value div 0 AS value", f"DATE '{JULY}' AS snapshot_date")
+    for write in (lambda: store.put(NOTES, failing, JULY), lambda: store.put_dates(NOTES, failing)):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            write()
+        assert store.dates(NOTES) == [JULY] and rows_of(store.get(NOTES, JULY)) == [("a", 1)]
+    store.put(NOTES, notes(spark, a=3), JULY)
+    assert rows_of(spark.read.parquet(f"{store.root}/{NOTES.name}")) == [("a", 3, JULY)]
+
+
+def test_jobs_can_start_from_the_stored_clean_tables(spark, store, awkward_dir):
+    for job in (ingest.attendance_ingest, ingest.roster_ingest):
+        job(spark, awkward_dir, store=store.root)
+    assert_as_stated(snapshots.training_set(spark, store.root), awkward_dir, "training_set")
+
+
+def test_stored_snapshots_are_served_by_date_or_as_the_latest(spark, store, tiny_dir):
+    sizes = {day: snapshots.feature_snapshot(spark, tiny_dir, as_of=day, store=store.root).count() for day in (AUGUST, JULY)}
+    served = snapshots.stored_snapshots(spark, store.root, requests=("latest", str(JULY), "2024-01-01"))
+    assert sorted(rows_of(served.groupBy("request", "snapshot_date").count())) == [
+        ("2024-01-01", AUGUST, sizes[AUGUST]),
+        (str(JULY), JULY, sizes[JULY]),
+        ("latest", AUGUST, sizes[AUGUST]),
+    ]
 
 
 def test_a_batch_table_updates_by_key_through_compactions(spark, store):
@@ -131,3 +187,11 @@ def test_an_interrupted_batch_is_invisible_and_can_be_written_again(spark, store
     assert sorted(rows_of(table.read())) == [("a", 1, 0), ("b", 2, 1)]
     with pytest.raises(ValueError, match="already holds"):
         table.write(notes(spark, a=9), 0)
+
+
+def test_a_table_that_is_only_appended_to_compacts_too(spark, store):
+    table = BatchTable(store, NOTES, compact_after=2)
+    for batch in range(6):
+        table.write(notes(spark, a=1), batch)
+    assert sorted(rows_of(table.read())) == [("a", 1, batch) for batch in range(6)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2

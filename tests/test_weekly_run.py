@@ -6,7 +6,7 @@ from pathlib import Path
 from holdfast import Store, feature_snapshot, read_report, weekly_retention_run
 from holdfast.plans.weekly import STAGES
 from holdfast.sources import catalog
-from tests.support import file_versions, rows_of
+from tests.support import file_versions, rows_of, stated
 
 DAY = date(2024, 9, 28)
 
@@ -21,12 +21,12 @@ def test_attempts_redo_only_what_is_unfinished(spark, tiny_dir, tmp_path):
 
     feature_snapshot(spark, tiny_dir, as_of="2024-08-31", store=store.root)
     other_date = file_versions(tmp_path)
-    assert attempts(stop_after="training_set", resume=False) == [1] * 5
+    assert attempts(stop_after="training_set") == [1] * 5
 
     # A result that is no longer complete is rebuilt, and so is everything after it, even across another stop.
     Path(store.path(catalog.COHORTS.name, DAY), "_SUCCESS").unlink()
-    assert attempts(stop_after="cohort_retention", resume=False) == [1, 1, 1, 2]
-    assert attempts(stop_after=None) == [1, 1, 1, 2, 3, 3, 3, 3]
+    assert attempts(stop_after="cohort_retention") == [1, 1, 1, 2]
+    assert attempts() == [1, 1, 1, 2, 3, 3, 3, 3]
 
     finished = file_versions(tmp_path)
     assert attempts() == [1, 1, 1, 2, 3, 3, 3, 3]
@@ -34,4 +34,18 @@ def test_attempts_redo_only_what_is_unfinished(spark, tiny_dir, tmp_path):
 
     report = read_report(store)
     assert report.snapshot_date == DAY and report.figures.where("value IS NULL").isEmpty()
-    assert report.churn_factors.count() == 5 and not report.outreach.isEmpty()
+    assert report.churn_factors.rows.count() == 5 and not report.outreach.rows.isEmpty()
+
+
+def test_a_second_attempt_finishes_and_counts_every_stages_rows(spark, tiny_dir, tmp_path):
+    weekly_retention_run(spark, tiny_dir, stop_after="training_set", store=tmp_path)
+    summary = weekly_retention_run(spark, tiny_dir, store=tmp_path)
+
+    training = stated(tiny_dir, "training_set").to_pandas()
+    lapsing = training.plan_norm.isin(["Unlimited", "Limited"]) & training.days_since_last_checkin.between(21, 45)
+    assert rows_of(summary) == [
+        *((stage, DAY, len(stated(tiny_dir, stage)), 1) for stage in list(STAGES)[:5]),
+        ("train_and_evaluate", DAY, 1, 2),
+        ("model_feature_importance", DAY, 7, 2),
+        ("outreach_list", DAY, min(lapsing.sum(), 15), 2),
+    ]
