@@ -80,7 +80,8 @@ def robust_estimates(points: DataFrame, dimensions: int, rule: Concentration = C
             break
 
     best = fits.groupBy("group", "rows").agg(F.min(F.struct("log_det", "start", "centre", "scatter")).alias("fit"))
-    raw = materialize(_inverted(_untrimmed(best.select("group", "rows", "fit.*"), rule.support, dimensions), dimensions))
+    raw = _untrimmed(best.select("group", "rows", "fit.*"), rule.support, dimensions)
+    raw = materialize(_inverted(raw, dimensions))
     inliers = measured(raw).where(F.col("distance") <= chi_square_quantile(REWEIGHTING_LEVEL, dimensions))
     moments = inliers.groupBy("group", "rows").agg(*_moment_sums(dimensions))
     refitted = _untrimmed(moments.select("group", "rows", *_estimate(dimensions)), REWEIGHTING_LEVEL, dimensions)
@@ -131,7 +132,8 @@ def _concentrated(measured: DataFrame, dimensions: int, support: float) -> DataF
     """
     fit = ["group", "start", "rows", "earlier_log_det"]
     shell = F.floor(F.log1p("distance") * SHELLS_PER_LOG_UNIT).alias("shell")
-    shells = measured.withColumn("earlier_log_det", F.col("log_det")).groupBy(*fit, shell).agg(*_moment_sums(dimensions))
+    points = measured.withColumn("earlier_log_det", F.col("log_det"))
+    shells = points.groupBy(*fit, shell).agg(*_moment_sums(dimensions))
     nearer = F.sum("mass").over(Window.partitionBy("group", "start").orderBy("shell")) - F.col("mass")
     part = F.least((F.ceil(F.col("rows") * support) - nearer) / F.col("mass"), F.lit(1.0))
     taken = shells.withColumn("part", part).where(F.col("part") > 0)

@@ -27,6 +27,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SURROGATE_KEY_SETTING = "spark.holdfast.surrogate.secret"
 TRIAL_KEY = "for trial runs only"
 
+# What ``warc_round_trip`` must read back, stated in DuckDB SQL over the pages themselves.
+ARCHIVED_RECORDS_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(payload_bytes >= 1000 AND page_id < largest, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', largest, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS largest FROM pages)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -89,7 +97,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words a mix of 150% of the corpus takes from every document, with sources weighing 5, 2, 1 in turn."""
+    """Say how many words a mix of 150% of the corpus takes from each document. Sources weigh 5, 2, 1 in turn."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
@@ -131,3 +139,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
     )
+
+
+JOBS = (
+    warc_round_trip,
+    quality_outliers,
+    benchmark_contamination,
+    simhash_groups,
+    shard_placement,
+    secret_findings,
+    balanced_mix,
+    surrogate_texts,
+    language_mixtures,
+    license_findings,
+)

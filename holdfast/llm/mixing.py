@@ -91,7 +91,8 @@ def _balanced_cells(sized: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
     rounded = materialize(rounded.withColumn("cell", F.struct("key.source", "size")).drop("key", "size"))
 
     quotas = rounded.where(F.col("rounded_up") > 0).select("cell", "rounded_up")
-    queues = ranked(join_evenly(sized.select("cell", "ticket"), quotas, "cell", row_counts=rounded), ["cell"], ["ticket"])
+    entrants = join_evenly(sized.select("cell", "ticket"), quotas, "cell", row_counts=rounded)
+    queues = ranked(entrants, ["cell"], ["ticket"])
     last = queues.where(F.col("place") == F.col("rounded_up") - 1).select("cell", F.col("ticket").alias("last_ticket"))
     return materialize(rounded.drop("rounded_up").join(last, "cell", "left"))
 

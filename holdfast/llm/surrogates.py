@@ -134,14 +134,16 @@ def _one_of(alphabet: Column, turn: Column) -> Column:
     return F.substr(alphabet, _below(F.length(alphabet), turn) + 1, F.lit(1))
 
 
+def _letters(script: Script, at: Column) -> Column:
+    """Consonants and vowels in turn, which makes a word pronounceable."""
+    return F.when(at % 2 == 0, script.consonants).otherwise(script.vowels)
+
+
 def _scrambled(value: Column) -> Column:
-    """Every digit replaced by a digit, and every letter by one of its script, vowels and consonants in turn."""
+    """Every digit replaced by a digit, and every letter by one of its script."""
 
     def redrawn(character: Column, at: Column) -> Column:
-        letters = (
-            F.when(character.rlike(f"[{script.letters}]"), F.when(at % 2 == 0, script.consonants).otherwise(script.vowels))
-            for script in SCRIPTS
-        )
+        letters = (F.when(character.rlike(f"[{script.letters}]"), _letters(script, at)) for script in SCRIPTS)
         alphabet = F.coalesce(F.when(character.rlike("[0-9]"), string.digits), *letters, character)
         return let(alphabet, lambda choices: _one_of(choices, at))
 
@@ -185,11 +187,8 @@ def _given_name(value: Column, key: str) -> Column:
 
 
 def _surname(value: Column, script: Script, draw: int) -> Column:
-    """A pronounceable stem with the value's ending. Stems grow with the draws, so they never run out."""
-    stem = F.transform(
-        F.sequence(F.lit(0), F.lit(4 + 2 * (draw // 2))),
-        lambda at: _one_of(F.when(at % 2 == 0, script.consonants).otherwise(script.vowels), at),
-    )
+    """An invented stem with the value's ending. Stems grow with the draws, so they never run out."""
+    stem = F.transform(F.sequence(F.lit(0), F.lit(4 + 2 * (draw // 2))), lambda at: _one_of(_letters(script, at), at))
     return F.concat(F.array_join(stem, ""), F.regexp_extract(value, f"(?:{'|'.join(script.endings)})$", 0))
 
 

@@ -24,7 +24,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     entries = [rng.getrandbits(64) for _ in range(60)]
     flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, radius + 2))) for _ in range(2000))
     queries = [rng.choice(entries) ^ mask for mask in flips]
-    distances = {(q, e, (query ^ entry).bit_count()) for q, query in enumerate(queries) for e, entry in enumerate(entries)}
+    distances = {(q, e, (queries[q] ^ entries[e]).bit_count()) for q in range(2000) for e in range(60)}
     found = HammingIndex(np.array(entries, np.uint64), radius).search(np.array(queries, np.uint64))
     assert set(found) == {match for match in distances if match[2] <= radius}
 
@@ -92,7 +92,8 @@ def test_odd_rows_and_odd_items(spark, without_broadcasts):
     docs, rows = odd_documents(spark), odd_rows()
     at_the_very_end = " ".join(rows[3][1].split()[-30:])
     items = [(None, at_the_very_end), (1, rows[4][1]), (1, rows[4][1]), (2, rows[8][1]), (3, None), (4, ""), (5, "ka")]
-    kept = decontamination.decontaminate(docs, small_frame(spark, [*items, (6, rows[6][1])], "item_id long, text string"))
+    benchmark = small_frame(spark, [*items, (6, rows[6][1])], "item_id long, text string")
+    kept = decontamination.decontaminate(docs, benchmark)
     assert kept.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 6, None, 7])
 

@@ -36,7 +36,7 @@ def test_proportions_and_the_language_set_are_recovered(model, words):
     rng = random.Random(2)
     (verdict,) = model.verdicts([" ".join(prose(rng, count, lang) for lang, count in words.items())])
     assert [part["lang"] for part in verdict["languages"]] == list(words)
-    assert [part["share"] for part in verdict["languages"]] == pytest.approx([n / 200 for n in words.values()], abs=0.02)
+    assert {part["lang"]: 200 * part["share"] for part in verdict["languages"]} == pytest.approx(words, abs=4)
     assert (verdict["lang_pred"], verdict["score"]) == tuple(verdict["languages"][0].values())
 
 

@@ -59,7 +59,8 @@ def test_wrapped_and_edited_notices_get_the_label_of_the_closest_template(spark)
 def test_the_job_places_phrases_as_brute_force_does(spark, tmp_path):
     rng = random.Random(3)
     pieces = ["MIT ", "license", "License_", "apache\n", "general public ", "é", " ", "ＭIT ", "2", "\x00"]
-    texts = [None, "", *("".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(200)), "under the MIT License"]
+    texts = [None, "", *("".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(200))]
+    texts.append("under the MIT License")
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(jobs.license_findings(spark, str(tmp_path)))
     for doc, words in enumerate(map(words_in, texts)):
@@ -84,4 +85,5 @@ def test_odd_rows_each_get_their_own_result(spark, without_broadcasts):
 
 def test_no_rows_or_no_templates(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
-    assert licenses.scan_licenses(documents(spark, ["MIT license"]), licenses.LicenseRules(())).first().labels == ["mit"]
+    phrases_only = licenses.LicenseRules(templates=())
+    assert licenses.scan_licenses(documents(spark, ["MIT license"]), phrases_only).first().labels == ["mit"]

@@ -74,7 +74,8 @@ def test_the_mix_follows_the_plan_whatever_the_partitioning_and_join_route(corpu
 
 def test_odd_rows_with_a_table_of_weights(spark):
     docs = odd_documents(spark)
-    mixed = mixing.mix_sources(docs, small_frame(spark, [("web", 3), (None, 1), ("absent", 9)], "source string, weight int"))
+    weights = small_frame(spark, [("web", 3), (None, 1), ("absent", 9)], "source string, weight int")
+    mixed = mixing.mix_sources(docs, weights)
     assert mixed.dtypes == docs.dtypes
     # The books have no weight, so the others give all they may. Texts without words are taken once.
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 1, 2: 1, 3: 1, 5: 4, 6: 4, 7: 2, None: 3}

@@ -3,6 +3,7 @@ import io
 import random
 import struct
 
+import duckdb
 import pyarrow as pa
 import pytest
 import zstandard
@@ -78,7 +79,8 @@ def test_fetching_touches_only_the_frames_that_it_needs(spark, tmp_path):
     data[600] ^= 0xFF  # Damage made up for the test, inside the frame of the first pages.
     bundle.write_bytes(data)
 
-    wanted = small_frame(spark, [(8,), (8,), (999,)], "id long").select(warc.record_id_of(F.col("id")).alias("record_id"))
+    ids = small_frame(spark, [(8,), (8,), (999,)], "id long")
+    wanted = ids.select(warc.record_id_of(ids.id).alias("record_id"))
     assert [row.payload.decode() for row in warc.fetch_records(wanted, str(tmp_path)).collect()] == [PAGES[8][2]]
     with pytest.raises(Exception, match="ZstdError"):
         warc.read_archive(spark, str(tmp_path)).collect()
@@ -113,3 +115,7 @@ def test_the_job_describes_the_full_payload_of_revisits_too(spark, tmp_path):
     digest = hashlib.sha1(AT_LIMIT.encode()).hexdigest()
     assert found[100] == (1000, digest, "revisit", 102) and found[102] == (1000, digest, "response", None)
     assert found[120] == (0, hashlib.sha1().hexdigest(), "response", None)
+
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
+        assert found == {row[0]: row[1:] for row in database.sql(jobs.ARCHIVED_RECORDS_SQL).fetchall()}
