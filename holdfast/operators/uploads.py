@@ -85,8 +85,8 @@ def unusable_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
 def records(files: DataFrame, layout: ExportLayout, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The data records of the usable files of one kind, as text under the standard names, with ``file_position``.
 
-    Empty lines are skipped, missing trailing fields and ``null_tokens`` are null, and surplus fields are ignored. A file
-    is one value, so one task cuts it into records; those are dealt out in chunks before their fields are read.
+    Empty lines are skipped, missing trailing fields and ``null_tokens`` are null, and surplus fields are ignored.
+    A file is one value, so one task cuts it into records; those are dealt out in chunks before their fields are read.
     """
     lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("file_position", "record")
     values = (_unquote(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(layout.fields))

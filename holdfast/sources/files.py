@@ -37,7 +37,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def listing(rows: DataFrame) -> DataFrame:
     """The URI of each file behind ``rows`` as ``value``. The list goes from Spark's file index straight to a table."""
     spark = rows.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
 

@@ -108,10 +108,10 @@ def _uploads(spark: SparkSession, root: str) -> DataFrame:
     """The files of the numbered folders. A file in a subfolder has that in its name, and so is no export."""
     listed, found = _whole_files(spark, root, "*")
     folder_id = F.regexp_extract("path", r"\A(0|-?[1-9]\d*)/", 1).try_cast("long")
-    if strays := listed.where(folder_id.isNull()).take(5):
-        log.warning("Files outside the numbered folders of %s are ignored, such as %s.", root, [row.path for row in strays])
-    file_name = F.regexp_replace("path", r"\A[^/]*/", "")
-    return found.select(folder_id.alias("folder_id"), file_name.alias("file_name"), "content").dropna(subset="folder_id")
+    if strays := [row.path for row in listed.where(folder_id.isNull()).take(5)]:
+        log.warning("Files outside the numbered folders of %s are ignored, such as %s.", root, strays)
+    file_name = F.regexp_replace("path", r"\A[^/]*/", "").alias("file_name")
+    return found.where(folder_id.isNotNull()).select(folder_id.alias("folder_id"), file_name, "content")
 
 
 def _whole_files(spark: SparkSession, root: str, pattern: str) -> tuple[DataFrame, DataFrame]:
