@@ -33,7 +33,7 @@ COHORT_CELLS = Table("streamed_cohort_retention", "cohort int, month int, member
 MONTHLY_VISITORS = Table("monthly_visitors", "month_start date, member_id string", order=("month_start",))
 
 
-def _record_newcomers(seen: BatchTable, visitors: DataFrame, batch: int) -> DataFrame:
+def record_newcomers(seen: BatchTable, visitors: DataFrame, batch: int) -> DataFrame:
     """Add to ``seen`` the materialized, distinct ``visitors`` that no earlier batch brought, and return them."""
     (period,) = seen.table.order
     same_members = seen.read(through=batch - 1, narrow=narrowing_to(visitors.select("member_id")))
@@ -80,7 +80,7 @@ class DailyAttendance:
                 F.count_if(~F.col("is_late")).alias("checkins"), F.count_if("is_late").alias("late_checkins")
             )
         )
-        newcomers = _record_newcomers(self.visitors, per_member.where("checkins > 0"), batch)
+        newcomers = record_newcomers(self.visitors, per_member.where("checkins > 0"), batch)
         increments = per_member.drop("member_id").unionByName(
             newcomers.select(*key, F.lit(1).alias("members")), allowMissingColumns=True
         )
@@ -108,7 +108,7 @@ class CohortRetention:
         month_start = F.trunc(F.col("class_ts").cast("date"), "month").alias("month_start")
         visitors = materialize(checkins.select(month_start, "member_id").distinct())
         increments = (
-            _record_newcomers(self.visitors, visitors, batch)
+            record_newcomers(self.visitors, visitors, batch)
             .join(self.cohorts, "member_id")
             .groupBy("cohort", month_number(F.col("month_start")).alias("month"))
             .agg(F.count("*").alias("members"))

@@ -18,20 +18,22 @@ from holdfast.functions.risk import risk_tier, tier_level
 from holdfast.ml.boosting import with_score
 from holdfast.operators.joins import narrowing_to
 from holdfast.operators.labels import without_staff
-from holdfast.operators.scores import finite_scores
+from holdfast.operators.scores import usable_scores
 from holdfast.runtime import materialize
 from holdfast.settings import Settings
 from holdfast.sources import catalog
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
 from holdfast.sources.store import Store, Table
+from holdfast.streaming.counts import record_newcomers
 from holdfast.streaming.merges import FeatureRefresh
 from holdfast.streaming.runner import each_batch
 
 LATEST_RISK = Table(
     "latest_risk",
     """member_id string, scored_on date, score double, risk_tier string, previous_tier string, escalated boolean,
-    dates_scored bigint""",
+    dates_scored bigint, last_two array<struct<scored_on: date, score: double>>""",
 )
+SEEN_SCORES = Table("seen_scores", "scored_on date, member_id string, score double", order=("scored_on",))
 
 
 class MemberFeatures:
@@ -90,30 +92,39 @@ class ChurnScoring(MemberFeatures):
 
 
 class LatestRisk:
-    """Keeps each member's newest delivered score and whether it raised their tier. The state is a score per date."""
+    """Keeps each member's newest delivered score and whether it raised their tier.
+
+    A member's row holds only their two newest scores. Repeats are told by a table of the scores seen, of which a batch
+    reads only its own dates.
+    """
 
     def __init__(self, store: Store):
         self.store = store
         self.risk = BatchTable(store, LATEST_RISK, newest_by("member_id"))
+        self.seen = BatchTable(store, SEEN_SCORES)
 
     def writers(self, scores: DataFrame) -> list[DataStreamWriter]:
-        newest_first = F.sort_array(F.collect_set(F.struct("scored_on", "score")), asc=False)
-        score, previous = F.get("history", 0)["score"], F.get("history", 1)["score"]
-        changed = (
-            finite_scores(scores)
-            .groupBy("member_id")
-            .agg(newest_first.alias("history"))
-            .select(
-                "member_id",
-                F.get("history", 0)["scored_on"].alias("scored_on"),
-                score.alias("score"),
-                risk_tier(score).alias("risk_tier"),
-                risk_tier(previous).alias("previous_tier"),
-                F.coalesce(tier_level(score) > tier_level(previous), F.lit(False)).alias("escalated"),
-                F.size("history").cast("long").alias("dates_scored"),
-            )
+        return [each_batch(scores, self.store, LATEST_RISK.name, self._update)]
+
+    def _update(self, scores: DataFrame, batch: int) -> None:
+        fresh = record_newcomers(self.seen, materialize(usable_scores(scores)), batch)
+        stored = self.risk.read(through=batch - 1, narrow=narrowing_to(fresh.select("member_id")))
+        arrived = fresh.groupBy("member_id").agg(F.collect_list(F.struct("scored_on", "score")).alias("arrived"))
+        newest_first = F.sort_array(F.concat("arrived", F.coalesce("last_two", F.array())), asc=False)
+        merged = arrived.join(stored, "member_id", "left").select(
+            "member_id",
+            F.slice(newest_first, 1, 2).alias("last_two"),
+            (F.coalesce("dates_scored", F.lit(0)) + F.size("arrived")).alias("dates_scored"),
         )
-        return [each_batch(changed, self.store, LATEST_RISK.name, self.risk.write)]
+        score, previous = F.get("last_two", 0)["score"], F.get("last_two", 1)["score"]
+        described = {
+            "scored_on": F.get("last_two", 0)["scored_on"],
+            "score": score,
+            "risk_tier": risk_tier(score),
+            "previous_tier": risk_tier(previous),
+            "escalated": F.coalesce(tier_level(score) > tier_level(previous), F.lit(False)),
+        }
+        self.risk.write(merged.withColumns(described), batch)
 
     def read(self) -> DataFrame:
-        return self.risk.read().drop(BATCH)
+        return self.risk.read().drop(BATCH, "last_two")
