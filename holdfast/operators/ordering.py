@@ -56,7 +56,8 @@ def running_totals(
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``place`` in its group, from 0, and the ``group_size``. The rows are shuffled once."""
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    blocks = materialize(in_order.withColumns({_BLOCK: F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    numbers = {_BLOCK: F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    blocks = materialize(in_order.withColumns(numbers))
     group, size = Window.partitionBy(*by), F.col("group_size")
     before = F.sum(size).over(group.orderBy(_BLOCK)) - size
     shifts = (

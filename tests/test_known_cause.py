@@ -28,8 +28,9 @@ def test_without_early_stopping_all_trees_are_grown(model):
     assert model.stages[1].getNumTrees == 4
 
 
-def test_a_large_table_stops_on_members_set_aside(members, monkeypatch):
-    monkeypatch.setattr(boosting, "ROWS_FOR_VALIDATION", 100)
+def test_rows_set_aside_stop_boosting_on_noise_but_not_on_a_real_cause(members):
+    real = boosting.fit(members, "churned", boosting.basic_encoder(), Boosting(max_rounds=12), 42)
+    assert real.stages[1].getNumTrees == 12
     noisy = members.withColumn("churned", F.pmod(F.xxhash64("member_id"), 2))
     assert boosting.fit(noisy, "churned", boosting.basic_encoder(), Boosting(), 42).stages[1].getNumTrees < 10
 

@@ -20,8 +20,15 @@ from holdfast.plans.inputs import Inputs
 from holdfast.runtime import small_frame
 from holdfast.settings import DEFAULTS
 from holdfast.sources import catalog, models
-from tests.support import assert_same_rows, average_precision, by_member, file_versions, rows_of, stated
-from tests.test_streams import fail_after_writing
+from tests.support import (
+    assert_same_rows,
+    average_precision,
+    by_member,
+    fail_after_writing,
+    file_versions,
+    rows_of,
+    stated,
+)
 
 DAY = date(2024, 9, 28)
 
@@ -161,8 +168,8 @@ def test_a_saved_model_scores_a_later_week_without_a_second_fit(spark, small_dir
         contacts.score_with_saved_model(spark, small_dir, model_date="2024-08-24", store=store.root)
 
     members = contacts.score_with_saved_model(spark, small_dir, store=store.root).toPandas().set_index("member_id")
-    training = Inputs(spark, small_dir, DEFAULTS).training(DAY)
-    assert dict(members.score) == by_member(boosting.with_score(training, models.load_churn_model(store, trained_on)), "score")
+    training, model = Inputs(spark, small_dir, DEFAULTS).training(DAY), models.load_churn_model(store, trained_on)
+    assert dict(members.score) == by_member(boosting.with_score(training, model), "score")
     assert set(members.model_date) == {trained_on} and set(members.snapshot_date) == {DAY}
     recency = average_precision(members.churned, members.days_since_last_checkin)
     assert average_precision(members.churned, members.score) > recency

@@ -59,8 +59,8 @@ def test_the_command_line_sets_time_formats_and_null_tokens_and_serves_a_store(s
 
 
 def test_the_command_line_sets_list_size_and_top_share(spark, tiny_dir, tmp_path):
-    for job, option in {"outreach_from_scores": ["--list-size", "2"], "top_share_metrics": ["--top-share", "1"]}.items():
-        cli.main([job, "--data", tiny_dir, *option, "--output", f"{tmp_path}/{job}"])
+    for job, option in {"outreach_from_scores": "--list-size=2", "top_share_metrics": "--top-share=1"}.items():
+        cli.main([job, "--data", tiny_dir, option, "--output", f"{tmp_path}/{job}"])
     assert max(row.position for row in spark.read.parquet(f"{tmp_path}/outreach_from_scores").collect()) == 2
     assert all(row.top_k == row.members for row in spark.read.parquet(f"{tmp_path}/top_share_metrics").collect())
 

@@ -142,7 +142,7 @@ def test_the_report_falls_back_to_dates_with_rows_and_changes_nothing(spark, sto
 
 def test_a_failed_rerun_leaves_the_last_result_readable(spark, store):
     store.put(NOTES, notes(spark, a=1), JULY)
-    failing = notes(spark, a=2).repartition(2).selectExpr("key", "value div 0 AS value", f"DATE '{JULY}' AS snapshot_date")
+    failing = spark.range(2).selectExpr("'a' AS key", "1 div id AS value", f"DATE '{JULY}' AS snapshot_date")
     for write in (lambda: store.put(NOTES, failing, JULY), lambda: store.put_dates(NOTES, failing)):
         with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
             write()
@@ -158,7 +158,8 @@ def test_jobs_can_start_from_the_stored_clean_tables(spark, store, awkward_dir):
 
 
 def test_stored_snapshots_are_served_by_date_or_as_the_latest(spark, store, tiny_dir):
-    sizes = {day: snapshots.feature_snapshot(spark, tiny_dir, as_of=day, store=store.root).count() for day in (AUGUST, JULY)}
+    days = (AUGUST, JULY)
+    sizes = {day: snapshots.feature_snapshot(spark, tiny_dir, as_of=day, store=store.root).count() for day in days}
     served = snapshots.stored_snapshots(spark, store.root, requests=("latest", str(JULY), "2024-01-01"))
     assert sorted(rows_of(served.groupBy("request", "snapshot_date").count())) == [
         ("2024-01-01", AUGUST, sizes[AUGUST]),

@@ -15,10 +15,19 @@ from holdfast.plans import live
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS
-from holdfast.sources.batches import BatchTable
 from holdfast.streaming import alerts, counts, ingest, members, merges
 from holdfast.streaming.runner import catch_up, landed_stream
-from tests.support import assert_as_stated, assert_same_rows, at, file_versions, query, rows_of, stated, write_tables
+from tests.support import (
+    assert_as_stated,
+    assert_same_rows,
+    at,
+    fail_after_writing,
+    file_versions,
+    query,
+    rows_of,
+    stated,
+    write_tables,
+)
 
 DAY = DEFAULTS.snapshot_cap
 
@@ -63,19 +72,6 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
-def fail_after_writing(patch, failing_batch):
-    """Stop a job at the worst moment: a batch's rows are stored, but the job has not recorded that."""
-    write = BatchTable.write
-
-    def write_and_fail(table, rows, batch):
-        written = write(table, rows, batch)
-        if batch == failing_batch:
-            raise RuntimeError("stopped on purpose")
-        return written
-
-    patch.setattr(BatchTable, "write", write_and_fail)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrival_and_a_crash_change_nothing(spark, awkward_dir, landing, monkeypatch, name):
     build, tables = STREAMS[name]
@@ -182,9 +178,12 @@ def test_resuming_on_a_grown_table_equals_a_fresh_run(spark, tmp_path):
     }
     small = write_tables(tmp_path / "small", **before)
     grown = write_tables(tmp_path / "grown", **{table: before[table] + added[table] for table in before})
+    # Scoring fixes its roster when it first runs for a date, so for that job only the check-ins grow.
+    whole_roster = {"memberships": before["memberships"] + added["memberships"]}
+    starts = {"stream_churn_scoring": write_tables(tmp_path / "rostered", **(before | whole_roster))}
 
     def resumed_and_fresh(name, job):
-        job(spark, small, store=tmp_path / name)
+        job(spark, starts.get(name, small), store=tmp_path / name)
         resumed = job(spark, grown, store=tmp_path / name).drop("change")
         return rows_of(resumed), rows_of(job(spark, grown).drop("change"))
 
@@ -196,12 +195,13 @@ def test_resuming_on_a_grown_table_equals_a_fresh_run(spark, tmp_path):
 
 
 def test_a_later_snapshot_date_reads_no_delivery_again(spark, awkward_dir, tmp_path):
-    live.stream_member_features(spark, awkward_dir, store=tmp_path, settings=replace(DEFAULTS, snapshot_cap=date(2024, 8, 3)))
+    run = partial(live.stream_member_features, spark, awkward_dir, store=tmp_path)
+    run(settings=replace(DEFAULTS, snapshot_cap=date(2024, 8, 3)))
     deliveries = list((tmp_path / "landing").rglob("*.parquet"))
     for delivery in deliveries:
         delivery.write_text("Damage made up for the test: reading this file would fail.")
     assert deliveries
-    assert_as_stated(live.stream_member_features(spark, awkward_dir, store=tmp_path), awkward_dir, "stream_member_features")
+    assert_as_stated(run(), awkward_dir, "stream_member_features")
 
 
 def test_a_landing_folder_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):

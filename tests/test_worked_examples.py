@@ -118,7 +118,8 @@ def test_checkins_go_to_the_plan_of_their_day(spark, folder):
 
 
 def test_drift_when_a_newcomer_joins_one_member(spark, folder):
-    drift = retention.feature_drift(spark, folder([*visits("A", "2024-07-01"), *visits("B", "2024-07-10", "2024-07-12")]))
+    data = folder([*visits("A", "2024-07-01"), *visits("B", "2024-07-10", "2024-07-12")])
+    drift = retention.feature_drift(spark, data)
     assert_same_rows(
         [row[1:] for row in rows_of(drift) if row[0] == date(2024, 7, 13)],
         [
