@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from holdfast.llm.batches import limit_batches
 from holdfast.llm.characters import Words, in_slices
 from holdfast.llm.expressions import document_identity
 from holdfast.llm.hamming import HammingIndex
@@ -89,6 +90,7 @@ def _with_verdicts(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> Dat
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
+    limit_batches(docs.sparkSession)
     texts = docs.select(document_identity().alias("identity"), "text")
     items, item_count = _weighted_items(benchmark, rule)
     ids = [to_arrow_schema(texts.schema).field("identity"), to_arrow_schema(items.schema).field("item_id")]
@@ -115,7 +117,8 @@ def _words(text: Column) -> Column:
 def _weighted_items(benchmark: DataFrame, rule: Matching) -> tuple[DataFrame, int]:
     """The usable items, with their ``words``, their ``block`` and the shingles that they share; and their number."""
     width = rule.shingle_words
-    split = benchmark.select("item_id", _words(F.col("text")).alias("words"), F.monotonically_increasing_id().alias("n"))
+    number = F.monotonically_increasing_id().alias("n")
+    split = benchmark.select(number, "item_id", _words(F.col("text")).alias("words"))
     items = materialize(split.withColumn("size", F.size("words")).where(F.col("size") >= width))
 
     starts = F.sequence(F.lit(1), F.col("size") - width + 1)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from holdfast.llm.batches import limit_batches
 from holdfast.llm.characters import BREAK, Words, in_slices
 
 UNDETERMINED = "und"
@@ -125,6 +126,7 @@ def learn_languages(labelled: DataFrame, rule: Inference = Inference()) -> Langu
     Rows with a null language, or without a letter, teach nothing. Repeated rows count each time. An empty table gives
     a model without languages. More than ``max_languages`` labels are an error.
     """
+    limit_batches(labelled.sparkSession)
     examples = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
     if examples.select("lang").distinct().count() > rule.max_languages:
         raise ValueError(f"The rows name more than {rule.max_languages} languages; raise max_languages to learn them.")
@@ -149,17 +151,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the first language in code point order, and repeated rows get equal results. An empty table gives no rows. Input
     columns with these three names are replaced.
     """
-    verdict = _verdict_of(model)
+    verdict = _verdict_of(docs, model)
     return docs.withColumns({name: verdict[name] for name in _VERDICT.names})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
     """The rows, unchanged, in which the learned languages together hold more than ``min_share`` of the words."""
-    shares = _verdict_of(model)["languages"]["share"]
+    shares = _verdict_of(docs, model)["languages"]["share"]
     return docs.where(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) > min_share)
 
 
-def _verdict_of(model: LanguageModel) -> Column:
+def _verdict_of(docs: DataFrame, model: LanguageModel) -> Column:
+    limit_batches(docs.sparkSession)
+
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def identify(texts: pa.Array) -> pa.Array:
         return pa.array([verdict for run in in_slices(texts) for verdict in model.verdicts(run)], _VERDICT)

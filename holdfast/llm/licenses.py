@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from holdfast.llm.batches import limit_batches
 from holdfast.llm.expressions import constant
 from holdfast.llm.license_texts import PHRASES, TEMPLATES, Template
 from holdfast.operators.joins import broadcast_if_small
@@ -66,9 +67,10 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
     Null and empty texts have no words and empty lists. Texts of any length are scanned whole. Repeated rows and null
     ids each get their own row. An empty table gives no rows. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     reader = _Reader(rules)
-    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), reader.of(F.col("text")).alias("read"))
-    readings = materialize(numbered.select("doc_id", "row", "read.*"))
+    read = docs.select("doc_id", reader.of(F.col("text")).alias("read"))
+    readings = materialize(read.select("doc_id", F.monotonically_increasing_id().alias("row"), "read.*"))
 
     contained = _containment_join(readings.select("row", F.inline("blocks")), reader, rules)
     notice = F.struct("word", "template", "label", "containment")
@@ -91,7 +93,10 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
 
 
 def _containment_join(blocks: DataFrame, reader: _Reader, rules: LicenseRules) -> DataFrame:
-    """Every block with each template that it contains, once per prefix token that they share."""
+    """Every block with each template that it contains, once per prefix token that they share.
+
+    The counts that are collected and the index that is broadcast are no longer than the templates.
+    """
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     rarest_first = sorted(reader.vocabulary.values(), key=lambda token: frequency.get(token, 0))
     rank = {token: place for place, token in enumerate(rarest_first)}
@@ -114,8 +119,9 @@ def _containment_join(blocks: DataFrame, reader: _Reader, rules: LicenseRules) -
     long_enough = F.size("held") >= F.col("needed")
     enough_follow = F.least(F.size("held") - F.col("at"), F.size("wanted") - F.col("template_at")) >= F.col("needed")
     overlap = F.size(F.array_intersect("held", "wanted"))
-    verified = probes.join(F.broadcast(index), "token").where(long_enough & enough_follow & (overlap >= F.col("needed")))
-    return verified.select("row", "word", "template", "label", "family", (overlap / F.size("wanted")).alias("containment"))
+    candidates = probes.join(F.broadcast(index), "token").where(long_enough & enough_follow)
+    verified = candidates.where(overlap >= F.col("needed")).withColumn("containment", overlap / F.size("wanted"))
+    return verified.select("row", "word", "template", "label", "family", "containment")
 
 
 class _Reader:

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.batches import limit_batches
 from holdfast.llm.components import connected_components
 from holdfast.llm.expressions import document_identity
 from holdfast.llm.hamming import BITS, hamming_links
@@ -83,6 +84,7 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHash = SimHash()) -> DataFram
 
 def _with_leaders(docs: DataFrame, rule: SimHash) -> DataFrame:
     """Each row's ``identity`` and ``fingerprint``, and the smallest identity in its component as ``leader``."""
+    limit_batches(docs.sparkSession)
     prints = materialize(
         docs.select(document_identity().alias("identity"), fingerprint(F.col("text"), rule).alias("fingerprint"))
     )

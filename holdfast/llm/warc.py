@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from holdfast.llm.batches import limit_batches
 from holdfast.llm.seekable import FrameReader, FrameWriter
 from holdfast.operators.joins import broadcast_if_small, join_evenly
 from holdfast.runtime import materialize
@@ -82,6 +83,7 @@ def write_archive(pages: DataFrame, folder: str, packing: Packing = Packing()) -
     percent-encoded. A page without an id is always a response. Repeated rows give repeated records. A record is never
     divided, so a long page makes a long frame. An empty table gives an empty archive. Other columns are ignored.
     """
+    limit_batches(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select(
         "page_id",
