@@ -14,10 +14,13 @@ SLICE_CHARS = 100_000
 
 
 def in_slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive runs of whole texts, each short enough for the processor's cache. Null becomes empty."""
+    """Consecutive runs of whole texts, each short enough for the processor's cache.
+
+    Null becomes empty, and bytes that are no UTF-8 become the replacement character.
+    """
     run, length = [], 0
-    for text in texts:
-        run.append(text.as_py() or "")
+    for content in texts.cast(pa.large_binary()):
+        run.append((content.as_py() or b"").decode(errors="replace"))
         length += len(run[-1]) + 1
         if length >= SLICE_CHARS:
             yield run

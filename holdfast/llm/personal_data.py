@@ -21,7 +21,8 @@ _LETTERS = "".join(script.letters for script in SCRIPTS)
 _START, _END = f"(?<![{_LETTERS}0-9])", f"(?![{_LETTERS}0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
-_EMAIL = rf"[{_LETTERS}0-9][{_LETTERS}0-9._%+-]{{0,127}}+@(?:[{_LETTERS}0-9-]++\.){{1,8}}[{_LETTERS}]{{2,24}}"
+_DOMAIN = rf"(?:[{_LETTERS}0-9-]{{1,63}}+\.){{1,8}}[{_LETTERS}]{{2,24}}"
+_EMAIL = rf"[{_LETTERS}0-9][{_LETTERS}0-9._%+-]{{0,127}}+@{_DOMAIN}"
 _NUMBERS = {
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",

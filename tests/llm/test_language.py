@@ -68,6 +68,12 @@ def test_odd_rows(spark, model):
     assert kept.dtypes == docs.dtypes and kept.count() == 6
 
 
+def test_broken_bytes_do_no_harm(spark, model):
+    # A byte that is no UTF-8, made up for the test.
+    docs = spark.sql("SELECT concat('kato mina ', string(X'FF'), ' shisu') AS text")
+    assert language.identify_languages(docs, model).select("lang_pred").first()[0] == "aa"
+
+
 def test_an_empty_table_teaches_and_yields_nothing(spark):
     untaught = language.learn_languages(documents(spark, []))
     assert language.identify_languages(documents(spark, ["words"]), untaught).first().lang_pred == "und"
