@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,13 +166,21 @@ def _solve_dual(cells: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
 def _round_source(cells: pa.Table) -> pa.Table:
     """Decide how many documents of each of a source's cells are ``rounded_up``.
 
-    Cells go from long to short, and each makes up for the words that those before it missed, so the error that is
-    left is of the order of a short document. A source has no more cells than its longest document has words.
+    Cells go from long to short, and each makes up for the words that those before it missed, leaving no more than the
+    shorter ones can make up in turn. So the final error is of the order of a short document. A source has no more cells
+    than its longest document has words.
     """
     cells = cells.sort_by([("size", "descending")])
-    rounded_up, owed = [], 0.0
-    for size, rows, rate in zip(*(cells[name].to_pylist() for name in ("size", "rows", "rate")), strict=True):
-        owed += rate % 1 * rows * size
-        rounded_up.append(min(max(round(owed / size), 0), rows) if rate % 1 else 0)
-        owed -= rounded_up[-1] * size
-    return cells.append_column("rounded_up", pa.array(rounded_up, pa.int64()))
+    sizes, rows, fractions = cells["size"].to_numpy(), cells["rows"].to_numpy(), cells["rate"].to_numpy() % 1
+    room, expected = sizes * rows * (fractions > 0), sizes * rows * fractions
+    missing = expected.sum()
+    room_after, expected_after = room.sum() - room.cumsum(), missing - expected.cumsum()
+
+    rounded_up = np.zeros(len(cells), np.int64)
+    for cell in np.flatnonzero(room):
+        ideal = (missing - expected_after[cell]) / sizes[cell]
+        choices = np.clip([round(ideal), math.floor(ideal), math.ceil(ideal)], 0, rows[cell])
+        left = missing - choices * sizes[cell]
+        best = np.abs(left - left.clip(0, room_after[cell])).argmin()
+        rounded_up[cell], missing = choices[best], left[best]
+    return cells.append_column("rounded_up", pa.array(rounded_up))
