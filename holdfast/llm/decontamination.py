@@ -80,13 +80,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: Matching = Matchi
 
 
 def _with_verdicts(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
-    verdicts = (
-        _leaks(docs, benchmark, rule)
-        .groupBy("identity")
-        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("similarity").alias("similarity"))
-    )
+    findings = F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("similarity").alias("similarity")
+    verdicts = materialize(_leaks(docs, benchmark, rule).groupBy("identity").agg(*findings, F.count("*").alias("rows")))
     packed = docs.select(document_identity().alias("identity"), F.struct("*").alias("row"))
-    return join_evenly(packed, materialize(verdicts), "identity", "left")
+    return join_evenly(packed, verdicts.drop("rows"), "identity", "left", row_counts=verdicts)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
