@@ -7,6 +7,8 @@ watermark is used, so a wrong clock cannot cause other rows to be dropped.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -91,30 +93,43 @@ class DailyAttendance:
 
 
 class CohortRetention:
-    """Keeps the cohort matrix of a fixed roster. A late check-in still updates its own month."""
+    """Keeps the cohort matrix of a fixed roster. A late check-in still updates its own month.
+
+    Who came in which month is kept apart from the roster. A roster with other cohorts gets its own matrix from that,
+    without a check-in being read again.
+    """
 
     def __init__(self, store: Store, roster: DataFrame, settings: Settings):
         self.store = store
         self.settings = settings
         self.cohorts = cohort_members(roster).select("member_id", "cohort")
         self.sizes = materialize(self.cohorts.groupBy("cohort").agg(F.count("*").alias("total_members")))
-        self.cells = BatchTable(store, COHORT_CELLS, newest_by("cohort", "month"))
+        edition = self.cohorts.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("member_id", "cohort")), F.lit(0)))).first()[0]
+        cells = replace(COHORT_CELLS, name=f"{COHORT_CELLS.name}_{edition}")
+        self.cells = BatchTable(store, cells, newest_by("cohort", "month"))
         self.visitors = BatchTable(store, MONTHLY_VISITORS)
 
     def writers(self, attendance: DataFrame) -> list[DataStreamWriter]:
+        self._follow_visitors()
         return [each_batch(clean_checkins(attendance, self.settings), self.store, COHORT_CELLS.name, self._count)]
 
     def _count(self, checkins: DataFrame, batch: int) -> None:
         month_start = F.trunc(F.col("class_ts").cast("date"), "month").alias("month_start")
-        visitors = materialize(checkins.select(month_start, "member_id").distinct())
-        increments = (
-            record_newcomers(self.visitors, visitors, batch)
-            .join(self.cohorts, "member_id")
-            .groupBy("cohort", month_number(F.col("month_start")).alias("month"))
-            .agg(F.count("*").alias("members"))
-            .join(F.broadcast(self.sizes), "cohort")  # one row per calendar month
-        )
-        _add_to(self.cells, increments, ["cohort", "month", "total_members"], batch)
+        record_newcomers(self.visitors, materialize(checkins.select(month_start, "member_id").distinct()), batch)
+        self._follow_visitors()
+
+    def _follow_visitors(self) -> None:
+        done, latest = self.cells.last_batch(), self.visitors.last_batch()
+        if done < latest:
+            increments = (
+                self.visitors.read()
+                .where(F.col(BATCH) > done)
+                .join(self.cohorts, "member_id")
+                .groupBy("cohort", month_number(F.col("month_start")).alias("month"))
+                .agg(F.count("*").alias("members"))
+                .join(F.broadcast(self.sizes), "cohort")  # one row per calendar month
+            )
+            _add_to(self.cells, increments, ["cohort", "month", "total_members"], latest)
 
     def read(self) -> DataFrame:
         return describe_cells(self.cells.read())
