@@ -153,12 +153,13 @@ class _ItemIndex:
         self._holders = {entry["shingle"]: entry["rows"] for item in items for entry in item["shared"] or ()}
 
         hasher = ShingleHasher(rule.shingle_words)
-        fingerprints, self._origins = defaultdict(list), defaultdict(list)
+        fingerprints, origins = defaultdict(list), defaultdict(list)
         for number, (_, words) in enumerate(self._items):
             hashes = hasher(Words.of([" ".join(words)], WORD_CATEGORIES))
             for size, first, found in window_fingerprints(hashes, [window_size(len(hashes), rule.size_tolerance)]):
                 fingerprints[size].append(found)
-                self._origins[size] += [(number, first + offset) for offset in range(len(found))]
+                origins[size] += [(number, first + offset, len(words)) for offset in range(len(found))]
+        self._origins = {size: np.array(entries) for size, entries in origins.items()}
         self._indexes = {size: HammingIndex(np.concatenate(parts), rule.radius) for size, parts in fingerprints.items()}
 
     def leaks(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, dict]]:
@@ -166,7 +167,7 @@ class _ItemIndex:
         for (text, item), candidates in self._candidates(words, hashes).items():
             item_id, item_words = self._items[item]
             wanted, best = self._shingles(item_words), None
-            for distance, first, end in sorted((distance, *stretch) for stretch, distance in candidates.items()):
+            for distance, first, end in sorted(candidates.values()):
                 similarity = self._similarity(wanted, self._shingles(words.spelled(first, end)))
                 if similarity >= self.rule.min_similarity and (best is None or similarity > best["similarity"]):
                     start, stop = words.starts[first] - words.offsets[text], words.ends[end - 1] - words.offsets[text]
@@ -176,19 +177,26 @@ class _ItemIndex:
             if best:
                 yield text, {"item_id": item_id, **best}
 
-    def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], dict[tuple[int, int], int]]:
-        """Per text and item, the stretches of words where the item would lie, with their least distance."""
-        candidates = defaultdict(dict)
-        for size, span, first, fingerprints in self._windows(words, hashes):
-            for window, entry, distance in self._indexes[size].search(fingerprints):
-                start = first + window
-                text = int(words.first_word.searchsorted(start, "right")) - 1
-                low, high = words.first_word[text : text + 2].tolist()
-                if start + span + self.rule.shingle_words - 1 <= high:
-                    item, offset = self._origins[size][entry]
-                    stretch = max(start - offset, low), min(start - offset + len(self._items[item][1]), high)
+    def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], dict[int, list[int]]]:
+        """Per text and item, the stretches where the item would lie, as [distance, first word, end].
+
+        Stretches with the same shingles are equally similar, and the sum of their hashes tells them. Only the nearest
+        and first of them is verified, so a text that repeats itself costs no more verifications than one repetition.
+        """
+        candidates, overhang = defaultdict(dict), self.rule.shingle_words - 1
+        totals = np.append(np.uint64(0), np.cumsum(hashes))
+        for size, span, run_start, fingerprints in self._windows(words, hashes):
+            for windows, entries, distances in self._indexes[size].search(fingerprints):
+                starts = run_start + windows
+                texts = words.first_word.searchsorted(starts, "right") - 1
+                lows, highs = words.first_word[texts], words.first_word[texts + 1]
+                items, offsets, lengths = self._origins[size][entries].T
+                firsts, ends = np.maximum(starts - offsets, lows), np.minimum(starts - offsets + lengths, highs)
+                contents = (totals.take(ends - overhang, mode="clip") - totals[firsts]).view(np.int64)
+                found = np.stack([texts, items, contents, distances, firsts, ends])
+                for text, item, content, *stretch in _least_per_key(found[:, starts + span + overhang <= highs], 3):
                     known = candidates[text, item]
-                    known[stretch] = min(distance, known.get(stretch, distance))
+                    known[content] = min(stretch, known.get(content, stretch))
         return candidates
 
     def _windows(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
@@ -216,6 +224,13 @@ class _ItemIndex:
         return self._weight(one & other) / self._weight(one | other)
 
 
+def _least_per_key(fields: np.ndarray, key_fields: int) -> list[list[int]]:
+    """Of the records (columns) that agree in their first ``key_fields`` fields (rows), the one that sorts first."""
+    ordered = fields[:, np.lexsort(fields[::-1])]
+    keys = ordered[:key_fields]
+    return ordered[:, np.diff(keys, prepend=~keys[:, :1]).any(axis=0)].T.tolist()
+
+
 def window_size(shingles: int, tolerance: float) -> int:
     """The window for an item: the largest size that fits in it, on a ladder whose steps are ``tolerance`` apart."""
     size = 1

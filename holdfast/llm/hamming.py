@@ -7,7 +7,7 @@ enough to look up a small Hamming ball per segment, and to check the full distan
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, starmap
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from holdfast.operators.joins import join_evenly
 from holdfast.runtime import materialize
 
 BITS = 64
+PAIRS_AT_ONCE = 2**18
 
 
 def ball(width: int, radius: int) -> list[int]:
@@ -49,19 +50,29 @@ class HammingIndex:
     def _blocks(fingerprints: np.ndarray) -> np.ndarray:
         return fingerprints.view(np.uint16).reshape(-1, 4).T
 
-    def search(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Every (query number, entry number, distance) within the radius, once per block that finds it."""
-        for values, (occupied, bounds, entries) in zip(self._blocks(queries), self._tables, strict=True):
-            values = values.astype(np.intp)
-            hits = np.flatnonzero(occupied.take(values))
-            keys = values.take(hits)
-            ends = bounds[1:].take(keys)
-            counts = ends - bounds.take(keys)
-            asked = np.repeat(hits, counts)
-            found = entries.take(np.repeat(ends - np.cumsum(counts), counts) + np.arange(len(asked)))
-            distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(found))
-            for near in np.flatnonzero(distances <= self._radius).tolist():
-                yield int(asked[near]), int(found[near]), int(distances[near])
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Portions of (query numbers, entry numbers, distances) within the radius, once per block that finds them."""
+        for values, table in zip(self._blocks(queries), self._tables, strict=True):
+            for asked, found in self._fetch(values.astype(np.intp), *table):
+                distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(found))
+                near = np.flatnonzero(distances <= self._radius)
+                if len(near):
+                    yield asked[near], found[near], distances[near]
+
+    @staticmethod
+    def _fetch(
+        values: np.ndarray, occupied: np.ndarray, bounds: np.ndarray, entries: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each value's number with the entries of its bucket: ``PAIRS_AT_ONCE`` at a time, plus one bucket at most."""
+        hits = np.flatnonzero(occupied.take(values))
+        keys = values.take(hits)
+        ends = bounds[1:].take(keys)
+        counts = ends - bounds.take(keys)
+        cuts = np.cumsum(counts).searchsorted(np.arange(0, counts.sum(), PAIRS_AT_ONCE), "right")
+        for part in starmap(slice, pairwise([*cuts, len(hits)])):
+            asked = np.repeat(hits[part], counts[part])
+            shifts = np.repeat(ends[part] - np.cumsum(counts[part]), counts[part])
+            yield asked, entries.take(shifts + np.arange(len(asked)))
 
 
 def hamming_links(distinct: DataFrame, radius: int, segments: int = 2, max_bucket: int = 64) -> DataFrame:

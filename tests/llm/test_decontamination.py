@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from holdfast.llm import decontamination, jobs, windows
+from holdfast.llm import decontamination, hamming, jobs, windows
 from holdfast.llm.characters import Words
 from holdfast.llm.decontamination import Matching
 from holdfast.llm.hamming import HammingIndex
@@ -18,15 +18,25 @@ def benchmark_of(spark, texts):
     return small_frame(spark, list(enumerate(texts)), "item_id long, text string")
 
 
+@pytest.mark.parametrize("at_once", [1, 50, hamming.PAIRS_AT_ONCE])
 @pytest.mark.parametrize("radius", [0, 2, 7, 11])
-def test_the_index_finds_every_fingerprint_within_the_radius(radius):
+def test_the_index_finds_every_fingerprint_within_the_radius(monkeypatch, radius, at_once):
+    monkeypatch.setattr(hamming, "PAIRS_AT_ONCE", at_once)
     rng = random.Random(radius)
     entries = [rng.getrandbits(64) for _ in range(60)]
     flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, radius + 2))) for _ in range(2000))
     queries = [rng.choice(entries) ^ mask for mask in flips]
     distances = {(q, e, (queries[q] ^ entries[e]).bit_count()) for q in range(2000) for e in range(60)}
     found = HammingIndex(np.array(entries, np.uint64), radius).search(np.array(queries, np.uint64))
-    assert set(found) == {match for match in distances if match[2] <= radius}
+    matches = {match for portion in found for match in zip(*portion, strict=True)}
+    assert matches == {match for match in distances if match[2] <= radius}
+
+
+def test_a_crowded_bucket_is_fetched_whole_in_bounded_portions(monkeypatch):
+    monkeypatch.setattr(hamming, "PAIRS_AT_ONCE", 1000)
+    portions = HammingIndex(np.full(300, 7, np.uint64), 0).search(np.full(500, 7, np.uint64))
+    sizes = [len(queries) for queries, _, _ in portions]
+    assert sum(sizes) == 300 * 500 and max(sizes) <= 1000 + 300
 
 
 @pytest.mark.parametrize("sizes", [[1, 4, 255], [9, 300], [900]])
@@ -88,6 +98,49 @@ def test_wording_that_many_items_share_weighs_less(spark):
     assert leak.similarity == pytest.approx((common + 80 * rare) / (2 * common + 80 * rare))
 
 
+def test_a_text_that_repeats_itself_is_searched_to_its_end(spark):
+    ending = "a b c d e f g h i j k l m n o"
+    items, texts = ["spam " * 60, "spam " * 45 + ending], ["spam " * 100_000, "spam " * 100_000 + ending]
+    leaks = decontamination.find_leaks(documents(spark, texts), benchmark_of(spark, items))
+    assert sorted(map(tuple, leaks.collect())) == [
+        (0, 0, 1, 0, 0, 299),
+        (1, 0, 1, 0, 0, 299),
+        (1, 1, 1, 0, len(texts[1]) - len(items[1]), len(texts[1])),
+    ]
+
+
+def test_leaks_equal_a_comparison_of_every_window_with_every_item(spark):
+    rng, rule = random.Random(6), Matching(size_tolerance=0)
+    items = [rng.choices(["x", "y"], k=size) for size in (12, 20, 20, 45)]
+    texts = []
+    for _ in range(40):
+        words = [word for item in rng.choices(items, k=4) for word in item]
+        texts.append([word if rng.random() < 0.96 else "z" for word in words])
+
+    def shingles(words):
+        return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+
+    def bits(words):
+        hashes = windows.ShingleHasher(5)(Words.of([" ".join(words)], "L"))
+        return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(hashes)
+
+    def weight(held):
+        return math.fsum(count * math.log1p(len(items) / (holders[key] or 1)) for key, count in held.items())
+
+    def best_similarity(text, item):
+        stretches = (text[at : at + len(item)] for at in range(len(text) - len(item) + 1))
+        near = [shingles(words) for words in stretches if (bits(words) != bits(item)).sum() <= rule.radius]
+        return max((weight(held & shingles(item)) / weight(held | shingles(item)) for held in near), default=0)
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    best = {(doc, at): best_similarity(text, item) for doc, text in enumerate(texts) for at, item in enumerate(items)}
+    expected = {pair: similarity for pair, similarity in best.items() if similarity >= rule.min_similarity}
+    docs, benchmark = documents(spark, map(" ".join, texts)), benchmark_of(spark, map(" ".join, items))
+    leaks = decontamination.find_leaks(docs, benchmark, rule).collect()
+    assert min(expected.values()) < 1
+    assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(expected)
+
+
 def test_odd_rows_and_odd_items(spark, without_broadcasts):
     docs, rows = odd_documents(spark), odd_rows()
     at_the_very_end = " ".join(rows[3][1].split()[-30:])
