@@ -75,24 +75,39 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The highest entropy, in bits per character, of any window of a string of at least ``window`` characters.
 
     The entropy is ``log2(window) - clumping / window``, where clumping sums ``c * log2(c)`` over the counts. Only the
-    terms of the character that enters and of the one that leaves change from window to window.
+    terms of the character that enters and of the one that leaves change from window to window. Spark copies the counts
+    at every step, so they are packed as bit fields into a few 64-bit words.
     """
     terms = [count * math.log2(count or 1) for count in range(window + 1)]
     growth = constant([terms[count + 1] - terms[count] for count in range(window)], "double")
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(alphabet), character) - 1)
-    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), symbols), 1, F.length(candidate))
+    field_bits = window.bit_length()
+    slots = [divmod(symbol, 63 // field_bits) for symbol in range(len(alphabet))]
+    first_bits = constant([64 * word + field_bits * field for word, field in slots], "int")
+    entering = F.transform(F.split(candidate, ""), lambda letter: first_bits[F.instr(F.lit(alphabet), letter) - 1])
+
+    def with_leaving(fields: Column) -> Column:
+        leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), fields), 1, F.size(fields))
+        return F.arrays_zip(fields, leaving).cast("array<struct<new: int, old: int>>")
+
+    def one_in(word: Column, bit: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+        return F.when(word == F.shiftright(bit, 6), one).otherwise(0)
 
     def slide(state: Column, move: Column) -> Column:
         new, old, counts = move["new"], move["old"], state["counts"]
-        loss = F.when(old >= 0, growth[counts[old] - 1]).otherwise(0.0)
-        clumping = state["clumping"] + F.when(new != old, growth[counts[new]] - loss).otherwise(0.0)
-        recounted = F.transform(counts, lambda count, at: count + (at == new).cast("int") - (at == old).cast("int"))
+
+        def count_at(bit: Column) -> Column:
+            return F.call_function("shiftright", counts[F.shiftright(bit, 6)], bit % 64).bitwiseAND(2**field_bits - 1)
+
+        loss = F.when(old >= 0, growth[count_at(old) - 1]).otherwise(0.0)
+        clumping = state["clumping"] + F.when(new != old, growth[count_at(new)] - loss).otherwise(0.0)
+        recounted = F.transform(counts, lambda packed, word: packed - one_in(word, old) + one_in(word, new))
         # Until a character leaves, the first window is still filling up.
         least = F.when(old >= 0, F.least(state["least"], clumping)).otherwise(clumping)
         return F.struct(recounted.alias("counts"), clumping.alias("clumping"), least.alias("least"))
 
-    moves = F.zip_with(symbols, leaving, lambda new, old: F.struct(new.alias("new"), old.alias("old")))
-    no_counts = F.array_repeat(F.lit(0), len(alphabet))
+    moves = let(entering, with_leaving)
+    no_counts = F.array_repeat(F.lit(0).cast("long"), slots[-1][0] + 1)
     empty = F.struct(no_counts.alias("counts"), F.lit(0.0).alias("clumping"), F.lit(0.0).alias("least"))
     return F.round(math.log2(window) - F.aggregate(moves, empty, slide)["least"] / window, 6)
 
