@@ -13,6 +13,7 @@ from operator import itemgetter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.llm.expressions import let
 from holdfast.llm.person_names import SCRIPTS
 
 GIVEN_NAMES = tuple(name for script in SCRIPTS for name in script.female + script.male)
@@ -66,10 +67,25 @@ def introduced_names(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """The regular expression for all mentions in a text that introduces ``names``."""
     spellings = F.array_union(names, F.transform(names, lambda name: F.upper(name)))
-    named = F.concat(F.lit(rf"(?=\p{{Lu}}){_START}(?:"), F.array_join(spellings, "|"), F.lit(f"){_END}"))
+    named = F.concat(F.lit(rf"(?=\p{{Lu}}){_START}(?:"), _any_name_of(spellings), F.lit(f"){_END}"))
     return F.concat_ws("|", F.lit(_ADDRESS), F.lit(_NUMBER), F.when(F.size(names) > 0, named))
 
 
+def _any_name_of(names: Column) -> Column:
+    """A pattern for the names that branches on two letters, so that a register of thousands stays quick to search."""
+
+    def branches(ordered: Column) -> Column:
+        def branch(name: Column, at: Column) -> Column:
+            head = F.substring(name, 1, 2)
+            opening = F.when(F.get(ordered, at - 1).startswith(head), "|").otherwise(F.format_string(")|%s(?:", head))
+            return F.concat(opening, F.substr(name, F.lit(3)))
+
+        return F.array_join(F.transform(ordered, branch), "")
+
+    # Every branch begins by closing the one before it, which the first has no need to do.
+    return F.concat(F.substr(let(F.sort_array(names), branches), F.lit(3)), F.lit(")"))
+
+
 def kind_of(mention: Column) -> Column:
     """One of ``FORMS``, ``given_name`` or ``surname``."""
     forms = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in FORMS.items())

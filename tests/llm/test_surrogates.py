@@ -135,3 +135,14 @@ def test_the_job_removes_every_address_and_number_and_nothing_else(spark, small_
         assert private.sub("", text) == private.sub("", doc.text)
         assert not set(private.findall(text)) & set(private.findall(doc.text))
     assert sum(row.n_replaced for row in found.values()) > 20
+
+
+def test_names_that_begin_alike_are_told_apart_in_a_long_register(spark):
+    rng = random.Random(7)
+    invented = {"".join(rng.choices("abdekl", k=rng.randint(2, 6))).capitalize() for _ in range(3000)}
+    names = sorted(invented | {"Li", "Lin", "Lind", "O'Neil", "O'Neill"})
+    text = "".join(f"Mr. {name} came; " for name in names) + "Lindo stayed; " + ", ".join(map(str.upper, names))
+    (row,) = surrogates.replace_personal_data(documents(spark, [text]), KEY).collect()
+    replaced = [row.text[span.start : span.end].upper() for span in row.surrogates]
+    assert replaced[: len(names)] == replaced[len(names) :] and len(set(replaced)) == len(names)
+    assert "Lindo stayed" in row.text
