@@ -60,7 +60,7 @@ def stored_report(spark: SparkSession, store: str, *, export: str | None = None)
     report = read_report(Store(spark, store))
     export = export or scratch_folder(spark, "contact-list")
     in_order = report.outreach.rows.coalesce(1).sortWithinPartitions("position")
-    catalog.OUTREACH.writer(in_order).mode("errorifexists").save(export)
+    catalog.OUTREACH.writer(in_order).save(export)
     log.info("The contact list of %s is in %s.", report.outreach.day, export)
 
     def section(name: str, panel: Served, label: str, value: str, position: str = "position") -> DataFrame:

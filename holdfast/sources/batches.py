@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.sources import files
+from holdfast.sources import drafts, files
 from holdfast.sources.store import Store, Table
 
 BATCH = "batch"
@@ -75,7 +75,8 @@ class BatchTable:
 
     def _save(self, rows: DataFrame, path: str) -> DataFrame:
         rows = self.table.project(rows)
-        self.table.writer(rows.sortWithinPartitions(*self.table.order) if self.table.order else rows).save(path)
+        with drafts.replacing(self.store.spark, path) as draft:
+            self.table.writer(rows.sortWithinPartitions(*self.table.order) if self.table.order else rows).save(draft)
         return self.table.reader(self.store.spark).load(path)
 
     def _parts(self, through: int | None) -> list[str]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import flag
 from holdfast.functions.times import WALL_CLOCK, is_one_of, midnight
 from holdfast.runtime import concurrently, materialize
-from holdfast.sources import files
+from holdfast.sources import drafts, files
 from holdfast.sources.raw import STREAM_SCHEMAS
 from holdfast.sources.store import Store, Table
 
@@ -90,13 +90,13 @@ def cut_deliveries(
             earlier = paths(folder, holders) + (paths(moved_to, holders) if moved_to else [])
             delivered = feed.table.reader(spark).load(earlier)
             fresh = fresh.union(materialize(of_days(rows, grown).exceptAll(of_days(delivered, grown))))
-        _write_cut(feed._replace(rows=fresh), _bounds_passed(time, changed, count, first_date), f"{folder}/{cut}")
 
         for tally in changed:
             holders = ledger.get(str(tally.day), {}).get("cuts", [])
             ledger[str(tally.day)] = {"rows": tally.rows, "cuts": [*holders, cut]}
-        files.write_text(spark, f"{folder}/{cut}/{_LEDGER}", json.dumps(ledger))
-        files.touch(spark, f"{folder}/{cut}/{files.FINISHED}")
+        with drafts.replacing(spark, f"{folder}/{cut}") as draft:
+            _write_cut(feed._replace(rows=fresh), _bounds_passed(time, changed, count, first_date), draft)
+            files.write_text(spark, f"{draft}/{_LEDGER}", json.dumps(ledger))
         cuts.append(cut)
     return paths(folder, cuts)
 

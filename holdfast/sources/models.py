@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 
-from holdfast.sources import files
+from holdfast.sources import drafts
 from holdfast.sources.catalog import MODEL_METADATA
 from holdfast.sources.store import Store
 
@@ -18,16 +18,15 @@ STUDIO_MODEL = "studio_model"
 
 def save_model(store: Store, name: str, model: PipelineModel, day: date) -> None:
     """Save preprocessing and trees together, in place of that date's earlier model."""
-    draft = store.draft(name)
-    model.save(draft)
-    store.publish(draft, name, day)
+    with drafts.replacing(store.spark, store.path(name, day)) as draft:
+        model.save(draft)
 
 
 def load_model(store: Store, name: str, day: date) -> PipelineModel:
     """A completely saved model."""
-    if not files.exists(store.spark, f"{store.path(name, day)}/{files.FINISHED}"):
-        raise FileNotFoundError(f"No complete model is stored in {store.path(name, day)}.")
-    return PipelineModel.load(store.path(name, day))
+    if folder := drafts.published(store.spark, store.path(name, day)):
+        return PipelineModel.load(folder)
+    raise FileNotFoundError(f"No complete model is stored in {store.path(name, day)}.")
 
 
 def load_churn_model(store: Store, day: date) -> PipelineModel | None:

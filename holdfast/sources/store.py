@@ -2,17 +2,18 @@
 
 A dated result lies in ``<table>/snapshot_date=<date>`` and an undated one in ``<table>/current``. A result
 counts only once its ``_SUCCESS`` file exists, so a job that was stopped never serves half a table. It is written
-under ``<table>/_unfinished`` and takes its place only when complete, so a rerun that fails leaves the last result
-readable. The result that it replaces is kept under ``<table>/_replaced``.
+as a draft and takes its place only when complete, so a rerun that fails or is killed leaves the last result readable
+(see ``drafts``).
 """
 
 from __future__ import annotations
 
-import uuid
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.text import quoted_name
 from holdfast.functions.times import date_literal
 from holdfast.runtime import scratch_folder, small_frame
-from holdfast.sources import files
+from holdfast.sources import drafts, files
 
 DATE_COLUMN = "snapshot_date"
 
@@ -66,7 +67,7 @@ class Table:
         return spark.read.format(self.format).schema(self.columns).options(**_READ_OPTIONS[self.format])
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format(self.format).mode("overwrite").options(**_WRITE_OPTIONS[self.format])
+        writer = rows.write.format(self.format).options(**_WRITE_OPTIONS[self.format])
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
@@ -90,11 +91,17 @@ class Store:
 
     def has(self, table: Table, day: date | None = None) -> bool:
         """Whether a result is completely written."""
-        return files.exists(self.spark, f"{self.path(table.name, day)}/{files.FINISHED}")
+        return drafts.published(self.spark, self.path(table.name, day)) is not None
+
+    def locate(self, name: str, day: date | None = None) -> str:
+        """The folder from which to read a complete result."""
+        if found := drafts.published(self.spark, self.path(name, day)):
+            return found
+        raise FileNotFoundError(f"No complete result is stored in {self.path(name, day)}.")
 
     def dates(self, table: Table) -> list[date]:
         """The dates that have a complete result, ascending."""
-        found = files.finished_parts(self.spark, f"{self.root}/{table.name}", f"{DATE_COLUMN}=")
+        found = drafts.published_parts(self.spark, f"{self.root}/{table.name}", f"{DATE_COLUMN}=")
         return [date.fromisoformat(day) for day in found]
 
     def put(self, table: Table, rows: DataFrame, day: date | None = None) -> DataFrame:
@@ -103,30 +110,10 @@ class Store:
             rows = rows.withColumn("_place", F.monotonically_increasing_id()).orderBy(*table.order, "_place")
         elif table.order:
             rows = rows.orderBy(*table.order)
-        draft = self.draft(table.name)
-        table.writer(table.project(rows)).save(draft)
-        self.publish(draft, table.name, day)
+        with drafts.replacing(self.spark, self.path(table.name, day)) as draft:
+            table.writer(table.project(rows)).save(draft)
         return self.get(table, day)
 
-    def draft(self, name: str) -> str:
-        """An unused path at which to write a result before it is published."""
-        return f"{self.root}/{name}/_unfinished/{uuid.uuid4().hex}"
-
-    def publish(self, draft: str, name: str, day: date | None = None) -> None:
-        """Make a completely written folder the result, by renaming it."""
-        target, retired = self.path(name, day), None
-        if not files.exists(self.spark, f"{draft}/{files.FINISHED}"):
-            files.touch(self.spark, f"{draft}/{files.FINISHED}")
-        if files.exists(self.spark, target):
-            retired = f"{self.root}/{name}/_replaced/{day or 'current'}-{uuid.uuid4().hex}"
-            files.move(self.spark, target, retired)
-        try:
-            files.move(self.spark, draft, target)
-        except BaseException:
-            if retired:
-                files.move(self.spark, retired, target)
-            raise
-
     def put_as(self, name: str, rows: DataFrame, day: date | None = None) -> DataFrame:
         """``put`` for a Parquet table that takes its columns from ``rows``."""
         return self.put(Table(name, rows.schema.toDDL()), rows, day)
@@ -146,30 +133,28 @@ class Store:
         rows = table.project(rows, F.col(dated_by).alias(DATE_COLUMN))
         if table.order:
             rows = rows.repartition(DATE_COLUMN).sortWithinPartitions(DATE_COLUMN, *table.order)
-        draft, prefix = self.draft(table.name), f"{DATE_COLUMN}="
+        draft, prefix = drafts.draft_in(f"{self.root}/{table.name}"), f"{DATE_COLUMN}="
         table.writer(rows).partitionBy(DATE_COLUMN).save(draft)
 
         parts = (name for name in files.children(self.spark, draft) if name.startswith(prefix))
         written = {date.fromisoformat(name.removeprefix(prefix)) for name in parts}
         for day in written:
-            self.publish(f"{draft}/{prefix}{day}", table.name, day)
+            drafts.publish(self.spark, f"{draft}/{prefix}{day}", self.path(table.name, day))
         for day in set(expected) - written:
             self.put(table, self.empty(table), day)
         return self.get_dates(table, sorted(written)).withColumnRenamed(DATE_COLUMN, dated_by)
 
     def get(self, table: Table, day: date | None = None) -> DataFrame:
         """One complete result."""
-        if not self.has(table, day):
-            raise FileNotFoundError(f"No complete result is stored in {self.path(table.name, day)}.")
-        return table.reader(self.spark).load(self.path(table.name, day))
+        return table.reader(self.spark).load(self.locate(table.name, day))
 
     def get_dates(self, table: Table, days: Sequence[date]) -> DataFrame:
         """The results of stored ``days``, led by a ``snapshot_date`` column. Other dates are not listed."""
         if not days:
             return self.empty(table).select(date_literal(date.min).alias(DATE_COLUMN), "*")
-        reader = table.reader(self.spark).option("basePath", f"{self.root}/{table.name}")
-        rows = reader.load([self.path(table.name, day) for day in days])
-        return table.project(rows, F.col(DATE_COLUMN).cast("date"))
+        by_parent = groupby(sorted(self.locate(table.name, day) for day in days), posixpath.dirname)
+        parts = (table.reader(self.spark).load(list(folders), basePath=parent) for parent, folders in by_parent)
+        return reduce(DataFrame.union, (table.project(rows, F.col(DATE_COLUMN).cast("date")) for rows in parts))
 
     def serve(self, *choices: Table, wanted: date | None = None) -> Served | None:
         """The ``wanted`` date if it is stored, else the latest, even if that is later than wanted.

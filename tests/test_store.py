@@ -11,6 +11,9 @@ from holdfast.plans import ingest, snapshots
 from holdfast.runtime import small_frame
 from holdfast.sources import catalog
 from holdfast.sources.batches import BatchTable, newest_by
+from holdfast.sources.deliveries import Feed, cut_deliveries
+from holdfast.sources.files import move
+from holdfast.sources.raw import STREAM_SCHEMAS
 from holdfast.sources.store import Table
 from tests.support import assert_as_stated, assert_same_rows, at, file_versions, rows_of
 
@@ -151,6 +154,42 @@ def test_a_failed_rerun_leaves_the_last_result_readable(spark, store):
     assert rows_of(spark.read.parquet(f"{store.root}/{NOTES.name}")) == [("a", 3, JULY)]
 
 
+def stop(*_):
+    raise RuntimeError("stopped on purpose")
+
+
+@pytest.mark.parametrize(("renames", "served"), [(0, 1), (1, 1), (2, 2)])
+def test_a_kill_between_any_two_renames_leaves_a_whole_result(spark, store, monkeypatch, renames, served):
+    for day in (JULY, AUGUST):
+        store.put(NOTES, notes(spark, a=1), day)
+    steps = iter([move] * renames)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr("holdfast.sources.files.move", lambda *arguments: next(steps, stop)(*arguments))
+        store.put(NOTES, notes(spark, a=2), AUGUST)
+    assert store.serve(NOTES).day == AUGUST and rows_of(store.get(NOTES, AUGUST)) == [("a", served)]
+    assert sorted(rows_of(store.get_dates(NOTES, store.dates(NOTES)))) == [(JULY, "a", 1), (AUGUST, "a", served)]
+
+    store.put(NOTES, notes(spark, a=3), AUGUST)
+    assert sorted(rows_of(spark.read.parquet(f"{store.root}/{NOTES.name}"))) == [("a", 1, JULY), ("a", 3, AUGUST)]
+
+
+def test_a_batch_that_fails_when_repeated_keeps_its_rows(spark, store):
+    table = BatchTable(store, NOTES)
+    table.write(notes(spark, a=1), 0)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.write(spark.range(2).selectExpr("'a' AS key", "1 div id AS value"), 0)
+    assert rows_of(table.read()) == [("a", 1, 0)]
+
+
+def test_an_interrupted_cut_repeated_in_fewer_deliveries_gives_each_row_once(spark, store, monkeypatch):
+    rows = [("A", "2024-09-01", "Row", at(f"2024-09-0{day}")) for day in range(1, 9)]
+    feed = Feed("attendance", small_frame(spark, rows, STREAM_SCHEMAS["attendance"]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr("holdfast.sources.files.write_text", stop)
+        cut_deliveries(feed, store.root, 4)
+    assert_same_rows(rows_of(feed.table.reader(spark).load(cut_deliveries(feed, store.root, 2))), rows)
+
+
 def test_jobs_can_start_from_the_stored_clean_tables(spark, store, awkward_dir):
     for job in (ingest.attendance_ingest, ingest.roster_ingest):
         job(spark, awkward_dir, store=store.root)
