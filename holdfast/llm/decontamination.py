@@ -1,14 +1,16 @@
 """Finding benchmark items inside training documents.
 
-Windows of each item's size slide over every document, word by word. A multi-index table returns every item whose
-SimHash is within a radius of a window's, and the exact weighted Jaccard similarity of their shingles decides. Words
-are runs of letters and digits, so case, punctuation and line breaks hide nothing.
+A stretch of a document counts as an item by the exact weighted Jaccard similarity of their shingles. It can only be
+similar enough if it holds one of the item's heaviest shingles, its anchors. So every shingle of every document is
+looked up among the anchors, and a window of the item's size slides over each hit, word by word. That finds all that a
+comparison of every window with every item would, which no radius around a SimHash can promise. Words are runs of
+letters and digits, so case, punctuation and line breaks hide nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +32,10 @@ from holdfast.operators.ordering import running_totals
 from holdfast.runtime import materialize
 
 WORD_CATEGORIES = "LMN"
+# Shares of an item's weight are counted in so many parts, so that their running totals are exact.
+_WHOLE = 2**32
+# Similarities are rounded to so many digits, so that one right on the threshold is not lost to floating point.
+_DIGITS = 12
 _EVIDENCE = pa.schema({"similarity": pa.float64(), "distance": pa.int32(), "start": pa.int64(), "end": pa.int64()})
 
 
@@ -37,14 +43,13 @@ _EVIDENCE = pa.schema({"similarity": pa.float64(), "distance": pa.int32(), "star
 class Matching:
     """When a stretch of a document counts as a benchmark item.
 
-    So that items of almost equal size can share a window, it may fall short of an item by the share
-    ``size_tolerance``, and every stretch of its size in the item is indexed; 0 gives each size its own window. The
+    A stretch has as many words as the item. One that the start or end of the text cuts off may fall short by up to the
+    share ``size_tolerance`` (see ``window_size``), and a text that is shorter still is compared as a whole. The
     similarity is always that of the whole item. At most ``block_words`` words of the benchmark, plus one item, are
     sent to the tasks at a time; a larger benchmark takes one pass over the corpus per block, with the same result.
     """
 
     shingle_words: int = 5
-    radius: int = 11
     min_similarity: float = 0.8
     size_tolerance: float = 0.1
     block_words: int = 250_000
@@ -54,8 +59,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching(
     """One row per document and ``benchmark`` item (``item_id``, ``text``) found in it.
 
     ``start`` and ``end`` (code points, end exclusive) mark the most similar stretch, the first among equals, and
-    ``distance`` is that of its fingerprint. A shingle weighs ``log(1 + items / items that hold it)``, so the wording
-    that many items share counts for little.
+    ``distance`` is that of its SimHash from the item's. A shingle weighs ``log(1 + items / items that hold it)``, so
+    the wording that many items share counts for little.
 
     Null and empty texts hold nothing. An item shorter than one shingle cannot be told from chance and matches nothing.
     Repeated documents or items give repeated rows, and null ids are carried along. Texts of any length are searched
@@ -144,95 +149,112 @@ def _search(index: _ItemIndex, schema: pa.Schema, batches: Iterable[pa.RecordBat
         yield pa.RecordBatch.from_pylist(leaks, schema)
 
 
+def _profile(item: dict, item_count: int, rule: Matching) -> dict:
+    """An item's distinct shingle ``hashes``, their ``shares`` of its weight, its ``anchors`` and its ``fingerprint``.
+
+    Shares are rounded up. Even so, the shingles that are no anchors together fall short of ``min_similarity``.
+    """
+    words, holders = item["words"], {entry["shingle"]: entry["rows"] for entry in item["shared"] or ()}
+    hashes = ShingleHasher(rule.shingle_words)(Words.of([" ".join(words)], WORD_CATEGORIES))
+    weights = np.log1p([item_count / holders.get(shingle, 1) for shingle in _shingles(words, rule)])
+    distinct, places, counts = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
+    shares = np.ceil(_WHOLE * weights[places] / weights.sum()).astype(np.int64) + 1
+    lightest_first = np.argsort(shares, kind="stable")
+    heaviest = lightest_first[np.cumsum((shares * counts)[lightest_first]) >= rule.min_similarity * _WHOLE]
+    return {"hashes": distinct, "shares": shares, "anchors": distinct[heaviest], "fingerprint": _fingerprint(hashes)}
+
+
 class _ItemIndex:
-    """One block of the benchmark, with a Hamming index for each window size."""
+    """One block of the benchmark, with a table of its items' anchors."""
 
     def __init__(self, items: Sequence[dict], item_count: int, rule: Matching):
         self.rule, self._item_count = rule, item_count
-        self._items = [(item["item_id"], item["words"]) for item in items]
+        self._items = [item | _profile(item, item_count, rule) for item in items]
         self._holders = {entry["shingle"]: entry["rows"] for item in items for entry in item["shared"] or ()}
-
-        hasher = ShingleHasher(rule.shingle_words)
-        fingerprints, origins = defaultdict(list), defaultdict(list)
-        for number, (_, words) in enumerate(self._items):
-            hashes = hasher(Words.of([" ".join(words)], WORD_CATEGORIES))
-            for size, first, found in window_fingerprints(hashes, [window_size(len(hashes), rule.size_tolerance)]):
-                fingerprints[size].append(found)
-                origins[size] += [(number, first + offset, len(words)) for offset in range(len(found))]
-        self._origins = {size: np.array(entries) for size, entries in origins.items()}
-        self._indexes = {size: HammingIndex(np.concatenate(parts), rule.radius) for size, parts in fingerprints.items()}
+        self._sizes = np.array([len(item["words"]) for item in items]) - rule.shingle_words + 1
+        anchors = [item["anchors"] for item in self._items]
+        self._owners = np.repeat(np.arange(len(items)), list(map(len, anchors)))
+        self._anchors = HammingIndex(np.concatenate(anchors).view(np.uint64), radius=0)
 
     def leaks(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, dict]]:
         """The number of the text, and the evidence, for every item that one of the texts holds."""
-        for (text, item), candidates in self._candidates(words, hashes).items():
-            item_id, item_words = self._items[item]
-            wanted, best = self._shingles(item_words), None
-            for distance, first, end in sorted(candidates.values()):
-                similarity = self._similarity(wanted, self._shingles(words.spelled(first, end)))
-                if similarity >= self.rule.min_similarity and (best is None or similarity > best["similarity"]):
-                    start, stop = words.starts[first] - words.offsets[text], words.ends[end - 1] - words.offsets[text]
-                    best = {"similarity": similarity, "distance": distance, "start": start, "end": stop}
-                if similarity == 1:
+        # Stretches rank by (similarity, -first, -end), so the first among equals wins.
+        best, too_little = {}, (round(self.rule.min_similarity, _DIGITS), -math.inf)
+        overhang = self.rule.shingle_words - 1
+        for text, number, firsts, ends in self._stretches(words, hashes):
+            item = self._items[number]
+            for ceiling, first, end in self._candidates(item, hashes, firsts, ends):
+                to_beat = best.get((text, number), too_little)
+                if (ceiling, -first, -end) <= to_beat:
                     break
-            if best:
-                yield text, {"item_id": item_id, **best}
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], dict[int, list[int]]]:
-        """Per text and item, the stretches where the item would lie, as [distance, first word, end].
-
-        Stretches with the same shingles are equally similar, and the sum of their hashes tells them. Only the nearest
-        and first of them is verified, so a text that repeats itself costs no more verifications than one repetition.
-        """
-        candidates, overhang = defaultdict(dict), self.rule.shingle_words - 1
-        totals = np.append(np.uint64(0), np.cumsum(hashes))
-        for size, span, run_start, fingerprints in self._windows(words, hashes):
-            for windows, entries, distances in self._indexes[size].search(fingerprints):
-                starts = run_start + windows
-                texts = words.first_word.searchsorted(starts, "right") - 1
-                lows, highs = words.first_word[texts], words.first_word[texts + 1]
-                items, offsets, lengths = self._origins[size][entries].T
-                firsts, ends = np.maximum(starts - offsets, lows), np.minimum(starts - offsets + lengths, highs)
-                contents = (totals.take(ends - overhang, mode="clip") - totals[firsts]).view(np.int64)
-                found = np.stack([texts, items, contents, distances, firsts, ends])
-                for text, item, content, *stretch in _least_per_key(found[:, starts + span + overhang <= highs], 3):
-                    known = candidates[text, item]
-                    known[content] = min(stretch, known.get(content, stretch))
-        return candidates
-
-    def _windows(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-        """Runs of fingerprints, each with the size to look them up under, the shingles they span, and their start.
-
-        A text that is a little shorter than a window stands for that window as a whole.
+                rank = self._similarity(item["words"], words.spelled(first, end + overhang)), -first, -end
+                if rank > to_beat:
+                    best[text, number] = rank
+        for (text, number), (similarity, *place) in best.items():
+            item, first, end = self._items[number], -place[0], -place[1]
+            differing = int.from_bytes(item["fingerprint"]) ^ int.from_bytes(_fingerprint(hashes[first:end]))
+            start, stop = np.array([words.starts[first], words.ends[end + overhang - 1]]) - words.offsets[text]
+            evidence = {"similarity": similarity, "distance": differing.bit_count(), "start": start, "end": stop}
+            yield text, {"item_id": item["item_id"], **evidence}
+
+    def _stretches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Runs of the stretches that hold an anchor: the text, the item, and their first shingles and ends."""
+        for hits, entries, _ in self._anchors.search(hashes):
+            order = np.lexsort((hits, self._owners[entries]))
+            hits, numbers = hits[order], self._owners[entries[order]]
+            texts, sizes = words.first_word.searchsorted(hits, "right") - 1, self._sizes[numbers]
+            apart = (np.diff(numbers) != 0) | (np.diff(texts) != 0) | (np.diff(hits) > sizes[1:])
+            for run, next_run in pairwise([0, *(np.flatnonzero(apart) + 1), len(hits)]):
+                text, size = int(texts[run]), int(sizes[run])
+                low, high = words.first_word[text], words.first_word[text + 1] - self.rule.shingle_words + 1
+                # Shingles from ``high`` on reach into the next text.
+                if hits[run] < high:
+                    starts = np.arange(hits[run] - size + 1, hits[next_run - 1] + 1)
+                    firsts, ends = np.maximum(starts, low), np.minimum(starts + size, high)
+                    long_enough = ends - firsts >= min(window_size(size, self.rule.size_tolerance), high - low)
+                    yield text, int(numbers[run]), firsts[long_enough], ends[long_enough]
+
+    def _candidates(
+        self, item: dict, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[float, int, int]]:
+        """The stretches of a run that may be similar enough, as (ceiling, first shingle, end), the highest first.
+
+        No stretch is more similar than the share of the item's weight that it holds. Stretches with the same shingles
+        are equally similar, and the sum of their hashes tells them. Only the first of them is given, so a run that
+        repeats itself costs no more verifications than one repetition.
         """
-        for size, first, fingerprints in window_fingerprints(hashes, list(self._indexes)):
-            yield size, size, first, fingerprints
-        for first, end in pairwise(words.first_word.tolist()):
-            span = end - first - self.rule.shingle_words + 1
-            if sizes := [size for size in self._indexes if max(self.rule.min_similarity * size, 1) <= span < size]:
-                ((_, _, whole),) = window_fingerprints(hashes[first : first + span], [span])
-                yield from ((size, span, first, whole) for size in sizes)
-
-    def _shingles(self, words: Sequence[str]) -> Counter:
-        return Counter(map(" ".join, zip(*(words[skip:] for skip in range(self.rule.shingle_words)), strict=False)))
+        covered = hashes[firsts[0] : ends[-1]].view(np.int64)
+        slots = item["hashes"].searchsorted(covered) % len(item["hashes"])
+        totals = np.zeros((2, len(covered) + 1), np.int64)
+        np.cumsum([item["shares"][slots] * (item["hashes"][slots] == covered), covered], axis=1, out=totals[:, 1:])
+        held, contents = totals[:, ends - firsts[0]] - totals[:, firsts - firsts[0]]
+        ceilings = np.minimum(held / _WHOLE, 1)
+        kept = np.flatnonzero(ceilings >= self.rule.min_similarity)
+        kept = kept[np.unique(contents[kept], return_index=True)[1]]
+        kept = kept[np.lexsort((kept, -ceilings[kept]))]
+        return zip(ceilings[kept].tolist(), firsts[kept].tolist(), ends[kept].tolist(), strict=True)
 
     def _weight(self, shingles: Counter) -> float:
         return math.fsum(
             count * math.log1p(self._item_count / self._holders.get(shingle, 1)) for shingle, count in shingles.items()
         )
 
-    def _similarity(self, one: Counter, other: Counter) -> float:
-        return self._weight(one & other) / self._weight(one | other)
+    def _similarity(self, item_words: Sequence[str], stretch: Sequence[str]) -> float:
+        one, other = (Counter(_shingles(words, self.rule)) for words in (item_words, stretch))
+        return round(self._weight(one & other) / self._weight(one | other), _DIGITS)
+
+
+def _shingles(words: Sequence[str], rule: Matching) -> Iterator[str]:
+    return map(" ".join, zip(*(words[skip:] for skip in range(rule.shingle_words)), strict=False))
 
 
-def _least_per_key(fields: np.ndarray, key_fields: int) -> list[list[int]]:
-    """Of the records (columns) that agree in their first ``key_fields`` fields (rows), the one that sorts first."""
-    ordered = fields[:, np.lexsort(fields[::-1])]
-    keys = ordered[:key_fields]
-    return ordered[:, np.diff(keys, prepend=~keys[:, :1]).any(axis=0)].T.tolist()
+def _fingerprint(hashes: np.ndarray) -> bytes:
+    ((_, _, whole),) = window_fingerprints(hashes, [len(hashes)])
+    return whole.tobytes()
 
 
 def window_size(shingles: int, tolerance: float) -> int:
-    """The window for an item: the largest size that fits in it, on a ladder whose steps are ``tolerance`` apart."""
+    """An item's shortest window: the largest size that fits in it, on a ladder with steps ``tolerance`` apart."""
     size = 1
     while (larger := int(size / (1 - tolerance)) + 1) <= shingles:
         size = larger

@@ -120,17 +120,12 @@ def test_leaks_equal_a_comparison_of_every_window_with_every_item(spark):
     def shingles(words):
         return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
 
-    def bits(words):
-        hashes = windows.ShingleHasher(5)(Words.of([" ".join(words)], "L"))
-        return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(hashes)
-
     def weight(held):
         return math.fsum(count * math.log1p(len(items) / (holders[key] or 1)) for key, count in held.items())
 
     def best_similarity(text, item):
-        stretches = (text[at : at + len(item)] for at in range(len(text) - len(item) + 1))
-        near = [shingles(words) for words in stretches if (bits(words) != bits(item)).sum() <= rule.radius]
-        return max((weight(held & shingles(item)) / weight(held | shingles(item)) for held in near), default=0)
+        stretches = (shingles(text[at : at + len(item)]) for at in range(len(text) - len(item) + 1))
+        return max((weight(held & shingles(item)) / weight(held | shingles(item)) for held in stretches), default=0)
 
     holders = Counter(shingle for item in items for shingle in shingles(item))
     best = {(doc, at): best_similarity(text, item) for doc, text in enumerate(texts) for at, item in enumerate(items)}
@@ -141,6 +136,38 @@ def test_leaks_equal_a_comparison_of_every_window_with_every_item(spark):
     assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(expected)
 
 
+def test_every_edited_copy_that_is_similar_enough_is_found(spark):
+    # The items and their corrupted copies are made up for the test.
+    rng = random.Random(7)
+    items = [[f"w{size}x{at}" for at in range(size)] for size in (48, 49, 50, 56, 59)]
+    copies = [[*item[:at], "changed", *item[at + 1 :]] for item in items for at in range(len(item))]
+    texts = [prose(rng, 20).split() + copy + prose(rng, 20).split() for copy in copies]
+
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def best_similarity(text, item):
+        wanted = shingles(item)
+        stretches = (shingles(text[at : at + len(item)]) for at in range(len(text) - len(item) + 1))
+        return max(len(held & wanted) / len(held | wanted) for held in stretches)
+
+    best = {(doc, at): best_similarity(text, item) for doc, text in enumerate(texts) for at, item in enumerate(items)}
+    expected = {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
+    docs, benchmark = documents(spark, map(" ".join, texts)), benchmark_of(spark, map(" ".join, items))
+    leaks = decontamination.find_leaks(docs, benchmark).collect()
+    assert min(expected.values()) == 0.8 and len(expected) < len(texts)
+    assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(expected)
+
+
+def test_an_item_is_found_without_the_long_prompt_that_all_items_share(spark):
+    rng = random.Random(8)
+    prompt = prose(rng, 34, "bb")
+    items = [f"{prompt} {prose(rng, 40)}" for _ in range(200)]
+    tails = [" ".join(item.split()[30:]) for item in items[:20]]
+    leaks = decontamination.find_leaks(documents(spark, tails), benchmark_of(spark, items)).collect()
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(at, at) for at in range(20)]
+
+
 def test_odd_rows_and_odd_items(spark, without_broadcasts):
     docs, rows = odd_documents(spark), odd_rows()
     at_the_very_end = " ".join(rows[3][1].split()[-30:])
