@@ -48,17 +48,19 @@ SHAPES = (
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.05),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.55),
+    CharacterClass("entropy_lower36", string.ascii_lowercase + string.digits, 20, 3.6),
+    CharacterClass("entropy_upper36", string.ascii_uppercase + string.digits, 20, 3.6),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
 )
 
 # Strings that look random and are no secret: UUIDs, integrity hashes, placeholders, alphabets, and names or paths
-# that consist of words and numbers.
+# that consist of words and numbers. Letters of one case that fill a whole window are left to their entropy.
 ALLOWED = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|sample|dummy|placeholder|changeme|redacted",
     r"(?i)abcdefgh|01234567|12345678|qwertyui",
-    r"^(?:(?:[A-Z]*+(?:[A-Z]?[a-z]{2,}+)*+|[a-z])[0-9]*+(?:[+/_-]|$))++$",
+    r"^(?:(?:[A-Z]{0,19}+(?:[A-Z]?[a-z]{2,19}+(?![a-z]))*+|[a-z])[0-9]*+(?:[+/_-]|$))++$",
 )
 
 
@@ -126,8 +128,13 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
 
     def once_each(spans: Column) -> Column:
         def is_new(span: Column, at: Column) -> Column:
-            before = F.get(spans, at - 1)
-            return F.isnull(before["entropy"]) | (before["start"] != span["start"]) | (before["end"] != span["end"])
+            def differs(before: Column) -> Column:
+                elsewhere = (before["start"] != span["start"]) | (before["end"] != span["end"])
+                return F.isnull(before["entropy"]) | elsewhere
+
+            # At most one span of each class starts at the same place.
+            steps = F.sequence(F.lit(1), F.lit(max(len(rules.classes) - 1, 1)))
+            return F.forall(steps, lambda back: differs(F.get(spans, at - back)))
 
         return F.filter(spans, is_new)
 
