@@ -10,6 +10,7 @@ letters and digits, so case, punctuation and line breaks hide nothing.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -25,11 +29,12 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from holdfast.llm.batches import limit_batches
 from holdfast.llm.characters import Words, in_slices
 from holdfast.llm.expressions import document_identity
-from holdfast.llm.hamming import HammingIndex
+from holdfast.llm.hamming import BITS, HammingIndex
 from holdfast.llm.windows import ShingleHasher, window_fingerprints
 from holdfast.operators.joins import join_evenly
 from holdfast.operators.ordering import running_totals
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, scratch_folder
+from holdfast.sources import files
 
 WORD_CATEGORIES = "LMN"
 # Shares of an item's weight are counted in so many parts, so that their running totals are exact.
@@ -37,6 +42,7 @@ _WHOLE = 2**32
 # Similarities are rounded to so many digits, so that one right on the threshold is not lost to floating point.
 _DIGITS = 12
 _EVIDENCE = pa.schema({"similarity": pa.float64(), "distance": pa.int32(), "start": pa.int64(), "end": pa.int64()})
+_PROFILE = pa.schema(dict.fromkeys(("hashes", "shares", "anchors"), pa.list_(pa.int64())) | {"fingerprint": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -46,7 +52,7 @@ class Matching:
     A stretch has as many words as the item. One that the start or end of the text cuts off may fall short by up to the
     share ``size_tolerance`` (see ``window_size``), and a text that is shorter still is compared as a whole. The
     similarity is always that of the whole item. At most ``block_words`` words of the benchmark, plus one item, are
-    sent to the tasks at a time; a larger benchmark takes one pass over the corpus per block, with the same result.
+    read by a task at a time; a larger benchmark takes one pass over the corpus per block, with the same result.
     """
 
     shingle_words: int = 5
@@ -92,16 +98,20 @@ def _with_verdicts(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> Dat
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
-    limit_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(document_identity().alias("identity"), "text")
     items, item_count = _weighted_items(benchmark, rule)
     ids = [to_arrow_schema(texts.schema).field("identity"), to_arrow_schema(items.schema).field("item_id")]
     schema = pa.schema([*ids, *_EVIDENCE])
 
-    leaks = docs.sparkSession.createDataFrame(schema.empty_table())
+    folder = scratch_folder(spark, "benchmark")
+    profiled = from_arrow_schema(pa.schema([*to_arrow_schema(items.schema), *_PROFILE]))
+    items.mapInArrow(partial(_with_profiles, item_count, rule), profiled).write.partitionBy("block").parquet(folder)
+
+    leaks = spark.createDataFrame(schema.empty_table())
     for (block,) in items.select("block").distinct().collect():
-        members = items.where(F.col("block") == block).toArrow().to_pylist()
-        search = partial(_search, _ItemIndex(members, item_count, rule), schema)
+        search = partial(_search, files.full_uri(spark, f"{folder}/block={block}"), item_count, rule, schema)
         leaks = leaks.unionByName(materialize(texts.mapInArrow(search, from_arrow_schema(schema))))
     return leaks
 
@@ -137,8 +147,12 @@ def _weighted_items(benchmark: DataFrame, rule: Matching) -> tuple[DataFrame, in
     return materialize(placed.select("item_id", "words", "shared", block.alias("block"))), items.count()
 
 
-def _search(index: _ItemIndex, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = ShingleHasher(index.rule.shingle_words)
+def _search(
+    block_uri: str, item_count: int, rule: Matching, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", block_uri))
+    index = _ItemIndex(pq.read_table(path, filesystem=system, partitioning=None, use_threads=False), item_count, rule)
+    hasher = ShingleHasher(rule.shingle_words)
     for batch in batches:
         identities, done, leaks = batch["identity"], 0, []
         for run in in_slices(batch["text"]):
@@ -149,6 +163,12 @@ def _search(index: _ItemIndex, schema: pa.Schema, batches: Iterable[pa.RecordBat
         yield pa.RecordBatch.from_pylist(leaks, schema)
 
 
+def _with_profiles(item_count: int, rule: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        added = pa.RecordBatch.from_pylist([_profile(item, item_count, rule) for item in batch.to_pylist()], _PROFILE)
+        yield pa.record_batch([*batch.columns, *added.columns], [*batch.schema.names, *_PROFILE.names])
+
+
 def _profile(item: dict, item_count: int, rule: Matching) -> dict:
     """An item's distinct shingle ``hashes``, their ``shares`` of its weight, its ``anchors`` and its ``fingerprint``.
 
@@ -167,14 +187,19 @@ def _profile(item: dict, item_count: int, rule: Matching) -> dict:
 class _ItemIndex:
     """One block of the benchmark, with a table of its items' anchors."""
 
-    def __init__(self, items: Sequence[dict], item_count: int, rule: Matching):
-        self.rule, self._item_count = rule, item_count
-        self._items = [item | _profile(item, item_count, rule) for item in items]
-        self._holders = {entry["shingle"]: entry["rows"] for item in items for entry in item["shared"] or ()}
-        self._sizes = np.array([len(item["words"]) for item in items]) - rule.shingle_words + 1
-        anchors = [item["anchors"] for item in self._items]
-        self._owners = np.repeat(np.arange(len(items)), list(map(len, anchors)))
-        self._anchors = HammingIndex(np.concatenate(anchors).view(np.uint64), radius=0)
+    def __init__(self, items: pa.Table, item_count: int, rule: Matching):
+        self.rule, self._item_count, self._items = rule, item_count, items
+        self._holders = {entry["shingle"]: entry["rows"] for entry in pc.list_flatten(items["shared"]).to_pylist()}
+        self._sizes = pc.list_value_length(items["words"]).to_numpy() - rule.shingle_words + 1
+        self._owners = np.repeat(np.arange(len(items)), pc.list_value_length(items["anchors"]).to_numpy())
+        self._anchors = HammingIndex(pc.list_flatten(items["anchors"]).to_numpy().view(np.uint64), radius=0)
+        self._unpacked = {}
+
+    def _item(self, number: int) -> dict:
+        if number not in self._unpacked:
+            (item,) = self._items.slice(number, 1).to_pylist()
+            self._unpacked[number] = item | {name: np.array(item[name], np.int64) for name in ("hashes", "shares")}
+        return self._unpacked[number]
 
     def leaks(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, dict]]:
         """The number of the text, and the evidence, for every item that one of the texts holds."""
@@ -182,7 +207,7 @@ class _ItemIndex:
         best, too_little = {}, (round(self.rule.min_similarity, _DIGITS), -math.inf)
         overhang = self.rule.shingle_words - 1
         for text, number, firsts, ends in self._stretches(words, hashes):
-            item = self._items[number]
+            item = self._item(number)
             for ceiling, first, end in self._candidates(item, hashes, firsts, ends):
                 to_beat = best.get((text, number), too_little)
                 if (ceiling, -first, -end) <= to_beat:
@@ -191,8 +216,8 @@ class _ItemIndex:
                 if rank > to_beat:
                     best[text, number] = rank
         for (text, number), (similarity, *place) in best.items():
-            item, first, end = self._items[number], -place[0], -place[1]
-            differing = int.from_bytes(item["fingerprint"]) ^ int.from_bytes(_fingerprint(hashes[first:end]))
+            item, first, end = self._item(number), -place[0], -place[1]
+            differing = (item["fingerprint"] ^ _fingerprint(hashes[first:end])) % 2**BITS
             start, stop = np.array([words.starts[first], words.ends[end + overhang - 1]]) - words.offsets[text]
             evidence = {"similarity": similarity, "distance": differing.bit_count(), "start": start, "end": stop}
             yield text, {"item_id": item["item_id"], **evidence}
@@ -248,9 +273,9 @@ def _shingles(words: Sequence[str], rule: Matching) -> Iterator[str]:
     return map(" ".join, zip(*(words[skip:] for skip in range(rule.shingle_words)), strict=False))
 
 
-def _fingerprint(hashes: np.ndarray) -> bytes:
+def _fingerprint(hashes: np.ndarray) -> int:
     ((_, _, whole),) = window_fingerprints(hashes, [len(hashes)])
-    return whole.tobytes()
+    return whole.view(np.int64).item()
 
 
 def window_size(shingles: int, tolerance: float) -> int:

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -168,6 +169,22 @@ def test_an_item_is_found_without_the_long_prompt_that_all_items_share(spark):
     assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(at, at) for at in range(20)]
 
 
+def test_items_are_read_and_hashed_only_in_tasks(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [prose(rng, 30) for _ in range(6)]
+    docs, benchmark = documents(spark, [*items, prose(rng, 30)]), benchmark_of(spark, items)
+    caller, usual_hashes = os.getpid(), windows.ShingleHasher.__call__
+
+    def hashes_in_a_task(hasher, words):
+        assert os.getpid() != caller
+        return usual_hashes(hasher, words)
+
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("The items were collected."))
+    monkeypatch.setattr(windows.ShingleHasher, "__call__", hashes_in_a_task)
+    leaks = decontamination.find_leaks(docs, benchmark, Matching(block_words=70)).collect()
+    assert sorted((leak.doc_id, leak.item_id, leak.distance) for leak in leaks) == [(at, at, 0) for at in range(6)]
+
+
 def test_odd_rows_and_odd_items(spark, without_broadcasts):
     docs, rows = odd_documents(spark), odd_rows()
     at_the_very_end = " ".join(rows[3][1].split()[-30:])
