@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ROWS_PER_TASK = 250_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -59,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Count ``rows`` and deal them by ``key`` to as many tasks as they need; few rows are left as they are.
+
+    A grouping or window over ``key`` then takes no further shuffle, and more rows mean more tasks, not larger ones.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key) if tasks > 1 else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

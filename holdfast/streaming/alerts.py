@@ -18,7 +18,7 @@ from holdfast.functions.times import day_number, days, is_one_of, midnight, next
 from holdfast.operators.cleaning import clean_checkins
 from holdfast.operators.joins import narrowing_to
 from holdfast.operators.scores import finite_scores
-from holdfast.runtime import distinct_dates, materialize
+from holdfast.runtime import distinct_dates, materialize, spread_by
 from holdfast.settings import Settings
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
 from holdfast.sources.store import Store, Table
@@ -98,7 +98,7 @@ class AtRiskReturns:
     """Matches very high scores with the member's check-ins of the following two weeks, whichever lands first.
 
     Both streams are reduced to one row per member and day, so the match is a window over a member's days and
-    not a join of their rows.
+    not a join of their rows. Both steps take as many tasks as their rows need.
     """
 
     def __init__(self, store: Store, settings: Settings):
@@ -116,7 +116,9 @@ class AtRiskReturns:
         return [each_batch(flags.unionByName(visits, allowMissingColumns=True), self.store, RETURNS.name, self._match)]
 
     def _match(self, events: DataFrame, batch: int) -> None:
-        per_day = events.groupBy("member_id", "day").agg(
+        # Few members come twice a day, so combining before the shuffle would hold nearly every row that a task reads.
+        dealt = spread_by(events, "member_id", "day")
+        per_day = dealt.groupBy("member_id", "day").agg(
             F.max("score").alias("score"),
             F.min("class_ts").alias("first_return"),
             F.count("class_ts").alias("return_checkins"),
@@ -129,7 +131,7 @@ class AtRiskReturns:
 
         member_days = Window.partitionBy("member_id").orderBy(F.unix_date("day"))
         following = member_days.rangeBetween(1, RETURN_DAYS)
-        matches = relevant.select(
+        matches = spread_by(relevant, "member_id").select(
             "member_id",
             F.col("day").alias("scored_on"),
             "score",

@@ -5,10 +5,11 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from holdfast import Store
+from holdfast import Store, runtime
 from holdfast.cli import jobs
 from holdfast.operators.roster import first_checkins
 from holdfast.plans import live
@@ -114,6 +115,24 @@ def test_an_alert_is_raised_closed_split_and_withdrawn(landing):
     assert rows_of(later.read()) == [("A", at("2024-09-20"), at("2024-10-04"), None)]
 
 
+@pytest.mark.parametrize("member_count", [300, 1200])
+def test_more_returns_take_more_tasks_and_not_larger_ones(landing, monkeypatch, member_count):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    ids, scored_on = [f"M{number}" for number in range(member_count)], date(2024, 9, 1)
+    times = ["2024-09-02 06:00:00", "2024-09-02 18:00:00", "2024-09-15 00:00:00"]
+    landing.land("external_scores", [(member, scored_on, 0.9) for member in ids] * 2)
+    landing.land("attendance", [(member, time, None, at("2024-09-27")) for member in ids for time in times])
+    job = alerts.AtRiskReturns(landing.store, DEFAULTS)
+    landing.run(job, "external_scores", "attendance")
+    assert_same_rows(rows_of(job.read()), [(member, scored_on, 0.9, at(times[0]), 3) for member in ids])
+
+    def most_from_one_task(table):
+        return max(pq.read_metadata(path).num_rows for path in table.unfolded().inputFiles())
+
+    assert most_from_one_task(job.signals) <= 200
+    assert most_from_one_task(job.returns) <= 100  # a match is made of three signals, and hashing deals unevenly
+
+
 @pytest.mark.parametrize("job", [live.incremental_feature_refresh, live.roster_upsert], ids=lambda job: job.__name__)
 def test_merges_resume_without_redoing_finished_batches(spark, awkward_dir, tmp_path, monkeypatch, job):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
