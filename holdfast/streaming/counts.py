@@ -17,7 +17,7 @@ from holdfast.functions.times import days, is_one_of, month_number
 from holdfast.operators.cleaning import clean_checkins
 from holdfast.operators.cohorts import cohort_members, describe_cells
 from holdfast.operators.joins import narrowing_to
-from holdfast.runtime import distinct_dates, materialize
+from holdfast.runtime import distinct_dates, materialize, spread_by
 from holdfast.settings import Settings
 from holdfast.sources import catalog
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
@@ -39,8 +39,11 @@ def record_newcomers(seen: BatchTable, visitors: DataFrame, batch: int) -> DataF
     """Add to ``seen`` the materialized, distinct ``visitors`` that no earlier batch brought, and return them."""
     (period,) = seen.table.order
     same_members = seen.read(through=batch - 1, narrow=narrowing_to(visitors.select("member_id")))
-    earlier = same_members.where(is_one_of(period, distinct_dates(visitors, period))).drop(BATCH)
-    return seen.write(visitors.join(earlier, earlier.columns, "left_anti"), batch)
+    earlier = same_members.where(is_one_of(period, distinct_dates(visitors, period)))
+    key = earlier.drop(BATCH).columns
+    # A grouping, because Spark would move an anti join ahead of the spreading and run it in a few large tasks.
+    both = spread_by(earlier.unionByName(visitors.select(key), allowMissingColumns=True), period, "member_id")
+    return seen.write(both.groupBy(key).agg(F.count(BATCH).alias("times_seen")).where("times_seen = 0"), batch)
 
 
 def _add_to(totals: BatchTable, increments: DataFrame, key: list[str], batch: int) -> None:
@@ -77,8 +80,9 @@ class DailyAttendance:
         key = ["class_date", "class_type"]
         day = F.col("class_ts").cast("date")
         cells = checkins.withColumns({"class_date": day, "class_type": F.lower("class_type")})
+        dealt = spread_by(cells, *key, "member_id")
         per_member = materialize(
-            cells.groupBy(*key, "member_id").agg(
+            dealt.groupBy(*key, "member_id").agg(
                 F.count_if(~F.col("is_late")).alias("checkins"), F.count_if("is_late").alias("late_checkins")
             )
         )

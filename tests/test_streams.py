@@ -133,6 +133,23 @@ def test_more_returns_take_more_tasks_and_not_larger_ones(landing, monkeypatch,
     assert most_from_one_task(job.returns) <= 100  # a match is made of three signals, and hashing deals unevenly
 
 
+@pytest.mark.parametrize("name", ["stream_daily_attendance", "stream_cohort_retention", "stream_latest_risk"])
+def test_many_newcomers_are_sorted_and_written_by_many_tasks(spark, awkward_dir, landing, monkeypatch, name):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    build, tables = STREAMS[name]
+    job = build(landing.store, Inputs(spark, awkward_dir, DEFAULTS))
+    for member_count in (600, 2400):
+        ids = [f"M{number}" for number in range(member_count)]
+        landing.land("external_scores", [(member, date(2024, 9, 1), 0.9) for member in ids])
+        landing.land("attendance", [(member, "2024-09-02 06:00:00", None, at("2024-09-03")) for member in ids])
+        landing.run(job, *tables)
+
+    seen = job.seen if name == "stream_latest_risk" else job.visitors
+    from_each_task = [pq.read_metadata(path).num_rows for path in seen.unfolded().inputFiles()]
+    assert sum(from_each_task) == 2400
+    assert max(from_each_task) <= 250  # hashing deals unevenly
+
+
 @pytest.mark.parametrize("job", [live.incremental_feature_refresh, live.roster_upsert], ids=lambda job: job.__name__)
 def test_merges_resume_without_redoing_finished_batches(spark, awkward_dir, tmp_path, monkeypatch, job):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
