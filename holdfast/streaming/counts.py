stream_daily_attendance: read and shuffle each batch once

Symptom: Every batch of check-ins was read and parsed three times and shuffled twice.
Evidence: On 7.5 million check-ins, a count for sizing tasks, a per-member grouping and a separate query for late rows each scanned all deliveries; that grouping shuffled 130 MB, and the search for new visitors then grouped the same rows again.
Fix: One query checkpoints the cleaned batch and takes late rows, new visitors and counts from it, without the per-member grouping. Visitors are spread by their whole key. Stores whose late rows already have their own query keep it, so they resume safely.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1484 -> 1132 s, shuffle 2.77 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 6499 -> 5098 s, shuffle 17.18 -> 7.99 GB, spill 4.74 -> 4.60 GB, read 25.08 -> 15.08 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 1239 -> 1048 s, shuffle 2.35 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.50 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 126 -> 122 MB.

@@ -8,21 +8,23 @@ watermark is used, so a wrong clock cannot cause other rows to be dropped.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.functions.numbers import flag
 from holdfast.functions.times import days, is_one_of, month_number
 from holdfast.operators.cleaning import clean_checkins
 from holdfast.operators.cohorts import cohort_members, describe_cells
 from holdfast.operators.joins import narrowing_to
 from holdfast.runtime import distinct_dates, materialize, spread_by
 from holdfast.settings import Settings
-from holdfast.sources import catalog
+from holdfast.sources import catalog, files
 from holdfast.sources.batches import BATCH, BatchTable, newest_by
 from holdfast.sources.store import Store, Table
-from holdfast.streaming.runner import each_batch
+from holdfast.streaming.runner import each_batch, progress_folder
 
 LATE_AFTER_DAYS = 7
 
@@ -36,13 +38,13 @@ MONTHLY_VISITORS = Table("monthly_visitors", "month_start date, member_id string
 
 
 def record_newcomers(seen: BatchTable, visitors: DataFrame, batch: int) -> DataFrame:
-    """Add to ``seen`` the materialized, distinct ``visitors`` that no earlier batch brought, and return them."""
+    """Add to ``seen`` the materialized ``visitors`` that no earlier batch brought, once each, and return them."""
     (period,) = seen.table.order
     same_members = seen.read(through=batch - 1, narrow=narrowing_to(visitors.select("member_id")))
     earlier = same_members.where(is_one_of(period, distinct_dates(visitors, period)))
     key = earlier.drop(BATCH).columns
     # A grouping, because Spark would move an anti join ahead of the spreading and run it in a few large tasks.
-    both = spread_by(earlier.unionByName(visitors.select(key), allowMissingColumns=True), period, "member_id")
+    both = spread_by(earlier.unionByName(visitors.select(key), allowMissingColumns=True), *key)
     return seen.write(both.groupBy(key).agg(F.count(BATCH).alias("times_seen")).where("times_seen = 0"), batch)
 
 
@@ -71,25 +73,25 @@ class DailyAttendance:
     def writers(self, attendance: DataFrame) -> list[DataStreamWriter]:
         is_late = F.col("received_at") > F.col("class_ts") + days(LATE_AFTER_DAYS)
         checkins = clean_checkins(attendance, self.settings).withColumn("is_late", is_late)
-        return [
-            each_batch(checkins, self.store, DAILY_COUNTS.name, self._count),
-            each_batch(checkins.where("is_late"), self.store, LATE_CHECKINS.name, self.late.write),
-        ]
+        # Where late rows have a query of their own, its batches may differ from those of the counts, so it must go on.
+        if files.exists(self.store.spark, progress_folder(self.store, LATE_CHECKINS.name)):
+            return [
+                each_batch(checkins, self.store, DAILY_COUNTS.name, partial(self._count, write_late=False)),
+                each_batch(checkins.where("is_late"), self.store, LATE_CHECKINS.name, self.late.write),
+            ]
+        return [each_batch(checkins, self.store, DAILY_COUNTS.name, self._count)]
+
+    def _count(self, checkins: DataFrame, batch: int, write_late: bool = True) -> None:
+        checkins = materialize(checkins)  # or else every use would read and parse the batch's files again
+        key, is_late = ["class_date", "class_type"], F.col("is_late")
+        if write_late:
+            self.late.write(checkins.where(is_late), batch)
 
-    def _count(self, checkins: DataFrame, batch: int) -> None:
-        key = ["class_date", "class_type"]
         day = F.col("class_ts").cast("date")
         cells = checkins.withColumns({"class_date": day, "class_type": F.lower("class_type")})
-        dealt = spread_by(cells, *key, "member_id")
-        per_member = materialize(
-            dealt.groupBy(*key, "member_id").agg(
-                F.count_if(~F.col("is_late")).alias("checkins"), F.count_if("is_late").alias("late_checkins")
-            )
-        )
-        newcomers = record_newcomers(self.visitors, per_member.where("checkins > 0"), batch)
-        increments = per_member.drop("member_id").unionByName(
-            newcomers.select(*key, F.lit(1).alias("members")), allowMissingColumns=True
-        )
+        newcomers = record_newcomers(self.visitors, cells.where(~is_late), batch)
+        visits = cells.select(*key, flag(~is_late).alias("checkins"), flag(is_late).alias("late_checkins"))
+        increments = visits.unionByName(newcomers.select(*key, F.lit(1).alias("members")), allowMissingColumns=True)
         _add_to(self.counts, increments, key, batch)
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from holdfast.plans.inputs import Inputs
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import DEFAULTS
 from holdfast.streaming import alerts, counts, ingest, members, merges
-from holdfast.streaming.runner import catch_up, landed_stream
+from holdfast.streaming.runner import catch_up, landed_stream, progress_folder
 from tests.support import (
     assert_as_stated,
     assert_same_rows,
@@ -99,6 +100,41 @@ def test_ingest_quarantines_rows_unchanged_and_a_second_replay_adds_nothing(spar
     assert {row[-1] for row in quarantine} == {"no_member_id", "unreadable_time"}
 
 
+def test_daily_counts_and_late_rows_come_from_one_read_of_a_batch(spark, landing):
+    # Check-ins made up for the test: copies, missing values and an unreadable time.
+    on_time = ("A", "2024-09-02 06:00:00", "Row", at("2024-09-09 06:00:00"))
+    late = ("B", "2024-09-02 06:00:00", "ROW", at("2024-09-09 06:00:01"))
+    dropped = [(None, *on_time[1:]), ("", *on_time[1:]), ("C", None, *on_time[2:]), ("C", "soon", *on_time[2:])]
+    rows = [on_time, on_time, late, late, ("D", "2024-09-03", None, None), *dropped]
+    landing.land("attendance", rows)
+
+    job = counts.DailyAttendance(landing.store, DEFAULTS)
+    rows_read = 0
+    for writer in job.writers(landed_stream(spark, str(landing.folder / "attendance"), "attendance")):
+        stream = writer.trigger(availableNow=True).start()
+        stream.awaitTermination()
+        rows_read += sum(progress.numInputRows for progress in stream.recentProgress)
+    landing.land("attendance", dropped)
+    landing.run(job, "attendance")
+
+    assert sorted(rows_of(job.read())) == [(date(2024, 9, 2), "row", 2, 1, 2), (date(2024, 9, 3), "crossfit", 0, 0, 0)]
+    assert rows_of(job.late.read().drop("batch")) == [("B", at(late[1]), *late[2:])] * 2
+    assert rows_read == len(rows)
+
+
+def test_late_rows_that_have_their_own_query_catch_up_with_the_counts(spark, landing):
+    Path(progress_folder(landing.store, counts.LATE_CHECKINS.name)).mkdir(parents=True)
+    landing.land("attendance", [("A", "2024-09-02", "Row", at("2024-09-20"))])
+    job = counts.DailyAttendance(landing.store, DEFAULTS)
+    counting, _ = job.writers(landed_stream(spark, str(landing.folder / "attendance"), "attendance"))
+    catch_up([counting])
+    assert job.late.last_batch() == -1
+
+    landing.run(job, "attendance")
+    assert rows_of(job.read()) == [(date(2024, 9, 2), "row", 0, 0, 1)]
+    assert rows_of(job.late.read()) == [("A", at("2024-09-02"), "Row", at("2024-09-20"), 0)]
+
+
 def test_an_alert_is_raised_closed_split_and_withdrawn(landing):
     job = alerts.InactivityAlerts(landing.store, DAY, DEFAULTS)
 
