@@ -161,15 +161,27 @@ def snapshot(checkins: DataFrame, memberships: DataFrame, day: date, rules: Acti
     return members.select(*BASE_COLUMNS, *MEMBERSHIP_COLUMNS, "on_roster")
 
 
-def member_profiles(checkins: DataFrame, memberships: DataFrame, day: date, rules: ActivityRules) -> DataFrame:
-    """Everyone in the log or on the roster, with the snapshot's columns and their ``active_months`` up to ``day``.
+def member_totals(checkins: DataFrame, day: date, rules: ActivityRules) -> DataFrame:
+    """Everyone in the log, with their times, counts and months (``periods``) up to ``day``.
 
-    The snapshot and the cohort matrix both follow from this table, so together they read the log once.
+    ``first_seen`` is a member's earliest check-in of all, even if that lies after ``day``.
     """
     windows, time = Windows.on(day, rules), F.col("class_ts")
     month = F.when(windows.counts(time), month_number(time))
-    totals = active_periods(as_visits(checkins, rules), month, _activity_measures(windows))
-    members = with_membership(describe_activity(totals, windows.snapshot_as_of), memberships, how="full")
+    return active_periods(as_visits(checkins, rules), month, _activity_measures(windows))
+
+
+def member_profiles(
+    checkins: DataFrame, memberships: DataFrame, day: date, rules: ActivityRules, totals: DataFrame | None = None
+) -> DataFrame:
+    """Everyone in the log or on the roster, with the snapshot's columns and their ``active_months`` up to ``day``.
+
+    The snapshot and the cohort matrix both follow from this table, so together they read the log once. A caller that
+    already has the log's ``member_totals`` saves that pass too by giving them as ``totals``.
+    """
+    if totals is None:
+        totals = member_totals(checkins, day, rules)
+    members = with_membership(describe_activity(totals, midnight(day)), memberships, how="full")
     return members.select(*BASE_COLUMNS, *MEMBERSHIP_COLUMNS, F.col("periods").alias("active_months"))
 
 

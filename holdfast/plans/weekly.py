@@ -109,8 +109,8 @@ class WeeklyAttempt:
         self.store.put(catalog.CHECKINS, self.inputs.checkins, self.day)
 
     def roster_ingest(self) -> None:
-        roster = current_roster(self.inputs.memberships, self._stored(catalog.CHECKINS))
-        self.store.put(catalog.ROSTER, roster, self.day)
+        earliest_checkins = self._totals.select("member_id", F.col("first_seen").alias("class_ts"))
+        self.store.put(catalog.ROSTER, current_roster(self.inputs.memberships, earliest_checkins), self.day)
 
     def feature_snapshot(self) -> None:
         snapshots.store_features(self.store, features.snapshot_of(self._profiles), self.day)
@@ -138,10 +138,15 @@ class WeeklyAttempt:
     def _stored(self, table: Table) -> DataFrame:
         return self.store.get(table, self.day)
 
+    @cached_property
+    def _totals(self) -> DataFrame:
+        """One pass over the stored check-ins, for the roster's missing join dates as well as for the profiles."""
+        return materialize(features.member_totals(self._stored(catalog.CHECKINS), self.day, self.settings.activity))
+
     @cached_property
     def _profiles(self) -> DataFrame:
         checkins, roster = self._stored(catalog.CHECKINS), self._stored(catalog.ROSTER)
-        return materialize(features.member_profiles(checkins, roster, self.day, self.settings.activity))
+        return materialize(features.member_profiles(checkins, roster, self.day, self.settings.activity, self._totals))
 
     @cached_property
     def _model(self) -> PipelineModel | None:

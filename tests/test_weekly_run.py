@@ -4,9 +4,11 @@ from datetime import date
 from pathlib import Path
 
 from holdfast import Store, feature_snapshot, read_report, weekly_retention_run
-from holdfast.plans.weekly import STAGES
+from holdfast.plans.inputs import Inputs
+from holdfast.plans.weekly import STAGES, WeeklyAttempt
+from holdfast.settings import DEFAULTS
 from holdfast.sources import catalog
-from tests.support import file_versions, rows_of, stated
+from tests.support import assert_as_stated, at, by_member, file_versions, rows_of, stated, write_tables
 
 DAY = date(2024, 9, 28)
 
@@ -49,3 +51,36 @@ def test_a_second_attempt_finishes_and_counts_every_stages_rows(spark, tiny_dir,
         ("model_feature_importance", DAY, 7, 2),
         ("outreach_list", DAY, min(lapsing.sum(), 15), 2),
     ]
+
+
+def test_roster_snapshot_and_cohorts_share_one_pass_over_the_checkins(spark, awkward_dir, tmp_path):
+    store = Store(spark, tmp_path)
+    attempt = WeeklyAttempt(Inputs(spark, awkward_dir, DEFAULTS), store)
+    attempt.run(stop_after="roster_ingest")
+    parts = list(Path(store.path(catalog.CHECKINS.name, DAY)).glob("*.parquet"))
+    for part in parts:
+        part.write_text("Damage made up for the test: reading this file would fail.")
+    assert parts
+
+    attempt.run(stop_after="cohort_retention")
+    for stage in ("roster_ingest", "feature_snapshot", "cohort_retention"):
+        assert_as_stated(store.get(STAGES[stage], DAY), awkward_dir, stage)
+
+
+def test_join_dates_come_from_the_whole_log_and_a_restart_builds_on_them(spark, tmp_path):
+    # Rows made up for the test: copies, missing ids and times, and a first visit after the snapshot date.
+    visits = [("A", "2024-09-02"), ("A", "2024-09-02"), ("B", "2024-09-30"), ("C", None), (None, "2024-09-01")]
+    received = at("2024-09-30")
+    folder = write_tables(
+        tmp_path / "data",
+        attendance=[(*visit, None, received) for visit in visits],
+        memberships=[(member, *[None] * 7, received) for member in ("A", "A", "B", "C", "", None)],
+    )
+    store = Store(spark, tmp_path / "store")
+    for stage in ("roster_ingest", "cohort_retention"):
+        weekly_retention_run(spark, folder, stop_after=stage, store=store.root)
+
+    joined = by_member(store.get(catalog.ROSTER, DAY), "member_since")
+    assert joined == {"A": at("2024-09-02"), "B": at("2024-09-30"), "C": None}
+    assert by_member(store.get(catalog.FEATURES, DAY), "lifetime_attend") == {"A": 2}
+    assert rows_of(store.get(catalog.COHORTS, DAY)) == [("2024-09", "2024-09", 1, 2, 0.5, 0)]
