@@ -52,6 +52,15 @@ CATEGORICAL_INPUTS = ("tenure_bucket", "plan_norm")
 MODEL_INPUTS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
 
 
+def _reaches(checkins: DataFrame, day: date) -> bool:
+    """Whether a check-in lies on or after ``day``. If the log has arrival times, it must have arrived since then."""
+    later = checkins.where(F.col("class_ts") >= midnight(day))
+    if ("received_at", WALL_CLOCK) not in checkins.dtypes:
+        return not later.isEmpty()
+    # isEmpty would read all splits that hold only older arrivals. tail takes a few at a time, until one has a row.
+    return bool(later.where(F.col("received_at") >= midnight(day)).select(F.lit(1)).tail(1))
+
+
 def resolve_snapshot_date(checkins: DataFrame, *limits: date | None) -> date:
     """The earliest of the ``limits`` and the date of the latest check-in.
 
@@ -59,9 +68,7 @@ def resolve_snapshot_date(checkins: DataFrame, *limits: date | None) -> date:
     stale log is read in full.
     """
     limit = min(day for day in limits if day)
-    is_timed = ("received_at", WALL_CLOCK) in checkins.dtypes
-    recent = checkins.where(F.col("received_at") >= midnight(limit)) if is_timed else checkins
-    if not recent.where(F.col("class_ts") >= midnight(limit)).isEmpty():
+    if _reaches(checkins, limit):
         return limit
     latest = checkins.agg(F.max("class_ts").cast("date")).first()[0]
     if latest is None:
